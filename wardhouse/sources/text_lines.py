@@ -1,0 +1,50 @@
+"""Delivered CSV files as numbered lines, the form in which the bulk load takes them.
+
+A delivery folder holds one subfolder per landing table, in any case: ``billing/part-1.csv``.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wardhouse.sources.scratch import materialize
+
+
+def read_lines(spark: SparkSession, delivery_dir: str) -> DataFrame:
+    """One row per line of every delivered file: ``file_name``, ``line_no``, ``target_table``, ``line_text``."""
+    return number_lines(_locate(spark.read.option("recursiveFileLookup", True).text(delivery_dir)))
+
+
+def stream_lines(spark: SparkSession, delivery_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of newly delivered files as a stream. Each batch still needs ``number_lines``."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _locate(reader.text(delivery_dir))
+
+
+def _locate(text: DataFrame) -> DataFrame:
+    # The path is URI-encoded, in which a plus is itself and not a space.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    file_name = F.substring_index(path, "/", -2)
+    return text.select(
+        file_name.alias("file_name"),
+        F.lower(F.substring_index(file_name, "/", 1)).alias("target_table"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1, while a large file is still read by many tasks.
+
+    A task numbers its own block of the file. Only the blocks' line counts go through a window, to
+    find where each block starts.
+    """
+    lines = materialize(located.withColumn("position", F.monotonically_increasing_id()), "lines")
+    blocks = lines.groupBy("file_name", "block").agg(F.max("position").alias("last"), F.count("*").alias("lines"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = materialize(blocks.select("file_name", "block", (last_line_no - F.col("last")).alias("shift")), "blocks")
+    line_no = F.col("position") + F.col("shift")
+    return lines.join(shifts, ["file_name", "block"]).select(
+        "file_name", line_no.alias("line_no"), "target_table", "line_text"
+    )
