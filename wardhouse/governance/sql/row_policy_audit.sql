@@ -1,15 +1,16 @@
-WITH visible AS (
-    SELECT user_name, role_name, patient_id, 1 AS present
-    FROM user_roles
-    JOIN (SELECT DISTINCT * FROM doctor_patient_access) granted ON granted.doctor_id = user_name
+WITH everything AS (
+    SELECT unnest(['ACCOUNTADMIN', 'ADMIN', 'ANALYST']) AS role_name, count(*) AS visits,
+           count(DISTINCT patient_id) AS patients
+    FROM fact_visits
+), assigned AS (
+    SELECT granted.doctor_id AS user_name, 'DEVELOPER' AS role_name, count(*) AS visits,
+           count(DISTINCT patient_id) AS patients
+    FROM (SELECT DISTINCT * FROM doctor_patient_access) granted
     JOIN fact_visits USING (patient_id)
-    WHERE role_name = 'DEVELOPER'
+    GROUP BY ALL
 )
-SELECT user_name, role_name,
-       if(role_name IN ('ACCOUNTADMIN', 'ADMIN', 'ANALYST'), (SELECT count(*) FROM fact_visits), count(present))
-           AS visible_rows,
-       if(role_name IN ('ACCOUNTADMIN', 'ADMIN', 'ANALYST'), (SELECT count(DISTINCT patient_id) FROM fact_visits),
-          count(DISTINCT patient_id)) AS visible_patients
+SELECT user_name, role_name, coalesce(everything.visits, assigned.visits, 0) AS visible_rows,
+       coalesce(everything.patients, assigned.patients, 0) AS visible_patients
 FROM user_roles
-LEFT JOIN visible USING (user_name, role_name)
-GROUP BY user_name, role_name
+LEFT JOIN everything USING (role_name)
+LEFT JOIN assigned USING (user_name, role_name)

@@ -10,7 +10,8 @@ from pathlib import Path
 _FOLDERS = sorted(Path(__file__).parent.glob("*/sql"))
 
 _WORD_BREAKS = r"\t-\r -&(-/:-<>-@\[-_{-~"
-_LEADING_DAY = r"'^(\d{1,4})-(\d{1,2})-(\d{1,2})(\D|$)'"
+_LEADING_DAY = r"^(\d{1,4})-(\d{1,2})-(\d{1,2})(\D|$)"
+_YEAR, _MONTH, _DAY = (f"try_cast(regexp_extract($x, '{_LEADING_DAY}', {group}) AS INT)" for group in (1, 2, 3))
 
 _SHORTHANDS = {
     "title": (
@@ -22,10 +23,7 @@ _SHORTHANDS = {
         r"CASE WHEN regexp_full_match($x, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d') AND $x >= '0001' "
         "THEN try_cast($x AS TIMESTAMP) END"
     ),
-    "lenient_date": (
-        f"try(make_date(nullif(regexp_extract($x, {_LEADING_DAY}, 1)::INT, 0), "
-        f"regexp_extract($x, {_LEADING_DAY}, 2)::INT, regexp_extract($x, {_LEADING_DAY}, 3)::INT))"
-    ),
+    "lenient_date": f"try(make_date(nullif({_YEAR}, 0), {_MONTH}, {_DAY}))",
     "number": r"CASE WHEN regexp_full_match($x, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN trim($x) END",
     "integer": r"CASE WHEN regexp_full_match($x, '[+-]?\d+') THEN try_cast($x AS INT) END",
     "flag": "coalesce(upper($x) = 'Y', false)",
