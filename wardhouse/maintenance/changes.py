@@ -1,65 +1,79 @@
-"""Changing some rows of a stored table by rewriting only the files that hold them."""
+"""Changing some rows of a stored table at a cost that follows those rows, and not the table."""
 
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 
-from wardhouse.operators.joins import with_keys, without_keys
+from wardhouse.operators.joins import with_keys
 from wardhouse.operators.merge import delete_where
-from wardhouse.sources.versioned import Marks, Version, VersionedTable
+from wardhouse.sources.versioned import Version, VersionedTable, VersionUnavailable
 
-Change = Callable[[DataFrame], DataFrame]
+# Every read has to apply the upserts, so they are folded in once there are this many: a day of hourly merges.
+MAX_UPSERTS = 24
+
+# Up to this many files, reading them all is quicker than searching them first.
+FEW_FILES = 16
+
+# The operations that move rows between files without changing any.
+_REARRANGING = ("compact", "recluster")
 
 
 def file_names(rows: DataFrame) -> list[str]:
-    """The distinct ``_file`` values: at most the names that the table's version lists anyway."""
+    """The distinct ``_file`` values: at most the names that Spark has listed to plan the scan."""
     return [row["_file"] for row in rows.select("_file").distinct().collect()]
 
 
-def delete_rows(table: VersionedTable, condition: Column, at: datetime | None = None) -> Version:
-    """Delete the rows for which the condition is true. If there are none, no version is added."""
-    base = table.current()
-    files = file_names(table.read_with_file(base).filter(condition))
-    if not files:
-        return base
-    return table.rewrite(base, files, delete_where(table.read(base, files), condition), "delete", at=at)
+def read_keys(table: VersionedTable, version: Version, keys: DataFrame) -> DataFrame:
+    """The rows of a version with any of ``keys``. Files without them are read in the key column only."""
+    stored = table.read_files(version)
+    if len(stored.inputFiles()) <= FEW_FILES:
+        return with_keys(table.read(version), keys)
+    return with_keys(table.read(version, [*file_names(with_keys(stored, keys)), *version.upserts]), keys)
 
 
-def change_keys(
-    table: VersionedTable,
-    keys: DataFrame,
-    change: Change,
-    operation: str,
-    at: datetime | None = None,
-    marks: Marks | None = None,
+def fold_into(
+    table: VersionedTable, arrivals: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame]
 ) -> Version:
-    """Pass the files that hold any of ``keys`` through ``change``, and commit what it returns for them.
-
-    The search reads only the key columns. ``change`` sees every row of those keys, and must hand
-    back the other rows of their files as well.
-    """
-    base = table.current()
-    files = file_names(with_keys(table.read_with_file(base), keys))
-    return table.rewrite(base, files, change(table.read(base, files)), operation, at=at, marks=marks)
-
-
-def replace_keys(table: VersionedTable, keys: DataFrame, rows: DataFrame, marks: Marks | None = None) -> Version:
-    """Put ``rows`` in the place of all stored rows with any of ``keys``; null is a key like any other."""
-    return change_keys(table, keys, lambda stored: without_keys(stored, keys).unionByName(rows), "refresh", marks=marks)
-
-
-def fold_into(table: VersionedTable, arrivals: DataFrame, key: str, resolve: Change) -> Version:
     """Let ``resolve`` decide the rows of each arriving key, from its stored and its arriving rows together.
 
-    A missing table is created, clustered by the key.
+    A missing table is created.
     """
     if not table.exists():
-        return table.replace(resolve(arrivals), cluster_by=[key])
-    keys = arrivals.select(key)
+        return table.replace(resolve(arrivals))
+    base = compact(table, MAX_UPSERTS)
+    stored = read_keys(table, base, arrivals.select(key)).select(arrivals.columns)
+    return table.upsert(base, resolve(stored.unionByName(arrivals)), key)
+
+
+def compact(table: VersionedTable, min_upserts: int = 1, at: datetime | None = None) -> Version:
+    """Fold the upserts, if there are enough, into the files whose rows they replace. The rows stay the same."""
+    base = table.current()
+    if len(base.upserts) < min_upserts:
+        return base
+    files = file_names(with_keys(table.read_files(base), table.read(base, base.upserts).select(base.key)))
+    return table.rewrite(base, files, table.read(base, [*files, *base.upserts]), "compact", at)
 
-    def change(stored: DataFrame) -> DataFrame:
-        pooled = with_keys(stored, keys).select(arrivals.columns).unionByName(arrivals)
-        return without_keys(stored, keys).unionByName(resolve(pooled))
 
-    return change_keys(table, keys, change, "merge")
+def delete_rows(table: VersionedTable, condition: Column, at: datetime | None = None) -> Version:
+    """Delete the rows for which the condition is true, by rewriting only the files that hold any."""
+    base = compact(table, at=at)
+    files = file_names(table.read_files(base).filter(condition))
+    if not files:
+        return base
+    return table.rewrite(base, files, delete_where(table.read(base, files), condition), "delete", at)
+
+
+def changed_rows(table: VersionedTable, old: Version, new: Version) -> DataFrame:
+    """The rows that the upserts after one version have left in a later one. Nothing else is read."""
+    if old.number > new.number:
+        raise ValueError(f"version {new.number} does not follow version {old.number}")
+    if old.number + 1 < table.oldest_retained():
+        raise VersionUnavailable(f"the changes since version {old.number} of {table.path} have expired")
+    upserts = []
+    for version in map(table.version, range(old.number + 1, new.number + 1)):
+        if version.operation == "upsert" and version.key == new.key:
+            upserts.append(version.upserts[-1])
+        elif version.operation not in _REARRANGING:
+            raise ValueError(f"version {version.number} of {table.path} ({version.operation}) lists no changed rows")
+    return table.read(Version(number=new.number, schema=new.schema, upserts=upserts, key=new.key))

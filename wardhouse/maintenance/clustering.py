@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.aggregates import total
-from wardhouse.maintenance.changes import file_names
+from wardhouse.maintenance.changes import compact, file_names
 from wardhouse.operators.frames import union_all
 from wardhouse.session import run_concurrently
 from wardhouse.sources.scratch import materialize
@@ -64,7 +64,7 @@ def file_depths(table: VersionedTable, version: Version, max_depth: int = MAX_DE
     range excludes its last key, so neighbours may share one, and a hot key may fill many files.
     """
     key = F.struct(*version.cluster_by)
-    keys = table.read_with_file(version).groupBy("_file", *version.cluster_by).count()
+    keys = table.read_files(version).groupBy("_file", *version.cluster_by).count()
     files = keys.groupBy("_file").agg(F.array(F.min(key), F.max(key)).alias("ends"), F.sum("count").alias("rows"))
     ends = files.select("_file", "rows", F.posexplode("ends").alias("side", "key"))
 
@@ -80,7 +80,7 @@ def file_depths(table: VersionedTable, version: Version, max_depth: int = MAX_DE
 
 def recluster(table: VersionedTable, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Rewrite the scattered files of a table, and report its health ``before`` and ``after``."""
-    base = table.current()
+    base = compact(table)
     before = after = materialize(file_depths(table, base, max_depth), "file-depths")
     scattered = file_names(before.filter("is_scattered"))
     if scattered:

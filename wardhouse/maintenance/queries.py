@@ -25,16 +25,10 @@ FIRST_MONTH = "visit_year = 2021 AND visit_month = 1"
 COMMIT_TIMES = tuple(datetime(2025, 1, day) for day in (1, 3, 6, 11))
 
 
-def _merged_visits(warehouse: Warehouse, output_dir: str) -> DataFrame:
-    table = stored_table(warehouse.spark, output_dir, "silver_visits")
-    visits.store_visits(table, warehouse["stg_appointments"])
-    return visits.read_visits(table, visits.merge_feed(table, warehouse["appointment_feed"]))
-
-
 def _visit_history(
     spark: SparkSession, data_dir: str, output_dir: str | None, commit_times: Sequence[datetime]
 ) -> VersionedTable:
-    table = stored_table(spark, output_folder(spark, output_dir), "silver_visits")
+    table = stored_table(spark, output_folder(spark, output_dir), visits.VISITS_TABLE)
     sources = Warehouse(spark, data_dir).read("stg_appointments", "appointment_feed")
     visits.backfill_versions(table, *sources, commit_times)
     return table
@@ -46,7 +40,10 @@ def _visit_fact(warehouse: Warehouse, output_dir: str | None) -> VersionedTable:
 
 def appointments_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the staged visits, upsert the change feed into them, and return the merged table."""
-    return _merged_visits(Warehouse(spark, data_dir), output_folder(spark, output_dir))
+    warehouse = Warehouse(spark, data_dir)
+    table = stored_table(spark, output_folder(spark, output_dir), visits.VISITS_TABLE)
+    table.replace(warehouse["stg_appointments"])
+    return visits.read_visits(table, visits.merge_inserts(table, visits.feed_inserts(warehouse["appointment_feed"])))
 
 
 def appointments_as_of(
@@ -89,9 +86,11 @@ def version_retention(
 def fact_visits_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the visit fact, merge the feed into silver, and update just the fact rows that it touches."""
     warehouse, output_dir = Warehouse(spark, data_dir), output_folder(spark, output_dir)
-    feed, *lookups = warehouse.read("appointment_feed", "stg_patients", "stg_doctors", "stg_departments")
-    fact, merged = run_concurrently(spark, [partial(job, warehouse, output_dir) for job in (_visit_fact, _merged_visits)])
-    return fact.read(visits.refresh_fact(fact, feed, merged, *lookups))
+    silver, fact = (stored_table(spark, output_dir, name) for name in (visits.VISITS_TABLE, "fact_visits"))
+    silver.replace(warehouse["stg_appointments"])
+    visits.rebuild_fact(fact, silver, warehouse)
+    visits.merge_inserts(silver, visits.feed_inserts(warehouse["appointment_feed"]))
+    return fact.read(visits.refresh_fact(fact, silver, warehouse))
 
 
 def delete_visits(

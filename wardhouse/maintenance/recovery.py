@@ -40,5 +40,5 @@ def reclaimable_files(table: VersionedTable) -> list[str]:
     oldest = table.oldest_retained()
     needed, expired = set(), set()
     for version in table.history():
-        (needed if version.number >= oldest else expired).update(version.files)
-    return table.paths(sorted(expired - needed))
+        (needed if version.number >= oldest else expired).update(version.parts, version.upserts)
+    return table.paths(sorted(table.files(expired - needed) - table.files(needed)))

@@ -2,28 +2,35 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import moment_literal
-from wardhouse.maintenance.changes import change_keys, replace_keys
+from wardhouse.maintenance.changes import MAX_UPSERTS, changed_rows, compact, read_keys
+from wardhouse.maintenance.clustering import CLUSTER_KEYS
 from wardhouse.maintenance.recovery import expire_versions, oldest_needed
 from wardhouse.operators.frames import drop_null_keys, union_all
-from wardhouse.operators.joins import lookup_join, with_keys
+from wardhouse.operators.joins import lookup_join
 from wardhouse.operators.merge import MERGE_POSITIONS, merge_upsert
 from wardhouse.plans.marts import fact_visits
 from wardhouse.plans.staging import STAGED_COLUMNS, standardise_visits
+from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.versioned import Marks, Version, VersionedTable
 
+VISITS_TABLE = "silver_visits"
+
 # What a feed row changes in a known visit, and what it leaves null in a new one.
 UPDATED_COLUMNS = ("status", "is_completed", "loaded_at")
 NOT_INSERTED = ("visit_day_name", "diagnosis_desc", "created_at")
 
 FEED_ORDER = ("loaded_at", "feed_seq")
 
+# The mark under which the fact notes the version of the silver table that it reflects.
+_VISITS_VERSION = "visits_version"
+
 
 def feed_inserts(feed: DataFrame) -> DataFrame:
     """The feed's inserted rows, standardised like staged visits. Rows without a visit id stay."""
@@ -31,56 +38,51 @@ def feed_inserts(feed: DataFrame) -> DataFrame:
     return standardise_visits(feed.filter(F.col("change_action") == "INSERT")).select("feed_seq", *columns)
 
 
-def store_visits(table: VersionedTable, visits: DataFrame, at: datetime | None = None) -> Version:
-    """Start the silver table from staged visits, clustered by id, so that a merge finds them in few files."""
-    return table.replace(visits, cluster_by=["visit_id"], at=at)
-
-
 def read_visits(table: VersionedTable, version: Version | None = None) -> DataFrame:
     """The silver visits, without the columns in which the merge keeps its place."""
     return table.read(version).drop(*MERGE_POSITIONS)
 
 
-def merge_feed(
-    table: VersionedTable, feed: DataFrame, at: datetime | None = None, marks: Marks | None = None
+def _merged(visits: DataFrame, inserts: DataFrame) -> DataFrame:
+    return merge_upsert(visits, inserts, "visit_id", FEED_ORDER, UPDATED_COLUMNS)
+
+
+def merge_inserts(
+    table: VersionedTable, inserts: DataFrame, at: datetime | None = None, marks: Marks | None = None
 ) -> Version:
-    """Upsert raw feed rows as one new version: update the status of known visits and insert the others."""
-    source = feed_inserts(feed)
-    upsert = partial(merge_upsert, source=source, key="visit_id", order_by=FEED_ORDER, update_columns=UPDATED_COLUMNS)
-    return change_keys(table, drop_null_keys(source.select("visit_id"), ["visit_id"]), upsert, "merge", at, marks)
+    """Merge rows of ``feed_inserts`` as one version: update the status of known visits and insert the others.
+
+    Only the visits that the rows name are written.
+    """
+    base = compact(table, MAX_UPSERTS, at)
+    known = read_keys(table, base, inserts.select("visit_id"))
+    return table.upsert(base, _merged(known, inserts), "visit_id", at=at, marks=marks)
 
 
 def backfill_versions(table: VersionedTable, visits: DataFrame, feed: DataFrame, times: Sequence[datetime]) -> None:
     """Commit one version per moment, each holding the visits merged with the feed loaded before it."""
-    loaded_at = F.col("_load_timestamp")
-    early = feed_inserts(feed.filter(loaded_at < moment_literal(times[0])))
-    if not early.isEmpty():
-        visits = merge_upsert(visits, early, "visit_id", FEED_ORDER, UPDATED_COLUMNS)
-    store_visits(table, visits, times[0])
-    for since, until in zip(times, times[1:], strict=False):
+    inserts, loaded_at = feed_inserts(feed), F.col("loaded_at")
+    early = inserts.filter(loaded_at < moment_literal(times[0]))
+    table.replace(visits if early.isEmpty() else _merged(visits, early), at=times[0])
+    for since, until in pairwise(times):
         is_due = (loaded_at >= moment_literal(since)) & (loaded_at < moment_literal(until))
-        merge_feed(table, feed.filter(is_due), until)
+        merge_inserts(table, inserts.filter(is_due), until)
 
 
 def status_changes(table: VersionedTable, old: Version, new: Version) -> DataFrame:
     """The visits that merges have inserted, or have given another status, from one version to a later one.
 
-    A merge rewrites all rows of a visit together and leaves them with one status. So the files that
-    both versions share hold no change and are not read.
+    A merge leaves all rows of a visit with one status. The older version is read for merged visits only.
     """
-    between = {table.version(number).operation for number in range(old.number + 1, new.number + 1)}
-    if old.number > new.number or between - {"merge"}:
-        raise ValueError(f"version {new.number} does not follow from version {old.number} by merges alone")
-    before = table.read(old, set(old.files) - set(new.files))
-    after = drop_null_keys(table.read(new, set(new.files) - set(old.files)), ["visit_id"])
-
+    merged = drop_null_keys(changed_rows(table, old, new), ["visit_id"])
+    now = merged.select("visit_id", F.col("status").alias("new_status"), "loaded_at").distinct()
+    before = read_keys(table, old, merged.select("visit_id"))
     was = before.select("visit_id", F.col("status").alias("old_status")).distinct()
-    now = after.select("visit_id", F.col("status").alias("new_status"), "loaded_at").distinct()
-    inserted = now.join(was, "visit_id", "left_anti").withColumn("old_status", F.lit(None).cast("string"))
-    lost = was.subtract(now.select("visit_id", "new_status"))
-    updated = lookup_join(lost, now, ["visit_id"], "inner")
-    changes = inserted.withColumn("change_type", F.lit("inserted")).unionByName(
-        updated.withColumn("change_type", F.lit("updated"))
+
+    inserted = now.join(was.select("visit_id").distinct(), "visit_id", "left_anti")
+    updated = lookup_join(was, now, ["visit_id"], "inner").filter(~F.equal_null("old_status", "new_status"))
+    changes = union_all(
+        [inserted.withColumn("change_type", F.lit("inserted")), updated.withColumn("change_type", F.lit("updated"))]
     )
     return changes.select("visit_id", "change_type", "old_status", "new_status", "loaded_at")
 
@@ -105,17 +107,27 @@ def expire_with_report(table: VersionedTable, now: datetime, retention_days: int
     return union_all([*expired, *[measure(number, True) for number in retained]])
 
 
-def refresh_fact(
-    fact: VersionedTable,
-    feed: DataFrame,
-    visits: DataFrame,
-    patients: DataFrame,
-    doctors: DataFrame,
-    departments: DataFrame,
-) -> Version:
-    """Derive anew the fact rows of the visits that ``feed`` touches, from the merged silver ``visits``.
+def _fact_rows(visits: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return fact_visits(visits, *warehouse.read("stg_patients", "stg_doctors", "stg_departments"))
+
+
+def rebuild_fact(fact: VersionedTable, visits: VersionedTable, warehouse: Warehouse) -> Version:
+    """Store the whole visit fact, clustered, from the silver ``visits`` and the warehouse's dimensions."""
+    source = visits.current()
+    rows = _fact_rows(read_visits(visits, source), warehouse)
+    return fact.replace(rows, cluster_by=CLUSTER_KEYS["fact_visits"], marks={_VISITS_VERSION: source.number})
+
+
+def refresh_fact(fact: VersionedTable, visits: VersionedTable, warehouse: Warehouse) -> Version:
+    """Derive anew the fact rows of the visits that were merged since the fact was last brought up to date.
 
-    The rows replace the stored ones, those without a visit id too, so refreshing twice changes nothing.
+    Neither table is scanned, and a second refresh finds nothing to do. A fact that does not stem
+    from the silver table yet is built in full.
     """
-    touched = feed_inserts(feed).select("visit_id")
-    return replace_keys(fact, touched, fact_visits(with_keys(visits, touched), patients, doctors, departments))
+    reflected, source = fact.current().marks.get(_VISITS_VERSION), visits.current()
+    if reflected is None:
+        return rebuild_fact(fact, visits, warehouse)
+    if reflected == source.number:
+        return fact.current()
+    rows = _fact_rows(changed_rows(visits, visits.version(reflected), source), warehouse)
+    return fact.upsert(compact(fact, MAX_UPSERTS), rows, "visit_id", marks={_VISITS_VERSION: source.number})

@@ -11,31 +11,21 @@ from pyspark.sql import functions as F
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Equi-join to a lookup that was aggregated on ``keys``, so that hot keys of ``rows`` get split.
+    """An equi-join in which the hot keys of ``rows``, null among them, are spread over many tasks.
 
-    Adaptive execution spreads an oversized partition over many tasks only if both sides come
-    straight from a shuffle and the next step does not rely on the join's partitioning. An aggregate
-    on the join key, before or after the join, shares that shuffle and so pins a hot key to one task.
-    Joining on a hash of the key as well gives the join a shuffle of its own and changes no result.
+    Adaptive execution splits an oversized partition only if both sides come straight from a shuffle
+    and the next step does not rely on the join's partitioning. An aggregate on the join key, before
+    or after the join, shares that shuffle and so pins a hot key to one task. Joining on a hash of
+    the key as well gives the join a shuffle of its own and changes no result.
     """
     route = F.xxhash64(F.col(keys[0]).cast("string"))
     joined = rows.withColumn("_route", route).join(lookup.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")
 
 
-def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    key = F.struct(*keys.columns).alias("_key")
-    return lookup_join(rows.select("*", key), keys.distinct().select(key), ["_key"], how).drop("_key")
-
-
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``keys`` in all of its columns; null equals null."""
-    return _match_keys(rows, keys, "left_semi")
-
-
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that ``with_keys`` leaves out."""
-    return _match_keys(rows, keys, "left_anti")
+    """The rows that equal some row of ``keys`` in all of its columns. Null equals nothing."""
+    return lookup_join(rows, keys.distinct(), keys.columns, "left_semi").select(rows.columns)
 
 
 def join_ignoring_case(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.frames import union_all
+from wardhouse.operators.frames import drop_null_keys, union_all
 from wardhouse.operators.joins import lookup_join
 
 # Where in the source the change stood that inserted a row, and the one that last updated it.
@@ -19,6 +19,13 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.filter(~condition.eqNullSafe(True))
 
 
+def drop_superseded(rows: DataFrame, replacements: DataFrame, key: str, edition: str) -> DataFrame:
+    """The rows for whose key ``replacements`` has no later ``edition``. A null edition is the earliest."""
+    latest = replacements.groupBy(key).agg(F.max(edition).alias("_latest"))
+    stands = F.isnull("_latest") | (F.col(edition) >= F.col("_latest"))
+    return lookup_join(rows, latest, [key]).filter(stands).select(rows.columns)
+
+
 def merge_upsert(
     target: DataFrame,
     source: DataFrame,
@@ -35,16 +42,15 @@ def merge_upsert(
     meets the target. The result records their places in the ``MERGE_POSITIONS`` columns. Keep them
     with the target, and later merges give the same rows however the source is cut up or delayed.
     """
-    position = F.struct(*order_by)
-    source = source.withColumns(dict.fromkeys(MERGE_POSITIONS, position))
+    source = source.withColumns(dict.fromkeys(MERGE_POSITIONS, F.struct(*order_by)))
     if INSERTED_BY not in target.columns:
-        unknown = F.lit(None).cast(source.schema[INSERTED_BY].dataType)
+        unknown = F.lit(None).cast(source.schema[INSERTED_BY].dataType.simpleString())
         target = target.withColumns(dict.fromkeys(MERGE_POSITIONS, unknown))
 
     from_last = [UPDATED_BY, *update_columns]
     from_first = [name for name in target.columns if name in source.columns and name not in (key, *from_last)]
     changes = (
-        source.filter(F.col(key).isNotNull())
+        drop_null_keys(source, [key])
         .groupBy(key)
         .agg(
             F.min_by(F.struct(*from_first), INSERTED_BY).alias("_first"),
@@ -60,5 +66,5 @@ def merge_upsert(
         | {name: F.when(is_later, last[name]).otherwise(F.col(name)) for name in from_last}
     )
     inserted = changes.join(target.select(key).distinct(), key, "left_anti").select(key, "_first.*", "_last.*")
-    unkeyed = source.filter(F.col(key).isNull()).select(inserted.columns)
+    unkeyed = source.filter(F.isnull(key)).select(inserted.columns)
     return union_all([updated.select(target.columns), inserted, unkeyed])

@@ -1,28 +1,32 @@
 """Stored tables that change all or nothing and can be read as they were.
 
 Spark writes new rows into a fresh folder under ``data/``. They become visible only when a small
-file under ``_versions/`` lists them, together with the earlier files that still count. A job that
-stops before that leaves the table as it was. Nothing is ever overwritten or removed.
+file under ``_versions/`` lists that folder, together with the earlier ones that still count. A job
+that stops before that leaves the table as it was. Nothing is ever overwritten or removed.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wardhouse.operators.frames import conform
 from wardhouse.operators.layout import cluster
+from wardhouse.operators.merge import drop_superseded
 from wardhouse.sources.csv_files import read_csv, write_csv
 from wardhouse.sources.filesystem import Folder
 
 Marks = Mapping[str, int | str]
 
+# The version that wrote a row, stored with the rows that come with or after an upsert.
+_WRITTEN_BY = StructField("_written_by", IntegerType())
+
 
 class VersionUnavailable(LookupError):
     """The version asked for never existed or has expired."""
@@ -36,8 +40,9 @@ class CommitConflict(RuntimeError):
 class Version:
     """One state of a table. Number 0 stands for a table that has not been created.
 
-    ``marks`` are notes that jobs commit together with their rows, such as the last batch of a stream
-    that was applied. Later versions inherit them.
+    ``parts`` are the folders, or single files of folders, that hold its rows. ``upserts`` are further
+    folders whose rows take the place of all earlier ones with the same ``key``. ``marks`` are notes
+    that jobs commit with their rows, such as the last batch of a stream; later versions inherit them.
     """
 
     number: int = 0
@@ -45,8 +50,10 @@ class Version:
     committed_at: datetime = datetime.min
     schema: StructType = field(default_factory=StructType)
     file_format: str = "parquet"
-    cluster_by: Sequence[str] = ()
-    files: Sequence[str] = ()
+    cluster_by: list[str] = field(default_factory=list)
+    parts: list[str] = field(default_factory=list)
+    upserts: list[str] = field(default_factory=list)
+    key: str = ""
     marks: Marks = field(default_factory=dict)
 
     def to_json(self) -> str:
@@ -62,23 +69,16 @@ class Version:
 
 
 class VersionedTable:
-    """The table stored under ``path``. Meant for one writer at a time and any number of readers."""
+    """The table stored under ``path``. Meant for one writer at a time and any number of readers.
+
+    The methods that commit take ``at``, the commit time (by default now in UTC), and ``marks``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def _has(self, number: int) -> bool:
-        return self._folder.exists(_entry(number))
-
-    def _newest_number(self) -> int:
-        """Versions are numbered without gaps, so a search finds the last without listing years of commits."""
-        beyond = 1
-        while self._has(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self._has(number)) - 1
-
     def exists(self) -> bool:
         return self._has(1)
 
@@ -106,28 +106,37 @@ class VersionedTable:
         if number >= self.oldest_retained():
             self._folder.create_text(f"_expired/{number}", "")
 
-    def paths(self, files: Iterable[str]) -> list[str]:
-        """Full paths for the file names of a version, for readers outside this library."""
-        return [f"{self.path}/data/{name}" for name in files]
-
-    def read(self, version: Version | None = None, files: Iterable[str] | None = None) -> DataFrame:
-        """The rows of a version, by default the current one; with ``files``, only of those of its files."""
+    def files(self, parts: Iterable[str]) -> set[str]:
+        """The single files that make up some parts."""
+        files = set()
+        for part in parts:
+            if "/" in part:
+                files.add(part)
+            else:
+                files.update(f"{part}/{name}" for name in self._folder.list(f"data/{part}") if name.startswith("part-"))
+        return files
+
+    def paths(self, parts: Iterable[str]) -> list[str]:
+        return [f"{self.path}/data/{part}" for part in parts]
+
+    def read(self, version: Version | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows of a version, by default the current one; with ``parts``, only those stored in these."""
         version = self._readable(version or self.current())
-        paths = self.paths(version.files if files is None else files)
-        if not paths:
-            return conform(self.spark.range(0), version.schema)
-        if version.file_format == "csv":
-            return read_csv(self.spark, paths, version.schema)
-        return self.spark.read.schema(version.schema).parquet(*paths)
-
-    def read_with_file(self, version: Version) -> DataFrame:
-        """The rows of a version, each with the name of its file in ``_file``."""
-        path = F.col("_metadata.file_path") if version.files else F.lit("")
-        return self.read(version).withColumn("_file", F.substring_index(path, "/", -2))
+        rows = self._scan(version, [*version.parts, *version.upserts] if parts is None else parts)
+        if not version.upserts:
+            return rows
+        upserts = self._scan(version, version.upserts)
+        return drop_superseded(rows, upserts, version.key, _WRITTEN_BY.name).drop(_WRITTEN_BY.name)
+
+    def read_files(self, version: Version) -> DataFrame:
+        """The rows in a version's parts as written, before any upsert, each with the name of its ``_file``."""
+        path = F.col("_metadata.file_path") if version.parts else F.lit("")
+        rows = self._scan(self._readable(version), version.parts)
+        return rows.select(*version.schema.names, F.substring_index(path, "/", -2).alias("_file"))
 
     def create(self, schema: StructType) -> Version:
         """Create the table empty, with a declared schema, or replace it with such a table."""
-        return self._commit(replace(self.current(), schema=schema, cluster_by=(), files=()), "create")
+        return self._commit(self.current(), Version(schema=schema), "create")
 
     def replace(
         self,
@@ -138,41 +147,59 @@ class VersionedTable:
         at: datetime | None = None,
         marks: Marks | None = None,
     ) -> Version:
-        """Create the table, or replace its rows, schema and layout."""
-        draft = replace(self.current(), schema=rows.schema, file_format=file_format, cluster_by=cluster_by)
-        return self._commit(replace(draft, files=self._write(rows, file_format, cluster_by)), "replace", at, marks)
+        """Create the table, or replace its rows, schema, layout and marks."""
+        base = self.current()
+        part = self._write(rows, file_format, cluster_by)
+        content = Version(schema=rows.schema, file_format=file_format, cluster_by=list(cluster_by), parts=[part])
+        return self._commit(base, content, "replace", at, marks)
 
     def append(self, rows: DataFrame, *, at: datetime | None = None, marks: Marks | None = None) -> Version:
         """Add rows as they come, matched to the table's columns by name. Creates a missing table."""
         base = self.current()
-        if base.number == 0:
-            base = replace(base, schema=rows.schema)
-        files = self._write(conform(rows, base.schema), base.file_format, ())
-        return self._commit(replace(base, files=[*base.files, *files]), "append", at, marks)
+        schema = base.schema if base.number else rows.schema
+        rows = rows if rows.schema == schema else conform(rows, schema)
+        part = self._write(_stamp(rows, base) if base.upserts else rows, base.file_format)
+        return self._commit(base, replace(base, schema=schema, parts=[*base.parts, part]), "append", at, marks)
 
-    def rewrite(
-        self,
-        base: Version,
-        files: Iterable[str],
-        rows: DataFrame,
-        operation: str,
-        *,
-        at: datetime | None = None,
-        marks: Marks | None = None,
+    def upsert(
+        self, base: Version, rows: DataFrame, key: str, *, at: datetime | None = None, marks: Marks | None = None
     ) -> Version:
-        """Put ``rows``, clustered, in the place of some files of ``base``; all others stay untouched.
+        """Put ``rows`` in the place of all rows of ``base`` with their keys. A null key replaces nothing.
 
-        The rows may bring additional columns, which read as null in the untouched files.
+        Only these rows are written. They may bring additional columns, which are null in all others.
         """
-        kept = sorted(set(base.files).difference(files))
-        written = self._write(rows, base.file_format, base.cluster_by)
-        return self._commit(replace(base, schema=rows.schema, files=[*kept, *written]), operation, at, marks)
+        if base.file_format != "parquet" or (base.upserts and base.key != key):
+            raise ValueError(f"{self.path} takes no upserts by {key}")
+        if missing := {(f.name, f.dataType.simpleString()) for f in base.schema}.difference(rows.dtypes):
+            raise ValueError(f"the rows lack columns of {self.path}: {sorted(missing)}")
+        upserts = [*base.upserts, self._write(_stamp(rows, base), base.file_format)]
+        return self._commit(base, replace(base, schema=rows.schema, upserts=upserts, key=key), "upsert", at, marks)
+
+    def rewrite(
+        self, base: Version, files: Collection[str], rows: DataFrame, operation: str, at: datetime | None = None
+    ) -> Version:
+        """Put ``rows``, clustered, in the place of some files of ``base`` and of all its upserts."""
+        affected = {*files, *(name.partition("/")[0] for name in files)}.intersection(base.parts)
+        parts = [
+            *(part for part in base.parts if part not in affected),
+            *sorted(self.files(affected).difference(files)),
+            self._write(rows, base.file_format, base.cluster_by),
+        ]
+        return self._commit(base, replace(base, parts=parts, upserts=[]), operation, at)
 
     def restore(self, version: Version, at: datetime | None = None) -> Version:
-        """Make a past version's rows the current ones, without copying any. The marks stay as they are."""
-        base = self.current()
-        draft = replace(self._readable(version), number=base.number, committed_at=base.committed_at, marks=base.marks)
-        return self._commit(draft, "restore", at)
+        """Make a past version the current one again, without copying any rows."""
+        return self._commit(self.current(), self._readable(version), "restore", at)
+
+    def _has(self, number: int) -> bool:
+        return self._folder.exists(_entry(number))
+
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a search finds the last without listing years of commits."""
+        beyond = 1
+        while self._has(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self._has(number)) - 1
 
     def _readable(self, version: Version) -> Version:
         if version.number == 0:
@@ -181,21 +208,38 @@ class VersionedTable:
             raise VersionUnavailable(f"version {version.number} of {self.path} has expired")
         return version
 
+    def _scan(self, version: Version, parts: Iterable[str]) -> DataFrame:
+        schema = StructType([*version.schema, _WRITTEN_BY]) if version.upserts else version.schema
+        paths = self.paths(parts)
+        if not paths:
+            return conform(self.spark.range(0), schema)
+        if version.file_format == "csv":
+            return read_csv(self.spark, paths, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, file_format: str, cluster_by: Sequence[str] = ()) -> str:
+        part = uuid4().hex
+        rows = cluster(rows, cluster_by) if cluster_by else rows
+        if file_format == "csv":
+            write_csv(rows, *self.paths([part]))
+        elif file_format == "parquet":
+            rows.write.parquet(*self.paths([part]))
+        else:
+            raise ValueError(f"a table is stored as parquet or csv, not as {file_format}")
+        return part
+
     def _commit(
-        self, draft: Version, operation: str, at: datetime | None = None, marks: Marks | None = None
+        self, base: Version, content: Version, operation: str, at: datetime | None = None, marks: Marks | None = None
     ) -> Version:
-        """Publish ``draft`` as the successor of the version whose number it carries.
-
-        ``at`` is the commit time, by default now in UTC. Commit times never go backwards.
-        """
-        if at and at < draft.committed_at:
-            raise ValueError(f"cannot commit at {at}: version {draft.number} dates from {draft.committed_at}")
+        """Publish ``content`` as the successor of ``base``. Commit times never go backwards."""
+        if at and at < base.committed_at:
+            raise ValueError(f"cannot commit at {at}: version {base.number} dates from {base.committed_at}")
         version = replace(
-            draft,
-            number=draft.number + 1,
+            content,
+            number=base.number + 1,
             operation=operation,
-            committed_at=at or max(utc_now(), draft.committed_at),
-            marks={**draft.marks, **(marks or {})},
+            committed_at=at or max(utc_now(), base.committed_at),
+            marks={**content.marks, **(marks or {})},
         )
         try:
             self._folder.create_text(_entry(version.number), version.to_json())
@@ -203,17 +247,6 @@ class VersionedTable:
             raise CommitConflict(f"{self.path} already has a version {version.number}") from error
         return version
 
-    def _write(self, rows: DataFrame, file_format: str, cluster_by: Sequence[str]) -> list[str]:
-        folder = uuid4().hex
-        rows = cluster(rows, cluster_by) if cluster_by else rows
-        if file_format == "csv":
-            write_csv(rows, f"{self.path}/data/{folder}")
-        elif file_format == "parquet":
-            rows.write.parquet(f"{self.path}/data/{folder}")
-        else:
-            raise ValueError(f"a table is stored as parquet or csv, not as {file_format}")
-        return [f"{folder}/{name}" for name in self._folder.list(f"data/{folder}") if name.startswith("part-")]
-
 
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -221,3 +254,7 @@ def utc_now() -> datetime:
 
 def _entry(number: int) -> str:
     return f"_versions/{number:010d}.json"
+
+
+def _stamp(rows: DataFrame, base: Version) -> DataFrame:
+    return rows.withColumn(_WRITTEN_BY.name, F.lit(base.number + 1))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.functions.dates import hour_start
 from wardhouse.functions.parsing import safe_date
-from wardhouse.maintenance.visits import feed_inserts, merge_feed
+from wardhouse.maintenance.visits import feed_inserts, merge_inserts
 from wardhouse.quality.suites import VISIT_STATUSES
 from wardhouse.sources.versioned import Version, VersionedTable
 from wardhouse.streaming.runner import Batch, append_once, for_each_batch
@@ -23,7 +23,7 @@ def merge_visit_stream(
     def merge(batch: Batch) -> None:
         if batch.is_new_to(visits) and (arrived := batch.rows.count()):
             consumed = visits.current().marks.get(_FEED_ROWS, 0) + arrived
-            merge_feed(visits, batch.rows, marks={**batch.marks, _FEED_ROWS: consumed})
+            merge_inserts(visits, feed_inserts(batch.rows), marks={**batch.marks, _FEED_ROWS: consumed})
 
     return for_each_batch(feed, merge, checkpoint, every)
 
