@@ -11,13 +11,9 @@ def surrogate_key(natural_id: ColumnOrName) -> Column:
     return F.md5(natural_id)
 
 
-def versioned_key(natural_id: ColumnOrName, since: ColumnOrName, *, undated_ok: bool = False) -> Column:
-    """The key of one version of a record: the hash of its id followed by its first day.
-
-    Without a day the key is null, or the hash of the id alone when ``undated_ok``.
-    """
-    day = as_column(since).cast("string")
-    return surrogate_key(F.concat(natural_id, F.coalesce(day, F.lit("")) if undated_ok else day))
+def versioned_key(natural_id: ColumnOrName, since: ColumnOrName) -> Column:
+    """The key of one version of a record: the hash of its id followed by its first day; null without either."""
+    return surrogate_key(F.concat(natural_id, as_column(since).cast("string")))
 
 
 def date_key(day: ColumnOrName) -> Column:

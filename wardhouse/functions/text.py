@@ -16,20 +16,19 @@ NULL_WORDS = ("NULL", "null", "None", "")
 _BREAKS = re.escape("".join(c for c in string.whitespace + string.punctuation if c not in " '`="))
 _ALREADY_TITLED = rf"\A(?:[A-Z0-9][a-z0-9']*+(?:[ {_BREAKS}]++|\z))*+\z"
 
+# Put behind every break. The hyphen is a break itself, so no other "- " is left in the marked text.
+_BREAK_MARK = "- "
+
 
 def title_case(text: ColumnOrName) -> Column:
     """Capitalise every word, also after punctuation: ``NO-SHOW`` gives ``No-Show``.
 
-    ``initcap`` breaks words at spaces only, so a space is put behind every other break and taken
-    out again. Most labels arrive well-formed, and recognising those is cheaper than recasing them.
+    ``initcap`` breaks words at spaces only, so the other breaks get a mark that ends in a space and
+    is taken out again. Most labels arrive well-formed, and recognising those is cheaper than recasing.
     """
     text = as_column(text)
-    spaced = F.regexp_replace(text, f"[{_BREAKS}]", "$0 ")
-    return (
-        F.when(text.rlike(_ALREADY_TITLED), text)
-        .when(text.rlike(f"[{_BREAKS}]"), F.regexp_replace(F.initcap(spaced), f"([{_BREAKS}]) ", "$1"))
-        .otherwise(F.initcap(text))
-    )
+    marked = F.regexp_replace(text, f"[{_BREAKS}]", f"$0{_BREAK_MARK}")
+    return F.when(text.rlike(_ALREADY_TITLED), text).otherwise(F.replace(F.initcap(marked), F.lit(_BREAK_MARK)))
 
 
 def full_name(first: ColumnOrName, last: ColumnOrName) -> Column:

@@ -74,5 +74,5 @@ def doctor_worklist(
     flagged = apply_masks(contacts, Principal(DOCTOR_ROLE), PATIENT_MASKS).join(abnormal, "patient_id")
 
     doctors = user_roles.filter(F.col("role_name") == DOCTOR_ROLE).select(F.col("user_name").alias("doctor_id"))
-    assignments = access.join(doctors, "doctor_id", "left_semi").distinct()
+    assignments = with_keys(access, doctors).distinct()
     return lookup_join(assignments, flagged, ["patient_id"], "inner").select("doctor_id", *flagged.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from wardhouse.operators.joins import with_keys
 from wardhouse.operators.merge import delete_where
-from wardhouse.sources.versioned import Version, VersionedTable, VersionUnavailable
+from wardhouse.sources.versioned import Version, VersionedTable
 
 # Every read has to apply the upserts, so they are folded in once there are this many: a day of hourly merges.
 MAX_UPSERTS = 24
@@ -19,6 +19,10 @@ FEW_FILES = 16
 _REARRANGING = ("compact", "recluster")
 
 
+class ChangesUnavailable(LookupError):
+    """What changed between two versions is not on record, so a consumer has to start over from the later one."""
+
+
 def file_names(rows: DataFrame) -> list[str]:
     """The distinct ``_file`` values: at most the names that Spark has listed to plan the scan."""
     return [row["_file"] for row in rows.select("_file").distinct().collect()]
@@ -69,11 +73,11 @@ def changed_rows(table: VersionedTable, old: Version, new: Version) -> DataFrame
     if old.number > new.number:
         raise ValueError(f"version {new.number} does not follow version {old.number}")
     if old.number + 1 < table.oldest_retained():
-        raise VersionUnavailable(f"the changes since version {old.number} of {table.path} have expired")
+        raise ChangesUnavailable(f"the changes since version {old.number} of {table.path} have expired")
     upserts = []
     for version in map(table.version, range(old.number + 1, new.number + 1)):
         if version.operation == "upsert" and version.key == new.key:
             upserts.append(version.upserts[-1])
         elif version.operation not in _REARRANGING:
-            raise ValueError(f"version {version.number} of {table.path} ({version.operation}) lists no changed rows")
+            raise ChangesUnavailable(f"version {version.number} of {table.path} is no upsert: {version.operation}")
     return table.read(Version(number=new.number, schema=new.schema, upserts=upserts, key=new.key))

@@ -13,19 +13,12 @@ from pyspark.sql import functions as F
 from wardhouse.functions.aggregates import total
 from wardhouse.maintenance.changes import compact, file_names
 from wardhouse.operators.frames import union_all
+from wardhouse.plans.marts import CLUSTER_KEYS, FACT_DATES
 from wardhouse.session import run_concurrently
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import stored_table
 from wardhouse.sources.versioned import Version, VersionedTable
 
-# The columns that each fact is usually filtered on, and the date that it is reported by.
-CLUSTER_KEYS = {
-    "fact_visits": ("visit_year", "visit_month"),
-    "fact_billing": ("billing_date",),
-    "fact_lab_results": ("department", "test_date"),
-}
-FACT_DATES = {"fact_visits": "visit_date", "fact_billing": "billing_date", "fact_lab_results": "test_date"}
-
 # The depth that is tolerated before a range is rewritten.
 MAX_DEPTH = 2
 
@@ -38,6 +31,7 @@ def store_fact(rows: DataFrame, output_dir: str, name: str) -> VersionedTable:
 
 
 def store_facts(spark: SparkSession, facts: Mapping[str, DataFrame], output_dir: str) -> dict[str, VersionedTable]:
+    """Store several facts, by name, side by side."""
     jobs = [partial(store_fact, rows, output_dir, name) for name, rows in facts.items()]
     return dict(zip(facts, run_concurrently(spark, jobs), strict=True))
 
@@ -80,6 +74,8 @@ def file_depths(table: VersionedTable, version: Version, max_depth: int = MAX_DE
 
 def recluster(table: VersionedTable, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Rewrite the scattered files of a table, and report its health ``before`` and ``after``."""
+    if not table.current().cluster_by:
+        raise ValueError(f"there is no clustered table at {table.path}")
     base = compact(table)
     before = after = materialize(file_depths(table, base, max_depth), "file-depths")
     scattered = file_names(before.filter("is_scattered"))

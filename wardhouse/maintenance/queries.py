@@ -15,6 +15,7 @@ from wardhouse.functions.dates import moment_literal
 from wardhouse.maintenance import clustering, dimensions, recovery, visits
 from wardhouse.maintenance.changes import delete_rows
 from wardhouse.operators.frames import union_all
+from wardhouse.plans.marts import CLUSTER_KEYS
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.session import run_concurrently
 from wardhouse.sources.scratch import output_folder
@@ -122,7 +123,7 @@ def restore_deleted_visits(
 
 def clustered_fact_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the three facts clustered on their usual filters, and count the stored rows by month."""
-    facts = Warehouse(spark, data_dir).tables(clustering.CLUSTER_KEYS)
+    facts = Warehouse(spark, data_dir).tables(CLUSTER_KEYS)
     stored = clustering.store_facts(spark, facts, output_folder(spark, output_dir))
     return clustering.fact_inventory({name: table.read() for name, table in stored.items()})
 
@@ -134,7 +135,7 @@ def recluster_facts(spark: SparkSession, data_dir: str, max_depth: int = cluster
         health = clustering.recluster(stored_table(spark, data_dir, name), max_depth)
         return health.select(F.lit(name).alias("fact_name"), "*")
 
-    return union_all(run_concurrently(spark, [partial(repair, name) for name in clustering.CLUSTER_KEYS]))
+    return union_all(run_concurrently(spark, [partial(repair, name) for name in CLUSTER_KEYS]))
 
 
 def doctor_overwrite_merge(

@@ -1,5 +1,6 @@
 """Carrying the visit change feed into the silver visit table, and from there into the visit fact."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
@@ -8,18 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import moment_literal
-from wardhouse.maintenance.changes import MAX_UPSERTS, changed_rows, compact, read_keys
-from wardhouse.maintenance.clustering import CLUSTER_KEYS
+from wardhouse.maintenance.changes import MAX_UPSERTS, ChangesUnavailable, changed_rows, compact, read_keys
 from wardhouse.maintenance.recovery import expire_versions, oldest_needed
 from wardhouse.operators.frames import drop_null_keys, union_all
 from wardhouse.operators.joins import lookup_join
 from wardhouse.operators.merge import MERGE_POSITIONS, merge_upsert
-from wardhouse.plans.marts import fact_visits
+from wardhouse.plans.marts import CLUSTER_KEYS, fact_visits
 from wardhouse.plans.staging import STAGED_COLUMNS, standardise_visits
 from wardhouse.plans.warehouse import Warehouse
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import cached, materialize
 from wardhouse.sources.versioned import Marks, Version, VersionedTable
 
+logger = logging.getLogger(__name__)
+
 VISITS_TABLE = "silver_visits"
 
 # What a feed row changes in a known visit, and what it leaves null in a new one.
@@ -55,8 +57,9 @@ def merge_inserts(
     Only the visits that the rows name are written.
     """
     base = compact(table, MAX_UPSERTS, at)
-    known = read_keys(table, base, inserts.select("visit_id"))
-    return table.upsert(base, _merged(known, inserts), "visit_id", at=at, marks=marks)
+    with cached(inserts):
+        known = read_keys(table, base, inserts.select("visit_id"))
+        return table.upsert(base, _merged(known, inserts), "visit_id", at=at, marks=marks)
 
 
 def backfill_versions(table: VersionedTable, visits: DataFrame, feed: DataFrame, times: Sequence[datetime]) -> None:
@@ -121,13 +124,17 @@ def rebuild_fact(fact: VersionedTable, visits: VersionedTable, warehouse: Wareho
 def refresh_fact(fact: VersionedTable, visits: VersionedTable, warehouse: Warehouse) -> Version:
     """Derive anew the fact rows of the visits that were merged since the fact was last brought up to date.
 
-    Neither table is scanned, and a second refresh finds nothing to do. A fact that does not stem
-    from the silver table yet is built in full.
+    Neither table is scanned, and a second refresh finds nothing to do. The fact is built in full if it
+    does not stem from the silver table yet, or if that has since been changed other than by merges.
     """
     reflected, source = fact.current().marks.get(_VISITS_VERSION), visits.current()
     if reflected is None:
         return rebuild_fact(fact, visits, warehouse)
     if reflected == source.number:
         return fact.current()
-    rows = _fact_rows(changed_rows(visits, visits.version(reflected), source), warehouse)
+    try:
+        rows = _fact_rows(changed_rows(visits, visits.version(reflected), source), warehouse)
+    except ChangesUnavailable as reason:
+        logger.warning("rebuilding %s in full: %s", fact.path, reason)
+        return rebuild_fact(fact, visits, warehouse)
     return fact.upsert(compact(fact, MAX_UPSERTS), rows, "visit_id", marks={_VISITS_VERSION: source.number})

@@ -4,8 +4,8 @@ Facts reach their dimensions through left joins, so no row is lost. A dimension
 twice multiplies the fact's rows, which the uniqueness tests on the facts then report.
 
 The joins carry no hints, because patients and doctors grow with the data. Each side is cut down to
-the one or two columns needed and joined as it is scanned, the shape in which Spark broadcasts it
-while it is small and otherwise splits the partitions of a hot patient or doctor.
+the one or two columns needed. Spark broadcasts it while it is small, and otherwise shuffles it and
+splits the partitions of a hot patient or doctor.
 """
 
 from datetime import date
@@ -16,10 +16,18 @@ from pyspark.sql import functions as F
 from wardhouse.functions.dates import day_literal, day_of_week, latest_first, quarter_label, year_month
 from wardhouse.functions.keys import date_key, surrogate_key, versioned_key
 from wardhouse.functions.rules import flag_int
-from wardhouse.operators.joins import join_ignoring_case
+from wardhouse.operators.joins import join_ignoring_case, lookup_join
 from wardhouse.operators.timeline import point_in_time_join
 from wardhouse.settings import CALENDAR_END, CALENDAR_START
 
+# The columns that each fact is usually filtered on, and the date that it is reported by.
+CLUSTER_KEYS = {
+    "fact_visits": ("visit_year", "visit_month"),
+    "fact_billing": ("billing_date",),
+    "fact_lab_results": ("department", "test_date"),
+}
+FACT_DATES = {"fact_visits": "visit_date", "fact_billing": "billing_date", "fact_lab_results": "test_date"}
+
 
 def dim_patient(patients: DataFrame) -> DataFrame:
     """One row per patient version, keyed by id and first day."""
@@ -27,10 +35,12 @@ def dim_patient(patients: DataFrame) -> DataFrame:
 
 
 def dim_doctor(doctors: DataFrame) -> DataFrame:
+    """One row per staged doctor row, keyed by id."""
     return doctors.select(surrogate_key("doctor_id").alias("doctor_key"), "*")
 
 
 def dim_department(departments: DataFrame) -> DataFrame:
+    """One row per staged department row, keyed by id."""
     return departments.select(surrogate_key("department_id").alias("department_key"), "*").drop("head_doctor_id")
 
 
@@ -58,28 +68,44 @@ def dim_date(spark: SparkSession, start: date = CALENDAR_START, end: date = CALE
 
 
 def _with_patient_key(rows: DataFrame, patients: DataFrame) -> DataFrame:
-    """Add the key of the patient's current version. Without one, the key points to no dimension row."""
-    current = patients.filter("is_current").select("patient_id", "effective_date")
-    key = versioned_key("patient_id", "effective_date", undated_ok=True)
-    return rows.join(current, "patient_id", "left").withColumn("patient_key", key)
+    """Add the key of the patient's current version, hashed once per patient and not per fact row.
+
+    Without such a version, the key is the hash of the id alone and points to no dimension row.
+    """
+    current = dim_patient(patients.filter("is_current")).select("patient_id", "patient_key")
+    linked = lookup_join(rows, current, ["patient_id"])
+    return linked.withColumn("patient_key", F.coalesce("patient_key", surrogate_key("patient_id")))
 
 
 def fact_visits(visits: DataFrame, patients: DataFrame, doctors: DataFrame, departments: DataFrame) -> DataFrame:
     """One row per visit. Visits name their department, in any case, instead of giving its id."""
     department_keys = departments.select("department_name", surrogate_key("department_id").alias("department_key"))
     located = join_ignoring_case(visits, department_keys, "department", "department_name")
-    linked = _with_patient_key(located, patients).join(doctors.select("doctor_id"), "doctor_id", "left")
+    linked = lookup_join(_with_patient_key(located, patients), doctors.select("doctor_id"), ["doctor_id"])
     return linked.select(
         surrogate_key("visit_id").alias("visit_key"),
         "patient_key",
         surrogate_key("doctor_id").alias("doctor_key"),
         "department_key",
         date_key("visit_date").alias("date_key"),
-        *"visit_id patient_id doctor_id diagnosis_code diagnosis_desc visit_type status".split(),
-        *"duration_minutes is_completed follow_up_needed".split(),
+        "visit_id",
+        "patient_id",
+        "doctor_id",
+        "diagnosis_code",
+        "diagnosis_desc",
+        "visit_type",
+        "status",
+        "duration_minutes",
+        "is_completed",
+        "follow_up_needed",
         flag_int("is_completed").alias("completed_flag"),
         flag_int("follow_up_needed").alias("followup_flag"),
-        *"visit_date visit_year visit_month visit_quarter visit_day_name loaded_at".split(),
+        "visit_date",
+        "visit_year",
+        "visit_month",
+        "visit_quarter",
+        "visit_day_name",
+        "loaded_at",
     )
 
 
@@ -90,10 +116,20 @@ def fact_billing(bills: DataFrame, patients: DataFrame) -> DataFrame:
         "patient_key",
         surrogate_key("visit_id").alias("visit_key"),
         date_key("billing_date").alias("date_key"),
-        *"billing_id visit_id patient_id visit_type insurance_type".split(),
-        *"total_amount insurance_covered patient_due coverage_pct".split(),
+        "billing_id",
+        "visit_id",
+        "patient_id",
+        "visit_type",
+        "insurance_type",
+        "total_amount",
+        "insurance_covered",
+        "patient_due",
+        "coverage_pct",
         (F.col("total_amount") - F.col("insurance_covered")).alias("uncovered_amount"),
-        *"payment_status payment_method is_paid collection_risk".split(),
+        "payment_status",
+        "payment_method",
+        "is_paid",
+        "collection_risk",
         flag_int("is_paid").alias("paid_flag"),
         "billing_date",
         "loaded_at",

@@ -12,6 +12,7 @@ from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import lookup_join
 from wardhouse.plans.ingest import ingest_table
 from wardhouse.plans.landing import LoadMismatch, to_landing
+from wardhouse.plans.marts import FACT_DATES
 from wardhouse.plans.warehouse import Warehouse, build_warehouse
 from wardhouse.quality.data_tests import store_results
 from wardhouse.quality.suites import MART_TESTS, SOURCE_TESTS
@@ -21,16 +22,22 @@ from wardhouse.sources.tables import stored_table
 
 RESULTS_TABLE = "test_results"
 
-# Per fact, the date and the measure of its control total.
-CONTROLS = {
-    "fact_visits": ("visit_date", "duration_minutes"),
-    "fact_billing": ("billing_date", "total_amount"),
-    "fact_lab_results": ("test_date", "is_abnormal_flag"),
+# The measure that each fact's control total adds up.
+CONTROL_MEASURES = {
+    "fact_visits": "duration_minutes",
+    "fact_billing": "total_amount",
+    "fact_lab_results": "is_abnormal_flag",
 }
 
 
 def run_platform(
-    spark: SparkSession, source_dir: str, output_dir: str, run_date: date, *, multiline: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    run_date: date,
+    *,
+    multiline: bool = False,
+    cluster_facts: bool = False,
 ) -> Warehouse:
     """Build and test the warehouse in ``output_dir`` from the six exports in ``source_dir``.
 
@@ -50,7 +57,7 @@ def run_platform(
             raise LoadMismatch(f"{table} holds {landed} rows, but its export has {distinct_keys} keys")
 
     run_concurrently(spark, [partial(ingest_and_land, table) for table in SOURCE_TABLES])
-    warehouse = build_warehouse(spark, output_dir, output_dir, run_date)
+    warehouse = build_warehouse(spark, output_dir, output_dir, run_date, cluster_facts=cluster_facts)
     results = stored_table(spark, output_dir, RESULTS_TABLE)
     store_results(warehouse.landing() | warehouse.marts(), SOURCE_TESTS + MART_TESTS, results)
     return warehouse
@@ -61,11 +68,11 @@ def control_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
     facts = union_all(
         marts[name].select(
             F.lit(name).alias("fact_name"),
-            F.year(day).alias("fact_year"),
+            F.year(FACT_DATES[name]).alias("fact_year"),
             F.col(measure).cast("decimal(12,2)").alias("measure"),
             "patient_key",
         )
-        for name, (day, measure) in CONTROLS.items()
+        for name, measure in CONTROL_MEASURES.items()
     )
     patients = marts["dim_patient"].select("patient_key").distinct().withColumn("linked", F.lit(True))
     return (

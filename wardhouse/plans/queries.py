@@ -25,7 +25,7 @@ def bronze_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def bronze_load_appointments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land only the delivered visit files, and return the rows with the file that each came from."""
     loader = landing.BulkLoad(spark, output_folder(spark, output_dir))
-    lines = read_table(spark, data_dir, "source_lines")
+    lines = read_table(spark, data_dir, "source_lines").filter("target_table = 'appointments'")
     landed = loader.land(lines, loader.new_files(lines), "appointments", utc_now())
     return landed.select(*SOURCE_COLUMNS["appointments"], "_source_file")
 
@@ -113,9 +113,11 @@ def warehouse_build(
     output_dir: str | None = None,
     run_date: date = RUN_DATE,
     run_id: str | None = None,
+    cluster_facts: bool = False,
 ) -> DataFrame:
     """Store all thirteen models in dependency order, and count the rows and keys of each."""
-    return model_inventory(build_warehouse(spark, data_dir, output_folder(spark, output_dir), run_date, run_id))
+    output_dir = output_folder(spark, output_dir)
+    return model_inventory(build_warehouse(spark, data_dir, output_dir, run_date, run_id, cluster_facts=cluster_facts))
 
 
 def silver_patients(

@@ -103,25 +103,39 @@ class BuildFailed(RuntimeError):
 
 
 def build_warehouse(
-    spark: SparkSession, landing_dir: str, output_dir: str, run_date: date, run_id: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    run_date: date,
+    run_id: str | None = None,
+    *,
+    cluster_facts: bool = False,
 ) -> Warehouse:
     """Store all models in ``output_dir``, layer by layer, each all or nothing.
 
     A stopped build can simply be run again. Given the same ``run_id``, it resumes: the models that
-    this run has already published are kept instead of being built a second time.
+    this run has already published are kept instead of being built a second time. ``cluster_facts``
+    costs one more shuffle per fact, and lets filtered reads and deletes skip most of its files.
     """
     catalog = models(spark, run_date)
+    cluster_keys = marts.CLUSTER_KEYS if cluster_facts else {}
     failed: dict[str, Exception] = {}
     skipped: list[str] = []
 
+    def read(source: str) -> DataFrame:
+        return read_table(spark, output_dir if source in catalog else landing_dir, source)
+
     def store(name: str) -> None:
         model, table = catalog[name], stored_table(spark, output_dir, name)
         if any(source in failed or source in skipped for source in model.inputs):
+            logger.warning("model %s is skipped, because one of its inputs was not built", name)
             skipped.append(name)
-        elif not run_id or table.current().marks.get("run_id") != run_id:
+        elif run_id and table.current().marks.get("run_id") == run_id:
+            logger.info("model %s is kept from an earlier attempt of run %s", name, run_id)
+        else:
             try:
-                inputs = [read_table(spark, output_dir if s in catalog else landing_dir, s) for s in model.inputs]
-                table.replace(model.build(*inputs), marks={"run_id": run_id or ""})
+                rows = model.build(*map(read, model.inputs))
+                table.replace(rows, cluster_by=cluster_keys.get(name, ()), marks={"run_id": run_id or ""})
             except Exception as error:
                 logger.error("model %s failed: %s", name, error)
                 failed[name] = error

@@ -3,6 +3,7 @@
 from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,11 +13,16 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._path_class(self.path)
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        """The path from the file system's root, without scheme and host."""
+        return self._fs.makeQualified(self._root).toUri().getPath()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

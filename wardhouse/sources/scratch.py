@@ -1,34 +1,75 @@
-"""Working space in the folder that the cluster shares, named by ``spark.checkpoint.dir``."""
+"""Keeping intermediate rows in ways that survive the loss of any executor.
+
+Working space lies in the folder that the cluster shares, named by ``spark.checkpoint.dir``.
+"""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.sources.filesystem import Folder
+
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path that every executor can reach. Only a local session may do without the setting."""
+def _shared_dir(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardhouse-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid4().hex}"
+    if shared:
+        return shared
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardhouse-"))
+    return context.getCheckpointDir()
+
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder that lasts until its ``with`` block or else the application ends.
+
+    It may hold patient data, so it is not left behind. Nothing else is ever removed by this library.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, f"{_shared_dir(spark).rstrip('/')}/{label}-{uuid4().hex}")
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)
+
+    def keep(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write rows into the folder and read them back.
+
+        This cuts their lineage, and tells the optimizer their true size, so that it broadcasts them
+        if, and only if, they turn out small.
+        """
+        path = f"{self.path}/{name}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job stores its tables: the given folder, or a new scratch folder for a trial run."""
-    return output_dir or scratch_folder(spark, "wardhouse")
+    """Where a job stores its tables: the given folder, or a scratch folder for a trial run."""
+    return output_dir or ScratchFolder(spark, "trial").path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+    """Keep rows in a scratch folder of their own until the application ends."""
+    return ScratchFolder(rows.sparkSession, label).keep(rows, "rows")
 
-    This cuts their lineage in a way that outlives any executor, and tells the optimizer their true
-    size, so that it broadcasts them if, and only if, they turn out small.
-    """
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for several uses within a block. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,50 +1,56 @@
-"""Delivered CSV files as numbered lines, the form in which the bulk load takes them.
+"""Delivered CSV files as numbered lines, the form in which the bulk load takes them."""
 
-A delivery folder holds one subfolder per landing table, in any case: ``billing/part-1.csv``.
-"""
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.filesystem import Folder
+from wardhouse.sources.scratch import ScratchFolder
+from wardhouse.sources.streams import arriving_files
 
 
-def read_lines(spark: SparkSession, delivery_dir: str) -> DataFrame:
-    """One row per line of every delivered file: ``file_name``, ``line_no``, ``target_table``, ``line_text``."""
-    return number_lines(_locate(spark.read.option("recursiveFileLookup", True).text(delivery_dir)))
+class DeliveryFolder:
+    """A folder into which CSV files are delivered, plain or compressed, each appearing whole.
 
-
-def stream_lines(spark: SparkSession, delivery_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of newly delivered files as a stream. Each batch still needs ``number_lines``."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _locate(reader.text(delivery_dir))
-
-
-def _locate(text: DataFrame) -> DataFrame:
-    # The path is URI-encoded, in which a plus is itself and not a space.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    file_name = F.substring_index(path, "/", -2)
-    return text.select(
-        file_name.alias("file_name"),
-        F.lower(F.substring_index(file_name, "/", 1)).alias("target_table"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def number_lines(located: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1, while a large file is still read by many tasks.
-
-    A task numbers its own block of the file. Only the blocks' line counts go through a window, to
-    find where each block starts.
+    A file is meant for the landing table that its own folder names, in any case, and is known by its
+    path below the delivery folder: ``billing/a.csv`` or ``2025-01-02/BILLING/a.csv.gz``.
     """
-    lines = materialize(located.withColumn("position", F.monotonically_increasing_id()), "lines")
-    blocks = lines.groupBy("file_name", "block").agg(F.max("position").alias("last"), F.count("*").alias("lines"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = materialize(blocks.select("file_name", "block", (last_line_no - F.col("last")).alias("shift")), "blocks")
-    line_no = F.col("position") + F.col("shift")
-    return lines.join(shifts, ["file_name", "block"]).select(
-        "file_name", line_no.alias("line_no"), "target_table", "line_text"
-    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._folder = Folder(spark, path)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The lines of newly delivered files. Each batch still has to be ``numbered``."""
+        text = arriving_files(self.spark, files_per_batch).text(self._folder.path)
+        path = F.col("_metadata.file_path")
+        return text.select(
+            path.alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.lower(F.substring_index(F.substring_index(path, "/", -2), "/", 1)).alias("target_table"),
+            F.col("value").alias("line_text"),
+        )
+
+    @contextmanager
+    def numbered(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """A batch as ``file_name``, ``line_no`` from 1, ``target_table`` and ``line_text``, for use in the block.
+
+        A large file is still read by many tasks, each of which numbers its own block of the file.
+        Only the blocks' line counts go through a window, to find where each block starts.
+        """
+        with ScratchFolder(self.spark, "delivery") as scratch:
+            lines = scratch.keep(batch.withColumn("position", F.monotonically_increasing_id()), "lines")
+            blocks = lines.groupBy("path", "block").agg(F.max("position").alias("last"), F.count("*").alias("lines"))
+            last_line_no = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
+            shifts = blocks.withColumns({"file_name": self._file_name(), "shift": last_line_no - F.col("last")})
+            yield lines.join(scratch.keep(shifts, "blocks"), ["path", "block"]).select(
+                "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "target_table", "line_text"
+            )
+
+    def _file_name(self) -> Column:
+        # The path is URI-encoded, in which a plus is itself and not a space.
+        path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        root = f"{self._folder.absolute_path().rstrip('/')}/"
+        return F.substr(F.regexp_replace(path, r"\A[^:/]+:(//[^/]*)?", ""), F.lit(len(root) + 1))

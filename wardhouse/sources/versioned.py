@@ -6,6 +6,7 @@ that stops before that leaves the table as it was. Nothing is ever overwritten o
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -22,6 +23,8 @@ from wardhouse.operators.merge import drop_superseded
 from wardhouse.sources.csv_files import read_csv, write_csv
 from wardhouse.sources.filesystem import Folder
 
+logger = logging.getLogger(__name__)
+
 Marks = Mapping[str, int | str]
 
 # The version that wrote a row, stored with the rows that come with or after an upsert.
@@ -83,11 +86,13 @@ class VersionedTable:
         return self._has(1)
 
     def version(self, number: int) -> Version:
+        """The description of a version. It outlasts the version's expiry."""
         if not self._has(number):
             raise VersionUnavailable(f"{self.path} has no version {number}")
         return Version.from_json(self._folder.read_text(_entry(number)))
 
     def current(self) -> Version:
+        """The newest version, or version 0 if the table has not been created."""
         number = self._newest_number()
         return self.version(number) if number else Version()
 
@@ -117,6 +122,7 @@ class VersionedTable:
         return files
 
     def paths(self, parts: Iterable[str]) -> list[str]:
+        """The full paths of some parts."""
         return [f"{self.path}/data/{part}" for part in parts]
 
     def read(self, version: Version | None = None, parts: Iterable[str] | None = None) -> DataFrame:
@@ -245,6 +251,7 @@ class VersionedTable:
             self._folder.create_text(_entry(version.number), version.to_json())
         except FileExistsError as error:
             raise CommitConflict(f"{self.path} already has a version {version.number}") from error
+        logger.info("committed version %d (%s) of %s", version.number, operation, self.path)
         return version
 
 

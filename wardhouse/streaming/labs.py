@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.functions.aggregates import total
 from wardhouse.operators.frames import drop_null_keys, union_all
-from wardhouse.operators.joins import lookup_join
+from wardhouse.operators.joins import lookup_join, with_keys
 from wardhouse.plans.staging import stg_lab_results
+from wardhouse.sources.scratch import cached
 from wardhouse.sources.versioned import VersionedTable
 from wardhouse.streaming.runner import Batch, append_once, for_each_batch
 
@@ -75,13 +76,10 @@ def alert_abnormal_labs(
     allowed = access.withColumnRenamed("doctor_id", "reviewed_by")
 
     def publish(batch: Batch) -> None:
-        new = batch.rows.filter("is_new").select("lab_id", "first.*").persist()
-        try:
-            granted = allowed.join(new, pair, "left_semi").distinct().withColumn("granted", F.lit(True))
+        with cached(batch.rows.filter("is_new").select("lab_id", "first.*")) as new:
+            granted = with_keys(allowed, new.select(pair)).distinct().withColumn("granted", F.lit(True))
             has_access = F.isnotnull("granted").alias("reviewer_has_access")
             checked = lookup_join(new, granted, pair).select("lab_id", *_ALERT_DETAILS, has_access, "loaded_at")
             append_once(alerts, checked, batch)
-        finally:
-            new.unpersist()
 
     return for_each_batch(tests, publish, checkpoint, every, "update")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.plans.landing import BulkLoad
-from wardhouse.sources.text_lines import number_lines, stream_lines
-from wardhouse.streaming.runner import for_each_batch
+from wardhouse.sources.text_lines import DeliveryFolder
+from wardhouse.streaming.runner import Batch, for_each_batch
 
 
 def load_line_stream(lines: DataFrame, loader: BulkLoad, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -17,8 +17,16 @@ def load_line_stream(lines: DataFrame, loader: BulkLoad, checkpoint: str, every:
 
 
 def load_arriving_files(
-    delivery_dir: str, loader: BulkLoad, checkpoint: str, every: str | None = None, files_per_batch: int | None = None
+    deliveries: DeliveryFolder,
+    loader: BulkLoad,
+    checkpoint: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Load the CSV files that appear in a delivery folder's subfolders, one per landing table."""
-    lines = stream_lines(loader.spark, delivery_dir, files_per_batch)
-    return for_each_batch(lines, lambda batch: loader.load(number_lines(batch.rows)), checkpoint, every)
+    """Load the CSV files that appear in a delivery folder. Those of earlier batches are not read again."""
+
+    def load(batch: Batch) -> None:
+        with deliveries.numbered(batch.rows) as lines:
+            loader.load(lines)
+
+    return for_each_batch(deliveries.stream(files_per_batch), load, checkpoint, every)

@@ -1,23 +1,22 @@
-"""Reading a table as a stream, and applying each batch to a stored table exactly once."""
+"""Applying each batch of a stream to a stored table exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from wardhouse.sources.schemas import TABLE_SCHEMAS
+from wardhouse.sources.filesystem import Folder
 from wardhouse.sources.versioned import Marks, VersionedTable
 
-HOURLY = "60 minutes"
+# The marks under which a table notes the stream that feeds it, and the last batch that it took.
+_STREAM_ID = "stream_id"
+_LAST_BATCH = "last_batch"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear in or below a folder, oldest first, in the table's declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+class ForeignStream(RuntimeError):
+    """A table was fed from another checkpoint, so this stream cannot know which rows it already has."""
 
 
 @dataclass(frozen=True)
@@ -29,29 +28,32 @@ class Batch:
 
     rows: DataFrame
     number: int
-    checkpoint: str
+    stream_id: str
 
     @property
     def marks(self) -> Marks:
-        return {self.checkpoint: self.number}
+        return {_STREAM_ID: self.stream_id, _LAST_BATCH: self.number}
 
     def is_new_to(self, table: VersionedTable) -> bool:
-        applied = table.current().marks.get(self.checkpoint, -1)
-        if applied > self.number:
-            raise RuntimeError(f"{table.path} is ahead of the checkpoint {self.checkpoint}, which must have been reset")
-        return applied < self.number
-
-
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        marks = table.current().marks
+        if marks.get(_STREAM_ID, self.stream_id) != self.stream_id:
+            raise ForeignStream(f"{table.path} was fed by another stream, or this one's checkpoint has been reset")
+        return marks.get(_LAST_BATCH, -1) < self.number
 
 
 def for_each_batch(
-    stream: DataFrame, apply: Callable[[Batch], None], checkpoint: str, every: str | None, mode: str = "append"
+    stream: DataFrame, apply: Callable[[Batch], object], checkpoint: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode)
-    return start(writer.foreachBatch(lambda rows, number: apply(Batch(rows, number, checkpoint))), checkpoint, every)
+    """Start calling ``apply`` on the stream's batches: at the interval ``every``, or else until it is consumed."""
+
+    def run(rows: DataFrame, number: int) -> None:
+        # Spark keeps the id with the checkpoint: it lasts through restarts and moves, but not a reset.
+        stream_id = json.loads(Folder(rows.sparkSession, checkpoint).read_text("metadata"))["id"]
+        apply(Batch(rows, number, stream_id))
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(run)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def append_once(table: VersionedTable, rows: DataFrame, batch: Batch) -> None:

@@ -54,7 +54,7 @@ class UnbilledWatch:
         return datetime.fromisoformat(mark) if mark else None
 
     def _log_and_judge(self, batch: Batch) -> None:
-        append_once(self.events, batch.rows, batch)
+        append_once(self.events, batch.rows.distinct(), batch)
         recent = self.events.read().filter(_loaded_from(self._judged_until()))
         is_bill, loaded_at = F.col("is_bill"), F.col("loaded_at")
         reached = recent.agg(F.max(F.when(is_bill, loaded_at)), F.max(F.when(~is_bill, loaded_at))).first()
