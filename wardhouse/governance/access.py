@@ -2,17 +2,24 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.aggregates import total
 from wardhouse.functions.dates import day_literal
-from wardhouse.governance.policies import ALL_ROWS_ROLES, DOCTOR_ROLE, PATIENT_MASKS, ROLES, Principal, apply_masks
-from wardhouse.operators.frames import union_all
-from wardhouse.operators.joins import lookup_join
+from wardhouse.governance.policies import (
+    ALL_ROWS_ROLES,
+    DOCTOR_ROLE,
+    PATIENT_MASKS,
+    ROLES,
+    Principal,
+    apply_masks,
+    masked_columns,
+)
+from wardhouse.operators.frames import drop_null_keys, union_all
+from wardhouse.operators.joins import lookup_join, with_keys
 from wardhouse.operators.ranking import keep_first
 from wardhouse.sources.schemas import TABLE_SCHEMAS
-from wardhouse.sources.scratch import materialize
 from wardhouse.sources.versioned import VersionedTable
 
 _CONTACT = ("full_name", "email", "phone", "dob")
@@ -46,17 +53,43 @@ def row_policy_audit(fact_visits: DataFrame, access: DataFrame, user_roles: Data
     return grants.withColumn("seen", seen).select("user_name", "role_name", "seen.*").fillna(0)
 
 
+def access_drift(access: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per doctor, how far the assigned patients and those booked for a visit have grown apart.
+
+    Both tables meet in one aggregation by pair, so no doctor's or patient's rows are ever joined.
+    """
+    pair = ["doctor_id", "patient_id"]
+    assigned, booked = F.col("is_assigned"), F.col("is_booked")
+    mentions = union_all(
+        rows.select(*pair, F.lit(is_grant).alias("is_grant")) for rows, is_grant in ((access, True), (visits, False))
+    )
+    return (
+        drop_null_keys(mentions, pair)
+        .groupBy(pair)
+        .agg(F.bool_or("is_grant").alias("is_assigned"), F.bool_or(~F.col("is_grant")).alias("is_booked"))
+        .groupBy("doctor_id")
+        .agg(
+            F.count_if(assigned).alias("assigned_patients"),
+            F.count_if(booked).alias("booked_patients"),
+            F.count_if(~booked).alias("assigned_without_visit"),
+            F.count_if(~assigned).alias("booked_without_access"),
+        )
+    )
+
+
 def sample_by_role(dim_patient: DataFrame, size: int) -> DataFrame:
     """The first ``size`` patient rows, numbered, once as each role sees them."""
     columns = ["patient_id", *_CONTACT]
     order = [F.asc_nulls_last(name) for name in columns]
+
+    def view(role: str) -> Column:
+        masked = masked_columns(Principal(role), PATIENT_MASKS)
+        seen = F.struct(*[masked.get(name, F.col(name)).alias(name) for name in columns])
+        return F.struct(F.lit(role).alias("role_name"), seen.alias("seen"))
+
     first = dim_patient.select(columns).orderBy(order).limit(size)
-    per_role = first.withColumn("role_name", F.explode(F.lit(list(ROLES))))
-    sample_no = F.row_number().over(Window.partitionBy("role_name").orderBy(order))
-    sample = materialize(per_role.select("role_name", sample_no.alias("sample_no"), *columns), "sample")
-    return union_all(
-        apply_masks(sample.filter(F.col("role_name") == role), Principal(role), PATIENT_MASKS) for role in ROLES
-    )
+    sample_no = F.row_number().over(Window.partitionBy("role_name").orderBy(order)).alias("sample_no")
+    return first.select("*", F.inline(F.array(*map(view, ROLES)))).select("role_name", sample_no, "seen.*")
 
 
 def doctor_worklist(

@@ -1,4 +1,4 @@
-"""The row policy and the column masks, applied when a table is read. Stored values never change.
+"""Grants, the row policy and the column masks, applied when a table is read. Stored values never change.
 
 The role is settled while the plan is built, so a read pays only for the rule that applies to it.
 These rules shape what a service hands out; access to the files themselves is the storage's to limit.
@@ -7,12 +7,13 @@ These rules shape what a service hands out; access to the files themselves is th
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.masks import mask_birth_date, mask_email, mask_phone
-from wardhouse.operators.joins import lookup_join
+from wardhouse.operators.joins import with_keys
 from wardhouse.plans.warehouse import Warehouse
+from wardhouse.sources.schemas import SOURCE_TABLES
 
 # Role names, compared exactly. Doctors hold DEVELOPER and log in under their doctor id.
 ADMIN_ROLES = ("ACCOUNTADMIN", "ADMIN")
@@ -38,6 +39,10 @@ class Principal:
     role: str
     user: str | None = None
 
+    @property
+    def is_admin(self) -> bool:
+        return self.role in ADMIN_ROLES
+
 
 def apply_row_policy(rows: DataFrame, principal: Principal, access: DataFrame) -> DataFrame:
     """All rows for administrators and analysts, those of assigned patients for a doctor, else none."""
@@ -45,20 +50,39 @@ def apply_row_policy(rows: DataFrame, principal: Principal, access: DataFrame) -
         return rows
     if principal.role != DOCTOR_ROLE:
         return rows.filter(F.lit(False))
-    assigned = access.filter(F.col("doctor_id") == F.lit(principal.user)).select("patient_id").distinct()
-    return lookup_join(rows, assigned, ["patient_id"], "left_semi").select(rows.columns)
+    return with_keys(rows, access.filter(F.col("doctor_id") == F.lit(principal.user)).select("patient_id"))
+
+
+def masked_columns(principal: Principal, masks: Masks) -> dict[str, Column]:
+    """The columns that a principal sees in the place of the stored ones: none for administrators."""
+    return {} if principal.is_admin else {name: mask(name) for name, mask in masks.items()}
 
 
 def apply_masks(rows: DataFrame, principal: Principal, masks: Masks) -> DataFrame:
     """The rows with the masked columns hidden from everyone but administrators."""
-    if principal.role in ADMIN_ROLES:
-        return rows
-    return rows.withColumns({name: mask(name) for name, mask in masks.items()})
+    return rows.withColumns(masked_columns(principal, masks))
+
+
+def granted_tables(warehouse: Warehouse, principal: Principal) -> list[str]:
+    """The star schema for the known roles. The layers before it are unmasked, and so for administrators only."""
+    if principal.is_admin:
+        return [*SOURCE_TABLES, *warehouse.models]
+    return warehouse.model_names("marts") if principal.role in ROLES else []
 
 
 def read_governed(warehouse: Warehouse, table: str, principal: Principal) -> DataFrame:
-    """A table as the principal may see it, under all policies bound to it."""
+    """A table as the principal may see it. Its policies decide where it has any; otherwise it takes a grant."""
+    if table not in (*ROW_POLICY_TABLES, *MASKED_TABLES, *granted_tables(warehouse, principal)):
+        raise PermissionError(f"role {principal.role} may not read {table}")
     rows = warehouse[table]
-    if table in ROW_POLICY_TABLES:
+    if table in ROW_POLICY_TABLES and principal.role not in ALL_ROWS_ROLES:
         rows = apply_row_policy(rows, principal, warehouse["doctor_patient_access"])
     return apply_masks(rows, principal, MASKED_TABLES.get(table, {}))
+
+
+def governed_session(spark: SparkSession, data_dir: str, principal: Principal) -> SparkSession:
+    """A session of the principal's own, in which every granted table is a view with its policies applied."""
+    warehouse = Warehouse(spark.newSession(), data_dir)
+    for table in granted_tables(warehouse, principal):
+        read_governed(warehouse, table, principal).createTempView(table)
+    return warehouse.spark

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.governance import access
-from wardhouse.governance.policies import ANALYST_ROLE, DOCTOR_ROLE, Principal, read_governed
+from wardhouse.governance.policies import ANALYST_ROLE, DOCTOR_ROLE, Principal, governed_session, read_governed
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.settings import RUN_DATE
 from wardhouse.sources.scratch import output_folder
@@ -30,6 +30,13 @@ def patients_masked(
     return read_governed(Warehouse(spark, data_dir, run_date), "dim_patient", Principal(role))
 
 
+def run_sql(
+    spark: SparkSession, data_dir: str, statement: str, role: str = ANALYST_ROLE, user: str | None = None
+) -> DataFrame:
+    """Run a SQL query on the tables that a role is granted, with the row policy and the masks applied."""
+    return governed_session(spark, data_dir, Principal(role, user)).sql(statement)
+
+
 def patient_sample_by_role(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Verify the masks by showing the same few patients as each role sees them."""
     return access.sample_by_role(Warehouse(spark, data_dir)["dim_patient"], size)
@@ -41,6 +48,11 @@ def row_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.row_policy_audit(*tables)
 
 
+def access_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review assignments: per doctor, the patients assigned without a visit, and those booked without access."""
+    return access.access_drift(*Warehouse(spark, data_dir).read("doctor_patient_access", "stg_appointments"))
+
+
 def governed_doctor_worklist(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, days: int = 90
 ) -> DataFrame:

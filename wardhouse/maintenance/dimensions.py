@@ -16,6 +16,9 @@ from wardhouse.plans.staging import stg_patients
 from wardhouse.sources.schemas import SOURCE_COLUMNS
 from wardhouse.sources.versioned import Version, VersionedTable
 
+DOCTORS_TABLE = "dim_doctor_current"
+PATIENT_HISTORY_TABLE = "dim_patient_history"
+
 # A change in any of these opens a new patient version.
 TRACKED_COLUMNS = ("city", "state", "zip_code", "insurance_type")
 

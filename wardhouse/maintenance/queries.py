@@ -5,7 +5,6 @@ The tables go to ``output_dir``, or without one to a new scratch folder.
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +16,11 @@ from wardhouse.maintenance.changes import delete_rows
 from wardhouse.operators.frames import union_all
 from wardhouse.plans.marts import CLUSTER_KEYS
 from wardhouse.plans.warehouse import Warehouse
-from wardhouse.session import run_concurrently
 from wardhouse.sources.scratch import output_folder
 from wardhouse.sources.tables import stored_table
 from wardhouse.sources.versioned import VersionedTable
 
+# Unless told otherwise: the visits to delete, and the moments at which the feed is cut into versions.
 FIRST_MONTH = "visit_year = 2021 AND visit_month = 1"
 COMMIT_TIMES = tuple(datetime(2025, 1, day) for day in (1, 3, 6, 11))
 
@@ -128,22 +127,12 @@ def clustered_fact_layout(spark: SparkSession, data_dir: str, output_dir: str |
     return clustering.fact_inventory({name: table.read() for name, table in stored.items()})
 
 
-def recluster_facts(spark: SparkSession, data_dir: str, max_depth: int = clustering.MAX_DEPTH) -> DataFrame:
-    """Repair the clustered facts stored in the folder, and report their health before and after."""
-
-    def repair(name: str) -> DataFrame:
-        health = clustering.recluster(stored_table(spark, data_dir, name), max_depth)
-        return health.select(F.lit(name).alias("fact_name"), "*")
-
-    return union_all(run_concurrently(spark, [partial(repair, name) for name in CLUSTER_KEYS]))
-
-
 def doctor_overwrite_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, initial_until: datetime = datetime(2021, 1, 3)
 ) -> DataFrame:
     """Build the type 1 doctor dimension: the initial load first, then the later deliveries over it."""
     doctors = Warehouse(spark, data_dir)["dim_doctor"]
-    table = stored_table(spark, output_folder(spark, output_dir), "dim_doctor_current")
+    table = stored_table(spark, output_folder(spark, output_dir), dimensions.DOCTORS_TABLE)
     is_initial = F.col("loaded_at") < moment_literal(initial_until)
     dimensions.overwrite_doctors(table, doctors.filter(is_initial))
     return table.read(dimensions.overwrite_doctors(table, doctors.filter(~is_initial)))
@@ -152,7 +141,7 @@ def doctor_overwrite_merge(
 def patient_history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the type 2 history of patients' addresses and insurers, and merge the patient feed into it."""
     warehouse = Warehouse(spark, data_dir)
-    table = stored_table(spark, output_folder(spark, output_dir), "dim_patient_history")
+    table = stored_table(spark, output_folder(spark, output_dir), dimensions.PATIENT_HISTORY_TABLE)
     dimensions.merge_patients(table, warehouse["stg_patients"])
     dimensions.merge_patient_feed(table, warehouse["patient_feed"])
     return dimensions.read_patient_history(table)

@@ -2,12 +2,31 @@
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
+
+from wardhouse.operators.frames import literal_rows
 from wardhouse.sources.versioned import Version, VersionedTable, VersionUnavailable
 
 # How long a table's past stays recoverable, in days.
 RETENTION_DAYS = 7
 
 
+def describe_history(table: VersionedTable) -> DataFrame:
+    """One row per version, newest first: what was committed when, and whether it can still be read."""
+    oldest = table.oldest_retained()
+    versions = [
+        {
+            "version_no": version.number,
+            "operation": version.operation,
+            "committed_at": version.committed_at.isoformat(),
+            "retained": version.number >= oldest,
+        }
+        for version in table.history()
+    ]
+    schema = "version_no int, operation string, committed_at timestamp_ntz, retained boolean"
+    return literal_rows(table.spark, versions, schema)
+
+
 def version_as_of(table: VersionedTable, moment: datetime) -> Version:
     """The newest version committed at or before a moment."""
     for version in table.history():

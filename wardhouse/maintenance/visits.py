@@ -17,7 +17,8 @@ from wardhouse.operators.merge import MERGE_POSITIONS, merge_upsert
 from wardhouse.plans.marts import CLUSTER_KEYS, fact_visits
 from wardhouse.plans.staging import STAGED_COLUMNS, standardise_visits
 from wardhouse.plans.warehouse import Warehouse
-from wardhouse.sources.scratch import cached, materialize
+from wardhouse.sources.scratch import materialize
+from wardhouse.sources.tables import stored_table
 from wardhouse.sources.versioned import Marks, Version, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -40,6 +41,14 @@ def feed_inserts(feed: DataFrame) -> DataFrame:
     return standardise_visits(feed.filter(F.col("change_action") == "INSERT")).select("feed_seq", *columns)
 
 
+def open_visits(warehouse: Warehouse) -> VersionedTable:
+    """The silver visit table of a data folder. If it is missing, it is created from the staged visits."""
+    table = stored_table(warehouse.spark, warehouse.data_dir, VISITS_TABLE)
+    if not table.exists():
+        table.replace(warehouse["stg_appointments"])
+    return table
+
+
 def read_visits(table: VersionedTable, version: Version | None = None) -> DataFrame:
     """The silver visits, without the columns in which the merge keeps its place."""
     return table.read(version).drop(*MERGE_POSITIONS)
@@ -57,9 +66,8 @@ def merge_inserts(
     Only the visits that the rows name are written.
     """
     base = compact(table, MAX_UPSERTS, at)
-    with cached(inserts):
-        known = read_keys(table, base, inserts.select("visit_id"))
-        return table.upsert(base, _merged(known, inserts), "visit_id", at=at, marks=marks)
+    known = read_keys(table, base, inserts.select("visit_id"))
+    return table.upsert(base, _merged(known, inserts), "visit_id", at=at, marks=marks)
 
 
 def backfill_versions(table: VersionedTable, visits: DataFrame, feed: DataFrame, times: Sequence[datetime]) -> None:

@@ -17,7 +17,7 @@ from wardhouse.operators.ranking import keep_first
 from wardhouse.quality.profile import quality_report
 from wardhouse.session import run_concurrently
 from wardhouse.sources.csv_files import MAX_ROWS_PER_FILE, read_csv, read_export, write_csv
-from wardhouse.sources.schemas import KEYS, SOURCE_COLUMNS, SOURCE_SCHEMAS, SOURCE_TABLES
+from wardhouse.sources.schemas import KEYS, SOURCE_COLUMNS, SOURCE_TABLES
 from wardhouse.sources.tables import stored_table
 
 # The version of the cleaning rules, stamped on every row.
@@ -109,11 +109,11 @@ def dedup_patient_versions(patients: DataFrame) -> DataFrame:
 def ingest_table(
     spark: SparkSession, source_dir: str, output_dir: str, table: str, run_date: date, *, multiline: bool = False
 ) -> Ingested:
-    """Ingest ``<table>.csv``, a file or a folder of files, replacing what an earlier run stored.
+    """Ingest one table's export, replacing what an earlier run stored.
 
     The cleaned rows go to the CSV table ``cleaned_<table>`` and the report to ``quality_<table>``.
     """
-    rows = read_export(spark, f"{source_dir}/{table}.csv", SOURCE_SCHEMAS[table], multiline=multiline)
+    rows = read_export(spark, source_dir, table, multiline=multiline)
     cleaned, report = (stored_table(spark, output_dir, f"{kind}_{table}") for kind in ("cleaned", "quality"))
     jobs = [
         lambda: cleaned.read(cleaned.replace(clean(rows, table, run_date), file_format="csv")),

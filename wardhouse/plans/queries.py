@@ -37,6 +37,11 @@ def bronze_load_rejects(spark: SparkSession, data_dir: str, output_dir: str | No
     return loader.reject(lines, loader.new_files(lines))
 
 
+def delivery_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the delivered files that lack, add or reorder columns, which loading by name would otherwise hide."""
+    return landing.header_drift(landing.list_files(read_table(spark, data_dir, "source_lines")))
+
+
 def patient_version_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate patients by trimmed id and effective date, which keeps their history."""
     return ingest.dedup_patient_versions(read_table(spark, data_dir, "patients"))

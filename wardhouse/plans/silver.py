@@ -22,6 +22,16 @@ from wardhouse.sources.tables import read_table, stored_table
 # The shortest and the longest visit that is believed, in minutes.
 PLAUSIBLE_MINUTES = (1, 480)
 
+_positive = partial(bounded_or_null, minimum=0, inclusive=False)
+_not_negative = partial(bounded_or_null, minimum=0, inclusive=True)
+
+# Per landing table, the staged columns that are checked. A check gives the value back, or null if it is impossible.
+CHECKS: dict[str, dict[str, Callable[[str], Column]]] = {
+    "doctors": {"experience_years": _not_negative, "consultation_fee": _positive},
+    "appointments": {"duration_minutes": lambda minutes: between_or_null(minutes, *PLAUSIBLE_MINUTES)},
+    "billing": {"total_amount": _positive, "insurance_covered": _not_negative, "patient_due": _not_negative},
+}
+
 # Per table, the two columns whose fill shows whether casting worked.
 COMPLETENESS_COLUMNS = {
     "patients": ("age", "dob"),
@@ -35,23 +45,22 @@ COMPLETENESS_COLUMNS = {
 _LINEAGE = ("_source_file", "_ingestion_date")
 
 
-def _validated(staged: DataFrame, **columns: Column) -> DataFrame:
-    dated = staged.withColumns({**columns, "ingestion_date": safe_date("_ingestion_date")})
+def _validated(staged: DataFrame, table: str, **columns: Column) -> DataFrame:
+    """Apply the table's checks, set further columns, and put the lineage last."""
+    checked = {name: check(name) for name, check in CHECKS.get(table, {}).items()}
+    dated = staged.withColumns({**checked, **columns, "ingestion_date": safe_date("_ingestion_date")})
     own = [name for name in dated.columns if name not in (*_LINEAGE, "ingestion_date")]
     return dated.select(*own, "_source_file", "ingestion_date")
 
 
 def silver_patients(patients: DataFrame, run_date: date = RUN_DATE) -> DataFrame:
-    return _validated(staging.stg_patients(patients, run_date, _LINEAGE))
+    """The staged patient versions with their lineage."""
+    return _validated(staging.stg_patients(patients, run_date, _LINEAGE), "patients")
 
 
 def silver_doctors(doctors: DataFrame) -> DataFrame:
     """Experience cannot be negative, and a fee must be above zero."""
-    return _validated(
-        staging.stg_doctors(doctors, _LINEAGE),
-        experience_years=bounded_or_null("experience_years", 0, inclusive=True),
-        consultation_fee=bounded_or_null("consultation_fee", 0, inclusive=False),
-    )
+    return _validated(staging.stg_doctors(doctors, _LINEAGE), "doctors")
 
 
 def silver_departments(departments: DataFrame) -> DataFrame:
@@ -61,25 +70,20 @@ def silver_departments(departments: DataFrame) -> DataFrame:
 
 def silver_appointments(appointments: DataFrame) -> DataFrame:
     """A duration must be plausible."""
-    return _validated(
-        staging.stg_appointments(appointments, _LINEAGE),
-        duration_minutes=between_or_null("duration_minutes", *PLAUSIBLE_MINUTES),
-        visit_day=F.day("visit_date"),
-    )
+    return _validated(staging.stg_appointments(appointments, _LINEAGE), "appointments", visit_day=F.day("visit_date"))
 
 
 def silver_lab_results(lab_results: DataFrame) -> DataFrame:
+    """The staged results with their creation time and lineage."""
     staged = staging.stg_lab_results(lab_results, ("created_at", *_LINEAGE))
-    return _validated(staged, created_at=safe_timestamp("created_at"))
+    return _validated(staged, "lab_results", created_at=safe_timestamp("created_at"))
 
 
 def silver_billing(billing: DataFrame) -> DataFrame:
     """A total must be above zero and its parts not below. Coverage is from the amounts as billed."""
     return _validated(
         staging.stg_billing(billing, ("created_at", *_LINEAGE)),
-        total_amount=bounded_or_null("total_amount", 0, inclusive=False),
-        insurance_covered=bounded_or_null("insurance_covered", 0, inclusive=True),
-        patient_due=bounded_or_null("patient_due", 0, inclusive=True),
+        "billing",
         collection_risk=F.upper("collection_risk"),
         created_at=safe_timestamp("created_at"),
     )

@@ -32,6 +32,7 @@ class Model:
 
 
 def models(spark: SparkSession, run_date: date) -> dict[str, Model]:
+    """The six staging models and the seven of the star schema, by name."""
     return {
         "stg_patients": Model("staging", partial(staging.stg_patients, run_date=run_date), ("patients",)),
         "stg_doctors": Model("staging", staging.stg_doctors, ("doctors",)),
@@ -74,9 +75,11 @@ class Warehouse:
         return self._frames[name]
 
     def read(self, *names: str) -> list[DataFrame]:
+        """Several tables or models, in the order asked for."""
         return [self[name] for name in names]
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables or models, by name."""
         return {name: self[name] for name in names}
 
     def landing(self) -> dict[str, DataFrame]:
@@ -85,7 +88,11 @@ class Warehouse:
 
     def marts(self) -> dict[str, DataFrame]:
         """The seven tables of the star schema."""
-        return self.tables(name for name, model in self.models.items() if model.layer == "marts")
+        return self.tables(self.model_names("marts"))
+
+    def model_names(self, layer: str) -> list[str]:
+        """The models of the ``staging`` or the ``marts`` layer."""
+        return [name for name, model in self.models.items() if model.layer == layer]
 
     def publish(self, name: str) -> DataFrame:
         """Make a table or model available to the session's SQL under its name, and return it."""

@@ -62,6 +62,41 @@ def orphan_references(marts: Mapping[str, DataFrame]) -> DataFrame:
     return per_value.agg(F.array(*summaries).alias("keys")).select(F.inline("keys"))
 
 
+def fan_out(staged: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids and department names that a dimension holds more than once, and the fact rows that each adds.
+
+    Both sides are counted per value before they meet, so the multiplied rows are never produced.
+    """
+
+    def values(rows: DataFrame, dimension: str, value: Column) -> DataFrame:
+        return rows.select(F.lit(dimension).alias("dimension_name"), value.alias("join_value"))
+
+    patient, doctor, visits = F.col("patient_id"), F.col("doctor_id"), staged["stg_appointments"]
+    members = [
+        values(staged["stg_patients"].filter("is_current"), "dim_patient", patient),
+        values(staged["stg_doctors"], "dim_doctor", doctor),
+        values(staged["stg_departments"], "dim_department", F.upper("department_name")),
+    ]
+    pointers = [
+        values(rows, dimension, value).withColumn("fact_name", F.lit(fact))
+        for fact, rows, dimension, value in (
+            ("fact_visits", visits, "dim_patient", patient),
+            ("fact_visits", visits, "dim_doctor", doctor),
+            ("fact_visits", visits, "dim_department", F.upper("department")),
+            ("fact_billing", staged["stg_billing"], "dim_patient", patient),
+            ("fact_lab_results", staged["stg_lab_results"], "dim_patient", patient),
+        )
+    ]
+
+    key = ["dimension_name", "join_value"]
+    held = union_all(members).groupBy(key).agg(F.count("*").alias("dimension_rows"))
+    used = union_all(pointers).groupBy("fact_name", *key).agg(F.count("*").alias("source_rows"))
+    extra_rows = F.col("source_rows") * (F.col("dimension_rows") - 1)
+    return used.join(held.filter(F.col("dimension_rows") > 1), key).select(
+        "fact_name", *key, "dimension_rows", "source_rows", extra_rows.alias("extra_rows")
+    )
+
+
 def patient_history_checks(patients: DataFrame) -> DataFrame:
     """The patients with no or several current rows, or with periods that are reversed, overlap or leave gaps.
 

@@ -12,6 +12,7 @@ from wardhouse.functions.parsing import parse_as, safe_date
 from wardhouse.functions.text import null_if_word
 from wardhouse.operators.frames import drop_null_keys, literal_rows, union_all
 from wardhouse.operators.joins import lookup_join
+from wardhouse.plans.silver import CHECKS
 from wardhouse.plans.staging import PARSERS
 from wardhouse.sources.schemas import KEYS, SOURCE_COLUMNS, SOURCE_SCHEMAS
 
@@ -122,6 +123,24 @@ def parse_failures(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
+def voided_values(staged: DataFrame, table: str) -> DataFrame:
+    """Per column in which the silver checks void anything: how many of its values, and their range."""
+
+    def outcome(name: str) -> Column:
+        voided = F.when(CHECKS[table][name](name).isNull(), F.col(name)).cast("decimal(12,2)")
+        return F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("checked_values"),
+            F.count(voided).alias("voided_values"),
+            F.min(voided).alias("least_voided"),
+            F.max(voided).alias("greatest_voided"),
+        )
+
+    outcomes = staged.agg(F.array(*map(outcome, CHECKS[table])).alias("columns"))
+    return outcomes.select(F.inline("columns")).filter(F.col("voided_values") > 0)
+
+
 def freshness(rows: DataFrame, table: str, now: datetime) -> DataFrame:
     """One row: when a landing table was last loaded, and how many of its records came late."""
     day = safe_date(BUSINESS_DATES[table]) if table in BUSINESS_DATES else F.lit(None).cast("date")

@@ -5,6 +5,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.operators.frames import union_all
+from wardhouse.plans.silver import CHECKS
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.quality import data_tests, identity, integrity, profile
 from wardhouse.quality.suites import MART_TESTS, SOURCE_TESTS
@@ -37,6 +38,12 @@ def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(profile.parse_failures(rows, table) for table, rows in tables.items())
 
 
+def voided_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the readable values that the silver tables void as impossible, per checked column."""
+    warehouse = Warehouse(spark, data_dir)
+    return union_all(profile.voided_values(warehouse[f"stg_{table}"], table) for table in CHECKS)
+
+
 def source_freshness(spark: SparkSession, data_dir: str, now: datetime = CHECK_TIME) -> DataFrame:
     """Report how long ago each landing table was loaded, and how many of its records came late."""
     tables = Warehouse(spark, data_dir).landing()
@@ -65,6 +72,12 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_references(Warehouse(spark, data_dir).marts())
 
 
+def fan_out_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the repeated patients, doctors and departments that multiply fact rows, and so inflate totals."""
+    warehouse = Warehouse(spark, data_dir)
+    return integrity.fan_out(warehouse.tables(warehouse.model_names("staging")))
+
+
 def patient_history_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the patients whose versions do not form one unbroken history with one current row."""
     return integrity.patient_history_checks(Warehouse(spark, data_dir)["stg_patients"])

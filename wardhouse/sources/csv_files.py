@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardhouse.functions.parsing import parse_as
+from wardhouse.sources.schemas import SOURCE_SCHEMAS
 
 # Data rows per written file, which keeps a file within common upload limits.
 MAX_ROWS_PER_FILE = 400_000
@@ -18,19 +19,17 @@ _OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _NO_SPELLING = "\ufffe\uffff"
 
 
-def as_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
+def read_export(spark: SparkSession, source_dir: str, table: str, *, multiline: bool = False) -> DataFrame:
+    """Read the export ``<table>.csv``, a file or a folder of files, in the table's declared schema.
 
-
-def read_export(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False) -> DataFrame:
-    """Read a source system's export. Empty text is null, and a bad value nulls only its own field.
-
-    A header that names other columns than the schema stops the job, as values would otherwise land
-    in the wrong columns. Set ``multiline`` if quoted values may hold line breaks; each file is then
-    read by one task, so a large export has to come as many files.
+    Empty text is null, and a bad value nulls only its own field. A header that names other columns
+    stops the job, as values would otherwise land in the wrong ones. Set ``multiline`` if quoted values
+    may hold line breaks; each file is then read by one task, so a large export has to come as many files.
     """
+    schema = SOURCE_SCHEMAS[table]
     reader = spark.read.options(**_OPTIONS, mode="PERMISSIVE", enforceSchema=False, multiLine=multiline)
-    text = reader.schema(as_text(schema)).csv(path)
+    all_text = StructType([StructField(name, StringType()) for name in schema.names])
+    text = reader.schema(all_text).csv(f"{source_dir}/{table}.csv")
     return text.select([parse_as(field.name, field.dataType).alias(field.name) for field in schema])
 
 

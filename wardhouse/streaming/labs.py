@@ -12,6 +12,9 @@ from wardhouse.sources.scratch import cached
 from wardhouse.sources.versioned import VersionedTable
 from wardhouse.streaming.runner import Batch, append_once, for_each_batch
 
+# A result is late if it is loaded more than this many days after its test.
+LATE_AFTER_DAYS = 7
+
 _DAY = ["test_date", "department"]
 _ALERT_DETAILS = ("patient_id", "test_name", "result_value", "reviewed_by")
 
@@ -22,7 +25,7 @@ def count_daily_labs(
     seen: VersionedTable,
     checkpoint: str,
     every: str | None = None,
-    late_after_days: int = 7,
+    late_after_days: int = LATE_AFTER_DAYS,
 ) -> StreamingQuery:
     """Keep the distinct tests per day and department current in ``counts``, and tally late rows apart.
 

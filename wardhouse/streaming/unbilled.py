@@ -15,6 +15,9 @@ from wardhouse.plans.staging import stg_appointments, stg_billing
 from wardhouse.sources.versioned import VersionedTable
 from wardhouse.streaming.runner import Batch, append_once, for_each_batch
 
+# The days before and after a visit's completion within which its bill has to arrive.
+GRACE_DAYS = 30
+
 _EVENT_SCHEMA = "visit_id string, loaded_at timestamp_ntz, is_bill boolean"
 _JUDGED_UNTIL = "judged_until"
 
@@ -30,7 +33,7 @@ class UnbilledWatch:
 
     events: VersionedTable
     unbilled: VersionedTable
-    grace_days: int = 30
+    grace_days: int = GRACE_DAYS
     observed_until: datetime = datetime.max
 
     def start(self, visits: DataFrame, bills: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
