@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import ColumnOrName, as_column
-from wardhouse.functions.text import NULL_WORDS, null_if_word
+from wardhouse.functions.text import NULL_WORDS
 
 
 @dataclass(frozen=True)
@@ -26,29 +26,32 @@ class CsvDialect:
 STANDARD_CSV = CsvDialect()
 
 
-def split_fields(line: ColumnOrName, dialect: CsvDialect = STANDARD_CSV) -> Column:
-    """The line's fields, still in their quotes; null if the line is badly quoted.
+def _written_fields(line: Column, dialect: CsvDialect) -> Column:
+    """The fields as they are written; null unless each that opens a quote closes it just before its end.
 
-    A field that starts with a quote must close just before a delimiter or the line's end. The
-    patterns never backtrack, so the time is linear in the length of any line.
+    The patterns never backtrack, so the time is linear in the length of any line.
     """
-    line = as_column(line)
     comma, quote = re.escape(dialect.delimiter), re.escape(dialect.quote)
     quoted = f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}"
-    field = f"(?:{quoted}|(?!{quote})[^{comma}]*+)"
+    field = f"({quoted}|(?!{quote})[^{comma}]*+){comma}"
     ended = F.concat(line, F.lit(dialect.delimiter))
     return F.when(~line.contains(dialect.quote), F.split(line, comma)).when(
-        ended.rlike(rf"\A(?:{field}{comma})++\z"), F.regexp_extract_all(ended, F.lit(f"({field}){comma}"))
+        ended.rlike(rf"\A(?:{field})++\z"), F.regexp_extract_all(ended, F.lit(field))
     )
 
 
-def field_text(field: Column, dialect: CsvDialect = STANDARD_CSV) -> Column:
-    """A field without its quoting and without spaces around it."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    unquoted = F.replace(inner, F.lit(dialect.quote * 2), F.lit(dialect.quote))
-    return F.trim(F.when(field.startswith(dialect.quote), unquoted).otherwise(field))
+def count_fields(line: ColumnOrName, dialect: CsvDialect = STANDARD_CSV) -> Column:
+    """The number of the line's fields; null if the line is badly quoted. An empty line has one."""
+    return F.array_size(_written_fields(as_column(line), dialect))
+
+
+def split_fields(line: ColumnOrName, dialect: CsvDialect = STANDARD_CSV) -> Column:
+    """The line's fields without their quoting; null if the line is badly quoted."""
+    line = as_column(line)
 
+    def unquote(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit(dialect.quote * 2), F.lit(dialect.quote))
+        return F.when(field.startswith(dialect.quote), inner).otherwise(field)
 
-def field_value(field: Column, dialect: CsvDialect = STANDARD_CSV) -> Column:
-    """A field's text, or null if it is one of the dialect's words for a missing value."""
-    return null_if_word(field_text(field, dialect), dialect.null_words)
+    fields = _written_fields(line, dialect)
+    return F.when(line.contains(dialect.quote), F.transform(fields, unquote)).otherwise(fields)

@@ -35,13 +35,15 @@ def score_outcomes(
     """Fit a logistic regression to the past cases, and give the others a ``probability`` of their 0/1 label.
 
     Text features are categories and the rest are numbers; a null feature is left out. For each id
-    column in ``track_records``, the id's past outcomes are features too.
+    column in ``track_records``, the id's past outcomes are features too. If all past cases ended alike,
+    there is nothing to fit, and every case gets the same smoothed rate.
     """
     inputs = [feature.alias(name) for name, feature in features.items()]
     cases = materialize(cases.select(*keep, label, *track_records, *inputs, is_past.alias("is_past")), "cases")
     past, events = cases.filter("is_past").agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
     if events in (0, past):
-        return cases.filter(~F.col("is_past")).select(*keep, label, F.lit((events + 1) / (past + 2)).alias("probability"))
+        smoothed_rate = F.lit((events + 1) / (past + 2))
+        return cases.filter(~F.col("is_past")).select(*keep, label, smoothed_rate.alias("probability"))
 
     enriched = cases
     for key in track_records:

@@ -30,7 +30,8 @@ def segment_patients(usage: DataFrame, segments: int = 5, starts: int = 4) -> Da
     if not coordinates:
         return usage.withColumn("segment", F.lit(0))
 
-    points = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(usage.withColumns(coordinates))
+    assembler = VectorAssembler(inputCols=list(coordinates), outputCol="features")
+    points = assembler.transform(usage.withColumns(coordinates))
     fits = [partial(KMeans(k=segments, seed=seed, predictionCol="segment").fit, points) for seed in range(starts)]
     best = min(run_concurrently(usage.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*usage.columns, "segment")

@@ -107,7 +107,8 @@ def _choice_per_day(days: DataFrame, periods: DataFrame, key: str) -> DataFrame:
         .agg(F.min("choice").alias("choice"))
     )
     probes = days.select("*", levels).select(key, "_slot", _node(_leaf("_slot")).alias("_node"))
-    return lookup_join(probes, nodes, [key, "_node"], "inner").groupBy(key, "_slot").agg(F.min("choice").alias("choice"))
+    covering = lookup_join(probes, nodes, [key, "_node"], "inner")
+    return covering.groupBy(key, "_slot").agg(F.min("choice").alias("choice"))
 
 
 def _leaf(day: str) -> Column:

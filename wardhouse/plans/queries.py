@@ -11,9 +11,8 @@ from wardhouse.plans import ingest, landing, marts, silver
 from wardhouse.plans.warehouse import Warehouse, build_warehouse, model_inventory
 from wardhouse.settings import RUN_DATE
 from wardhouse.sources.schemas import SOURCE_COLUMNS
-from wardhouse.sources.scratch import output_folder
-from wardhouse.sources.tables import read_table
-from wardhouse.sources.versioned import utc_now
+from wardhouse.sources.scratch import materialize, output_folder
+from wardhouse.sources.tables import read_table, stored_table
 
 
 def bronze_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,18 +22,18 @@ def bronze_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def bronze_load_appointments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land only the delivered visit files, and return the rows with the file that each came from."""
+    """Load only the delivered visit files, and return the landed rows with the file that each came from."""
     loader = landing.BulkLoad(spark, output_folder(spark, output_dir))
-    lines = read_table(spark, data_dir, "source_lines").filter("target_table = 'appointments'")
-    landed = loader.land(lines, loader.new_files(lines), "appointments", utc_now())
-    return landed.select(*SOURCE_COLUMNS["appointments"], "_source_file")
+    loader.load(read_table(spark, data_dir, "source_lines").filter("target_table = 'appointments'"))
+    return loader.tables["appointments"].read().select(*SOURCE_COLUMNS["appointments"], "_source_file")
 
 
 def bronze_load_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the delivered lines that cannot be loaded, so that their senders can fix them."""
-    loader = landing.BulkLoad(spark, output_folder(spark, output_dir))
+    """Quarantine the delivered lines that a load would skip, whatever their target, for their senders to fix."""
     lines = read_table(spark, data_dir, "source_lines")
-    return loader.reject(lines, loader.new_files(lines))
+    files = materialize(landing.list_files(lines), "delivered-files")
+    quarantine = stored_table(spark, output_folder(spark, output_dir), "delivery_rejects")
+    return quarantine.read(quarantine.replace(landing.rejected_lines(lines, files)))
 
 
 def delivery_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,12 +70,12 @@ def _failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], *measu
     ``accepted_values`` tests never reach the shuffle, and equal values are counted before it.
     """
 
+    def entry(number: int, test: DataTest) -> Column:
+        value = F.col(test.column).cast("string")
+        return F.when(_may_fail(test), F.struct(F.lit(number).alias("no"), value.alias("value")))
+
     def scan(table: str) -> DataFrame:
-        entries = [
-            F.when(_may_fail(test), F.struct(F.lit(number).alias("no"), F.col(test.column).cast("string").alias("value")))
-            for number, test in enumerate(tests)
-            if test.table == table
-        ]
+        entries = [entry(number, test) for number, test in enumerate(tests) if test.table == table]
         suspects = tables[table].withColumn("entry", F.explode(F.array(*entries))).filter(F.isnotnull("entry"))
         values = suspects.groupBy(F.col("entry.no").alias("test_no"), F.col("entry.value").alias("failing_value"))
         return values.agg(F.count("*").alias("row_count"), *measures)

@@ -1,5 +1,6 @@
 WITH children AS (
-    SELECT 'fact_visits' AS fact_name, unnest(['patient_key', 'doctor_key', 'department_key', 'date_key']) AS key_column,
+    SELECT 'fact_visits' AS fact_name,
+           unnest(['patient_key', 'doctor_key', 'department_key', 'date_key']) AS key_column,
            unnest([patient_key, doctor_key, department_key, date_key::VARCHAR]) AS value, 1 AS present
     FROM fact_visits
     UNION ALL SELECT 'fact_billing', unnest(['patient_key', 'visit_key', 'date_key']),
