@@ -1,11 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_tables, write_empty_tables
 from wardhouse.session import get_session
+from wardhouse.sources.versioned import VersionedTable
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -13,7 +15,8 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving time, to show that no result depends on the session's.
@@ -27,6 +30,26 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Change settings of the session for one test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    apply(before)
+
+
+@pytest.fixture
+def table(spark: SparkSession, tmp_path: Path) -> VersionedTable:
+    """A stored table that has not been created yet."""
+    return VersionedTable(spark, str(tmp_path / "table"))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at their three sizes."""
@@ -36,3 +59,28 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(sample_dir, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(sample_dir, folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """In turn the sample tables, their awkward copy, and tables without rows."""
+    return request.getfixturevalue(request.param)
