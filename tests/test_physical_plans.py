@@ -64,6 +64,13 @@ def test_a_report_reads_only_the_columns_it_needs_through_all_the_views(spark, s
     }
 
 
+def test_the_row_policy_picks_a_doctors_patients_before_any_row_is_joined(spark, sample_dir, capsys):
+    joins_from_last_to_first = re.findall(
+        "LeftOuter|LeftSemi", explained(governance.visits_row_policy(spark, sample_dir), capsys)
+    )
+    assert joins_from_last_to_first == ["LeftOuter"] * 3 + ["LeftSemi"] * 2
+
+
 @pytest.mark.parametrize("model", ["dim_patient", "dim_doctor", "fact_visits", "fact_billing", "fact_lab_results"])
 def test_generated_code_stays_well_within_what_the_jvm_compiles(spark, sample_dir, configure, capsys, model):
     configure({"spark.sql.adaptive.enabled": "false"})

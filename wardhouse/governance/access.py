@@ -20,6 +20,7 @@ from wardhouse.operators.frames import drop_null_keys, union_all
 from wardhouse.operators.joins import lookup_join, with_keys
 from wardhouse.operators.ranking import keep_first
 from wardhouse.sources.schemas import TABLE_SCHEMAS
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.versioned import VersionedTable
 
 _CONTACT = ("full_name", "email", "phone", "dob")
@@ -40,7 +41,7 @@ def row_policy_audit(fact_visits: DataFrame, access: DataFrame, user_roles: Data
     Visits are counted per patient before they meet the doctors, so a patient with many visits and
     many doctors costs the sum of the two and not their product.
     """
-    per_patient = fact_visits.groupBy("patient_id").count()
+    per_patient = materialize(fact_visits.groupBy("patient_id").count(), "visits-per-patient")
     visible = F.struct(total("count").alias("visible_rows"), F.count("patient_id").alias("visible_patients"))
     by_role = per_patient.agg(visible.alias("by_role")).withColumn("role_name", F.explode(F.lit(list(ALL_ROWS_ROLES))))
     by_assignment = (

@@ -6,6 +6,7 @@ These rules shape what a service hands out; access to the files themselves is th
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +75,11 @@ def read_governed(warehouse: Warehouse, table: str, principal: Principal) -> Dat
     """A table as the principal may see it. Its policies decide where it has any; otherwise it takes a grant."""
     if table not in (*ROW_POLICY_TABLES, *MASKED_TABLES, *granted_tables(warehouse, principal)):
         raise PermissionError(f"role {principal.role} may not read {table}")
-    rows = warehouse[table]
     if table in ROW_POLICY_TABLES and principal.role not in ALL_ROWS_ROLES:
-        rows = apply_row_policy(rows, principal, warehouse["doctor_patient_access"])
+        policy = partial(apply_row_policy, principal=principal, access=warehouse["doctor_patient_access"])
+        rows = warehouse.of_patients(table, policy)
+    else:
+        rows = warehouse[table]
     return apply_masks(rows, principal, MASKED_TABLES.get(table, {}))
 
 

@@ -30,7 +30,7 @@ def rank_by_count(rows: DataFrame, group: str, count: str, rank_name: str) -> Da
     """Rank rows within a group (null is one) by a count, highest first; ties share a rank.
 
     The window runs over the distinct counts, not the rows. Counts that add up to n take at most
-    sqrt(2n) values, so even a group with most of the rows gives a small window.
+    sqrt(2n) values, so even a group with most of the rows gives a small window. ``rows`` is read twice.
     """
     keyed = rows.withColumn("_group", F.struct(group))
     higher = Window.partitionBy("_group").orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)

@@ -67,13 +67,26 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            model = self.models.get(name)
-            if model and not stored_table(self.spark, self.data_dir, name).exists():
-                self._frames[name] = model.build(*self.read(*model.inputs))
+            if view := self._unbuilt_model(name):
+                self._frames[name] = view.build(*self.read(*view.inputs))
             else:
                 self._frames[name] = read_table(self.spark, self.data_dir, name)
         return self._frames[name]
 
+    def _unbuilt_model(self, name: str) -> Model | None:
+        is_view = name in self.models and not stored_table(self.spark, self.data_dir, name).exists()
+        return self.models[name] if is_view else None
+
+    def of_patients(self, name: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A table or model for some patients only, whose rows ``choose`` picks by ``patient_id``.
+
+        It is applied to the scans under a view, because Spark does not move a semi-join below computed
+        columns, and would stage and join the rows of all patients first.
+        """
+        if view := self._unbuilt_model(name):
+            return view.build(*[self.of_patients(source, choose) for source in view.inputs])
+        return choose(self[name]) if "patient_id" in self[name].columns else self[name]
+
     def read(self, *names: str) -> list[DataFrame]:
         """Several tables or models, in the order asked for."""
         return [self[name] for name in names]

@@ -11,10 +11,11 @@ from wardhouse.functions.dates import hours_between, moment_literal
 from wardhouse.functions.parsing import parse_as, safe_date
 from wardhouse.functions.text import null_if_word
 from wardhouse.operators.frames import drop_null_keys, literal_rows, union_all
-from wardhouse.operators.joins import lookup_join
+from wardhouse.operators.joins import lookup_join, with_keys
 from wardhouse.plans.silver import CHECKS
 from wardhouse.plans.staging import PARSERS
-from wardhouse.sources.schemas import KEYS, SOURCE_COLUMNS, SOURCE_SCHEMAS
+from wardhouse.sources.schemas import KEYS, SOURCE_COLUMNS, SOURCE_SCHEMAS, source_columns_of
+from wardhouse.sources.scratch import materialize
 
 # The day that a record is about. Doctors and departments have none.
 BUSINESS_DATES = {
@@ -77,27 +78,46 @@ def row_count_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     return listed.groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
 
-def duplicate_keys(rows: DataFrame, table: str) -> DataFrame:
+def _repeated_rows(rows: DataFrame, table: str) -> DataFrame:
+    """The rows whose key is repeated, in a form that all tables share."""
+    repeated = rows.groupBy(KEYS[table]).count().filter(F.col("count") > 1).select(KEYS[table])
+    return with_keys(rows, repeated).select(
+        F.col(KEYS[table]).alias("key_value"),
+        F.lit(table).alias("table_name"),
+        F.array(*SOURCE_COLUMNS[table]).alias("fields"),
+        "_load_timestamp",
+    )
+
+
+def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per repeated key: its copies, how many of them differ, in which columns, and in how many loads.
 
-    The repeated keys are found from the key column alone, and only their rows are compared.
+    The repeated keys are found from the key columns alone. Their rows are then compared with the least
+    of them, and not in pairs: a column is not equal in all rows just if some row differs from that one.
     """
-    key, *others = SOURCE_COLUMNS[table]
-    repeated = drop_null_keys(rows, [key]).groupBy(key).count().filter(F.col("count") > 1).select(key)
+    key = ["key_value", "table_name"]
+    copies = materialize(union_all(_repeated_rows(rows, table) for table, rows in tables.items()), "repeated-rows")
+    deliveries = copies.groupBy(key).agg(
+        F.count("*").alias("copies"), F.count_distinct("_load_timestamp").alias("load_count")
+    )
 
-    def name_if_differing(name: str) -> Column:
-        is_partly_null = F.count(name).between(1, F.count("*") - 1)
-        return F.when(is_partly_null | (F.min(name) != F.max(name)), name)
+    variants = copies.select(*key, "fields").distinct()
+    places = range(max(len(SOURCE_COLUMNS[table]) for table in tables))
+    differs = F.array(*[F.bool_or(~F.equal_null(F.get("fields", place), F.get("least", place))) for place in places])
+    conflicts = (
+        lookup_join(variants, variants.groupBy(key).agg(F.min("fields").alias("least")), key)
+        .groupBy(key)
+        .agg(F.count("*").alias("variants"), differs.alias("differs"))
+    )
 
-    return (
-        lookup_join(rows, repeated, [key], "left_semi")
-        .groupBy(F.lit(table).alias("table_name"), F.col(key).alias("key_value"))
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct(F.struct(*others)).alias("variants"),
-            F.concat_ws(",", *map(name_if_differing, others)).alias("differing_columns"),
-            F.count_distinct("_load_timestamp").alias("load_count"),
-        )
+    differing = F.filter(source_columns_of("table_name"), lambda _, place: F.get("differs", place))
+    return deliveries.join(conflicts, key).select(
+        "table_name",
+        "key_value",
+        "copies",
+        "variants",
+        F.array_join(differing, ",").alias("differing_columns"),
+        "load_count",
     )
 
 

@@ -28,8 +28,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what deduplication would discard: the repeated keys, and where their rows conflict."""
-    tables = Warehouse(spark, data_dir).landing()
-    return union_all(profile.duplicate_keys(rows, table) for table, rows in tables.items())
+    return profile.duplicate_keys(Warehouse(spark, data_dir).landing())
 
 
 def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from wardhouse.operators.ranking import keep_first, rank_by_count, top_per_group
 from wardhouse.plans.silver import PLAUSIBLE_MINUTES
 from wardhouse.quality.suites import VISIT_TYPES
 from wardhouse.settings import CALENDAR_START
+from wardhouse.sources.scratch import materialize
 
 
 def visits_by_period(fact_visits: DataFrame) -> DataFrame:
@@ -64,12 +65,11 @@ def doctor_scorecard(doctors: DataFrame, visits: DataFrame) -> DataFrame:
     """
     newest = [F.desc("loaded_at"), F.asc_nulls_last("department")]
     staff = keep_first(doctors, ["doctor_id"], newest).select("doctor_id", "department")
+    booked, completed = F.count_distinct("visit_id"), count_distinct_if("visit_id", "is_completed")
     workload = visits.groupBy("doctor_id").agg(
-        F.count_distinct("visit_id").alias("visits"),
+        booked.alias("visits"),
         F.count_distinct("patient_id").alias("patients"),
-        F.try_divide(count_distinct_if("visit_id", "is_completed"), F.count_distinct("visit_id")).alias(
-            "completion_rate"
-        ),
+        F.try_divide(completed, booked).alias("completion_rate"),
     )
     lengths = (
         visits.filter("is_completed")
@@ -79,7 +79,8 @@ def doctor_scorecard(doctors: DataFrame, visits: DataFrame) -> DataFrame:
         .agg(F.percentile("minutes", 0.5, F.col("count")).alias("median_minutes"))
     )
     cards = staff.join(workload, "doctor_id", "left").join(lengths, "doctor_id", "left")
-    return rank_by_count(cards.fillna(0, ["visits", "patients"]), "department", "visits", "department_rank")
+    cards = materialize(cards.fillna(0, ["visits", "patients"]), "scorecards")
+    return rank_by_count(cards, "department", "visits", "department_rank")
 
 
 def top_diagnoses(fact_visits: DataFrame, dim_patient: DataFrame, count: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.aggregates import money_total, total
 from wardhouse.functions.dates import day_literal
 from wardhouse.functions.rules import band
-from wardhouse.operators.frames import union_all
+from wardhouse.operators.frames import literal_rows, union_all
 from wardhouse.operators.ranking import keep_first
 
 # The age buckets of open bills, and the ages in days at which each next one begins.
@@ -35,14 +35,17 @@ def revenue_rollup(bills: DataFrame) -> DataFrame:
     )
     amounts = [money_total(name).alias(name) for name in ("billed", "covered", "due", "paid")]
     share = F.try_divide(money_total("covered").cast("double"), money_total("billed").cast("double"))
-    measures = [total("bill_rows").alias("bill_rows"), *amounts, share.alias("coverage_share")]
+    level = F.bit_count(F.grouping_id()).alias("rollup_level")
 
-    # A rollup of no rows has no grand total, whereas a global aggregate always has its one row.
-    grand_total = finest.agg(F.lit(len(groups)).alias("rollup_level"), *measures)
-    subtotals = finest.groupingSets([groups, groups[:2], groups[:1]], *groups).agg(
-        F.bit_count(F.grouping_id()).alias("rollup_level"), *measures
+    # A rollup of no rows has no grand total. One blank row provides it, and its own groups are dropped.
+    blank = literal_rows(bills.sparkSession, [{"bill_rows": 0}], "bill_rows bigint")
+    return (
+        union_all([finest, blank])
+        .rollup(*groups)
+        .agg(level, total("bill_rows").alias("bill_rows"), *amounts, share.alias("coverage_share"))
+        .filter((F.col("bill_rows") > 0) | (F.col("rollup_level") == len(groups)))
+        .select("rollup_level", *finest.columns, "coverage_share")
     )
-    return union_all([subtotals, grand_total]).select("rollup_level", *groups, *grand_total.columns[1:])
 
 
 def receivables_aging(bills: DataFrame, run_date: date) -> DataFrame:

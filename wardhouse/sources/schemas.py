@@ -1,5 +1,7 @@
 """The declared schemas of everything the warehouse reads. No schema is ever inferred."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -75,3 +77,9 @@ TABLE_SCHEMAS = LANDING_SCHEMAS | {
     "user_roles": _schema("user_name role_name"),
     "source_lines": _schema("file_name line_no target_table line_text", line_no=LongType()),
 }
+
+
+def source_columns_of(table_column: str) -> Column:
+    """The source columns, as an array, of the table that a row names; null for any other name."""
+    declared = F.array(*[F.lit(list(names)) for names in SOURCE_COLUMNS.values()])
+    return F.try_element_at(F.map_from_arrays(F.lit(list(SOURCE_COLUMNS)), declared), F.col(table_column))
