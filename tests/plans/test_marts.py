@@ -1,8 +1,10 @@
+from datetime import date
 from hashlib import md5
 
 from tests.compare import assert_matches_sql
 from tests.helpers import bag, raw
 from wardhouse.plans import marts, staging
+from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sql_specs import sql_spec
 
 
@@ -18,6 +20,10 @@ def test_the_date_dimension_matches_its_sql(spark, sample_dir):
     assert_matches_sql(marts.dim_date(spark), sql_spec("dim_date"), sample_dir)
 
 
+def test_the_calendar_grows_with_the_run_date(spark, sample_dir):
+    assert Warehouse(spark, sample_dir, date(2025, 1, 2))["dim_date"].count() == 1461 + 365
+
+
 def test_a_fact_points_to_the_current_patient_version_or_else_to_no_dimension_row(spark):
     versions = [version("P1", "2021-01-01", "N"), version("P1", "2022-05-06", "y"), version("P2", "soon", "Y")]
     patients = staging.stg_patients(raw(spark, "patients", *versions))

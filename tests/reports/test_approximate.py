@@ -5,20 +5,24 @@ from collections import Counter
 import pytest
 
 from tests.compare import run_sql
-from tests.helpers import tuples
+from tests.helpers import bag, tuples
 from wardhouse.reports import approximate, queries
 from wardhouse.sql_specs import sql_spec
 
 SHARES = (0.5, 0.9, 0.99)
 
 
-def test_distinct_patients_count_once_over_all_years(spark):
-    visits = spark.range(600_000, numPartitions=6).selectExpr(
+@pytest.fixture
+def visits(spark):
+    return spark.range(600_000, numPartitions=3).selectExpr(
         "cast(NULL AS string) AS department",
         "cast(2021 + id DIV 200000 AS int) AS visit_year",
         "DATE '2021-01-01' AS visit_date",
         "concat('P', id % 250000) AS patient_id",
     )
+
+
+def test_distinct_patients_count_once_over_all_years(visits):
     estimates = {year: (rows, count) for _, year, rows, count in tuples(approximate.approx_distinct_patients(visits))}
     assert estimates == {
         **dict.fromkeys((2021, 2022, 2023), (200_000, pytest.approx(200_000, rel=0.05))),
@@ -26,6 +30,13 @@ def test_distinct_patients_count_once_over_all_years(spark):
     }
 
 
+def test_repeated_or_reordered_rows_do_not_change_the_estimate(visits):
+    def estimates(rows):
+        return bag(approximate.approx_distinct_patients(rows).drop("visit_rows"))
+
+    assert estimates(visits.union(visits).repartition(5)) == estimates(visits)
+
+
 def test_percentiles_are_off_by_at_most_a_thousandth_of_the_rows(spark):
     bills = spark.range(-100, 300_001, numPartitions=6).selectExpr(
         "'Opd' AS visit_type", "cast(NULL AS string) AS insurance_type", "cast(id AS decimal(12,2)) AS total_amount"

@@ -1,5 +1,6 @@
 import shutil
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +26,11 @@ def test_every_command_is_listed_with_its_purpose():
     assert all(f"{command.__name__} {command.__doc__.split()[0]}" in listing for command in commands())
 
 
+def test_every_command_is_described_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [command.__name__ for command in commands() if f"`{command.__name__}`" not in guide] == []
+
+
 def test_arguments_are_read_in_the_types_of_the_parameters():
     parse = build_parser().parse_args
     run = parse(["run_all", "in", "out", "2024-12-31", "--cluster-facts"])

@@ -16,10 +16,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Adaptive execution splits an oversized partition only if both sides come straight from a shuffle
     and the next step does not rely on the join's partitioning. An aggregate on the join key, before
     or after the join, shares that shuffle and so pins a hot key to one task. Joining on a hash of
-    the key as well gives the join a shuffle of its own and changes no result.
+    the key as well gives the join a shuffle of its own and changes no result. The hash comes first, as
+    it sorts faster than ids that all start alike.
     """
     route = F.xxhash64(F.col(keys[0]).cast("string"))
-    joined = rows.withColumn("_route", route).join(lookup.withColumn("_route", route), [*keys, "_route"], how)
+    joined = rows.withColumn("_route", route).join(lookup.withColumn("_route", route), ["_route", *keys], how)
     return joined.drop("_route")
 
 

@@ -24,7 +24,7 @@ def bronze_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def bronze_load_appointments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load only the delivered visit files, and return the landed rows with the file that each came from."""
     loader = landing.BulkLoad(spark, output_folder(spark, output_dir))
-    loader.load(read_table(spark, data_dir, "source_lines").filter("target_table = 'appointments'"))
+    loader.load(read_table(spark, data_dir, "source_lines"), only=["appointments"])
     return loader.tables["appointments"].read().select(*SOURCE_COLUMNS["appointments"], "_source_file")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardhouse.operators.frames import union_all
 from wardhouse.plans import marts, staging
 from wardhouse.session import run_concurrently
-from wardhouse.settings import RUN_DATE
+from wardhouse.settings import CALENDAR_END, RUN_DATE
 from wardhouse.sources.schemas import SOURCE_TABLES
 from wardhouse.sources.tables import read_table, stored_table
 
@@ -32,7 +32,8 @@ class Model:
 
 
 def models(spark: SparkSession, run_date: date) -> dict[str, Model]:
-    """The six staging models and the seven of the star schema, by name."""
+    """The six staging models and the seven of the star schema, by name. The calendar covers the run date's year."""
+    calendar_end = max(CALENDAR_END, date(run_date.year, 12, 31))
     return {
         "stg_patients": Model("staging", partial(staging.stg_patients, run_date=run_date), ("patients",)),
         "stg_doctors": Model("staging", staging.stg_doctors, ("doctors",)),
@@ -43,7 +44,7 @@ def models(spark: SparkSession, run_date: date) -> dict[str, Model]:
         "dim_patient": Model("marts", marts.dim_patient, ("stg_patients",)),
         "dim_doctor": Model("marts", marts.dim_doctor, ("stg_doctors",)),
         "dim_department": Model("marts", marts.dim_department, ("stg_departments",)),
-        "dim_date": Model("marts", partial(marts.dim_date, spark)),
+        "dim_date": Model("marts", partial(marts.dim_date, spark, end=calendar_end)),
         "fact_visits": Model(
             "marts", marts.fact_visits, ("stg_appointments", "stg_patients", "stg_doctors", "stg_departments")
         ),

@@ -25,8 +25,11 @@ def approx_distinct_patients(visits: DataFrame) -> DataFrame:
         .groupBy("department", "visit_year")
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64("patient_id"), _HLL_LOG_REGISTERS).alias("sketch"))
     )
+    # A sketch that was never merged estimates from the order of its input. One merged with itself does not.
+    merged = F.hll_union_agg("sketch")
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return yearly.groupingSets([["department", "visit_year"], ["department"]], "department", "visit_year").agg(
-        F.sum("rows").alias("visit_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_patients")
+        F.sum("rows").alias("visit_rows"), estimate.alias("approx_patients")
     )
 
 

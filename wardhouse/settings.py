@@ -2,7 +2,7 @@
 
 from datetime import date
 
-# First and last day of the reporting calendar.
+# First and last day of the reporting calendar. A later run date extends it to the end of that year.
 CALENDAR_START = date(2021, 1, 1)
 CALENDAR_END = date(2024, 12, 31)
 
