@@ -51,6 +51,19 @@ def test_compaction_keeps_the_rows_and_the_record_of_what_changed(spark, stored)
     assert bag(changes.changed_rows(stored, first, last)) == bag([(0, "b")])
 
 
+def test_an_upsert_from_many_tasks_makes_few_files(stored):
+    version = stored.upsert(stored.current(), stored.read().withColumn("state", F.lit("new")), "id")
+    assert len(stored.files(version.upserts)) == 1
+
+
+def test_small_files_are_merged_and_large_ones_left_alone(spark, stored):
+    large = stored.append(spark.range(40, 5000, numPartitions=1).withColumn("state", F.lit("old"))).parts[-1]
+    packed = changes.pack_small_files(stored, small_bytes=5000)
+    assert (packed.parts[0], len(stored.files(packed.parts))) == (large, 2)
+    assert bag(stored.read().select("id")) == bag(zip(range(5000)))
+    assert changes.pack_small_files(stored, small_bytes=5000) == packed
+
+
 def test_reading_by_key_opens_only_the_files_with_these_keys(spark, stored):
     version = stored.upsert(stored.current(), frame(spark, SCHEMA, [(4, "new")]), "id")
     found = changes.read_keys(stored, version, frame(spark, "id long", [(4,), (9,), (99,), (None,)]))

@@ -4,8 +4,10 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import with_keys
+from wardhouse.operators.layout import pack
 from wardhouse.operators.merge import delete_where
 from wardhouse.sources.versioned import Version, VersionedTable
 
@@ -15,6 +17,9 @@ MAX_UPSERTS = 24
 # Up to this many files, reading them all is quicker than searching them first.
 FEW_FILES = 16
 
+# Below this size, opening a file costs more than reading it.
+SMALL_FILE_BYTES = 4 << 20
+
 # The operations that move rows between files without changing any.
 _REARRANGING = ("compact", "recluster")
 
@@ -59,6 +64,15 @@ def compact(table: VersionedTable, min_upserts: int = 1, at: datetime | None = N
     return table.rewrite(base, files, table.read(base, [*files, *base.upserts]), "compact", at)
 
 
+def pack_small_files(table: VersionedTable, small_bytes: int = SMALL_FILE_BYTES) -> Version:
+    """Compact a table, then merge the small files that frequent appends leave. The rows stay the same."""
+    base = compact(table)
+    files = file_names(table.read_files(base).filter(F.col("_file_size") < small_bytes))
+    if len(files) < 2:
+        return base
+    return table.rewrite(base, files, pack(table.read(base, files)), "compact")
+
+
 def delete_rows(table: VersionedTable, condition: Column, at: datetime | None = None) -> Version:
     """Delete the rows for which the condition is true, by rewriting only the files that hold any."""
     base = compact(table, at=at)

@@ -67,9 +67,9 @@ def restore_table(spark: SparkSession, data_dir: str, table: str, version: int)
 
 
 def compact_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Fold the pending upserts of a stored table into its files, so that reads are plain scans again."""
+    """Fold the pending upserts of a stored table in and merge its small files, so that it is quick to read."""
     stored = stored_table(spark, data_dir, table)
-    changes.compact(stored)
+    changes.pack_small_files(stored)
     return recovery.describe_history(stored)
 
 

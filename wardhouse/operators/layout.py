@@ -1,4 +1,4 @@
-"""Arranging rows so that the files written from them can be skipped by their statistics."""
+"""Arranging rows so that the files written from them are well sized, and can be skipped by their statistics."""
 
 from collections.abc import Sequence
 
@@ -14,3 +14,11 @@ def cluster(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     sliced = rows.withColumn("_slice", F.spark_partition_id())
     return sliced.repartitionByRange(*columns, "_slice").drop("_slice").sortWithinPartitions(*columns)
+
+
+def pack(rows: DataFrame) -> DataFrame:
+    """Gather rows into as few tasks as their size calls for.
+
+    The few rows that a filter leaves of a large scan would otherwise make one tiny file per scan task.
+    """
+    return rows.hint("rebalance")

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.operators.layout import pack
 from wardhouse.plans import ingest, landing, marts, silver
 from wardhouse.plans.warehouse import Warehouse, build_warehouse, model_inventory
 from wardhouse.settings import RUN_DATE
@@ -33,7 +34,7 @@ def bronze_load_rejects(spark: SparkSession, data_dir: str, output_dir: str | No
     lines = read_table(spark, data_dir, "source_lines")
     files = materialize(landing.list_files(lines), "delivered-files")
     quarantine = stored_table(spark, output_folder(spark, output_dir), "delivery_rejects")
-    return quarantine.read(quarantine.replace(landing.rejected_lines(lines, files)))
+    return quarantine.read(quarantine.replace(pack(landing.rejected_lines(lines, files))))
 
 
 def delivery_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

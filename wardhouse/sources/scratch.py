@@ -4,8 +4,6 @@ Working space lies in the folder that the cluster shares, named by ``spark.check
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 from uuid import uuid4
 
@@ -34,6 +32,7 @@ class ScratchFolder(Folder):
 
     def __init__(self, spark: SparkSession, label: str):
         super().__init__(spark, f"{_shared_dir(spark).rstrip('/')}/{label}-{uuid4().hex}")
+        self.spark = spark
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
 
@@ -45,14 +44,14 @@ class ScratchFolder(Folder):
         self._fs.cancelDeleteOnExit(self._root)
 
     def keep(self, rows: DataFrame, name: str) -> DataFrame:
-        """Write rows into the folder and read them back.
+        """Write rows into the folder and read them back, in the folder's session.
 
         This cuts their lineage, and tells the optimizer their true size, so that it broadcasts them
         if, and only if, they turn out small.
         """
         path = f"{self.path}/{name}"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -63,13 +62,3 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Keep rows in a scratch folder of their own until the application ends."""
     return ScratchFolder(rows.sparkSession, label).keep(rows, "rows")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for several uses within a block. What a lost executor held is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wardhouse.operators.frames import conform
-from wardhouse.operators.layout import cluster
+from wardhouse.operators.layout import cluster, pack
 from wardhouse.operators.merge import drop_superseded
 from wardhouse.sources.csv_files import read_csv, write_csv
 from wardhouse.sources.filesystem import Folder
@@ -135,10 +135,12 @@ class VersionedTable:
         return drop_superseded(rows, upserts, version.key, _WRITTEN_BY.name).drop(_WRITTEN_BY.name)
 
     def read_files(self, version: Version) -> DataFrame:
-        """The rows in a version's parts as written, before any upsert, each with the name of its ``_file``."""
+        """The rows in a version's parts as written, before any upsert, each with its ``_file`` and ``_file_size``."""
         path = F.col("_metadata.file_path") if version.parts else F.lit("")
+        size = F.col("_metadata.file_size") if version.parts else F.lit(0)
         rows = self._scan(self._readable(version), version.parts)
-        return rows.select(*version.schema.names, F.substring_index(path, "/", -2).alias("_file"))
+        name = F.substring_index(path, "/", -2)
+        return rows.select(*version.schema.names, name.alias("_file"), size.alias("_file_size"))
 
     def create(self, schema: StructType) -> Version:
         """Create the table empty, with a declared schema, or replace it with such a table."""
@@ -178,7 +180,7 @@ class VersionedTable:
             raise ValueError(f"{self.path} takes no upserts by {key}")
         if missing := {(f.name, f.dataType.simpleString()) for f in base.schema}.difference(rows.dtypes):
             raise ValueError(f"the rows lack columns of {self.path}: {sorted(missing)}")
-        upserts = [*base.upserts, self._write(_stamp(rows, base), base.file_format)]
+        upserts = [*base.upserts, self._write(pack(_stamp(rows, base)), base.file_format)]
         return self._commit(base, replace(base, schema=rows.schema, upserts=upserts, key=key), "upsert", at, marks)
 
     def rewrite(

@@ -8,7 +8,7 @@ from wardhouse.functions.aggregates import total
 from wardhouse.operators.frames import drop_null_keys, union_all
 from wardhouse.operators.joins import lookup_join, with_keys
 from wardhouse.plans.staging import stg_lab_results
-from wardhouse.sources.scratch import cached
+from wardhouse.sources.scratch import ScratchFolder
 from wardhouse.sources.versioned import VersionedTable
 from wardhouse.streaming.runner import Batch, append_once, for_each_batch
 
@@ -79,7 +79,9 @@ def alert_abnormal_labs(
     allowed = access.withColumnRenamed("doctor_id", "reviewed_by")
 
     def publish(batch: Batch) -> None:
-        with cached(batch.rows.filter("is_new").select("lab_id", "first.*")) as new:
+        # The session of a stateful stream has no adaptive execution to split a hot key, so the joins run outside it.
+        with ScratchFolder(alerts.spark, "alerts") as scratch:
+            new = scratch.keep(batch.rows.filter("is_new").select("lab_id", "first.*"), "new")
             granted = with_keys(allowed, new.select(pair)).distinct().withColumn("granted", F.lit(True))
             has_access = F.isnotnull("granted").alias("reviewer_has_access")
             checked = lookup_join(new, granted, pair).select("lab_id", *_ALERT_DETAILS, has_access, "loaded_at")
