@@ -1,8 +1,10 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, raw
-from wardhouse.maintenance import visits
+from wardhouse.maintenance import jobs, visits
 from wardhouse.maintenance.changes import delete_rows
 from wardhouse.plans.staging import stg_appointments
 from wardhouse.plans.warehouse import Warehouse
@@ -46,3 +48,19 @@ def test_a_refresh_writes_only_merged_visits_unless_silver_was_changed_otherwise
     delete_rows(silver, F.col("visit_id") == "V2")
     assert visits.refresh_fact(fact, silver, warehouse).operation == "replace"
     assert statuses(fact) == bag([("V1", "Completed"), (None, "No-Show")])
+
+
+def test_newly_landed_visits_are_merged_once(spark, tmp_path):
+    landing, silver = (stored_table(spark, str(tmp_path), name) for name in ("appointments", visits.VISITS_TABLE))
+
+    def land_and_merge(day, **landed):
+        loaded = {"_load_timestamp": datetime(2024, 1, day)}
+        records = [loaded | {"visit_id": visit_id, "status": status} for visit_id, status in landed.items()]
+        landing.append(raw(spark, "appointments", *records))
+        return jobs.merge_landed_visits(spark, str(tmp_path)).count()
+
+    assert land_and_merge(1, V1="pending", V2="pending") == 1
+    assert land_and_merge(2, V2="completed", V3="pending") == 2
+    assert land_and_merge(3) == 2
+    assert statuses(silver) == bag([("V1", "Pending"), ("V2", "Completed"), ("V3", "Pending")])
+    assert silver.read(parts=silver.current().upserts).count() == 2

@@ -65,9 +65,17 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardhouse", description="Run one job of the hospital data warehouse.")
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit, or all local cores")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
     parser.add_argument("--show", metavar="ROWS", type=int, default=50, help="the rows to print without --save")
     subparsers = parser.add_subparsers(metavar="command", required=True)
@@ -83,11 +91,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it was a suite of data tests that failed."""
     arguments = vars(build_parser().parse_args(argv))
-    command, master, save, show = (arguments.pop(name) for name in ("command", "master", "save", "show"))
+    command, master, settings, save, show = map(arguments.pop, ("command", "master", "conf", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardhouse").setLevel(logging.INFO)
 
-    result = command(SparkSession.getActiveSession() or get_session(master), **arguments)
+    result = command(SparkSession.getActiveSession() or get_session(master, dict(settings)), **arguments)
     if save:
         result.write.parquet(save)
     else:

@@ -25,6 +25,14 @@ def merge_visit_feed(spark: SparkSession, feed_dir: str, data_dir: str) -> DataF
     return recovery.describe_history(table)
 
 
+def merge_landed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the visits loaded into the landing table since the last run into the silver visits."""
+    warehouse = Warehouse(spark, data_dir)
+    table = visits.open_visits(warehouse)
+    visits.merge_landed(table, warehouse["appointments"])
+    return recovery.describe_history(table)
+
+
 def refresh_visit_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the visits merged since the last refresh into the stored visit fact."""
     warehouse, fact = Warehouse(spark, data_dir), stored_table(spark, data_dir, "fact_visits")

@@ -15,7 +15,7 @@ from wardhouse.operators.frames import drop_null_keys, union_all
 from wardhouse.operators.joins import lookup_join
 from wardhouse.operators.merge import MERGE_POSITIONS, merge_upsert
 from wardhouse.plans.marts import CLUSTER_KEYS, fact_visits
-from wardhouse.plans.staging import STAGED_COLUMNS, standardise_visits
+from wardhouse.plans.staging import STAGED_COLUMNS, standardise_visits, stg_appointments
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import stored_table
@@ -34,6 +34,9 @@ FEED_ORDER = ("loaded_at", "feed_seq")
 # The mark under which the fact notes the version of the silver table that it reflects.
 _VISITS_VERSION = "visits_version"
 
+# The mark under which the silver table notes the last load of the landing table that it has taken in.
+_LANDED_UNTIL = "landed_until"
+
 
 def feed_inserts(feed: DataFrame) -> DataFrame:
     """The feed's inserted rows, standardised like staged visits. Rows without a visit id stay."""
@@ -45,10 +48,15 @@ def open_visits(warehouse: Warehouse) -> VersionedTable:
     """The silver visit table of a data folder. If it is missing, it is created from the staged visits."""
     table = stored_table(warehouse.spark, warehouse.data_dir, VISITS_TABLE)
     if not table.exists():
-        table.replace(warehouse["stg_appointments"])
+        table.replace(warehouse["stg_appointments"], marks=_last_load(warehouse["appointments"]))
     return table
 
 
+def _last_load(landed: DataFrame) -> Marks:
+    loaded_at = landed.agg(F.max("_load_timestamp")).first()[0]
+    return {_LANDED_UNTIL: loaded_at.isoformat()} if loaded_at else {}
+
+
 def read_visits(table: VersionedTable, version: Version | None = None) -> DataFrame:
     """The silver visits, without the columns in which the merge keeps its place."""
     return table.read(version).drop(*MERGE_POSITIONS)
@@ -70,6 +78,20 @@ def merge_inserts(
     return table.upsert(base, _merged(known, inserts), "visit_id", at=at, marks=marks)
 
 
+def merge_landed(table: VersionedTable, appointments: DataFrame) -> Version:
+    """Merge the visits that the landing table has gained since the last such merge. Without any, commit nothing.
+
+    The rows of one load have no order. Their hash gives them one, so that the result is repeatable.
+    """
+    if since := table.current().marks.get(_LANDED_UNTIL):
+        appointments = appointments.filter(F.col("_load_timestamp") > moment_literal(datetime.fromisoformat(since)))
+    marks = _last_load(appointments)
+    if not marks:
+        return table.current()
+    staged = stg_appointments(appointments)
+    return merge_inserts(table, staged.withColumn("feed_seq", F.xxhash64(*staged.columns)), marks=marks)
+
+
 def backfill_versions(table: VersionedTable, visits: DataFrame, feed: DataFrame, times: Sequence[datetime]) -> None:
     """Commit one version per moment, each holding the visits merged with the feed loaded before it."""
     inserts, loaded_at = feed_inserts(feed), F.col("loaded_at")
