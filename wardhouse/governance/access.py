@@ -16,6 +16,7 @@ from wardhouse.governance.policies import (
     apply_masks,
     masked_columns,
 )
+from wardhouse.operators.counted import copies_of
 from wardhouse.operators.frames import drop_null_keys, union_all
 from wardhouse.operators.joins import lookup_join, with_keys
 from wardhouse.operators.ranking import keep_first
@@ -41,7 +42,8 @@ def row_policy_audit(fact_visits: DataFrame, access: DataFrame, user_roles: Data
     Visits are counted per patient before they meet the doctors, so a patient with many visits and
     many doctors costs the sum of the two and not their product.
     """
-    per_patient = materialize(fact_visits.groupBy("patient_id").count(), "visits-per-patient")
+    visit_rows = F.sum(copies_of(fact_visits)).alias("count")
+    per_patient = materialize(fact_visits.groupBy("patient_id").agg(visit_rows), "visits-per-patient")
     visible = F.struct(total("count").alias("visible_rows"), F.count("patient_id").alias("visible_patients"))
     by_role = per_patient.agg(visible.alias("by_role")).withColumn("role_name", F.explode(F.lit(list(ALL_ROWS_ROLES))))
     by_assignment = (

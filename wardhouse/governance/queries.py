@@ -44,8 +44,9 @@ def patient_sample_by_role(spark: SparkSession, data_dir: str, size: int = 5) ->
 
 def row_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review access: how many visit rows and patients every login can see in each of its roles."""
-    tables = Warehouse(spark, data_dir).read("fact_visits", "doctor_patient_access", "user_roles")
-    return access.row_policy_audit(*tables)
+    warehouse = Warehouse(spark, data_dir)
+    visits = warehouse.counted("fact_visits", patient_key=False)
+    return access.row_policy_audit(visits, *warehouse.read("doctor_patient_access", "user_roles"))
 
 
 def access_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The star schema: four dimensions and three facts, built from the staging models.
 
 Facts reach their dimensions through left joins, so no row is lost. A dimension that holds an id
-twice multiplies the fact's rows, which the uniqueness tests on the facts then report.
+twice multiplies the fact's rows, which the uniqueness tests on the facts then report. Given counted
+rows, a fact multiplies their count instead.
 
 The joins carry no hints, because patients and doctors grow with the data. Each side is cut down to
 the one or two columns needed. Spark broadcasts it while it is small, and otherwise shuffles it and
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 from wardhouse.functions.dates import day_literal, day_of_week, latest_first, quarter_label, year_month
 from wardhouse.functions.keys import date_key, surrogate_key, versioned_key
 from wardhouse.functions.rules import flag_int
-from wardhouse.operators.joins import join_ignoring_case, lookup_join
+from wardhouse.operators.counted import join_counted, select_counted
+from wardhouse.operators.joins import join_ignoring_case
 from wardhouse.operators.timeline import point_in_time_join
+from wardhouse.plans.staging import STAGED_COLUMNS
 from wardhouse.settings import CALENDAR_END, CALENDAR_START
 
+FACTS = ("fact_visits", "fact_billing", "fact_lab_results")
+
 # The columns that each fact is usually filtered on, and the date that it is reported by.
 CLUSTER_KEYS = {
     "fact_visits": ("visit_year", "visit_month"),
@@ -73,7 +78,7 @@ def _with_patient_key(rows: DataFrame, patients: DataFrame) -> DataFrame:
     Without such a version, the key is the hash of the id alone and points to no dimension row.
     """
     current = dim_patient(patients.filter("is_current")).select("patient_id", "patient_key")
-    linked = lookup_join(rows, current, ["patient_id"])
+    linked = join_counted(rows, current, ["patient_id"])
     return linked.withColumn("patient_key", F.coalesce("patient_key", surrogate_key("patient_id")))
 
 
@@ -81,8 +86,9 @@ def fact_visits(visits: DataFrame, patients: DataFrame, doctors: DataFrame, depa
     """One row per visit. Visits name their department, in any case, instead of giving its id."""
     department_keys = departments.select("department_name", surrogate_key("department_id").alias("department_key"))
     located = join_ignoring_case(visits, department_keys, "department", "department_name")
-    linked = lookup_join(_with_patient_key(located, patients), doctors.select("doctor_id"), ["doctor_id"])
-    return linked.select(
+    linked = join_counted(_with_patient_key(located, patients), doctors.select("doctor_id"), ["doctor_id"])
+    return select_counted(
+        linked,
         surrogate_key("visit_id").alias("visit_key"),
         "patient_key",
         surrogate_key("doctor_id").alias("doctor_key"),
@@ -111,7 +117,8 @@ def fact_visits(visits: DataFrame, patients: DataFrame, doctors: DataFrame, depa
 
 def fact_billing(bills: DataFrame, patients: DataFrame) -> DataFrame:
     """One row per bill, with the amount that insurance leaves uncovered."""
-    return _with_patient_key(bills, patients).select(
+    return select_counted(
+        _with_patient_key(bills, patients),
         surrogate_key("billing_id").alias("billing_key"),
         "patient_key",
         surrogate_key("visit_id").alias("visit_key"),
@@ -138,12 +145,13 @@ def fact_billing(bills: DataFrame, patients: DataFrame) -> DataFrame:
 
 def fact_lab_results(labs: DataFrame, patients: DataFrame) -> DataFrame:
     """One row per lab test."""
-    return _with_patient_key(labs, patients).select(
+    return select_counted(
+        _with_patient_key(labs, patients),
         surrogate_key("lab_id").alias("lab_key"),
         "patient_key",
         surrogate_key("visit_id").alias("visit_key"),
         date_key("test_date").alias("date_key"),
-        *labs.columns,
+        *STAGED_COLUMNS["lab_results"],
     )
 
 

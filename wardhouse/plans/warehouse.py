@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.operators.counted import start_counting
 from wardhouse.operators.frames import union_all
 from wardhouse.plans import marts, staging
 from wardhouse.session import run_concurrently
@@ -88,6 +89,20 @@ class Warehouse:
             return view.build(*[self.of_patients(source, choose) for source in view.inputs])
         return choose(self[name]) if "patient_id" in self[name].columns else self[name]
 
+    def counted(self, fact: str, *, patient_key: bool = True) -> DataFrame:
+        """A fact as counted rows, for totals. A view then never produces the rows that repeated dimension rows add.
+
+        Without ``patient_key``, the several current versions of a patient are counted as repeats too.
+        """
+        if view := self._unbuilt_model(fact):
+            events, patients, *others = self.read(*view.inputs)
+            if not patient_key:
+                patients = patients.withColumn("effective_date", F.lit(None).cast("date"))
+            rows = view.build(start_counting(events), patients, *others)
+        else:
+            rows = start_counting(self[fact])
+        return rows if patient_key else rows.drop("patient_key")
+
     def read(self, *names: str) -> list[DataFrame]:
         """Several tables or models, in the order asked for."""
         return [self[name] for name in names]
@@ -104,6 +119,10 @@ class Warehouse:
         """The seven tables of the star schema."""
         return self.tables(self.model_names("marts"))
 
+    def counted_marts(self) -> dict[str, DataFrame]:
+        """The star schema with its facts as counted rows."""
+        return {name: self.counted(name) if name in marts.FACTS else self[name] for name in self.model_names("marts")}
+
     def model_names(self, layer: str) -> list[str]:
         """The models of the ``staging`` or the ``marts`` layer."""
         return [name for name, model in self.models.items() if model.layer == layer]

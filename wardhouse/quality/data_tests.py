@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.aggregates import total
+from wardhouse.operators.counted import copies_of
 from wardhouse.operators.frames import literal_rows, union_all
 from wardhouse.sources.versioned import VersionedTable
 
@@ -78,7 +79,7 @@ def _failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], *measu
         entries = [entry(number, test) for number, test in enumerate(tests) if test.table == table]
         suspects = tables[table].withColumn("entry", F.explode(F.array(*entries))).filter(F.isnotnull("entry"))
         values = suspects.groupBy(F.col("entry.no").alias("test_no"), F.col("entry.value").alias("failing_value"))
-        return values.agg(F.count("*").alias("row_count"), *measures)
+        return values.agg(F.sum(copies_of(tables[table])).alias("row_count"), *measures)
 
     needs_repeat = F.col("test_no").isin([number for number, test in enumerate(tests) if test.kind == "unique"])
     suspects = union_all(map(scan, dict.fromkeys(test.table for test in tests)))

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.aggregates import total
 from wardhouse.functions.dates import day_literal
+from wardhouse.operators.counted import copies_of
 from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import lookup_join
 from wardhouse.operators.timeline import OPEN_END
-
-_FACTS = ("fact_visits", "fact_billing", "fact_lab_results")
+from wardhouse.plans.marts import FACTS
 
 # Each foreign key of the star: the table that owns it, and the facts that point to it.
 FOREIGN_KEYS = {
-    "patient_key": ("dim_patient", _FACTS),
+    "patient_key": ("dim_patient", FACTS),
     "doctor_key": ("dim_doctor", ("fact_visits",)),
     "department_key": ("dim_department", ("fact_visits",)),
-    "date_key": ("dim_date", _FACTS),
+    "date_key": ("dim_date", FACTS),
     "visit_key": ("fact_visits", ("fact_billing", "fact_lab_results")),
 }
 
@@ -32,8 +32,9 @@ def orphan_references(marts: Mapping[str, DataFrame]) -> DataFrame:
 
     def key_values(table: str) -> DataFrame:
         keys = [key for key, (parent, children) in FOREIGN_KEYS.items() if table in (parent, *children)]
-        values = marts[table].select(F.lit(table).alias("table"), *[F.col(key).cast("string") for key in keys])
-        return values.unpivot("table", keys, "key_column", "value")
+        origin = {"table": F.lit(table), "copies": copies_of(marts[table])}
+        values = marts[table].withColumns(origin | {key: F.col(key).cast("string") for key in keys})
+        return values.unpivot(list(origin), keys, "key_column", "value")
 
     table, key_column = F.col("table"), F.col("key_column")
     parents = F.create_map(*[F.lit(name) for key, (parent, _) in FOREIGN_KEYS.items() for name in (key, parent)])
@@ -42,7 +43,7 @@ def orphan_references(marts: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("key_column", "value")
         .agg(
             F.bool_or(table == parents[key_column]).alias("has_parent"),
-            *[F.count_if(table == fact).alias(fact) for fact in _FACTS],
+            *[total(F.when(table == fact, F.col("copies"))).alias(fact) for fact in FACTS],
         )
     )
 

@@ -58,7 +58,7 @@ def source_tests(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def mart_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the data tests on the star schema, store the results and log whether all passed."""
     results = stored_table(spark, output_folder(spark, output_dir), "mart_test_results")
-    return data_tests.store_results(Warehouse(spark, data_dir).marts(), MART_TESTS, results)
+    return data_tests.store_results(Warehouse(spark, data_dir).counted_marts(), MART_TESTS, results)
 
 
 def failing_test_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def failing_test_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fact keys that point to no dimension row or visit."""
-    return integrity.orphan_references(Warehouse(spark, data_dir).marts())
+    return integrity.orphan_references(Warehouse(spark, data_dir).counted_marts())
 
 
 def fan_out_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.aggregates import count_distinct_if
 from wardhouse.functions.dates import day_literal, year_month
 from wardhouse.functions.rules import between_or_null
+from wardhouse.operators.counted import copies_of
 from wardhouse.operators.frames import drop_null_keys
 from wardhouse.operators.joins import lookup_join
 from wardhouse.operators.ranking import keep_first, rank_by_count, top_per_group
@@ -16,11 +17,12 @@ from wardhouse.sources.scratch import materialize
 
 
 def visits_by_period(fact_visits: DataFrame) -> DataFrame:
-    """Visit rows and their mean duration per year and quarter, with the undated ones last."""
-    period = ["visit_year", "visit_quarter"]
+    """Visit rows and their mean duration per year and quarter, with the undated ones last. Rows may be counted."""
+    period, copies, minutes = ["visit_year", "visit_quarter"], copies_of(fact_visits), F.col("duration_minutes")
+    mean_minutes = F.sum(minutes.cast("double") * copies) / F.sum(F.when(minutes.isNotNull(), copies))
     return (
         fact_visits.groupBy(period)
-        .agg(F.count("*").alias("total_visits"), F.avg("duration_minutes").alias("avg_duration"))
+        .agg(F.sum(copies).alias("total_visits"), mean_minutes.alias("avg_duration"))
         .orderBy([F.asc_nulls_last(name) for name in period])
     )
 

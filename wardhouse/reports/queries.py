@@ -11,13 +11,14 @@ from wardhouse.settings import RUN_DATE
 
 def visits_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count visits and average their duration per year and quarter."""
-    return activity.visits_by_period(Warehouse(spark, data_dir)["fact_visits"])
+    return activity.visits_by_period(Warehouse(spark, data_dir).counted("fact_visits", patient_key=False))
 
 
 def department_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each department's visits, patients and no-show rate from month to month."""
-    tables = Warehouse(spark, data_dir).read("fact_visits", "dim_department", "dim_date")
-    return activity.department_monthly_activity(*tables)
+    warehouse = Warehouse(spark, data_dir)
+    visits = warehouse.counted("fact_visits", patient_key=False)
+    return activity.department_monthly_activity(visits, *warehouse.read("dim_department", "dim_date"))
 
 
 def doctor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,8 @@ def doctor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_diagnoses_by_age_group(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Rank the most common diagnoses for each year, age group and gender."""
-    return activity.top_diagnoses(*Warehouse(spark, data_dir).read("fact_visits", "dim_patient"), count)
+    warehouse = Warehouse(spark, data_dir)
+    return activity.top_diagnoses(warehouse.counted("fact_visits"), warehouse["dim_patient"], count)
 
 
 def daily_visit_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
