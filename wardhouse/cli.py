@@ -73,6 +73,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for the shared options and all commands."""
     parser = argparse.ArgumentParser(prog="wardhouse", description="Run one job of the hospital data warehouse.")
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit, or all local cores")
     parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")

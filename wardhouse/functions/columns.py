@@ -7,4 +7,5 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """The column that a name stands for, or the expression itself."""
     return F.col(column) if isinstance(column, str) else column

@@ -9,6 +9,7 @@ from wardhouse.functions.columns import ColumnOrName, as_column
 
 
 def day_literal(day: date) -> Column:
+    """A day as a constant. Passing it as text keeps very old days from shifting between calendars."""
     return F.lit(day.isoformat()).cast("date")
 
 

@@ -28,18 +28,22 @@ class DataTest:
 
 
 def not_null(table: str, *columns: str) -> list[DataTest]:
+    """Every row has a value in each of the columns."""
     return [DataTest(table, column, "not_null") for column in columns]
 
 
 def unique(table: str, column: str) -> list[DataTest]:
+    """No two rows share a value."""
     return [DataTest(table, column, "unique")]
 
 
 def primary_key(table: str, column: str) -> list[DataTest]:
+    """Every row has a value of its own."""
     return not_null(table, column) + unique(table, column)
 
 
 def accepted_values(table: str, column: str, values: Sequence[str | int]) -> list[DataTest]:
+    """No row holds a value outside the list."""
     return [DataTest(table, column, "accepted_values", tuple(values))]
 
 

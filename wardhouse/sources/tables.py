@@ -11,6 +11,7 @@ from wardhouse.sources.versioned import VersionedTable
 
 
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
+    """The stored table of that name in a data folder, whether or not it exists yet."""
     return VersionedTable(spark, f"{data_dir}/{name}")
 
 

@@ -258,6 +258,7 @@ class VersionedTable:
 
 
 def utc_now() -> datetime:
+    """The current time in UTC without a zone, as commit and load times are kept."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
