@@ -3,8 +3,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.helpers import deliver, stopping_at_commit, tuples
-from wardhouse.sources.tables import read_table
+from wardhouse.sources.tables import read_table, stored_table
 from wardhouse.streaming import jobs
+from wardhouse.streaming.unbilled import UnbilledWatch
 
 
 def on(day: float) -> datetime:
@@ -37,3 +38,14 @@ def test_a_visit_is_judged_once_when_both_streams_have_passed_its_deadline(spark
     deliver(inbox, "appointments", completed("too late", 201), completed("just in time", 201), completed("open", 300))
     deliver(inbox, "billing", billed("runs ahead", 200), billed("other", 300))
     assert unbilled() == [("too late", on(40), on(70)), ("too long before", on(40), on(70))]
+
+
+def test_closing_judges_the_deadlines_that_a_silent_billing_stream_leaves_open(spark, inbox, data_dir):
+    deliver(inbox, "appointments", completed("due", 0), completed("due at the close", 1))
+    deliver(inbox, "billing")
+    assert jobs.follow_unbilled_visits(spark, str(inbox), data_dir).isEmpty()
+
+    watch = UnbilledWatch(*(stored_table(spark, data_dir, name) for name in ("billing_events", "unbilled_visits")))
+    for _ in range(2):
+        watch.close(on(31))
+    assert tuples(watch.unbilled.read()) == [("due", on(0), on(30))]

@@ -39,6 +39,8 @@ def test_a_merge_that_is_stopped_is_applied_exactly_once(spark, inbox, data_dir,
         jobs.follow_visit_feed(spark, str(inbox), data_dir)
         assert silver.current().number == 2
     assert statuses(silver) == bag([("V1", "Completed"), ("V1", "Completed"), (None, "Pending")])
+    progress = visit_feed.merge_progress(silver, silver.version(1), silver.current()).first()
+    assert (progress.feed_rows, progress.inserted_rows, progress.target_rows) == (2, 1, 3)
 
 
 def test_feed_order_decides_and_not_the_batch_that_a_row_comes_in(spark, inbox, silver, tmp_path):
