@@ -42,9 +42,12 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"cannot rename {name} to {new_name} in {self.path}")
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         draft = f"{name}.{uuid4().hex}.draft"
         with closing(self._fs.create(self._child(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.rename(draft, name)
+
+    def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
