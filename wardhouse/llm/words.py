@@ -28,7 +28,8 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, *, lower: bool = False):
-        texts = texts.cast(pa.large_string()).fill_null("")
+        # The copy starts at offset 0. Arrow's ascii_lower garbles a slice that has been cast.
+        texts = pa.concat_arrays([texts]).cast(pa.large_string()).fill_null("")
         nothing, line_feed = pa.array(["", "\n"], pa.large_string())
         ended = pc.binary_join_element_wise(pc.ascii_lower(texts) if lower else texts, nothing, line_feed)
         self.text_offsets = np.frombuffer(ended.buffers()[1], np.int64, len(texts) + 1)
