@@ -26,6 +26,17 @@ from wardhouse.llm.vocabularies import PieceCache
 # The published split pattern of the 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or digits after Unicode 16.0. They are split off like symbols,
+# because tiktoken does not know them, although the regex module does.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _NEWER_CODE_POINTS) + "]"
+
 # Bytes stand for the letters from U+0100 on, to none of which sentencepiece gives a meaning.
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
@@ -71,8 +82,12 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         split = regex.compile(self.pattern).findall
-        pre_tokens = pa.array([split(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
-        return self._cache.encode(*unpack_lists(pre_tokens))
+        masked = pc.replace_substring_regex(texts, _NEWER_CHARACTER, "\N{REPLACEMENT CHARACTER}")
+        pre_tokens = [split(text or "") for text in masked.to_pylist()]
+        for row in pc.indices_nonzero(pc.not_equal(texts, masked)).to_pylist():
+            text, matches = texts[row].as_py(), regex.finditer(self.pattern, masked[row].as_py())
+            pre_tokens[row] = [text[match.start() : match.end()] for match in matches]
+        return self._cache.encode(*unpack_lists(pa.array(pre_tokens, pa.list_(pa.string()))))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
