@@ -112,12 +112,21 @@ def _matrix(lists: pa.ChunkedArray, width: int = 1) -> np.ndarray:
 
 
 def _bisect(matrix: np.ndarray, rows: np.ndarray, block_size: int) -> Iterator[np.ndarray]:
-    """Halve the rows along their most varied term until they fit a block, which keeps the bounds tight."""
+    """Part the rows by two-means until they fit a block, which keeps the bounds tight."""
     if len(rows) <= block_size:
         yield rows
         return
-    rows = rows[np.argsort(matrix[rows, matrix[rows].var(axis=0).argmax()], kind="stable")]
-    middle = math.ceil(len(rows) / block_size / 2) * block_size
+    points = matrix[rows] - matrix[rows].mean(axis=0)
+    sides = points[:, points.var(axis=0).argmax()]
+    for _ in range(3):
+        if sides.min() < 0 < sides.max():
+            low, high = points[sides < 0].mean(axis=0), points[sides >= 0].mean(axis=0)
+            sides = (points - (low + high) / 2) @ (high - low)
+
+    # Each side gets whole blocks, and at least a tenth of them, so that the recursion stays shallow.
+    blocks, rows = math.ceil(len(rows) / block_size), rows[np.argsort(sides, kind="stable")]
+    least = math.ceil(blocks / 10)
+    middle = block_size * min(max(round(np.count_nonzero(sides < 0) / block_size), least), blocks - least)
     yield from _bisect(matrix, rows[:middle], block_size)
     yield from _bisect(matrix, rows[middle:], block_size)
 
