@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import mix, offsets_of, pack_lists, sum_runs
 from wardhouse.llm.execution import with_computed, write_step
-from wardhouse.llm.metric_join import MetricJoin
+from wardhouse.llm.metric_join import CAPACITY, MetricJoin
 from wardhouse.llm.words import WORD, Words
 from wardhouse.operators.components import connected_components, link_members
 from wardhouse.operators.joins import lookup_join
 from wardhouse.sources.scratch import ScratchFolder
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, capacity: int = 1 << 20) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, capacity: int = CAPACITY, *, count_links: bool = True
+) -> DataFrame:
     """Link documents whose shingle sets have an intersection of at least ``percent`` of their union.
 
     A set holds the distinct runs of ``shingle_words`` words of the whole text, with A to Z in lower
@@ -35,20 +37,22 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, cap
 
     A text without words, null included, is linked to nothing. Repeated rows are copies like any
     others. A row with a null id is linked, but names no component. Other columns are ignored.
-    ``capacity``, the shingles for one task, changes the work but never the result.
+    ``capacity``, the shingles for one task, changes the work but never the result. Without
+    ``count_links`` there is no ``n_links``, and very large groups of near copies take far less work.
     """
-    texts = _grouped_texts(docs, shingle_words, MetricJoin(percent, True, capacity))
+    texts = _grouped_texts(docs, shingle_words, MetricJoin(percent, count_links, capacity))
     has_words = F.col("n_shingles") > 0
-    return lookup_join(docs.select("doc_id", _digest()), texts, ["digest"], "inner").select(
+    labelled = lookup_join(docs.select("doc_id", _digest()), texts, ["digest"], "inner").select(
         "doc_id",
         "n_shingles",
         F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
     )
+    return labelled if count_links else labelled.drop("n_links")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, capacity: int = 1 << 20
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, capacity: int = CAPACITY
 ) -> DataFrame:
     """One row, unchanged, of each component of ``jaccard_join``: that with the smallest id, null last.
 
@@ -103,10 +107,10 @@ def _suspects(texts: DataFrame, percent: int) -> DataFrame:
 
 def _first_regions(scratch: ScratchFolder, sets: DataFrame, percent: int) -> DataFrame:
     """The ``region`` of every ``node`` that shares one of its rarest shingles with the rarest of another."""
-    postings = sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    postings = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = write_step(scratch, postings.groupBy("shingle").count().filter("count > 1"), "shared")
     # A link takes at least this many shared shingles, so the rarest of them cannot rank any higher.
-    needed = F.ceil(F.col("size") * percent / 100)
+    needed = F.ceil(F.col("size").cast("long") * percent / 100)
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
     rarest = postings.join(shared, "shingle").withColumn("rank", rank).filter(F.col("rank") >= needed)
     rarest = write_step(scratch, rarest.select("node", "shingle"), "rarest")
@@ -132,7 +136,8 @@ def _label(texts: DataFrame, links: DataFrame) -> DataFrame:
 
 def _with_shingles(docs: DataFrame, size: int, share: float = 1) -> DataFrame:
     """Add ``n_shingles``, and as ``shingles`` the 64-bit hashes of those in a fixed share of all hashes."""
-    return with_computed(docs, partial(_shingle, size=size, share=share), ["text"], "n_shingles long, shingles array<long>")
+    shingle = partial(_shingle, size=size, share=share)
+    return with_computed(docs, shingle, ["text"], "n_shingles long, shingles array<long>")
 
 
 def _shingle(texts: pa.Array, size: int, share: float) -> dict[str, object]:

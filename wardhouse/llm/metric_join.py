@@ -14,7 +14,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import offsets_of, owners_of, pack_lists, unpack_lists
@@ -23,6 +23,9 @@ from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import lookup_join
 from wardhouse.sources.scratch import ScratchFolder
 
+# The shingles that one task compares.
+CAPACITY = 1 << 20
+
 _PIVOT_CANDIDATES = 16
 
 # Pivots are farther apart than this. Cell 0 belongs to an imaginary pivot at this distance from
@@ -52,7 +55,7 @@ class MetricJoin:
 
     percent: int
     count_links: bool = True
-    capacity: int = 1 << 20
+    capacity: int = CAPACITY
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100:
@@ -81,7 +84,7 @@ class MetricJoin:
 
         leaves = union_all(finished)
         cores = leaves.filter("is_core").select("node", "root", (F.col("core_copies") - F.col("copies")).alias("links"))
-        tiles = self._tiles(leaves).groupBy("region", "first_chunk", "second_chunk")
+        tiles = self._tiles(leaves).groupBy("tile")
         compared = tiles.applyInArrow(lambda tile: self._join_tile(tile), "node long, root long, links long")
         return write_step(scratch, cores.unionByName(compared).filter("links > 0"), "links")
 
@@ -132,9 +135,8 @@ class MetricJoin:
         side = F.when(chunk < partner, 1).when(chunk > partner, 2).otherwise(0)
         paired = leaves.filter(rim_chunks > 0).withColumn("partner", F.explode(partners))
         return paired.filter((chunk != partner) | (F.col("rim_sets") > 1)).select(
-            "region",
-            F.least(chunk, partner).alias("first_chunk"),
-            F.greatest(chunk, partner).alias("second_chunk"),
+            # One key, because Spark would leave tiles keyed by their region where the join above has put them.
+            F.concat_ws(" ", "region", F.least(chunk, partner), F.greatest(chunk, partner)).alias("tile"),
             "node",
             "copies",
             "shingles",
