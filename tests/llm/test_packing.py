@@ -23,7 +23,7 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark, name, by_word,
     texts = [*ODD_TEXTS, prose(0, 20_000), "It's DONE, 12.5%!", *(prose(seed % 20, seed) for seed in range(1, 60))]
     tokenizer = DocumentTokenizer.from_file(tokenizer_file(name), end_id, by_word=by_word)
     packed = pack_by_retrieval(documents(spark, enumerate(texts), "ids", "offset"), tokenizer, 64, shard_tokens=2000)
-    pieces = packed.collect()
+    pieces = packed.coalesce(1).collect()
 
     restored, filled = defaultdict(list), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):

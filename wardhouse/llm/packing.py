@@ -8,10 +8,10 @@ no key can overload a task, while BM25's statistics are those of the whole corpu
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,15 +80,16 @@ def pack_by_retrieval(
     statistics, id_type = _corpus_statistics(tokens, tokenizer.id_count, tokenizer.id_type), tokenizer.id_type
 
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task reads a fixed part of the written tokens, so a retry numbers its sequences alike.
-        next_sequence = TaskContext.get().partitionId() << 32
-        for doc_ids, documents in _shards(batches, id_type, shard_tokens):
-            order = retrieval_order(ShardIndex(documents, statistics), window, query_terms)
-            pieces = _cut(doc_ids.take(order), [documents[place] for place in order], window, next_sequence)
-            next_sequence = pieces["sequence_id"][-1].as_py() + 1
-            yield pieces
-
-    return tokens.mapInArrow(pack_shards, _PIECES)
+        # A partition is a fixed part of the written tokens, so a retry numbers its sequences alike.
+        for partition, own_batches in groupby(batches, lambda batch: batch["partition"][0].as_py()):
+            next_sequence = partition << 32
+            for doc_ids, documents in _shards(own_batches, id_type, shard_tokens):
+                order = retrieval_order(ShardIndex(documents, statistics), window, query_terms)
+                pieces = _cut(doc_ids.take(order), [documents[place] for place in order], window, next_sequence)
+                next_sequence = pieces["sequence_id"][-1].as_py() + 1
+                yield pieces
+
+    return tokens.withColumn("partition", F.spark_partition_id()).mapInArrow(pack_shards, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
