@@ -37,10 +37,12 @@ def test_mixed_layouts_give_the_same_turns(spark):
 
 
 def test_optional_fields_and_typed_tables_are_mapped(spark):
-    pairs = frame(spark, "conv_id long, system string, instruction string, input int, output string", [(1, "S", "I", 7, None)])
+    schema = "conv_id long, system string, instruction string, input int, output string"
+    pairs = frame(spark, schema, [(1, "S", "I", 7, None)])
     rows = frame(spark, f"{TURNS}, record string", [(2, 5, "Tool", None, "x"), (2, None, None, "T", "x")])
     assert bag(canonical_turns(recognise(as_records(pairs).union(as_records(rows))))) == bag(
-        [(1, 0, "system", "S"), (1, 1, "user", "I\n\n7"), (1, 2, "assistant", ""), (2, 5, "Tool", ""), (2, None, "", "T")]
+        [(1, 0, "system", "S"), (1, 1, "user", "I\n\n7"), (1, 2, "assistant", "")]
+        + [(2, 5, "Tool", ""), (2, None, "", "T")]
     )
 
 
@@ -51,12 +53,13 @@ def test_unknown_layouts_are_reported_and_can_be_pinned(spark):
     assert [row[1:] for row in census] == [(None, 2, 0, 0), (None, 4, 0, 2), (None, 1, 0, 6)]
 
     pinned = {census[0].fingerprint: Layout("short", (Said("user", ("q",)), Said("assistant", ("a",))))}
-    assert [text for *_, text in tuples(canonical_turns(recognise(records, pinned=pinned)))] == ["Hi ?", "Yes", "Hi", "No"]
+    turns = canonical_turns(recognise(records, pinned=pinned))
+    assert [text for *_, text in tuples(turns)] == ["Hi ?", "Yes", "Hi", "No"]
 
 
 def test_the_template_marks_turns_and_masks_only_the_assistants_text(spark):
-    turns = frame(spark, f"{TURNS}, part string", [(1, 1, "assistant", "😀 ###", "x"), (1, 0, "user", r"\</turn>", "x")])
-    ((_, _, formatted, spans),) = tuples(format_conversations(turns))
+    rows = [(1, 1, "assistant", "😀 ###", "x"), (1, 0, "user", r"\</turn>", "x")]
+    ((_, _, formatted, spans),) = tuples(format_conversations(frame(spark, f"{TURNS}, part string", rows)))
     assert formatted == "### user: \\0\\2</turn>\n### assistant: 😀 \\1</turn>\n"
     assert [formatted[span["start"] :][: span["length"]] for span in spans] == ["😀 \\1"]
 
@@ -76,7 +79,8 @@ def test_hostile_and_odd_conversations_are_read_back_exactly(spark):
     def expected(conv_id):
         own = sorted((turn is None, turn or 0, role or "", text or "") for c, turn, role, text in rows if c == conv_id)
         loss = "".join(text for *_, role, text in own if role == "assistant")
-        return conv_id, len(own), digest("".join(f"{role}\n{text}\n" for *_, role, text in own)), len(loss), digest(loss)
+        said = "".join(f"{role}\n{text}\n" for *_, role, text in own)
+        return conv_id, len(own), digest(said), len(loss), digest(loss)
 
     parts = format_conversations(canonical_turns(recognise(as_records(frame(spark, TURNS, rows)))), part_turns=8)
     assert bag(audit_conversations(parts).drop("formatted_chars")) == bag(map(expected, {row[0] for row in rows}))

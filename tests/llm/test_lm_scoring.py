@@ -51,7 +51,8 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, length):
     continuations[:, -1] = events[-1] & 0xFFFFFFFF | np.arange(256) << 32
 
     def bits(texts):
-        return code_lengths(model.counters.value, model.mixer, texts.ravel(), texts.shape[1] * np.arange(len(texts) + 1))
+        offsets = texts.shape[1] * np.arange(len(texts) + 1)
+        return code_lengths(model.counters.value, model.mixer, texts.ravel(), offsets)
 
     assert np.exp2(bits(events[None, :-1]) - bits(continuations)).sum() == pytest.approx(1, abs=1e-3)
 

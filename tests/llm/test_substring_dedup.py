@@ -3,7 +3,6 @@ from collections import Counter
 
 import pytest
 
-from tests.helpers import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words_in
 from wardhouse.llm.substring_dedup import remove_repeats
 
@@ -36,8 +35,9 @@ def tangled_rows():
 @pytest.mark.parametrize(("min_words", "anchor_words"), [(13, None), (50, 2), (4, 4)])
 def test_removed_words_equal_brute_force(spark, min_words, anchor_words):
     rows = tangled_rows()
-    cut = remove_repeats(documents(spark, rows), min_words, anchor_words).select("doc_id", "n_words", "n_removed", "text")
-    assert Counter((*counts, tuple(words_in(text))) for *counts, text in tuples(cut)) == Counter(brute_force(rows, min_words))
+    cut = remove_repeats(documents(spark, rows), min_words, anchor_words).collect()
+    found = Counter((row.doc_id, row.n_words, row.n_removed, tuple(words_in(row.text))) for row in cut)
+    assert found == Counter(brute_force(rows, min_words))
 
 
 def test_repeats_are_maximal_and_the_rest_of_the_row_stays_as_it_was(spark):

@@ -37,7 +37,8 @@ def test_a_query_gets_all_candidates_if_there_are_fewer_than_k(spark):
 
 def test_most_blocks_of_clustered_vectors_are_never_scored(spark, monkeypatch):
     vectors = [(n, [100 * (term == n % 8) + n * (term + 3) % 7 for term in range(8)]) for n in range(1024)]
-    blocks, scored, score_blocks = build_index(frame(spark, SCHEMA, vectors), 1, 16).toArrow(), [], top_k_search._score_blocks
+    blocks = build_index(frame(spark, SCHEMA, vectors), 1, 16).toArrow()
+    scored, score_blocks = [], top_k_search._score_blocks
     monkeypatch.setattr(top_k_search, "_score_blocks", lambda *both: scored.append(1) or score_blocks(*both))
 
     (hits,) = top_k_search._search(pa.table({"vec_id": [3], "vector": [vectors[3][1]]}), blocks, 5)

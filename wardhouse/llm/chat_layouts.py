@@ -86,7 +86,7 @@ LAYOUTS = (
     Layout("authored_messages", (_SYSTEM, Messages("author.role", "content.parts", within="messages"))),
     Layout("from_and_value", (_SYSTEM, Messages("from", "value", within="conversations"))),
     Layout("instruction_output", (_SYSTEM, Said("user", ("instruction", "input")), Said("assistant", ("output",)))),
-    Layout("instruction_response", (_SYSTEM, Said("user", ("instruction", "context")), Said("assistant", ("response",)))),
+    Layout("context_response", (_SYSTEM, Said("user", ("instruction", "context")), Said("assistant", ("response",)))),
     Layout("prompt_completion", (_SYSTEM, Said("user", ("prompt",)), Said("assistant", ("completion",)))),
     Layout("prompt_response", (_SYSTEM, Said("user", ("prompt",)), Said("assistant", ("response",)))),
     Layout("question_answer", (_SYSTEM, Said("user", ("question",)), Said("assistant", ("answer",)))),
