@@ -22,7 +22,12 @@ EXPORTS = {
         "V2,P2,D1,Eye Clinic,2023-02-30,IPD,h20,Iritis,completed,4.5,Y,2023-02-01 08:00:00",
         "V2 ,P2,D1,Eye Clinic,2023-11-01,IPD,h20,Iritis,Pending,15,Y,2023-02-01 08:00:00",
     ],
-    "lab_results": [],
+    "lab_results": [
+        'L1,V1,P1,Eye Clinic,Tear Film,2023-4-5,"dry,\nsee note",text,normal, Y ,D1,2023-04-05 12:00:00',
+        'L2,V1,P1,Eye Clinic,"Pressure,2023-04-05,12,mmHg,10-21,N,D1,2023-04-05 12:00:00',
+        "L3,V1,P1,Eye Clinic,Pressure,2023-04-055,25,mmHg,10-21,y,D1,",
+        "L3,V1,P1,Eye Clinic,Pressure,2023-04-05,25,mmHg,10-21,Y,D1,2023-04-05 12:00:00",
+    ],
     "billing": [
         "B1,V1,P1,2023-04-07,OPD,Self-Pay,9,0,9,Overdue,Bank Card,2023-04-07 08:00:00",
         "B1,V1,P1,2023-04-07,OPD,Self-Pay,10,0,10,Paid,Bank Card,2023-04-07 08:00:00",

@@ -35,6 +35,15 @@ def test_visits_are_deduplicated_before_they_are_trimmed(spark, exports, tmp_pat
     )
 
 
+def test_labs_keep_notes_of_several_lines_and_an_unclosed_quote_is_counted(spark, exports, tmp_path, caplog):
+    labs = ingest_table(spark, exports, str(tmp_path), "lab_results", RUN_DATE)
+    assert bag(labs.cleaned.select("lab_id", "test_date", "result_value", "is_abnormal_flag")) == bag(
+        [("L1", date(2023, 4, 5), "dry,\nsee note", 1), ("L3", None, "25", 0)]
+    )
+    assert labs.report.first().rejected_rows == 1
+    assert "1 badly quoted records of the lab_results export" in caplog.text
+
+
 def test_tied_bills_are_compared_as_numbers_and_negative_totals_voided(spark, exports, tmp_path):
     cleaned = ingest_table(spark, exports, str(tmp_path), "billing", RUN_DATE).cleaned
     assert bag(cleaned.select("billing_id", "total_amount", "is_paid", "collection_risk")) == bag(
@@ -50,6 +59,7 @@ def test_the_stored_quality_report_describes_the_rows_as_read(spark, exports, tm
         "null_keys": 1,
         "duplicate_ids": 1,
         "null_counts": {"patient_id": 1, "expiry_date": 4, "created_at": 2},
+        "rejected_rows": 0,
     }
 
 
@@ -59,7 +69,7 @@ def test_a_second_run_replaces_the_outputs_and_gives_the_same_report(spark, expo
         ("doctors", 1, 0, 0, 1, 0),
         ("departments", 1, 0, 0, 1, 0),
         ("appointments", 4, 0, 1, 3, 1),
-        ("lab_results", 0, 0, 0, 0, 0),
+        ("lab_results", 3, 0, 1, 2, 0),
         ("billing", 3, 0, 1, 2, 0),
     ]
     for _ in range(2):

@@ -39,6 +39,8 @@ def test_a_stopped_run_from_exports_to_star_schema_can_be_repeated(spark, tmp_pa
             ("fact_visits", 2023, 2, 1, Decimal(45)),
             ("fact_visits", None, 1, 0, Decimal(0)),
             ("fact_billing", 2023, 2, 1, Decimal(9)),
+            ("fact_lab_results", 2023, 1, 1, Decimal(1)),
+            ("fact_lab_results", None, 1, 1, Decimal(1)),
         ]
     )
     results = read_table(spark, data_dir, RESULTS_TABLE)

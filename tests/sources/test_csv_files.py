@@ -1,17 +1,27 @@
 """The exports here are made up for the tests, and some are corrupted on purpose."""
 
+import csv
+import io
+import random
 from datetime import date
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.awkward import ANY_TEXT
 from tests.helpers import bag, frame, tuples
-from wardhouse.sources.csv_files import read_csv, read_export, write_csv
+from wardhouse.sources.csv_files import read_csv, write_csv
+from wardhouse.sources.csv_records import CsvRecords
+from wardhouse.sources.exports import IS_REJECTED, read_exports
+from wardhouse.sources.scratch import ScratchFolder
 
 HEADER = "department_id,department_name,floor,building,head_doctor_id,created_at\n"
 
 
+def read_departments(spark, folder):
+    return read_exports(spark, str(folder), ["departments"])["departments"]
+
+
 def test_written_files_read_back_exactly(spark, tmp_path):
     values = [(text, date(21, 1, 5), 0.1 + 0.2) for text in (*ANY_TEXT, "long note, " * 20_000)] + [(None, None, None)]
     rows = frame(spark, "text string, day date, amount double", values)
@@ -22,7 +32,7 @@ def test_written_files_read_back_exactly(spark, tmp_path):
 def test_a_bad_value_or_line_costs_only_its_own_fields(spark, tmp_path):
     lines = ['1," Eye, ""Day"" ",B1,"",D1,x', "2,Short", "3,Long,4,A\\,D3,y,surplus"]
     (tmp_path / "departments.csv").write_text(HEADER + "\r\n".join(lines))
-    assert tuples(read_export(spark, str(tmp_path), "departments")) == [
+    assert tuples(read_departments(spark, tmp_path).drop(IS_REJECTED)) == [
         ("1", ' Eye, "Day" ', None, None, "D1", "x"),
         ("2", "Short", None, None, None, None),
         ("3", "Long", 4, "A\\", "D3", "y"),
@@ -31,5 +41,46 @@ def test_a_bad_value_or_line_costs_only_its_own_fields(spark, tmp_path):
 
 def test_an_export_with_swapped_columns_is_refused(spark, tmp_path):
     (tmp_path / "departments.csv").write_text(HEADER.replace("floor,building", "building,floor") + "1,Eye,A,2,D1,x")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_export(spark, str(tmp_path), "departments").collect()
+    with pytest.raises(ValueError, match="header does not conform"):
+        read_departments(spark, tmp_path)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_line_breaks_in_its_values_is_read_by_many_tasks(spark, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
+    chance, scraps = random.Random(0), ["\n", "\n", "\r\n", '"', ",", "a", "1,2,3,4,5,6"]
+
+    def text():
+        return "".join(chance.choices(scraps, k=chance.choice([0, 0, 1, 1, 2, 5]))) or None
+
+    records = [(text(), text(), number, text(), text(), text()) for number in range(500)]
+    records[200:300] = [("\n", None, number, None, None, None) for number in range(100)]
+    records.insert(50, ("long", "1,2,3,4,5,6\n" * 400, 0, None, None, None))
+    content = io.StringIO()
+    csv.writer(content, lineterminator=line_end).writerows([HEADER.strip().split(","), *records])
+    (tmp_path / "departments.csv").write_bytes(content.getvalue().encode())
+
+    rows = read_departments(spark, tmp_path)
+    assert bag(rows) == bag((*record, False) for record in records)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 5
+
+
+def test_an_unclosed_quote_costs_only_its_own_record(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"})
+    names = dict.fromkeys(range(1000), "Eye")
+    names |= {1: '"Eye', 400: '"Two\nlines"', 500: '"Eye', 600: '"A, B"', 990: '"Eye'}
+    (tmp_path / "departments.csv").write_text(HEADER + "".join(f"{n},{names[n]},1,A,D1,x\n" for n in names))
+
+    expected = [(None, None, True) if name == '"Eye' else (str(n), name.strip('"'), False) for n, name in names.items()]
+    rows = read_departments(spark, tmp_path)
+    assert bag(rows.select("department_id", "department_name", IS_REJECTED)) == bag(expected)
+
+
+def test_records_between_an_unclosed_and_a_stray_quote_are_kept(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note,size\n1,"open,2\n2,fine,3\n3,inches,5"\n4,fine,6\n')
+    with ScratchFolder(spark, "test") as scratch:
+        records = CsvRecords(scratch, str(tmp_path), {"parts": [str(tmp_path / "a.csv")]})
+        assert tuples(records.files()) == [("a.csv", "parts", ["id", "note", "size"], 4)]
+        assert bag(records.of(["parts"]).select("line_no", "line_text")) == bag(
+            enumerate(['1,"open,2', "2,fine,3", '3,inches,5"', "4,fine,6"], start=2)
+        )

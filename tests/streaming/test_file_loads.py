@@ -6,7 +6,8 @@ from pathlib import Path
 from tests.exports import RUN_DATE, write_exports
 from tests.helpers import bag, stopping_at_commit, tuples
 from wardhouse.plans.jobs import export_cleaned
-from wardhouse.plans.landing import HISTORY_TABLE, QUARANTINE_TABLE
+from wardhouse.plans.landing import HISTORY_TABLE, QUARANTINE_TABLE, SKIPPED_TABLE
+from wardhouse.sources.schemas import AUDIT_COLUMNS
 from wardhouse.sources.tables import read_table
 from wardhouse.streaming.jobs import load_files
 
@@ -20,14 +21,14 @@ def test_each_arriving_file_is_loaded_once_even_across_a_stop(spark, inbox, data
     inbox.mkdir()
     assert ("TOTAL", 0, 0, 0) in tuples(load_files(spark, str(inbox), data_dir))
 
-    put(inbox / "monday/BILLING/a b+c.csv", "﻿billing_id,patient_due\r\nB1,5\r\nB2\r\n".encode())
+    put(inbox / "monday/BILLING/a b+c[1]%.csv", "﻿billing_id,patient_due\r\nB1,5\r\nB2\r\n".encode())
     with stopping_at_commit(HISTORY_TABLE):
         load_files(spark, str(inbox), data_dir)
     put(inbox / "tuesday/billing/a.csv.gz", gzip.compress(b"patient_due,billing_id\n7,B3"))
 
     assert ("BILLING", 2, 2, 1) in tuples(load_files(spark, str(inbox), data_dir))
     assert bag(read_table(spark, data_dir, "billing").select("billing_id", "patient_due", "_source_file")) == bag(
-        [("B1", "5", "monday/BILLING/a b+c.csv"), ("B3", "7", "tuesday/billing/a.csv.gz")]
+        [("B1", "5", "monday/BILLING/a b+c[1]%.csv"), ("B3", "7", "tuesday/billing/a.csv.gz")]
     )
 
 
@@ -48,3 +49,13 @@ def test_exported_files_load_without_loss(spark, inbox, data_dir, tmp_path):
 
     assert bag(loaded.select("table_name", "rows_loaded")) == bag(exported.select("table_name", "total_rows"))
     assert ('Dry Eye, "mild"',) in tuples(read_table(spark, data_dir, "appointments").select("diagnosis_desc"))
+    labs = read_table(spark, data_dir, "lab_results").select("result_value", *AUDIT_COLUMNS)
+    assert ("dry,\nsee note", "lab_results.csv", "2024-12-31", "1.0.0") in tuples(labs)
+
+
+def test_files_named_after_their_table_load_and_all_others_are_reported(spark, inbox, data_dir):
+    for name in ("doctors.csv", "monday/Doctors_cleaned.csv", "doctors.txt", "memos/a.csv"):
+        put(inbox / name, b"doctor_id\nD1")
+
+    assert {("DOCTORS", 2, 2, 0), ("SKIPPED", 2, None, None)} < set(tuples(load_files(spark, str(inbox), data_dir)))
+    assert bag(read_table(spark, data_dir, SKIPPED_TABLE)) == bag([("doctors.txt",), ("memos/a.csv",)])

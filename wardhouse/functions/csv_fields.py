@@ -1,7 +1,7 @@
-"""Splitting one line of CSV strictly.
+"""Splitting one record of CSV strictly.
 
-Spark's CSV reader repairs bad quoting without a word, and matches one header for all files. The
-bulk load has to reject such lines and follow each file's own header, so it works on whole lines.
+Spark's CSV reader repairs bad quoting without a word, and matches one header for all files. A
+load has to reject such records and follow each file's own header, so it works on their whole text.
 """
 
 import re
@@ -26,14 +26,25 @@ class CsvDialect:
 STANDARD_CSV = CsvDialect()
 
 
-def _written_fields(line: Column, dialect: CsvDialect) -> Column:
-    """The fields as they are written; null unless each that opens a quote closes it just before its end.
+def _patterns(dialect: CsvDialect) -> tuple[str, str]:
+    """A field with its delimiter, and a quoted field up to where it would close.
 
-    The patterns never backtrack, so the time is linear in the length of any line.
+    They never backtrack, so the time is linear in the length of any line.
     """
     comma, quote = re.escape(dialect.delimiter), re.escape(dialect.quote)
-    quoted = f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}"
-    field = f"({quoted}|(?!{quote})[^{comma}]*+){comma}"
+    opened = f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+"
+    return f"({opened}{quote}|(?!{quote})[^{comma}]*+){comma}", opened
+
+
+def leaves_quote_open(line: Column, dialect: CsvDialect = STANDARD_CSV) -> Column:
+    """Whether the line is well quoted up to its end, at which a quoted field is still open."""
+    field, opened = _patterns(dialect)
+    return line.rlike(rf"\A(?:{field})*+{opened}\z")
+
+
+def _written_fields(line: Column, dialect: CsvDialect) -> Column:
+    """The fields as they are written; null unless each that opens a quote closes it just before its end."""
+    comma, (field, _) = re.escape(dialect.delimiter), _patterns(dialect)
     ended = F.concat(line, F.lit(dialect.delimiter))
     return F.when(~line.contains(dialect.quote), F.split(line, comma)).when(
         ended.rlike(rf"\A(?:{field})++\z"), F.regexp_extract_all(ended, F.lit(field))
@@ -55,3 +66,8 @@ def split_fields(line: ColumnOrName, dialect: CsvDialect = STANDARD_CSV) -> Colu
 
     fields = _written_fields(line, dialect)
     return F.when(line.contains(dialect.quote), F.transform(fields, unquote)).otherwise(fields)
+
+
+def header_names(line: ColumnOrName, dialect: CsvDialect = STANDARD_CSV) -> Column:
+    """The trimmed, lower-case names in a header; null if it is badly quoted."""
+    return F.transform(split_fields(line, dialect), lambda field: F.lower(F.trim(field)))

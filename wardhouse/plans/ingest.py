@@ -1,6 +1,8 @@
 """Ingest: from the CSV exports of the source systems to cleaned, stamped CSV files."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -13,13 +15,14 @@ from wardhouse.functions.dates import age_by_days, day_literal, quarter_label
 from wardhouse.functions.parsing import lenient_date
 from wardhouse.functions.rules import age_group, bounded_or_null, collection_risk, flag_int, known_gender
 from wardhouse.operators.frames import drop_null_keys, trim_strings, union_all
-from wardhouse.operators.ranking import keep_first
-from wardhouse.quality.profile import quality_report
 from wardhouse.session import run_concurrently
-from wardhouse.sources.csv_files import MAX_ROWS_PER_FILE, read_csv, read_export, write_csv
+from wardhouse.sources.csv_files import MAX_ROWS_PER_FILE, read_csv, write_csv
+from wardhouse.sources.exports import IS_REJECTED, read_exports
 from wardhouse.sources.schemas import KEYS, SOURCE_COLUMNS, SOURCE_TABLES
 from wardhouse.sources.tables import stored_table
 
+logger = logging.getLogger(__name__)
+
 # The version of the cleaning rules, stamped on every row.
 INGEST_VERSION = "1.0.0"
 
@@ -81,13 +84,54 @@ def _business_rules(table: str, run_date: date) -> dict[str, Column]:
     return {}
 
 
-def clean(rows: DataFrame, table: str, run_date: date) -> DataFrame:
-    """Keep the earliest record of every key, then trim, stamp and apply the table's rules.
+@contextmanager
+def tallied(export: DataFrame, table: str) -> Iterator[DataFrame]:
+    """One row per key of an export: its ``earliest`` record, its ``copies``, and how many have each column ``filled``.
+
+    Both the cleaned rows and the report follow from this, so an export is parsed and shuffled once.
+    """
+    keys, columns = [KEYS[table]], SOURCE_COLUMNS[table]
+    tally = export.groupBy(*keys, IS_REJECTED).agg(
+        F.min(F.struct(*_earliest_first(table, keys))).alias("earliest"),
+        F.count("*").alias("copies"),
+        F.struct(*[F.count(name).alias(name) for name in columns]).alias("filled"),
+    )
+    try:
+        yield tally.persist()
+    finally:
+        tally.unpersist()
+
+
+def quality_report(tally: DataFrame, table: str) -> DataFrame:
+    """One row: the rows read, null keys, duplicate ids, the nulls of each column that has any, and rejected rows.
+
+    Duplicates are the rows beyond the first of each key, null counting as one key.
+    """
+    columns, is_read = SOURCE_COLUMNS[table], ~F.col(IS_REJECTED)
+    rows = total(F.when(is_read, F.col("copies")))
+    nulls = F.map_from_arrays(F.lit(list(columns)), F.array(*[rows - total(f"filled.{name}") for name in columns]))
+    return tally.agg(
+        F.lit(table).alias("table_name"),
+        rows.alias("total_rows"),
+        (rows - total(f"filled.{KEYS[table]}")).alias("null_keys"),
+        (rows - F.count_if(is_read)).alias("duplicate_ids"),
+        F.map_filter(nulls, lambda _, count: count > 0).alias("null_counts"),
+        (total("copies") - rows).alias("rejected_rows"),
+    )
+
+
+def _warn_of_rejects(report: DataFrame) -> None:
+    table, rejected = report.select("table_name", "rejected_rows").first()
+    if rejected:
+        logger.warning("%d badly quoted records of the %s export were left out", rejected, table)
+
+
+def clean(tally: DataFrame, table: str, run_date: date) -> DataFrame:
+    """Take the earliest record of every key, then trim, stamp and apply the table's rules.
 
     Keys are compared before trimming, so ids that differ only in padding both survive.
     """
-    keys = [KEYS[table]]
-    earliest = keep_first(drop_null_keys(rows, keys), keys, _earliest_first(table, keys))
+    earliest = drop_null_keys(tally, [KEYS[table]]).select(KEYS[table], "earliest.*").select(*SOURCE_COLUMNS[table])
     stamped = stamp_audit(trim_strings(earliest), f"{table}.csv", run_date)
     dated = stamped.withColumns({name: lenient_date(name) for name in _DATE_COLUMNS.get(table, ())})
     return dated.withColumns(_business_rules(table, run_date))
@@ -106,34 +150,34 @@ def dedup_patient_versions(patients: DataFrame) -> DataFrame:
     return versions.select(*keys, "earliest.*", "copies").select(*columns, "copies")
 
 
-def ingest_table(
-    spark: SparkSession, source_dir: str, output_dir: str, table: str, run_date: date, *, multiline: bool = False
-) -> Ingested:
-    """Ingest one table's export, replacing what an earlier run stored.
+def run_ingest(
+    spark: SparkSession, source_dir: str, output_dir: str, run_date: date, tables: Sequence[str] = SOURCE_TABLES
+) -> dict[str, Ingested]:
+    """Ingest exports side by side, replacing what an earlier run stored.
 
     The cleaned rows go to the CSV table ``cleaned_<table>`` and the report to ``quality_<table>``.
     """
-    rows = read_export(spark, source_dir, table, multiline=multiline)
-    cleaned, report = (stored_table(spark, output_dir, f"{kind}_{table}") for kind in ("cleaned", "quality"))
-    jobs = [
-        lambda: cleaned.read(cleaned.replace(clean(rows, table, run_date), file_format="csv")),
-        lambda: report.read(report.replace(quality_report(rows, table, KEYS[table]))),
-    ]
-    return Ingested(*run_concurrently(spark, jobs))
+    exports = read_exports(spark, source_dir, tables)
 
+    def ingest(table: str) -> Ingested:
+        cleaned, report = (stored_table(spark, output_dir, f"{kind}_{table}") for kind in ("cleaned", "quality"))
+        with tallied(exports[table], table) as tally:
+            rows = cleaned.read(cleaned.replace(clean(tally, table, run_date), file_format="csv"))
+            quality = report.read(report.replace(quality_report(tally, table)))
+        _warn_of_rejects(quality)
+        return Ingested(rows, quality)
 
-def run_ingest(
-    spark: SparkSession, source_dir: str, output_dir: str, run_date: date, *, multiline: bool = False
-) -> dict[str, Ingested]:
-    """Ingest all six exports side by side."""
-    ingest = partial(ingest_table, spark, source_dir, output_dir, run_date=run_date, multiline=multiline)
-    results = run_concurrently(spark, [partial(ingest, table) for table in SOURCE_TABLES])
-    return dict(zip(SOURCE_TABLES, results, strict=True))
+    return dict(zip(tables, run_concurrently(spark, [partial(ingest, table) for table in tables]), strict=True))
+
+
+def ingest_table(spark: SparkSession, source_dir: str, output_dir: str, table: str, run_date: date) -> Ingested:
+    """Ingest one table's export."""
+    return run_ingest(spark, source_dir, output_dir, run_date, [table])[table]
 
 
 def ingest_summary(results: Mapping[str, Ingested]) -> DataFrame:
     """Per table, the key quality before and after cleaning. Trimming can make distinct ids equal again."""
-    before = union_all(result.report.drop("null_counts") for result in results.values())
+    before = union_all(result.report.drop("null_counts", "rejected_rows") for result in results.values())
     after = union_all(
         result.cleaned.agg(
             F.lit(table).alias("table_name"),
@@ -146,14 +190,18 @@ def ingest_summary(results: Mapping[str, Ingested]) -> DataFrame:
 
 
 def export_split(
-    spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str, max_rows: int = MAX_ROWS_PER_FILE
+    spark: SparkSession, source_dir: str, export_dir: str, run_date: date, max_rows: int = MAX_ROWS_PER_FILE
 ) -> DataFrame:
-    """Write each table to a new folder of CSV files of at most ``max_rows`` rows, and count what is in them."""
+    """Clean each export into a new folder of CSV files of at most ``max_rows`` rows, and count what is in them."""
+    tables = read_exports(spark, source_dir)
 
     def export(table: str) -> DataFrame:
         folder = f"{export_dir}/{table.upper()}"
-        write_csv(tables[table], folder, max_rows)
-        files = read_csv(spark, [folder], tables[table].schema).groupBy("_metadata.file_path").count()
+        with tallied(tables[table], table) as tally:
+            cleaned = clean(tally, table, run_date)
+            write_csv(cleaned, folder, max_rows)
+            _warn_of_rejects(quality_report(tally, table))
+        files = read_csv(spark, [folder], cleaned.schema).groupBy("_metadata.file_path").count()
         return files.agg(
             F.lit(table.upper()).alias("table_name"),
             total("count").alias("total_rows"),

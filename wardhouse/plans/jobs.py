@@ -5,41 +5,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.plans import ingest, platform
-from wardhouse.sources.csv_files import MAX_ROWS_PER_FILE, read_export
-from wardhouse.sources.schemas import SOURCE_TABLES
+from wardhouse.sources.csv_files import MAX_ROWS_PER_FILE
 
 
-def ingest_exports(
-    spark: SparkSession, source_dir: str, data_dir: str, run_date: date, multiline: bool = False
-) -> DataFrame:
+def ingest_exports(spark: SparkSession, source_dir: str, data_dir: str, run_date: date) -> DataFrame:
     """Clean the six CSV exports, and report the quality of their keys before and after."""
-    return ingest.ingest_summary(ingest.run_ingest(spark, source_dir, data_dir, run_date, multiline=multiline))
+    return ingest.ingest_summary(ingest.run_ingest(spark, source_dir, data_dir, run_date))
 
 
 def export_cleaned(
-    spark: SparkSession,
-    source_dir: str,
-    export_dir: str,
-    run_date: date,
-    max_rows: int = MAX_ROWS_PER_FILE,
-    multiline: bool = False,
+    spark: SparkSession, source_dir: str, export_dir: str, run_date: date, max_rows: int = MAX_ROWS_PER_FILE
 ) -> DataFrame:
     """Clean the six CSV exports straight into upload-sized files, one new folder per table, and count their rows."""
-    exports = {table: read_export(spark, source_dir, table, multiline=multiline) for table in SOURCE_TABLES}
-    cleaned = {table: ingest.clean(rows, table, run_date) for table, rows in exports.items()}
-    return ingest.export_split(spark, cleaned, export_dir, max_rows)
+    return ingest.export_split(spark, source_dir, export_dir, run_date, max_rows)
 
 
 def run_all(
-    spark: SparkSession,
-    source_dir: str,
-    data_dir: str,
-    run_date: date,
-    multiline: bool = False,
-    cluster_facts: bool = False,
+    spark: SparkSession, source_dir: str, data_dir: str, run_date: date, cluster_facts: bool = False
 ) -> DataFrame:
     """Take the six CSV exports all the way to the tested star schema, and return its control totals."""
-    built = platform.run_platform(
-        spark, source_dir, data_dir, run_date, multiline=multiline, cluster_facts=cluster_facts
-    )
-    return platform.control_totals(built.marts())
+    built = platform.run_platform(spark, source_dir, data_dir, run_date, cluster_facts=cluster_facts)
+    return platform.control_totals(built.marts()).drop("flagged_rows")

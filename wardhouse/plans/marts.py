@@ -33,6 +33,14 @@ CLUSTER_KEYS = {
 }
 FACT_DATES = {"fact_visits": "visit_date", "fact_billing": "billing_date", "fact_lab_results": "test_date"}
 
+# The measure that each fact's control totals add up, and the flag that they count.
+CONTROL_MEASURES = {
+    "fact_visits": "duration_minutes",
+    "fact_billing": "total_amount",
+    "fact_lab_results": "is_abnormal_flag",
+}
+CONTROL_FLAGS = {"fact_visits": "is_completed", "fact_billing": "is_paid", "fact_lab_results": "is_abnormal"}
+
 
 def dim_patient(patients: DataFrame) -> DataFrame:
     """One row per patient version, keyed by id and first day."""
@@ -75,8 +83,12 @@ def dim_date(spark: SparkSession, start: date = CALENDAR_START, end: date = CALE
 def _with_patient_key(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """Add the key of the patient's current version, hashed once per patient and not per fact row.
 
-    Without such a version, the key is the hash of the id alone and points to no dimension row.
+    Without such a version, the key is the hash of the id alone and points to no dimension row. Patients
+    that come without their first days give no keys, and only repeat the rows.
     """
+    if "effective_date" not in patients.columns:
+        repeated = join_counted(rows, patients.filter("is_current").select("patient_id"), ["patient_id"])
+        return repeated.withColumn("patient_key", F.lit(None).cast("string"))
     current = dim_patient(patients.filter("is_current")).select("patient_id", "patient_key")
     linked = join_counted(rows, current, ["patient_id"])
     return linked.withColumn("patient_key", F.coalesce("patient_key", surrogate_key("patient_id")))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from wardhouse.functions.aggregates import money_total
 from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import lookup_join
-from wardhouse.plans.ingest import ingest_table
-from wardhouse.plans.landing import LoadMismatch, to_landing
-from wardhouse.plans.marts import FACT_DATES
-from wardhouse.plans.warehouse import Warehouse, build_warehouse
+from wardhouse.plans.ingest import run_ingest
+from wardhouse.plans.landing import HISTORY_TABLE, LoadMismatch, to_landing
+from wardhouse.plans.marts import CONTROL_FLAGS, CONTROL_MEASURES, FACT_DATES
+from wardhouse.plans.warehouse import VISITS_TABLE, Warehouse, build_warehouse
 from wardhouse.quality.data_tests import store_results
 from wardhouse.quality.suites import MART_TESTS, SOURCE_TESTS
 from wardhouse.session import run_concurrently
@@ -22,54 +22,52 @@ from wardhouse.sources.tables import stored_table
 
 RESULTS_TABLE = "test_results"
 
-# The measure that each fact's control total adds up.
-CONTROL_MEASURES = {
-    "fact_visits": "duration_minutes",
-    "fact_billing": "total_amount",
-    "fact_lab_results": "is_abnormal_flag",
-}
-
 
 def run_platform(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str,
-    run_date: date,
-    *,
-    multiline: bool = False,
-    cluster_facts: bool = False,
+    spark: SparkSession, source_dir: str, output_dir: str, run_date: date, *, cluster_facts: bool = False
 ) -> Warehouse:
     """Build and test the warehouse in ``output_dir`` from the six exports in ``source_dir``.
 
     Every stage replaces its tables all or nothing and takes its times from ``run_date``, so a rerun
-    after a stop at any point gives the same tables. The outcome of the data tests is stored in
-    ``test_results``; a failing test does not stop the run.
+    after a stop at any point gives the same tables. A folder that has since taken loads or merges is
+    refused, as their rows would be lost.
     """
+    for name in (HISTORY_TABLE, VISITS_TABLE):
+        if stored_table(spark, output_dir, name).exists():
+            raise FileExistsError(f"{output_dir} has a {name}; load new exports into it, or start a new folder")
+    ingested = run_ingest(spark, source_dir, output_dir, run_date)
 
-    def ingest_and_land(table: str) -> None:
-        ingested = ingest_table(spark, source_dir, output_dir, table, run_date, multiline=multiline)
+    def land(table: str) -> None:
         landing = stored_table(spark, output_dir, table)
-        version = landing.replace(to_landing(ingested.cleaned, table, datetime.combine(run_date, time())))
-        report = ingested.report.first()
+        version = landing.replace(to_landing(ingested[table].cleaned, table, datetime.combine(run_date, time())))
+        report = ingested[table].report.first()
         distinct_keys = report.total_rows - report.duplicate_ids - min(report.null_keys, 1)
         landed = landing.read(version).count()
         if landed != distinct_keys:
             raise LoadMismatch(f"{table} holds {landed} rows, but its export has {distinct_keys} keys")
 
-    run_concurrently(spark, [partial(ingest_and_land, table) for table in SOURCE_TABLES])
-    warehouse = build_warehouse(spark, output_dir, output_dir, run_date, cluster_facts=cluster_facts)
-    results = stored_table(spark, output_dir, RESULTS_TABLE)
+    run_concurrently(spark, [partial(land, table) for table in SOURCE_TABLES])
+    return build_and_test(spark, output_dir, run_date, cluster_facts=cluster_facts)
+
+
+def build_and_test(
+    spark: SparkSession, data_dir: str, run_date: date, run_id: str | None = None, *, cluster_facts: bool = False
+) -> Warehouse:
+    """Build all models, and store the outcome of all data tests in ``test_results``. A failing test stops nothing."""
+    warehouse = build_warehouse(spark, data_dir, data_dir, run_date, run_id, cluster_facts=cluster_facts)
+    results = stored_table(spark, data_dir, RESULTS_TABLE)
     store_results(warehouse.landing() | warehouse.marts(), SOURCE_TESTS + MART_TESTS, results)
     return warehouse
 
 
 def control_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """Per fact and year: its rows, those that reach a patient version, and the sum of its main measure."""
+    """Per fact and year: its rows, those that reach a patient version or are flagged, and its main measure."""
     facts = union_all(
         marts[name].select(
             F.lit(name).alias("fact_name"),
             F.year(FACT_DATES[name]).alias("fact_year"),
             F.col(measure).cast("decimal(12,2)").alias("measure"),
+            F.col(CONTROL_FLAGS[name]).alias("flag"),
             "patient_key",
         )
         for name, measure in CONTROL_MEASURES.items()
@@ -81,6 +79,7 @@ def control_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count("linked").alias("linked_rows"),
+            F.count_if("flag").alias("flagged_rows"),
             money_total("measure").alias("measure_total"),
         )
     )

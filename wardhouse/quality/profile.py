@@ -30,22 +30,6 @@ LATE_DAYS = 1
 VERY_LATE_DAYS = 30
 
 
-def quality_report(rows: DataFrame, table: str, key: str) -> DataFrame:
-    """One row, from one scan: all rows, null keys, duplicate ids, and the nulls of each column that has any.
-
-    Duplicates are the rows beyond the first of each key, null counting as one key.
-    """
-    all_rows = F.count("*")
-    nulls = F.map_from_arrays(F.lit(rows.columns), F.array(*[all_rows - F.count(name) for name in rows.columns]))
-    return rows.agg(
-        F.lit(table).alias("table_name"),
-        all_rows.alias("total_rows"),
-        (all_rows - F.count(key)).alias("null_keys"),
-        (all_rows - F.count_distinct(F.struct(key))).alias("duplicate_ids"),
-        F.map_filter(nulls, lambda _, count: count > 0).alias("null_counts"),
-    )
-
-
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number and share of nulls in each source column that has any, as ingest would read it."""
 

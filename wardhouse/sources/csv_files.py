@@ -1,12 +1,9 @@
-"""Headed CSV files: the exports of the source systems, and the files that this library writes."""
+"""The headed CSV files that this library writes."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
-
-from wardhouse.functions.parsing import parse_as
-from wardhouse.sources.schemas import SOURCE_SCHEMAS
+from pyspark.sql.types import StructType
 
 # Data rows per written file, which keeps a file within common upload limits.
 MAX_ROWS_PER_FILE = 400_000
@@ -19,20 +16,6 @@ _OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _NO_SPELLING = "\ufffe\uffff"
 
 
-def read_export(spark: SparkSession, source_dir: str, table: str, *, multiline: bool = False) -> DataFrame:
-    """Read the export ``<table>.csv``, a file or a folder of files, in the table's declared schema.
-
-    Empty text is null, and a bad value nulls only its own field. A header that names other columns
-    stops the job, as values would otherwise land in the wrong ones. Set ``multiline`` if quoted values
-    may hold line breaks; each file is then read by one task, so a large export has to come as many files.
-    """
-    schema = SOURCE_SCHEMAS[table]
-    reader = spark.read.options(**_OPTIONS, mode="PERMISSIVE", enforceSchema=False, multiLine=multiline)
-    all_text = StructType([StructField(name, StringType()) for name in schema.names])
-    text = reader.schema(all_text).csv(f"{source_dir}/{table}.csv")
-    return text.select([parse_as(field.name, field.dataType).alias(field.name) for field in schema])
-
-
 def write_csv(rows: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Write a new folder of headed files from all tasks at once. An existing folder is refused."""
     if max_rows_per_file < 1:

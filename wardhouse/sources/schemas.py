@@ -58,6 +58,7 @@ SOURCE_COLUMNS = {table: tuple(schema.names) for table, schema in SOURCE_SCHEMAS
 KEYS = {table: columns[0] for table, columns in SOURCE_COLUMNS.items()}
 
 AUDIT_COLUMNS = ("_source_file", "_ingestion_date", "_ingest_ver")
+TABLES_WITHOUT_LINEAGE = ("departments",)
 
 
 def _loaded_schema(*names: str) -> StructType:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.plans.landing import BulkLoad
-from wardhouse.sources.text_lines import DeliveryFolder
+from wardhouse.sources.deliveries import DeliveryFolder
 from wardhouse.streaming.runner import Batch, for_each_batch
 
 
@@ -26,7 +26,6 @@ def load_arriving_files(
     """Load the CSV files that appear in a delivery folder. Those of earlier batches are not read again."""
 
     def load(batch: Batch) -> None:
-        with deliveries.numbered(batch.rows) as lines:
-            loader.load(lines)
+        loader.load_files(deliveries, [row.path for row in batch.rows.collect()])
 
     return for_each_batch(deliveries.stream(files_per_batch), load, checkpoint, every)
