@@ -64,6 +64,17 @@ def test_a_report_reads_only_the_columns_it_needs_through_all_the_views(spark, s
     }
 
 
+def test_the_monthly_report_reads_neither_patients_nor_doctors(spark, sample_dir):
+    files = reports.department_monthly_activity(spark, sample_dir).inputFiles()
+    assert {path.rpartition("/")[2] for path in files} == {"appointments.parquet", "departments.parquet"}
+
+
+def test_visits_are_not_shuffled_for_patients_and_doctors_too_large_to_broadcast(spark, medium_dir, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2500"})
+    assert "SortMergeJoin" in explained(Warehouse(spark, medium_dir)["fact_billing"], capsys)
+    assert "SortMergeJoin" not in explained(reports.visits_by_period(spark, medium_dir), capsys)
+
+
 def test_the_row_policy_picks_a_doctors_patients_before_any_row_is_joined(spark, sample_dir, capsys):
     joins_from_last_to_first = re.findall(
         "LeftOuter|LeftSemi", explained(governance.visits_row_policy(spark, sample_dir), capsys)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import ColumnOrName
 from wardhouse.operators.joins import lookup_join
+from wardhouse.sources.scratch import with_known_size
 
 _COPIES = "_copies"
 
@@ -31,9 +32,19 @@ def select_counted(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 
 def join_counted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which equal rows of ``lookup`` multiply the count of counted rows, and not the rows."""
-    if _COPIES not in rows.columns:
+    """A left join in which equal rows of ``lookup`` multiply the count of counted rows, and not the rows.
+
+    If ``lookup`` has no column but the keys, only its repeated rows change anything. Just these are
+    joined, and as they are usually few enough to broadcast, ``rows`` need not be shuffled.
+    """
+    only_repeats = set(lookup.columns) == set(keys)
+    if _COPIES not in rows.columns and not only_repeats:
         return lookup_join(rows, lookup, keys)
     partners = lookup.groupBy(lookup.columns).agg(F.count("*").alias("_partners"))
-    joined = lookup_join(rows, partners, keys)
-    return joined.withColumn(_COPIES, F.col(_COPIES) * F.coalesce("_partners", F.lit(1))).drop("_partners")
+    if only_repeats:
+        partners = with_known_size(partners.filter(F.col("_partners") > 1), "repeats")
+
+    joined, factor = lookup_join(rows, partners, keys), F.coalesce("_partners", F.lit(1))
+    if _COPIES in rows.columns:
+        return joined.withColumn(_COPIES, F.col(_COPIES) * factor).drop("_partners")
+    return joined.withColumn("_partners", F.explode(F.array_repeat(F.lit(True), factor.cast("int")))).drop("_partners")

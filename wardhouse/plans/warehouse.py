@@ -16,12 +16,20 @@ from wardhouse.session import run_concurrently
 from wardhouse.settings import CALENDAR_END, RUN_DATE
 from wardhouse.sources.schemas import SOURCE_TABLES
 from wardhouse.sources.tables import read_table, stored_table
+from wardhouse.sources.versioned import Marks
 
 logger = logging.getLogger(__name__)
 
 # A model reads only from the layer before its own; staging reads the landing tables.
 LAYERS = ("staging", "marts")
 
+# The visits with all changes merged in, and the mark under which the fact notes the version that it reflects.
+VISITS_TABLE = "silver_visits"
+VISITS_VERSION = "visits_version"
+
+# The inputs from which a fact takes nothing but repeats and the patient's key.
+_REPEATING_INPUTS = ("stg_patients", "stg_doctors")
+
 
 @dataclass(frozen=True)
 class Model:
@@ -97,12 +105,19 @@ class Warehouse:
         if view := self._unbuilt_model(fact):
             events, patients, *others = self.read(*view.inputs)
             if not patient_key:
-                patients = patients.withColumn("effective_date", F.lit(None).cast("date"))
+                patients = patients.drop("effective_date")
             rows = view.build(start_counting(events), patients, *others)
         else:
             rows = start_counting(self[fact])
         return rows if patient_key else rows.drop("patient_key")
 
+    def unrepeated(self, fact: str) -> DataFrame:
+        """A fact without ``patient_key``, for counting distinct values. A view then reads no patients or doctors."""
+        if view := self._unbuilt_model(fact):
+            inputs = [self[name].limit(0) if name in _REPEATING_INPUTS else self[name] for name in view.inputs]
+            return view.build(*inputs).drop("patient_key")
+        return self[fact].drop("patient_key")
+
     def read(self, *names: str) -> list[DataFrame]:
         """Several tables or models, in the order asked for."""
         return [self[name] for name in names]
@@ -156,6 +171,8 @@ def build_warehouse(
     A stopped build can simply be run again. Given the same ``run_id``, it resumes: the models that
     this run has already published are kept instead of being built a second time. ``cluster_facts``
     costs one more shuffle per fact, and lets filtered reads and deletes skip most of its files.
+
+    Where changes are being merged into the silver visits, the visit fact is built from these.
     """
     catalog = models(spark, run_date)
     cluster_keys = marts.CLUSTER_KEYS if cluster_facts else {}
@@ -165,6 +182,13 @@ def build_warehouse(
     def read(source: str) -> DataFrame:
         return read_table(spark, output_dir if source in catalog else landing_dir, source)
 
+    def inputs_of(name: str) -> tuple[list[DataFrame], Marks]:
+        inputs = {source: read(source) for source in catalog[name].inputs}
+        marks, silver = {"run_id": run_id or ""}, stored_table(spark, landing_dir, VISITS_TABLE)
+        if name == "fact_visits" and (merged := silver.current()).number:
+            inputs["stg_appointments"], marks[VISITS_VERSION] = silver.read(merged), merged.number
+        return list(inputs.values()), marks
+
     def store(name: str) -> None:
         model, table = catalog[name], stored_table(spark, output_dir, name)
         if any(source in failed or source in skipped for source in model.inputs):
@@ -174,8 +198,8 @@ def build_warehouse(
             logger.info("model %s is kept from an earlier attempt of run %s", name, run_id)
         else:
             try:
-                rows = model.build(*map(read, model.inputs))
-                table.replace(rows, cluster_by=cluster_keys.get(name, ()), marks={"run_id": run_id or ""})
+                inputs, marks = inputs_of(name)
+                table.replace(model.build(*inputs), cluster_by=cluster_keys.get(name, ()), marks=marks)
             except Exception as error:
                 logger.error("model %s failed: %s", name, error)
                 failed[name] = error

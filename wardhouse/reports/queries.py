@@ -17,7 +17,7 @@ def visits_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each department's visits, patients and no-show rate from month to month."""
     warehouse = Warehouse(spark, data_dir)
-    visits = warehouse.counted("fact_visits", patient_key=False)
+    visits = warehouse.unrepeated("fact_visits")
     return activity.department_monthly_activity(visits, *warehouse.read("dim_department", "dim_date"))
 
 

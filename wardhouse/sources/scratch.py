@@ -62,3 +62,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Keep rows in a scratch folder of their own until the application ends."""
     return ScratchFolder(rows.sparkSession, label).keep(rows, "rows")
+
+
+def with_known_size(rows: DataFrame, label: str) -> DataFrame:
+    """The same rows, written out first unless the optimizer already knows that it can broadcast them.
+
+    It takes what a filter leaves to be as large as the input. By the time that adaptive execution
+    knows better, it has begun to shuffle the other side of the join.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows if estimate <= max(threshold, 0) else materialize(rows, label)
