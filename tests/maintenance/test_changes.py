@@ -36,14 +36,14 @@ def test_a_delete_rewrites_only_the_files_it_touches_and_can_be_repeated(stored)
 
 def test_a_deleted_upsert_does_not_bring_back_the_row_it_replaced(spark, stored):
     stored.upsert(stored.current(), frame(spark, SCHEMA, [(0, "new")]), "id")
-    changes.delete_rows(stored, F.col("state") == "new")
+    assert changes.delete_rows(stored, F.col("state") == "new").number == 3
     assert bag(stored.read().select("id")) == bag(zip(range(1, 40)))
 
 
 def test_compaction_keeps_the_rows_and_the_record_of_what_changed(spark, stored):
     first = stored.upsert(stored.current(), frame(spark, SCHEMA, [(0, "a"), (50, "a")]), "id")
     rows = bag(stored.read())
-    assert changes.compact(stored).upserts == []
+    assert changes.compact(stored, small_bytes=0).upserts == []
     assert (bag(stored.read()), files_left(stored)) == (rows, 19)
 
     last = stored.upsert(stored.current(), frame(spark, SCHEMA, [(0, "b")]), "id")
@@ -58,17 +58,34 @@ def test_an_upsert_from_many_tasks_makes_few_files(stored):
 
 def test_small_files_are_merged_and_large_ones_left_alone(spark, stored):
     large = stored.append(spark.range(40, 5000, numPartitions=1).withColumn("state", F.lit("old"))).parts[-1]
-    packed = changes.pack_small_files(stored, small_bytes=5000)
+    packed = changes.compact(stored, small_bytes=5000)
     assert (packed.parts[0], len(stored.files(packed.parts))) == (large, 2)
     assert bag(stored.read().select("id")) == bag(zip(range(5000)))
-    assert changes.pack_small_files(stored, small_bytes=5000) == packed
+    assert changes.compact(stored, small_bytes=5000) == packed
 
 
-def test_reading_by_key_opens_only_the_files_with_these_keys(spark, stored):
+def test_reading_by_key_pushes_the_range_of_the_keys_into_the_scan(spark, stored, capsys):
     version = stored.upsert(stored.current(), frame(spark, SCHEMA, [(4, "new")]), "id")
     found = changes.read_keys(stored, version, frame(spark, "id long", [(4,), (9,), (99,), (None,)]))
     assert bag(found) == bag([(4, "new"), (9, "old")])
-    assert sum(version.parts[0] in path for path in found.inputFiles()) == 2
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(id,4), LessThanOrEqual(id,99)" in capsys.readouterr().out
+
+
+def test_counting_a_run_of_versions_at_once_equals_reading_each(spark, stored):
+    def upsert(*rows):
+        stored.upsert(stored.current(), frame(spark, SCHEMA, rows), "id")
+
+    upsert((0, "new"), (50, "new"), (None, "new"))
+    upsert((0, "old"), (0, "old"), (1, "new"))
+    stored.append(frame(spark, SCHEMA, [(1, "old")]))
+    upsert((1, "new"))
+    stored.restore(stored.version(2))
+    upsert((50, "old"))
+
+    is_new = F.col("state") == "new"
+    expected = [(v.number, *stored.read(v).agg(F.count("*"), F.count_if(is_new)).first()) for v in stored.history()]
+    assert bag(recovery.count_by_version(stored, range(1, 8), rows=F.lit(True), new=is_new)) == bag(expected)
 
 
 def test_a_restore_brings_back_the_version_before_a_delete_without_copying(stored):

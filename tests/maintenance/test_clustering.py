@@ -51,6 +51,17 @@ def test_reclustering_rewrites_only_the_scattered_range_and_loses_no_row(spark,
     assert table.current() == repaired
 
 
+def test_pending_merges_show_as_scatter_and_are_folded_in_by_the_repair(spark, table):
+    table.replace(frame(spark, "id int, day int", [(day, day) for day in range(20)]), cluster_by=["day"])
+    for first in range(4):
+        table.upsert(table.current(), frame(spark, "id int, day int", [(first, first), (19, 19)]), "id")
+    rows = bag(table.read())
+
+    health = clustering.recluster(table).select("stage", "file_count", "row_count", "max_depth")
+    assert tuples(health) == [("before", 5, 20, 5), ("after", 1, 20, 1)]
+    assert (bag(table.read()), table.current().upserts) == (rows, [])
+
+
 def test_a_table_without_a_cluster_key_is_refused(spark, table):
     table.replace(spark.range(1))
     with pytest.raises(ValueError, match="no clustered table"):

@@ -3,9 +3,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, raw
+from tests.helpers import bag, frame, raw, stopping_at_commit, tuples
 from wardhouse.maintenance import jobs, visits
-from wardhouse.maintenance.changes import delete_rows
+from wardhouse.maintenance.changes import compact, delete_rows
+from wardhouse.plans.landing import HISTORY_TABLE, BulkLoad
 from wardhouse.plans.staging import stg_appointments
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.tables import stored_table
@@ -14,24 +15,51 @@ from wardhouse.sources.tables import stored_table
 @pytest.fixture
 def silver(spark, table):
     booked = [{"visit_id": visit_id, "status": "Pending"} for visit_id in ("V1", "V2")]
-    table.replace(stg_appointments(raw(spark, "appointments", *booked)))
+    visits.store_visits(table, stg_appointments(raw(spark, "appointments", *booked)), datetime(2025, 1, 1))
     return table
 
 
-def merge(silver, feed_seq, visit_id, status):
+def merge(silver, feed_seq, visit_id, status, at=None):
     change = {"feed_seq": feed_seq, "change_action": "INSERT", "visit_id": visit_id, "status": status}
-    return visits.merge_inserts(silver, visits.feed_inserts(raw(silver.spark, "appointment_feed", change)))
+    return visits.merge_inserts(silver, visits.feed_inserts(raw(silver.spark, "appointment_feed", change)), at)
 
 
 def statuses(table):
     return bag(table.read().select("visit_id", "status"))
 
 
-def test_upserts_are_folded_in_before_they_pile_up(silver, monkeypatch):
-    monkeypatch.setattr(visits, "MAX_UPSERTS", 2)
-    pending = [len(merge(silver, number, "V1", f"Step {number}").upserts) for number in range(3)]
-    assert pending == [1, 2, 1]
-    assert statuses(silver) == bag([("V1", "Step 2"), ("V2", "Pending")])
+def test_a_merge_is_one_version_and_rewrites_nothing_however_many_came_before(silver):
+    nothing = silver.read(merge(silver, 1, "V1", "booked")).limit(0)
+    for _ in range(28):
+        silver.upsert(silver.current(), nothing, "visit_id")
+
+    last = merge(silver, 2, "V1", "completed")
+    assert (last.number, len(last.upserts), last.parts) == (31, 30, silver.version(1).parts)
+    assert last.cluster_by == ["visit_id"]
+    assert statuses(silver) == bag([("V1", "Completed"), ("V2", "Pending")])
+
+
+def test_versions_are_compared_across_a_delete_and_a_restore(silver):
+    merge(silver, 1, "V1", None)
+    merged = merge(silver, 2, "V3", "pending")
+    deleted, restored = delete_rows(silver, F.col("visit_id") == "V2"), silver.restore(merged)
+
+    changes = [("V1", "updated", "Pending", None), ("V3", "inserted", None, "Pending")]
+    assert bag(visits.status_changes(silver, silver.version(1), restored).drop("loaded_at")) == bag(changes)
+    assert bag(visits.status_changes(silver, silver.version(1), deleted).drop("loaded_at")) == bag(
+        [*changes, ("V2", "deleted", "Pending", None)]
+    )
+
+
+def test_a_second_expiry_still_lists_what_the_first_expired(silver):
+    merge(silver, 1, "V1", "completed", datetime(2025, 1, 3))
+    merge(silver, 2, "V3", "completed", datetime(2025, 1, 6))
+
+    def expire(day):
+        return sorted(tuples(visits.expire_with_report(silver, datetime(2025, 1, day), 7).drop("committed_at")))
+
+    assert expire(11) == [(1, 2, 0, False), (2, 2, 1, True), (3, 3, 2, True)]
+    assert expire(31) == [(1, 2, 0, False), (2, 2, 1, False), (3, 3, 2, True)]
 
 
 def test_a_refresh_writes_only_merged_visits_unless_silver_was_changed_otherwise(spark, silver, empty_dir, tmp_path):
@@ -50,7 +78,7 @@ def test_a_refresh_writes_only_merged_visits_unless_silver_was_changed_otherwise
     assert statuses(fact) == bag([("V1", "Completed"), (None, "No-Show")])
 
 
-def test_newly_landed_visits_are_merged_once(spark, tmp_path):
+def test_newly_landed_visits_are_merged_once_whatever_their_stamps(spark, tmp_path):
     landing, silver = (stored_table(spark, str(tmp_path), name) for name in ("appointments", visits.VISITS_TABLE))
 
     def land_and_merge(day, **landed):
@@ -59,8 +87,33 @@ def test_newly_landed_visits_are_merged_once(spark, tmp_path):
         landing.append(raw(spark, "appointments", *records))
         return jobs.merge_landed_visits(spark, str(tmp_path)).count()
 
-    assert land_and_merge(1, V1="pending", V2="pending") == 1
+    assert land_and_merge(9, V1="pending", V2="pending") == 1
     assert land_and_merge(2, V2="completed", V3="pending") == 2
     assert land_and_merge(3) == 2
     assert statuses(silver) == bag([("V1", "Pending"), ("V2", "Completed"), ("V3", "Pending")])
     assert silver.read(parts=silver.current().upserts).count() == 2
+
+
+def test_silver_starts_from_the_landing_table_and_not_from_a_stale_staging_table(spark, tmp_path):
+    landing, staged = (stored_table(spark, str(tmp_path), name) for name in ("appointments", "stg_appointments"))
+    staged.replace(stg_appointments(landing.read(landing.append(raw(spark, "appointments", {"visit_id": "V1"})))))
+    landing.append(raw(spark, "appointments", {"visit_id": "V2"}))
+
+    jobs.merge_landed_visits(spark, str(tmp_path))
+    assert statuses(stored_table(spark, str(tmp_path), visits.VISITS_TABLE)) == bag([("V1", None), ("V2", None)])
+
+
+def test_a_load_is_merged_once_although_it_was_stopped_repeated_and_compacted(spark, tmp_path):
+    loader, silver = BulkLoad(spark, str(tmp_path)), stored_table(spark, str(tmp_path), visits.VISITS_TABLE)
+    file = [("v.csv", number, "appointments", text) for number, text in enumerate(["visit_id,status", ",pending"], 1)]
+    lines = frame(spark, "file_name string, line_no long, target_table string, line_text string", file)
+    with stopping_at_commit(HISTORY_TABLE):
+        loader.load(lines)
+    jobs.merge_landed_visits(spark, str(tmp_path))
+    assert statuses(silver) == bag([])
+
+    loader.load(lines)
+    loader.tables["appointments"].append(raw(spark, "appointments", {"visit_id": "V1"}))
+    assert compact(loader.tables["appointments"]).operation == "compact"
+    jobs.merge_landed_visits(spark, str(tmp_path))
+    assert statuses(silver) == bag([(None, "Pending"), ("V1", None)])

@@ -2,21 +2,17 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import with_keys
 from wardhouse.operators.layout import pack
 from wardhouse.operators.merge import delete_where
 from wardhouse.sources.versioned import Version, VersionedTable
 
-# Every read has to apply the upserts, so they are folded in once there are this many: a day of hourly merges.
-MAX_UPSERTS = 24
-
-# Up to this many files, reading them all is quicker than searching them first.
-FEW_FILES = 16
-
 # Below this size, opening a file costs more than reading it.
 SMALL_FILE_BYTES = 4 << 20
 
@@ -34,11 +30,13 @@ def file_names(rows: DataFrame) -> list[str]:
 
 
 def read_keys(table: VersionedTable, version: Version, keys: DataFrame) -> DataFrame:
-    """The rows of a version with any of ``keys``. Files without them are read in the key column only."""
-    stored = table.read_files(version)
-    if len(stored.inputFiles()) <= FEW_FILES:
-        return with_keys(table.read(version), keys)
-    return with_keys(table.read(version, [*file_names(with_keys(stored, keys)), *version.upserts]), keys)
+    """The rows of a version with any value of the single column of ``keys``.
+
+    The keys' range is pushed into the scan, so of a table that is sorted by them only that stretch is read.
+    """
+    (key,) = keys.columns
+    least, greatest = keys.agg(F.min(key), F.max(key)).first()
+    return with_keys(table.read(version).filter(F.col(key).between(F.lit(least), F.lit(greatest))), keys)
 
 
 def fold_into(
@@ -46,42 +44,57 @@ def fold_into(
 ) -> Version:
     """Let ``resolve`` decide the rows of each arriving key, from its stored and its arriving rows together.
 
-    A missing table is created.
+    A missing table is created, sorted by the key.
     """
-    if not table.exists():
-        return table.replace(resolve(arrivals))
-    base = compact(table, MAX_UPSERTS)
+    base = table.current()
+    if not base.number:
+        return table.replace(resolve(arrivals), cluster_by=[key])
     stored = read_keys(table, base, arrivals.select(key)).select(arrivals.columns)
     return table.upsert(base, resolve(stored.unionByName(arrivals)), key)
 
 
-def compact(table: VersionedTable, min_upserts: int = 1, at: datetime | None = None) -> Version:
-    """Fold the upserts, if there are enough, into the files whose rows they replace. The rows stay the same."""
-    base = table.current()
-    if len(base.upserts) < min_upserts:
-        return base
-    files = file_names(with_keys(table.read_files(base), table.read(base, base.upserts).select(base.key)))
-    return table.rewrite(base, files, table.read(base, [*files, *base.upserts]), "compact", at)
+def touched_by_upserts(version: Version) -> Column:
+    """Whether an upsert brought or replaced a row of ``read_files``. Any rewrite takes in the files of such rows."""
+    return F.isnotnull("_replaced_by") | F.substring_index("_file", "/", 1).isin(version.upserts)
 
 
-def pack_small_files(table: VersionedTable, small_bytes: int = SMALL_FILE_BYTES) -> Version:
-    """Compact a table, then merge the small files that frequent appends leave. The rows stay the same."""
-    base = compact(table)
-    files = file_names(table.read_files(base).filter(F.col("_file_size") < small_bytes))
-    if len(files) < 2:
+def compact(table: VersionedTable, small_bytes: int = SMALL_FILE_BYTES) -> Version:
+    """Fold the upserts into the files whose rows they replace, and merge small files. The rows stay the same."""
+    base = table.current()
+    files = file_names(table.read_files(base).filter(touched_by_upserts(base) | (F.col("_file_size") < small_bytes)))
+    if len(files) < 2 and not base.upserts:
         return base
     return table.rewrite(base, files, pack(table.read(base, files)), "compact")
 
 
 def delete_rows(table: VersionedTable, condition: Column, at: datetime | None = None) -> Version:
-    """Delete the rows for which the condition is true, by rewriting only the files that hold any."""
-    base = compact(table, at=at)
-    files = file_names(table.read_files(base).filter(condition))
+    """Delete the rows for which the condition is true, as one version. Files that need no change are kept."""
+    base = table.current()
+    stored = table.read_files(base)
+    files = file_names(stored.filter(F.isnull("_replaced_by") & condition))
     if not files:
         return base
+    if base.upserts:
+        files = sorted({*files, *file_names(stored.filter(touched_by_upserts(base)))})
     return table.rewrite(base, files, delete_where(table.read(base, files), condition), "delete", at)
 
 
+def added_rows(table: VersionedTable, old: Version, new: Version) -> DataFrame | None:
+    """The rows added after one version up to a later one, each with the version it was ``_added_by``; else None.
+
+    Rows that a restore has taken back do not count. Nothing else is read.
+    """
+    added: dict[str, int] = {}
+    undone: set[str] = set()
+    for before, version in pairwise([old, *map(table.version, range(old.number + 1, new.number + 1))]):
+        if version.operation in ("append", "replace"):
+            added[version.parts[-1]] = version.number
+        elif version.operation == "restore":
+            undone = undone.union(before.parts).difference(version.parts)
+    loads = [table.read(new, [part]).withColumn("_added_by", F.lit(added[part])) for part in added.keys() - undone]
+    return union_all(loads) if loads else None
+
+
 def changed_rows(table: VersionedTable, old: Version, new: Version) -> DataFrame:
     """The rows that the upserts after one version have left in a later one. Nothing else is read."""
     if old.number > new.number:

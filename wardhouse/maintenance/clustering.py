@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.aggregates import total
-from wardhouse.maintenance.changes import compact, file_names
+from wardhouse.maintenance.changes import file_names, touched_by_upserts
 from wardhouse.operators.frames import union_all
 from wardhouse.plans.marts import CLUSTER_KEYS, FACT_DATES
 from wardhouse.session import run_concurrently
@@ -51,36 +51,46 @@ def fact_inventory(facts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def file_depths(table: VersionedTable, version: Version, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """One row per file: its ``rows``, the ``depth`` where it starts, and whether it ``is_scattered``.
+    """One row per file, upserts included: its current ``rows``, the ``depth`` at its start, and if it ``is_scattered``.
 
-    A file is scattered if its range crosses keys deeper than ``max_depth``. Files are not compared
-    in pairs: one sweep over their ends, two rows per file, adds up where ranges open and close. A
-    range excludes its last key, so neighbours may share one, and a hot key may fill many files.
+    A file is scattered if its range crosses keys deeper than ``max_depth``. Files are not compared in
+    pairs: the ranges that open and close are summed per key, and one sweep runs over these keys, of
+    which the calendar allows only so many. A range excludes its last key, so neighbours may share
+    one, and a hot key may fill many files.
     """
     key = F.struct(*version.cluster_by)
-    keys = table.read_files(version).groupBy("_file", *version.cluster_by).count()
-    files = keys.groupBy("_file").agg(F.array(F.min(key), F.max(key)).alias("ends"), F.sum("count").alias("rows"))
-    ends = files.select("_file", "rows", F.posexplode("ends").alias("side", "key"))
-
-    is_start, by_key = F.col("side") == 0, Window.orderBy("key")
-    depths = ends.withColumn("depth", F.sum(F.when(is_start, 1).otherwise(-1)).over(by_key))
+    stored = table.read_files(version).withColumn("is_merged", touched_by_upserts(version))
+    totals = [F.sum("rows").alias("rows"), F.bool_or("is_merged").alias("is_merged")]
+    keys = stored.withColumn("rows", F.isnull("_replaced_by").cast("int")).groupBy("_file", *version.cluster_by)
+    files = keys.agg(*totals).groupBy("_file").agg(F.array(F.min(key), F.max(key)).alias("ends"), *totals)
+    ends = materialize(files, "files").select("_file", "rows", "is_merged", F.posexplode("ends").alias("side", "key"))
+
+    is_start = F.col("side") == 0
+    steps = ends.groupBy("key").agg(F.sum(F.when(is_start, 1).otherwise(-1)).alias("step"))
+    depths = steps.withColumn("depth", F.sum("step").over(Window.orderBy("key")))
     too_deep = F.when(F.col("depth") > max_depth, F.col("key"))
     ahead = depths.withColumn("next_too_deep", F.min(too_deep).over(Window.orderBy(F.desc("key"))))
-    return ahead.groupBy("_file", "rows").agg(
-        F.greatest(F.max(F.when(is_start, F.col("depth"))), F.lit(1)).alias("depth"),
-        (F.min("next_too_deep") < F.max("key")).eqNullSafe(True).alias("is_scattered"),
+    return (
+        ends.join(ahead, "key")
+        .groupBy("_file", "rows", "is_merged")
+        .agg(
+            F.greatest(F.max(F.when(is_start, F.col("depth"))), F.lit(1)).alias("depth"),
+            (F.min("next_too_deep") < F.max("key")).eqNullSafe(True).alias("is_scattered"),
+        )
     )
 
 
 def recluster(table: VersionedTable, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Rewrite the scattered files of a table, and report its health ``before`` and ``after``."""
-    if not table.current().cluster_by:
+    """Report a table's health ``before``, rewrite its scattered files with any upserts, and report it ``after``."""
+    base = table.current()
+    if not base.cluster_by:
         raise ValueError(f"there is no clustered table at {table.path}")
-    base = compact(table)
-    before = after = materialize(file_depths(table, base, max_depth), "file-depths")
-    scattered = file_names(before.filter("is_scattered"))
-    if scattered:
-        after = file_depths(table, table.rewrite(base, scattered, table.read(base, scattered), "recluster"), max_depth)
+    before = after = file_depths(table, base, max_depth)
+    # A new file may span the gap between two rewritten ranges, and so deepen what lies there.
+    while not after.filter("is_scattered").isEmpty():
+        files = file_names(after.filter("is_scattered OR is_merged"))
+        base = table.rewrite(base, files, table.read(base, files), "recluster")
+        after = file_depths(table, base, max(max_depth, 1))
     return union_all([_health(before, "before"), _health(after, "after")])
 
 

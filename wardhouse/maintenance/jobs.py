@@ -1,6 +1,6 @@
 """The recurring and emergency jobs on tables that are already stored in a data folder.
 
-Those that change a table return its history, newest version first.
+Those that change a table return its latest versions, newest first.
 """
 
 from datetime import datetime
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.maintenance import changes, clustering, dimensions, recovery, visits
 from wardhouse.operators.frames import union_all
+from wardhouse.plans.landing import BulkLoad
 from wardhouse.plans.marts import CLUSTER_KEYS
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.session import run_concurrently
@@ -27,9 +28,8 @@ def merge_visit_feed(spark: SparkSession, feed_dir: str, data_dir: str) -> DataF
 
 def merge_landed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the visits loaded into the landing table since the last run into the silver visits."""
-    warehouse = Warehouse(spark, data_dir)
-    table = visits.open_visits(warehouse)
-    visits.merge_landed(table, warehouse["appointments"])
+    table = visits.open_visits(Warehouse(spark, data_dir))
+    visits.merge_landed(table, BulkLoad(spark, data_dir))
     return recovery.describe_history(table)
 
 
@@ -50,8 +50,8 @@ def merge_patient_feed(spark: SparkSession, feed_dir: str, data_dir: str) -> Dat
 
 
 def table_history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """List the versions of a stored table."""
-    return recovery.describe_history(stored_table(spark, data_dir, table))
+    """List all versions of a stored table."""
+    return recovery.describe_history(stored_table(spark, data_dir, table), newest=None)
 
 
 def table_as_of(spark: SparkSession, data_dir: str, table: str, moment: datetime) -> DataFrame:
@@ -77,7 +77,7 @@ def restore_table(spark: SparkSession, data_dir: str, table: str, version: int)
 def compact_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Fold the pending upserts of a stored table in and merge its small files, so that it is quick to read."""
     stored = stored_table(spark, data_dir, table)
-    changes.pack_small_files(stored)
+    changes.compact(stored)
     return recovery.describe_history(stored)
 
 

@@ -1,18 +1,24 @@
 """Time travel: reading a table's past, going back to it, and letting it expire."""
 
 from datetime import datetime, timedelta
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardhouse.operators.frames import literal_rows
+from wardhouse.functions.aggregates import total
+from wardhouse.operators.frames import literal_rows, union_all
 from wardhouse.sources.versioned import Version, VersionedTable, VersionUnavailable
 
 # How long a table's past stays recoverable, in days.
 RETENTION_DAYS = 7
 
+# The versions that a job shows when it ends: a day of hourly commits.
+RECENT_VERSIONS = 24
 
-def describe_history(table: VersionedTable) -> DataFrame:
-    """One row per version, newest first: what was committed when, and whether it can still be read."""
+
+def describe_history(table: VersionedTable, newest: int | None = RECENT_VERSIONS) -> DataFrame:
+    """The ``newest`` versions, or all: what was committed when, and whether it can still be read."""
     oldest = table.oldest_retained()
     versions = [
         {
@@ -21,12 +27,31 @@ def describe_history(table: VersionedTable) -> DataFrame:
             "committed_at": version.committed_at.isoformat(),
             "retained": version.number >= oldest,
         }
-        for version in table.history()
+        for version in islice(table.history(), newest)
     ]
     schema = "version_no int, operation string, committed_at timestamp_ntz, retained boolean"
     return literal_rows(table.spark, versions, schema)
 
 
+def count_by_version(table: VersionedTable, numbers: range, **conditions: Column) -> DataFrame:
+    """For each ``version_no``, the rows that meet each condition. A version without rows is left out.
+
+    Versions that differ by upserts share their files, so a whole run of them is counted in one scan.
+    """
+    starts = [number for number in numbers if number == numbers[0] or table.version(number).operation != "upsert"]
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+
+    def count_run(first: int, after: int) -> DataFrame:
+        since = F.greatest("_written_by", F.lit(first)).alias("since")
+        until = F.coalesce("_replaced_by", F.lit(after)).alias("until")
+        stored = table.read_files(table.version(after - 1))
+        lifetimes = stored.groupBy(since, until).agg(*counts).filter("since < until")
+        return lifetimes.withColumn("version_no", F.explode(F.sequence("since", F.col("until") - 1)))
+
+    runs = union_all(map(count_run, starts, [*starts[1:], numbers.stop]))
+    return runs.groupBy("version_no").agg(*[total(name).alias(name) for name in conditions])
+
+
 def version_as_of(table: VersionedTable, moment: datetime) -> Version:
     """The newest version committed at or before a moment."""
     for version in table.history():

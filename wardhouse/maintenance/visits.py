@@ -1,62 +1,65 @@
-"""Carrying the visit change feed into the silver visit table, and from there into the visit fact."""
+"""Carrying landed visits and the change feed into the silver visit table, and from there into the visit fact."""
 
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import moment_literal
-from wardhouse.maintenance.changes import MAX_UPSERTS, ChangesUnavailable, changed_rows, compact, read_keys
-from wardhouse.maintenance.recovery import expire_versions, oldest_needed
-from wardhouse.operators.frames import drop_null_keys, union_all
-from wardhouse.operators.joins import lookup_join
+from wardhouse.maintenance.changes import ChangesUnavailable, added_rows, changed_rows, read_keys
+from wardhouse.maintenance.recovery import count_by_version, describe_history, expire_versions, oldest_needed
+from wardhouse.operators.frames import conform, drop_null_keys, union_all
 from wardhouse.operators.merge import MERGE_POSITIONS, merge_upsert
+from wardhouse.plans.landing import BulkLoad
 from wardhouse.plans.marts import CLUSTER_KEYS, fact_visits
 from wardhouse.plans.staging import STAGED_COLUMNS, standardise_visits, stg_appointments
-from wardhouse.plans.warehouse import Warehouse
-from wardhouse.sources.scratch import materialize
+from wardhouse.plans.warehouse import VISITS_TABLE, VISITS_VERSION, Warehouse
+from wardhouse.sources.schemas import SOURCE_COLUMNS
 from wardhouse.sources.tables import stored_table
 from wardhouse.sources.versioned import Marks, Version, VersionedTable
 
 logger = logging.getLogger(__name__)
 
-VISITS_TABLE = "silver_visits"
-
 # What a feed row changes in a known visit, and what it leaves null in a new one.
 UPDATED_COLUMNS = ("status", "is_completed", "loaded_at")
 NOT_INSERTED = ("visit_day_name", "diagnosis_desc", "created_at")
 
 FEED_ORDER = ("loaded_at", "feed_seq")
 
-# The mark under which the fact notes the version of the silver table that it reflects.
-_VISITS_VERSION = "visits_version"
+_INSERTED_COLUMNS = [name for name in STAGED_COLUMNS["appointments"] if name not in NOT_INSERTED]
 
-# The mark under which the silver table notes the last load of the landing table that it has taken in.
-_LANDED_UNTIL = "landed_until"
+# The mark under which the silver table notes the version of the landing table that it has taken in.
+_LANDED_VERSION = "landed_version"
 
 
 def feed_inserts(feed: DataFrame) -> DataFrame:
     """The feed's inserted rows, standardised like staged visits. Rows without a visit id stay."""
-    columns = [name for name in STAGED_COLUMNS["appointments"] if name not in NOT_INSERTED]
-    return standardise_visits(feed.filter(F.col("change_action") == "INSERT")).select("feed_seq", *columns)
+    return standardise_visits(feed.filter(F.col("change_action") == "INSERT")).select("feed_seq", *_INSERTED_COLUMNS)
+
+
+def store_visits(
+    table: VersionedTable, visits: DataFrame, at: datetime | None = None, marks: Marks | None = None
+) -> Version:
+    """Create or replace the silver visits, sorted by the id that merges look them up by."""
+    return table.replace(visits, cluster_by=["visit_id"], at=at, marks=marks)
 
 
 def open_visits(warehouse: Warehouse) -> VersionedTable:
-    """The silver visit table of a data folder. If it is missing, it is created from the staged visits."""
+    """The silver visit table of a data folder. If it is missing, it is staged from the landing table."""
     table = stored_table(warehouse.spark, warehouse.data_dir, VISITS_TABLE)
     if not table.exists():
-        table.replace(warehouse["stg_appointments"], marks=_last_load(warehouse["appointments"]))
+        loader = BulkLoad(warehouse.spark, warehouse.data_dir)
+        version = loader.settled_version("appointments")
+        landed = loader.tables["appointments"].read(version) if version.number else warehouse["appointments"]
+        # The rows of a delivered table become version 1 when the first load stores it.
+        store_visits(table, stg_appointments(landed), marks={_LANDED_VERSION: version.number or 1})
     return table
 
 
-def _last_load(landed: DataFrame) -> Marks:
-    loaded_at = landed.agg(F.max("_load_timestamp")).first()[0]
-    return {_LANDED_UNTIL: loaded_at.isoformat()} if loaded_at else {}
-
-
 def read_visits(table: VersionedTable, version: Version | None = None) -> DataFrame:
     """The silver visits, without the columns in which the merge keeps its place."""
     return table.read(version).drop(*MERGE_POSITIONS)
@@ -71,73 +74,83 @@ def merge_inserts(
 ) -> Version:
     """Merge rows of ``feed_inserts`` as one version: update the status of known visits and insert the others.
 
-    Only the visits that the rows name are written.
+    Only the visits that the rows name are written, and no stored file is rewritten.
     """
-    base = compact(table, MAX_UPSERTS, at)
+    base = table.current()
     known = read_keys(table, base, inserts.select("visit_id"))
     return table.upsert(base, _merged(known, inserts), "visit_id", at=at, marks=marks)
 
 
-def merge_landed(table: VersionedTable, appointments: DataFrame) -> Version:
-    """Merge the visits that the landing table has gained since the last such merge. Without any, commit nothing.
+def merge_landed(table: VersionedTable, loader: BulkLoad) -> Version:
+    """Merge the rows that the landing table has gained since the last such merge. Without any, commit nothing.
 
-    The rows of one load have no order. Their hash gives them one, so that the result is repeatable.
+    They apply load by load, whatever their stamps, and within a load by stamp, creation time and then
+    their other columns. They overrule all that was merged before them, as later feed rows overrule them.
     """
-    if since := table.current().marks.get(_LANDED_UNTIL):
-        appointments = appointments.filter(F.col("_load_timestamp") > moment_literal(datetime.fromisoformat(since)))
-    marks = _last_load(appointments)
-    if not marks:
-        return table.current()
-    staged = stg_appointments(appointments)
-    return merge_inserts(table, staged.withColumn("feed_seq", F.xxhash64(*staged.columns)), marks=marks)
+    base, landing, landed = table.current(), loader.tables["appointments"], loader.settled_version("appointments")
+    merged = base.marks.get(_LANDED_VERSION, 1)
+    added = added_rows(landing, landing.version(merged), landed) if landed.number > merged else None
+    if added is None or added.isEmpty():
+        return base
+
+    others = [name for name in SOURCE_COLUMNS["appointments"] if name != "created_at"]
+    placed = added.withColumn("place", F.struct("_added_by", "_load_timestamp", "created_at", *others))
+    changes = standardise_visits(placed).select("place", *_INSERTED_COLUMNS)
+    known = read_keys(table, base, added.select("visit_id")).drop(*MERGE_POSITIONS)
+    rows = merge_upsert(known, changes, "visit_id", ["place"], UPDATED_COLUMNS).drop(*MERGE_POSITIONS)
+    return table.upsert(base, conform(rows, base.schema), "visit_id", marks={_LANDED_VERSION: landed.number})
 
 
 def backfill_versions(table: VersionedTable, visits: DataFrame, feed: DataFrame, times: Sequence[datetime]) -> None:
     """Commit one version per moment, each holding the visits merged with the feed loaded before it."""
     inserts, loaded_at = feed_inserts(feed), F.col("loaded_at")
     early = inserts.filter(loaded_at < moment_literal(times[0]))
-    table.replace(visits if early.isEmpty() else _merged(visits, early), at=times[0])
+    store_visits(table, visits if early.isEmpty() else _merged(visits, early), times[0])
     for since, until in pairwise(times):
         is_due = (loaded_at >= moment_literal(since)) & (loaded_at < moment_literal(until))
         merge_inserts(table, inserts.filter(is_due), until)
 
 
 def status_changes(table: VersionedTable, old: Version, new: Version) -> DataFrame:
-    """The visits that merges have inserted, or have given another status, from one version to a later one.
-
-    A merge leaves all rows of a visit with one status. The older version is read for merged visits only.
-    """
-    merged = drop_null_keys(changed_rows(table, old, new), ["visit_id"])
-    now = merged.select("visit_id", F.col("status").alias("new_status"), "loaded_at").distinct()
-    before = read_keys(table, old, merged.select("visit_id"))
-    was = before.select("visit_id", F.col("status").alias("old_status")).distinct()
-
-    inserted = now.join(was.select("visit_id").distinct(), "visit_id", "left_anti")
-    updated = lookup_join(was, now, ["visit_id"], "inner").filter(~F.equal_null("old_status", "new_status"))
-    changes = union_all(
-        [inserted.withColumn("change_type", F.lit("inserted")), updated.withColumn("change_type", F.lit("updated"))]
+    """The visits that were inserted, updated to another status, or deleted between any two readable versions."""
+    both = union_all(
+        table.read(version).select("visit_id", "status", "loaded_at", F.lit(is_new).alias("is_new"))
+        for version, is_new in ((old, False), (new, True))
+    )
+    is_new, visit = F.col("is_new"), Window.partitionBy("visit_id")
+    statuses = (
+        drop_null_keys(both, ["visit_id"])
+        .groupBy("visit_id", "status")
+        .agg(F.bool_or(~is_new).alias("was"), F.max(F.when(is_new, F.struct("loaded_at", "status"))).alias("now"))
+        .withColumns({"was_known": F.bool_or("was").over(visit), "latest": F.max("now").over(visit)})
+    )
+    is_inserted = ~F.col("was_known") & (F.col("now") == F.col("latest"))
+    change = F.when(is_inserted, "inserted").when(F.isnull("latest"), "deleted").otherwise("updated")
+    return statuses.filter(is_inserted | F.isnull("now")).select(
+        "visit_id",
+        change.alias("change_type"),
+        F.when(F.col("was"), F.col("status")).alias("old_status"),
+        F.col("latest.status").alias("new_status"),
+        "latest.loaded_at",
     )
-    return changes.select("visit_id", "change_type", "old_status", "new_status", "loaded_at")
 
 
 def expire_with_report(table: VersionedTable, now: datetime, retention_days: int) -> DataFrame:
-    """Expire old versions, and count the rows of each: of those that go beforehand, of the others afterwards."""
-
-    def measure(number: int, retained: bool) -> DataFrame:
-        version = table.version(number)
-        return table.read(version).agg(
-            F.lit(number).alias("version_no"),
-            moment_literal(version.committed_at).alias("committed_at"),
-            F.count("*").alias("row_count"),
-            F.count_if("is_completed").alias("completed_rows"),
-            F.lit(retained).alias("retained"),
-        )
-
-    expiring = range(table.oldest_retained(), oldest_needed(table, now, retention_days))
-    expired = [materialize(union_all(measure(number, False) for number in expiring), "expired")] if expiring else []
+    """Expire old versions, and list all with their rows: counted beforehand if they go, otherwise afterwards.
+
+    The counts of expired versions are kept beside the table. They are null if one expired without this report.
+    """
+    kept = VersionedTable(table.spark, f"{table.path}/_expired_counts")
+    count = partial(count_by_version, table, row_count=F.lit(True), completed_rows=F.col("is_completed"))
+    if expiring := range(table.oldest_retained(), oldest_needed(table, now, retention_days)):
+        kept.replace(union_all([count(expiring), *([kept.read()] if kept.exists() else [])]).distinct())
     expire_versions(table, now, retention_days)
-    retained = range(table.oldest_retained(), table.current().number + 1)
-    return union_all([*expired, *[measure(number, True) for number in retained]])
+
+    counts = count(range(table.oldest_retained(), table.current().number + 1))
+    counts = counts.unionByName(kept.read()).distinct() if kept.exists() else counts
+    figures = [F.coalesce(name, F.when(F.col("retained"), 0)).alias(name) for name in ("row_count", "completed_rows")]
+    listed = describe_history(table, newest=None).join(counts, "version_no", "left")
+    return listed.select("version_no", "committed_at", *figures, "retained")
 
 
 def _fact_rows(visits: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -148,7 +161,7 @@ def rebuild_fact(fact: VersionedTable, visits: VersionedTable, warehouse: Wareho
     """Store the whole visit fact, clustered, from the silver ``visits`` and the warehouse's dimensions."""
     source = visits.current()
     rows = _fact_rows(read_visits(visits, source), warehouse)
-    return fact.replace(rows, cluster_by=CLUSTER_KEYS["fact_visits"], marks={_VISITS_VERSION: source.number})
+    return fact.replace(rows, cluster_by=CLUSTER_KEYS["fact_visits"], marks={VISITS_VERSION: source.number})
 
 
 def refresh_fact(fact: VersionedTable, visits: VersionedTable, warehouse: Warehouse) -> Version:
@@ -157,7 +170,7 @@ def refresh_fact(fact: VersionedTable, visits: VersionedTable, warehouse: Wareho
     Neither table is scanned, and a second refresh finds nothing to do. The fact is built in full if it
     does not stem from the silver table yet, or if that has since been changed other than by merges.
     """
-    reflected, source = fact.current().marks.get(_VISITS_VERSION), visits.current()
+    reflected, source = fact.current().marks.get(VISITS_VERSION), visits.current()
     if reflected is None:
         return rebuild_fact(fact, visits, warehouse)
     if reflected == source.number:
@@ -167,4 +180,4 @@ def refresh_fact(fact: VersionedTable, visits: VersionedTable, warehouse: Wareho
     except ChangesUnavailable as reason:
         logger.warning("rebuilding %s in full: %s", fact.path, reason)
         return rebuild_fact(fact, visits, warehouse)
-    return fact.upsert(compact(fact, MAX_UPSERTS), rows, "visit_id", marks={_VISITS_VERSION: source.number})
+    return fact.upsert(fact.current(), rows, "visit_id", marks={VISITS_VERSION: source.number})

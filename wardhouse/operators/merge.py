@@ -26,6 +26,13 @@ def drop_superseded(rows: DataFrame, replacements: DataFrame, key: str, edition:
     return lookup_join(rows, latest, [key]).filter(stands).select(rows.columns)
 
 
+def with_replacing_edition(rows: DataFrame, replacements: DataFrame, key: str, edition: str, name: str) -> DataFrame:
+    """Add, as ``name``, the first later ``edition`` that ``replacements`` has for each row's key, or null."""
+    editions = replacements.groupBy(key).agg(F.collect_set(edition).alias("_editions"))
+    later = F.filter("_editions", lambda other: F.coalesce(other > F.col(edition), F.lit(True)))
+    return lookup_join(rows, editions, [key]).select(*rows.columns, F.array_min(later).alias(name))
+
+
 def merge_upsert(
     target: DataFrame,
     source: DataFrame,

@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wardhouse.operators.frames import conform
 from wardhouse.operators.layout import cluster, pack
-from wardhouse.operators.merge import drop_superseded
+from wardhouse.operators.merge import drop_superseded, with_replacing_edition
 from wardhouse.sources.csv_files import read_csv, write_csv
 from wardhouse.sources.filesystem import Folder
 
@@ -36,7 +36,10 @@ class VersionUnavailable(LookupError):
 
 
 class CommitConflict(RuntimeError):
-    """Another writer changed the table first. The change was not applied and can be run again."""
+    """Another writer changed the table first. The change was not applied and can be run again.
+
+    Two commits in the same instant are told apart only where a rename never overwrites, as on HDFS.
+    """
 
 
 @dataclass(frozen=True)
@@ -135,12 +138,19 @@ class VersionedTable:
         return drop_superseded(rows, upserts, version.key, _WRITTEN_BY.name).drop(_WRITTEN_BY.name)
 
     def read_files(self, version: Version) -> DataFrame:
-        """The rows in a version's parts as written, before any upsert, each with its ``_file`` and ``_file_size``."""
-        path = F.col("_metadata.file_path") if version.parts else F.lit("")
-        size = F.col("_metadata.file_size") if version.parts else F.lit(0)
-        rows = self._scan(self._readable(version), version.parts)
-        name = F.substring_index(path, "/", -2)
-        return rows.select(*version.schema.names, name.alias("_file"), size.alias("_file_size"))
+        """All rows in a version's files, also those that upserts replace, each with its ``_file`` and ``_file_size``.
+
+        ``_written_by`` and ``_replaced_by`` are the versions of the upserts, if any, that brought and replaced a row.
+        """
+        parts = [*version.parts, *version.upserts]
+        path = F.col("_metadata.file_path") if parts else F.lit("")
+        size = F.col("_metadata.file_size") if parts else F.lit(0)
+        rows = self._scan(self._readable(version), parts)
+        rows = rows.withColumns({"_file": F.substring_index(path, "/", -2), "_file_size": size})
+        if not version.upserts:
+            return rows.withColumns(dict.fromkeys((_WRITTEN_BY.name, "_replaced_by"), F.lit(None).cast("int")))
+        upserts = self._scan(version, version.upserts)
+        return with_replacing_edition(rows, upserts, version.key, _WRITTEN_BY.name, "_replaced_by")
 
     def create(self, schema: StructType) -> Version:
         """Create the table empty, with a declared schema, or replace it with such a table."""
