@@ -27,6 +27,16 @@ def test_daily_counts_ignore_repeats_and_tally_late_rows_across_a_stop(spark, in
     )
 
 
+def test_only_the_tests_of_open_days_are_remembered(spark, inbox, data_dir):
+    for day in (1, 10, 17):
+        deliver(inbox, "lab_results", result(f"L{day}", "N", day, f"2024-03-{day:02d}"))
+        jobs.follow_lab_counts(spark, str(inbox), data_dir)
+
+    seen = stored_table(spark, data_dir, "seen_labs")
+    assert (bag(seen.read().select("lab_id")), len(seen.current().parts)) == (bag([("L10",), ("L17",)]), 1)
+    assert bag(read_table(spark, data_dir, "daily_lab_counts").select("tests")) == {(1,): 3}
+
+
 @pytest.mark.parametrize("after", [False, True], ids=["before its commit", "after its commit"])
 def test_a_test_raises_one_alert_even_if_the_job_is_stopped(spark, inbox, data_dir, after):
     pair = {"doctor_id": "D1", "patient_id": "P1"}

@@ -40,6 +40,16 @@ def test_a_visit_is_judged_once_when_both_streams_have_passed_its_deadline(spark
     assert unbilled() == [("too late", on(40), on(70)), ("too long before", on(40), on(70))]
 
 
+def test_only_the_events_that_open_deadlines_need_are_kept(spark, inbox, data_dir):
+    for day in (0, 100, 110):
+        deliver(inbox, "appointments", completed(f"V{day}", day))
+        deliver(inbox, "billing", billed(f"V{day}", day))
+        jobs.follow_unbilled_visits(spark, str(inbox), data_dir)
+
+    events = stored_table(spark, data_dir, "billing_events")
+    assert (bag(events.read().select("visit_id")), len(events.current().parts)) == ({("V100",): 2, ("V110",): 2}, 1)
+
+
 def test_closing_judges_the_deadlines_that_a_silent_billing_stream_leaves_open(spark, inbox, data_dir):
     deliver(inbox, "appointments", completed("due", 0), completed("due at the close", 1))
     deliver(inbox, "billing")

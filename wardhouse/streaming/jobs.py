@@ -1,6 +1,6 @@
 """The streaming jobs on folders: files arrive in an inbox, and a table of the data folder is kept current.
 
-Without ``every``, a job works off what has arrived and returns its table's history. With an interval
+Without ``every``, a job works off what has arrived and returns its table's latest versions. With an interval
 such as ``"60 minutes"``, it runs until it is stopped. Its checkpoint lies in its table's folder, so
 that the two are kept, copied and moved together.
 """
@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.functions.csv_fields import CsvDialect
 from wardhouse.maintenance.recovery import describe_history
-from wardhouse.maintenance.visits import open_visits
-from wardhouse.plans.landing import BulkLoad, load_report
+from wardhouse.maintenance.visits import merge_landed, open_visits
+from wardhouse.plans.landing import BulkLoad
 from wardhouse.plans.warehouse import Warehouse
+from wardhouse.sources.deliveries import DeliveryFolder
 from wardhouse.sources.streams import read_stream
 from wardhouse.sources.tables import read_table, stored_table
-from wardhouse.sources.text_lines import DeliveryFolder
 from wardhouse.sources.versioned import VersionedTable
 from wardhouse.streaming import labs, landing, visit_feed
+from wardhouse.streaming.runner import repeat
 from wardhouse.streaming.unbilled import GRACE_DAYS, UnbilledWatch
 
 
@@ -36,7 +37,21 @@ def load_files(
     loader = BulkLoad(spark, data_dir, CsvDialect(delimiter))
     deliveries, checkpoint = DeliveryFolder(spark, delivery_dir), _checkpoint(loader.history)
     landing.load_arriving_files(deliveries, loader, checkpoint, every, files_per_batch).awaitTermination()
-    return load_report(loader.loaded_files())
+    return loader.report()
+
+
+def follow_delivered_lines(spark: SparkSession, inbox_dir: str, data_dir: str, every: str | None = None) -> DataFrame:
+    """Load the files that arrive as numbered lines into the landing tables, each once, and report all loads so far."""
+    loader, lines = BulkLoad(spark, data_dir), read_stream(spark, inbox_dir, "source_lines")
+    landing.load_line_stream(lines, loader, f"{_checkpoint(loader.history)}_lines", every).awaitTermination()
+    return loader.report()
+
+
+def follow_landed_visits(spark: SparkSession, data_dir: str, every: str = "60 minutes") -> DataFrame:
+    """Keep merging the rows that the visit landing table gains into the silver visits, until stopped."""
+    visits, loader = open_visits(Warehouse(spark, data_dir)), BulkLoad(spark, data_dir)
+    repeat(spark, lambda: merge_landed(visits, loader), every).awaitTermination()
+    return describe_history(visits)
 
 
 def follow_visit_feed(spark: SparkSession, inbox_dir: str, data_dir: str, every: str | None = None) -> DataFrame:

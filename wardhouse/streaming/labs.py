@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.functions.aggregates import total
+from wardhouse.functions.dates import day_literal
 from wardhouse.operators.frames import drop_null_keys, union_all
 from wardhouse.operators.joins import lookup_join, with_keys
 from wardhouse.plans.staging import stg_lab_results
 from wardhouse.sources.scratch import ScratchFolder
 from wardhouse.sources.versioned import VersionedTable
-from wardhouse.streaming.runner import Batch, append_once, for_each_batch
+from wardhouse.streaming.runner import Batch, append_once, for_each_batch, replace_once
 
 # A result is late if it is loaded more than this many days after its test.
 LATE_AFTER_DAYS = 7
@@ -30,32 +31,29 @@ def count_daily_labs(
     """Keep the distinct tests per day and department current in ``counts``, and tally late rows apart.
 
     A watermark cannot do this: it would drop the late rows, and one result dated years ahead would
-    close every open day. So on-time tests are noted in the table ``seen``, and a batch recounts the
-    days from its earliest on-time result on. File statistics skip the days that have closed.
+    close every open day. So the table ``seen`` holds the on-time tests of the days that are still open,
+    each with the batch that first brought it, and first showed it abnormal. Results must arrive in
+    load order: a day closes, and its tests are forgotten, when a whole batch is too late for it.
     """
-    is_late = F.datediff(F.col("loaded_at").cast("date"), "test_date") > late_after_days
+    oldest_on_time = F.date_sub(F.col("loaded_at").cast("date"), late_after_days).alias("oldest_on_time")
     dated = drop_null_keys(stg_lab_results(labs), ["test_date"])
-    results = dated.select(*_DAY, "lab_id", "is_abnormal", is_late.alias("is_late"))
+    results = dated.select(*_DAY, "lab_id", "is_abnormal", oldest_on_time)
+    is_late = F.col("test_date") < F.col("oldest_on_time")
 
     def update(batch: Batch) -> None:
-        if not batch.is_new_to(counts):
+        if not batch.is_new_to(counts) or not (first_open := batch.rows.agg(F.min("oldest_on_time")).first()[0]):
             return
-        on_time = batch.rows.filter(~F.col("is_late")).drop("is_late")
-        append_once(seen, on_time, batch)
-        first_open_day = on_time.agg(F.min("test_date").cast("string")).first()[0]
-        recounted = (
-            seen.read()
-            .filter(F.col("test_date") >= F.lit(first_open_day).cast("date"))
-            .groupBy(*_DAY, "lab_id")
-            .agg(F.bool_or("is_abnormal").alias("is_abnormal"))
-            .groupBy(_DAY)
-            .agg(F.count("*").alias("tests"), F.count_if("is_abnormal").alias("abnormal_tests"))
-        )
-        late = batch.rows.filter("is_late").select(*_DAY, F.lit(1).alias("late_rows"))
-        pooled = union_all([recounted, late, *([counts.read()] if counts.exists() else [])])
-        # A day's distinct tests only grow, so the greater of two counts is the newer one.
-        newest = [F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("tests", "abnormal_tests")]
-        counts.replace(pooled.groupBy(_DAY).agg(*newest, total("late_rows").alias("late_rows")), marks=batch.marks)
+        firsts = {"seen_in": F.lit(batch.number), "abnormal_in": F.when(F.col("is_abnormal"), batch.number)}
+        still_open = [seen.read().filter(F.col("test_date") >= day_literal(first_open))] if seen.exists() else []
+        tests = union_all([batch.rows.filter(~is_late).withColumns(firsts), *still_open]).groupBy(*_DAY, "lab_id")
+        replace_once(seen, tests.agg(*[F.min(name).alias(name) for name in firsts]), batch)
+
+        is_new = [(F.col(name) == batch.number).cast("bigint") for name in firsts]
+        gained = seen.read().select(*_DAY, is_new[0].alias("tests"), is_new[1].alias("abnormal_tests"))
+        late = batch.rows.filter(is_late).select(*_DAY, F.lit(1).alias("late_rows"))
+        pooled = union_all([gained, late, *([counts.read()] if counts.exists() else [])])
+        sums = [total(name).alias(name) for name in ("tests", "abnormal_tests", "late_rows")]
+        counts.replace(pooled.groupBy(_DAY).agg(*sums), marks=batch.marks)
 
     return for_each_batch(results, update, checkpoint, every)
 

@@ -4,10 +4,11 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.sources.filesystem import Folder
+from wardhouse.sources.scratch import ScratchFolder
 from wardhouse.sources.versioned import Marks, VersionedTable
 
 # The marks under which a table notes the stream that feeds it, and the last batch that it took.
@@ -58,8 +59,23 @@ def for_each_batch(
 
 def append_once(table: VersionedTable, rows: DataFrame, batch: Batch) -> None:
     """Append rows derived from a batch, unless the table has them already."""
+    _commit_once(table, table.append, rows, batch)
+
+
+def replace_once(table: VersionedTable, rows: DataFrame, batch: Batch) -> None:
+    """Replace a table with rows derived from a batch, unless it has taken that batch already."""
+    _commit_once(table, table.replace, rows, batch)
+
+
+def _commit_once(table: VersionedTable, commit: Callable[..., object], rows: DataFrame, batch: Batch) -> None:
     if batch.is_new_to(table):
-        table.append(rows, marks=batch.marks)
+        commit(rows, marks=batch.marks)
     else:
         # Spark saves a batch's state only when all its rows have been computed.
         batch.rows.write.format("noop").mode("append").save()
+
+
+def repeat(spark: SparkSession, job: Callable[[], object], every: str) -> StreamingQuery:
+    """Start calling a job, which keeps its own progress, now and then at an interval such as ``"60 minutes"``."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return for_each_batch(ticks, lambda _: job(), ScratchFolder(spark, "ticks").path, every)

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardhouse.functions.dates import days, moment_literal
-from wardhouse.operators.frames import drop_null_keys
+from wardhouse.operators.frames import drop_null_keys, union_all
 from wardhouse.operators.joins import lookup_join
 from wardhouse.plans.staging import stg_appointments, stg_billing
 from wardhouse.sources.versioned import VersionedTable
-from wardhouse.streaming.runner import Batch, append_once, for_each_batch
+from wardhouse.streaming.runner import Batch, for_each_batch, replace_once
 
 # The days before and after a visit's completion within which its bill has to arrive.
 GRACE_DAYS = 30
@@ -26,9 +26,9 @@ _JUDGED_UNTIL = "judged_until"
 class UnbilledWatch:
     """Appends to ``unbilled`` each visit without a bill from ``grace_days`` before to after its completion.
 
-    Both streams must arrive in load order, but either may run ahead. First completions and bills
-    are logged in ``events``. A visit is judged once, when both streams have passed its deadline,
-    against the stretch of the log around it. Deadlines from ``observed_until`` on are not judged.
+    Both streams must arrive in load order, but either may run ahead. A visit is judged once, when
+    both streams have passed its deadline. ``events`` holds only the first completions and the bills
+    that open deadlines may still need. Deadlines from ``observed_until`` on are not judged.
     """
 
     events: VersionedTable
@@ -42,7 +42,7 @@ class UnbilledWatch:
         completions = completed.groupBy("visit_id").agg(F.min("loaded_at").alias("loaded_at"))
         billed = drop_null_keys(stg_billing(bills), ["visit_id"]).select("visit_id", "loaded_at")
         events = completions.withColumn("is_bill", F.lit(False)).unionByName(billed.withColumn("is_bill", F.lit(True)))
-        return for_each_batch(events, self._log_and_judge, checkpoint, every, "update")
+        return for_each_batch(events, self._note_and_judge, checkpoint, every, "update")
 
     def close(self, complete_until: datetime) -> None:
         """Judge the deadlines before a moment up to which both streams are known to be complete and consumed."""
@@ -56,10 +56,14 @@ class UnbilledWatch:
         mark = self.unbilled.current().marks.get(_JUDGED_UNTIL)
         return datetime.fromisoformat(mark) if mark else None
 
-    def _log_and_judge(self, batch: Batch) -> None:
-        append_once(self.events, batch.rows.distinct(), batch)
-        recent = self.events.read().filter(_loaded_from(self._judged_until()))
+    def _note_and_judge(self, batch: Batch) -> None:
         is_bill, loaded_at = F.col("is_bill"), F.col("loaded_at")
+        since, grace = self._judged_until(), timedelta(self.grace_days)
+        is_needed = _loaded_from(since and since - grace) | (is_bill & _loaded_from(since and since - 2 * grace))
+        events = union_all([batch.rows, *([self.events.read()] if self.events.exists() else [])])
+        replace_once(self.events, events.filter(is_needed).distinct(), batch)
+
+        recent = self.events.read().filter(_loaded_from(since))
         reached = recent.agg(F.max(F.when(is_bill, loaded_at)), F.max(F.when(~is_bill, loaded_at))).first()
         if None not in tuple(reached):
             self.close(min(reached))
