@@ -1,5 +1,4 @@
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.compare import assert_matches_sql
 from tests.helpers import bag, frame
@@ -50,5 +49,5 @@ def test_sql_sees_the_tables_under_their_policies(spark, sample_dir):
 
 def test_an_administrators_views_do_not_reach_the_next_reader(spark, sample_dir):
     assert queries.run_sql(spark, sample_dir, "SELECT email FROM stg_patients", "ADMIN").columns == ["email"]
-    with pytest.raises(AnalysisException, match="stg_patients"):
+    with pytest.raises(PermissionError, match="stg_patients"):
         queries.run_sql(spark, sample_dir, "SELECT email FROM stg_patients", "ANALYST")

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.masks import mask_birth_date, mask_email, mask_phone
@@ -65,15 +65,18 @@ def apply_masks(rows: DataFrame, principal: Principal, masks: Masks) -> DataFram
 
 
 def granted_tables(warehouse: Warehouse, principal: Principal) -> list[str]:
-    """The star schema for the known roles. The layers before it are unmasked, and so for administrators only."""
+    """The star schema for the known roles, and for any other just the tables whose policies decide.
+
+    The layers before the star schema are unmasked, and so for administrators only.
+    """
     if principal.is_admin:
         return [*SOURCE_TABLES, *warehouse.models]
-    return warehouse.model_names("marts") if principal.role in ROLES else []
+    return warehouse.model_names("marts") if principal.role in ROLES else [*ROW_POLICY_TABLES, *MASKED_TABLES]
 
 
 def read_governed(warehouse: Warehouse, table: str, principal: Principal) -> DataFrame:
-    """A table as the principal may see it. Its policies decide where it has any; otherwise it takes a grant."""
-    if table not in (*ROW_POLICY_TABLES, *MASKED_TABLES, *granted_tables(warehouse, principal)):
+    """A granted table as the principal may see it."""
+    if table not in granted_tables(warehouse, principal):
         raise PermissionError(f"role {principal.role} may not read {table}")
     if table in ROW_POLICY_TABLES and principal.role not in ALL_ROWS_ROLES:
         policy = partial(apply_row_policy, principal=principal, access=warehouse["doctor_patient_access"])
@@ -81,11 +84,3 @@ def read_governed(warehouse: Warehouse, table: str, principal: Principal) -> Dat
     else:
         rows = warehouse[table]
     return apply_masks(rows, principal, MASKED_TABLES.get(table, {}))
-
-
-def governed_session(spark: SparkSession, data_dir: str, principal: Principal) -> SparkSession:
-    """A session of the principal's own, in which every granted table is a view with its policies applied."""
-    warehouse = Warehouse(spark.newSession(), data_dir)
-    for table in granted_tables(warehouse, principal):
-        read_governed(warehouse, table, principal).createTempView(table)
-    return warehouse.spark

@@ -1,16 +1,28 @@
 """Entry points for governed reads and access reviews on a data folder."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardhouse.governance import access
-from wardhouse.governance.policies import ANALYST_ROLE, DOCTOR_ROLE, Principal, governed_session, read_governed
+from wardhouse.governance.policies import ANALYST_ROLE, DOCTOR_ROLE, Principal, read_governed
+from wardhouse.governance.sql_gate import answer
+from wardhouse.operators.frames import union_all
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.settings import RUN_DATE
 from wardhouse.sources.scratch import output_folder
 from wardhouse.sources.tables import stored_table
 
+# A question whose answer depends on the row policy and on all three masks.
+VISITS_BY_BIRTH_DATE = """
+SELECT dob, count(*) AS visit_rows, count(DISTINCT visit.patient_id) AS patients,
+       count(DISTINCT email) AS emails, count(DISTINCT phone) AS phones
+FROM fact_visits visit JOIN dim_patient USING (patient_key)
+GROUP BY dob
+"""
+
 
 def access_map_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the doctor-to-patient access table that follows from who has treated whom."""
@@ -34,7 +46,20 @@ def run_sql(
     spark: SparkSession, data_dir: str, statement: str, role: str = ANALYST_ROLE, user: str | None = None
 ) -> DataFrame:
     """Run a SQL query on the tables that a role is granted, with the row policy and the masks applied."""
-    return governed_session(spark, data_dir, Principal(role, user)).sql(statement)
+    return answer(spark, data_dir, Principal(role, user), statement)
+
+
+def governed_sql(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = VISITS_BY_BIRTH_DATE,
+    roles: Sequence[str] = ("ADMIN", ANALYST_ROLE, DOCTOR_ROLE, "PUBLIC"),
+    user: str = "D0000001",
+) -> DataFrame:
+    """Ask the same SQL query as one user in several roles, to see side by side what each is shown."""
+    return union_all(
+        run_sql(spark, data_dir, statement, role, user).select(F.lit(role).alias("role_name"), "*") for role in roles
+    )
 
 
 def patient_sample_by_role(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
