@@ -59,6 +59,12 @@ def _may_fail(test: DataTest) -> Column:
     raise ValueError(f"unknown kind of test: {test.kind}")
 
 
+def failed_row_tests(tests: Sequence[DataTest]) -> Column:
+    """The names, such as ``not_null(age)``, of the tests that a row fails whatever the other rows are."""
+    own = [test for test in tests if test.kind != "unique"]
+    return F.array_compact(F.array(*[F.when(_may_fail(test), F.lit(f"{test.kind}({test.column})")) for test in own]))
+
+
 def _declared(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     records = [
         {"test_no": number, "table_name": test.table, "column_name": test.column, "test_name": test.kind}

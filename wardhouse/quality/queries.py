@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse.operators.frames import union_all
 from wardhouse.plans.silver import CHECKS
 from wardhouse.plans.warehouse import Warehouse
-from wardhouse.quality import data_tests, identity, integrity, profile
+from wardhouse.quality import data_tests, identity, integrity, profile, publishing
 from wardhouse.quality.suites import MART_TESTS, SOURCE_TESTS
 from wardhouse.settings import RUN_DATE
 from wardhouse.sources.scratch import output_folder
@@ -61,6 +61,13 @@ def mart_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return data_tests.store_results(Warehouse(spark, data_dir).counted_marts(), MART_TESTS, results)
 
 
+def tested_star_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the latest valid row of each record of the star schema, quarantine the others, and count both."""
+    marts, output_dir = Warehouse(spark, data_dir).marts(), output_folder(spark, output_dir)
+    publishing.publish_tested(spark, marts, MART_TESTS, output_dir)
+    return publishing.publication_report(spark, output_dir, list(marts))
+
+
 def failing_test_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that fail the source tests, for data stewards to fix at the source."""
     return data_tests.failing_values(Warehouse(spark, data_dir).landing(), SOURCE_TESTS, "_load_timestamp")
