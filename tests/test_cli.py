@@ -35,7 +35,7 @@ def test_arguments_are_read_in_the_types_of_the_parameters():
     parse = build_parser().parse_args
     run = parse(["--conf", "a.b=c=d", "run_all", "in", "out", "2024-12-31", "--cluster-facts"])
     assert run.conf == [("a.b", "c=d")]
-    assert (run.run_date, run.cluster_facts, run.multiline) == (date(2024, 12, 31), True, False)
+    assert (run.run_date, run.cluster_facts) == (date(2024, 12, 31), True)
     diff = parse(["version_diff", "data", "--old", "1", "--commit-times", "2025-01-01", "2025-01-02T12:00"])
     assert (diff.old, diff.commit_times) == (1, [datetime(2025, 1, 1), datetime(2025, 1, 2, 12)])
 

@@ -9,6 +9,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse import schedule
 from wardhouse.governance import queries as governance_queries
 from wardhouse.learning import queries as learning_queries
 from wardhouse.maintenance import jobs as maintenance_jobs
@@ -24,6 +25,7 @@ from wardhouse.streaming import jobs as streaming_jobs
 Command = Callable[..., DataFrame]
 
 _ENTRY_POINT_MODULES = (
+    schedule,
     plan_jobs,
     streaming_jobs,
     maintenance_jobs,
