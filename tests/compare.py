@@ -7,14 +7,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardhouse.sources.schemas import TABLE_SCHEMAS
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
