@@ -26,7 +26,7 @@ RULES = {
     "symbols": "100 * n_symbols > 10 * n_words",
     "few_letters": "100 * (n_punctuation + n_digits) > 30 * word_chars",
     "capitals": "100 * n_capitals > 40 * word_chars",
-    "duplicate_lines": "100 * n_dup_lines > 30 * n_lines AND 100 * n_dup_line_words > 20 * n_words",
+    "duplicate_lines": "n_dup_lines > 2 AND 100 * n_dup_lines > 30 * n_lines AND 100 * n_dup_line_words > 20 * n_words",
     "too_many_words": "n_words > 100000",
 }
 

@@ -31,7 +31,7 @@ ledger AS (
     SELECT *, CAST(list_sum(list_transform([
         n_words < 50, 2 * n_repeat_words > n_words, word_chars < 2 * n_words, word_chars > 15 * n_words,
         10 * n_symbols > n_words, 10 * n_non_letters > 3 * word_chars, 10 * n_capitals > 4 * word_chars,
-        10 * n_dup_lines > 3 * n_lines AND 5 * n_dup_line_words > n_words, n_words > 100000
+        n_dup_lines > 2 AND 10 * n_dup_lines > 3 * n_lines AND 5 * n_dup_line_words > n_words, n_words > 100000
     ], lambda failed, place: if(failed, 1 << (place - 1), 0))) AS BIGINT) AS failed_rules
     FROM measured
 )
