@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, frame, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from wardhouse.llm import queries
-from wardhouse.llm.quality_classifier import classify_quality, filter_by_classifier, fit_preferences
+from wardhouse.llm.quality_classifier import (
+    classify_quality,
+    filter_by_classifier,
+    fit_preferences,
+    fit_ranker,
+    with_features,
+)
 
 SPOILERS = (str.upper, lambda text: text.replace(" ", " | "), lambda text: f"{text[:30]}\n" * 20)
 ROWS = [(n, prose(n, 60 + n) if n % 4 else SPOILERS[n % 3](prose(n, 60 + n))) for n in range(120)]
@@ -37,14 +43,16 @@ def test_unlabelled_and_odd_rows_are_scored_by_their_text_alone(spark):
 
 
 def test_a_given_quantile_rejects_that_share_of_all_documents(spark):
-    kept = filter_by_classifier(documents(spark, ROWS, "features"), labels_of(spark, LABELS), quantile=0.1)
+    docs = documents(spark, ROWS, "features")
+    kept = filter_by_classifier(docs, fit_ranker(with_features(docs), labels_of(spark, LABELS), 0.1, max_examples=10))
     assert kept.columns == ["doc_id", "text", "features"]
     assert 108 <= kept.count() <= 112
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(1, 1)]])
 def test_nothing_is_rejected_without_a_preference_to_learn(spark, labels):
-    assert bag(filter_by_classifier(documents(spark, ROWS[:8]), labels_of(spark, labels))) == bag(ROWS[:8])
+    docs = documents(spark, ROWS[:8])
+    assert bag(filter_by_classifier(docs, fit_ranker(with_features(docs), labels_of(spark, labels)))) == bag(ROWS[:8])
 
 
 def test_held_out_labels_are_predicted(spark, medium_dir):

@@ -23,6 +23,7 @@ from wardhouse.sources.scratch import ScratchFolder
 
 # The score of a document whose strength is exactly at the threshold.
 PASS_SCORE = 0.3
+_PASS_LOG_ODDS = math.log(PASS_SCORE / (1 - PASS_SCORE))
 
 # Features: these measurements as shares of another, and the share of each punctuation mark.
 _SHARES = (
@@ -54,7 +55,7 @@ class Ranker:
 
     def score(self) -> Column:
         """From 0 to 1, by the column ``features``: the odds of the model, scaled to PASS_SCORE at the threshold."""
-        log_odds = _strength(self.weights) - self.threshold + math.log(PASS_SCORE / (1 - PASS_SCORE))
+        log_odds = _strength(self.weights) - self.threshold + _PASS_LOG_ODDS
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -75,10 +76,10 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float | None
     return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
 
 
-def filter_by_classifier(docs: DataFrame, labels: DataFrame, quantile: float | None = None) -> DataFrame:
-    """The rows, unchanged, that a ranker learned on them accepts. Texts are read twice and never shuffled."""
-    described = with_features(docs.select("doc_id", "text", F.struct("*").alias("document")))
-    return described.filter(fit_ranker(described, labels, quantile).score() >= PASS_SCORE).select("document.*")
+def filter_by_classifier(docs: DataFrame, ranker: Ranker) -> DataFrame:
+    """The rows, unchanged and unshuffled, whose text the ranker accepts. A null text is judged as an empty one."""
+    described = with_features(docs.select("text", F.struct("*").alias("document")))
+    return described.filter(ranker.score() >= PASS_SCORE).select("document.*")
 
 
 def fit_ranker(
@@ -102,9 +103,9 @@ def fit_ranker(
     verdicts = marked.agg(F.when(F.min("quality") == F.max("quality"), F.min("quality")).alias("quality"))
     with ScratchFolder(described.sparkSession, "ranker") as scratch:
         rows = write_step(scratch, lookup_join(described.select("doc_id", "features"), verdicts, ["doc_id"]), "rows")
-        good, bad = (_examples(rows, quality, max_examples) for quality in (1, 0))
+        good, bad = (_examples(rows.filter(F.col("quality") == quality), max_examples) for quality in (1, 0))
         if not len(good) or not len(bad):
-            return Ranker((0.0,) * FEATURE_COUNT, 0.0, math.log(PASS_SCORE / (1 - PASS_SCORE)))
+            return Ranker((0.0,) * FEATURE_COUNT, quantile=0.0, threshold=_PASS_LOG_ODDS)
         draw = np.random.default_rng(0).integers
         weights = tuple(fit_preferences(good[draw(len(good), size=pairs)] - bad[draw(len(bad), size=pairs)]).tolist())
         return Ranker(weights, *_threshold(rows, weights, quantile))
@@ -125,9 +126,11 @@ def fit_preferences(differences: np.ndarray, penalty: float = 1e-4) -> np.ndarra
     return weights
 
 
-def _examples(rows: DataFrame, quality: int, limit: int) -> np.ndarray:
-    """The features of at most ``limit`` documents with a label, picked by hash so that reruns agree."""
-    picked = rows.filter(F.col("quality") == quality).orderBy(F.xxhash64("doc_id", "features")).limit(limit)
+def _examples(labelled: DataFrame, limit: int) -> np.ndarray:
+    """The features of at most ``limit`` of the documents, picked by hash so that reruns agree."""
+    lot, total = F.xxhash64("doc_id", "features"), labelled.count()
+    # Thinning out first spares one task the best lots of every partition.
+    picked = labelled.filter(F.pmod(lot, F.lit(max(total, 1))) < 2 * limit).orderBy(lot).limit(limit)
     values, _ = unpack_lists(picked.select("features").toArrow()["features"])
     return values.to_numpy().astype(np.float64).reshape(-1, FEATURE_COUNT)
 
