@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.execution import write_step
 from wardhouse.llm.jaccard_join import drop_near_duplicates
-from wardhouse.llm.quality_classifier import filter_by_classifier
+from wardhouse.llm.quality_classifier import filter_by_classifier, fit_ranker, with_features
 from wardhouse.llm.quality_rules import filter_by_rules
 from wardhouse.llm.queries import pack_documents
 from wardhouse.llm.substring_dedup import remove_repeats
@@ -29,8 +29,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that a ranker accepts, learned from their ``labels``; all, unless both labels occur."""
-    return filter_by_classifier(docs, read_table(spark, sf_dir, "labels"))
+    """Keep the rows that a ranker accepts; all of them, unless the folder's ``labels`` are of both kinds.
+
+    The ranker learns from the folder's raw documents, because the rules have removed most bad examples.
+    """
+    raw, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return filter_by_classifier(docs, fit_ranker(with_features(raw), labels))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
