@@ -2,7 +2,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.helpers import deliver, stopping_at_commit, tuples
+from tests.helpers import bag, deliver, stopping_at_commit, tuples
 from wardhouse.sources.tables import read_table, stored_table
 from wardhouse.streaming import jobs
 from wardhouse.streaming.unbilled import UnbilledWatch

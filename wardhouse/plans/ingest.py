@@ -19,6 +19,7 @@ from wardhouse.session import run_concurrently
 from wardhouse.sources.csv_files import MAX_ROWS_PER_FILE, read_csv, write_csv
 from wardhouse.sources.exports import IS_REJECTED, read_exports
 from wardhouse.sources.schemas import KEYS, SOURCE_COLUMNS, SOURCE_TABLES
+from wardhouse.sources.scratch import ScratchFolder
 from wardhouse.sources.tables import stored_table
 
 logger = logging.getLogger(__name__)
@@ -96,10 +97,8 @@ def tallied(export: DataFrame, table: str) -> Iterator[DataFrame]:
         F.count("*").alias("copies"),
         F.struct(*[F.count(name).alias(name) for name in columns]).alias("filled"),
     )
-    try:
-        yield tally.persist()
-    finally:
-        tally.unpersist()
+    with ScratchFolder(export.sparkSession, "tally") as scratch:
+        yield scratch.keep(tally, table)
 
 
 def quality_report(tally: DataFrame, table: str) -> DataFrame:

@@ -37,7 +37,7 @@ class CsvRecords:
         # Every scan has to split the files alike, also if executors come or go in between.
         spark.conf.set(_SPLITS, spark.conf.get(_SPLITS, None) or spark.sparkContext.defaultParallelism)
         self._scans = {table: _scan(spark.read.text(list(paths[table]), lineSep="\n"), table) for table in paths}
-        self._pages = scratch.keep(self._survey(Folder(spark, root).absolute_path()), "pages")
+        self._pages = scratch.keep(self._find_pages(Folder(spark, root).absolute_path()), "pages")
 
         self._continued = self._stitched = None
         if not self._pages.filter(F.exists("marks", lambda mark: _has(mark["kind"], _OPENS))).isEmpty():
@@ -60,7 +60,7 @@ class CsvRecords:
         single = records.drop("width").join(self._continued, ["file_name", "line_no"], "left_anti")
         return single.unionByName(self._stitched.filter(F.col("target_table").isin(*tables)))
 
-    def _survey(self, root: str) -> DataFrame:
+    def _find_pages(self, root: str) -> DataFrame:
         """One row per page: its file's header, the ``shift`` from positions to line numbers, and its ``marks``."""
         line, quote = F.col("line_text"), self._dialect.quote
         inside = F.concat(F.lit(quote), _without_return(line))
@@ -93,9 +93,9 @@ class CsvRecords:
 
     def _lines(self, tables: Sequence[str]) -> DataFrame:
         pages = self._pages.withColumn("width", F.array_size("header"))
-        is_surveyed = F.col("position").between(F.col("last") - F.col("lines") + 1, F.col("last"))
+        is_known = F.col("position").between(F.col("last") - F.col("lines") + 1, F.col("last"))
         changed = F.raise_error(F.concat("path", F.lit(" changed while it was being read")))
-        line_no = F.when(is_surveyed, F.col("position") + F.col("shift")).otherwise(changed)
+        line_no = F.when(is_known, F.col("position") + F.col("shift")).otherwise(changed)
         lines = union_all(self._scans[table] for table in tables).join(pages, _PAGE, "left")
         return lines.select("file_name", line_no.alias("line_no"), "target_table", "line_text", "width")
 
