@@ -1,10 +1,11 @@
-WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(lower_words) - 2, 2)), lambda i: array_to_string(lower_words[i:i + 3], ' ')
-    )) AS shingle
-    FROM document_words
-    WHERE len(lower_words) > 0
+WITH RECURSIVE places AS (
+    SELECT doc_id, unnest(lower_words) AS word, generate_subscripts(lower_words, 1) AS place FROM document_words
 ),
+windows AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS run
+    FROM places
+),
+shingles AS (SELECT DISTINCT doc_id, array_to_string(run, ' ') AS shingle FROM windows WHERE len(run) = 4 OR place = 1),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
     SELECT a.doc_id, b.doc_id AS other_id, count(*) AS size
