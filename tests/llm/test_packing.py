@@ -1,13 +1,18 @@
 import math
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.helpers import final_plan
+from tests.helpers import final_plan, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from wardhouse.llm.packing import CorpusStatistics, ShardIndex, assemble_sequences, pack_by_retrieval, retrieval_order
+from wardhouse.llm.queries import packing_plan
 from wardhouse.llm.tokenising import DocumentTokenizer
 from wardhouse.llm.vocabularies import tokenizer_file
 
@@ -40,6 +45,32 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark, name, by_word,
     assert "Exchange" not in final_plan(packed)
 
 
+def test_the_plan_holds_the_checksums_of_the_tokenizers_ids_and_needs_little_padding(spark, medium_dir):
+    doc_ids, texts = zip(*tuples(spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text")))
+    encoded = Tokenizer.from_file(str(tokenizer_file(WORD_ENDS))).encode_batch_fast(texts, add_special_tokens=False)
+    ids = {doc_id: np.array([*own.ids, 2], "<u4") for doc_id, own in zip(doc_ids, encoded)}
+
+    pieces = packing_plan(spark, medium_dir).collect()
+    assert all(piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    assert sum(piece.length for piece in pieces) > 0.99 * 4096 * len({piece.sequence_id for piece in pieces})
+
+
+@pytest.fixture(scope="module")
+def both_ways():
+    return [DocumentTokenizer.from_file(tokenizer_file(WORD_ENDS), 2, by_word=by_word) for by_word in (True, False)]
+
+
+SCRAPS = st.characters(max_codepoint=0x52F) | st.sampled_from([*"aS'.<=1 \u0301\u0338İΣ", "re", "<|endoftext|>"])
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(texts=st.lists(st.text() | st.lists(SCRAPS).map("".join), min_size=1))
+def test_going_word_by_word_changes_no_id(both_ways, texts):
+    by_word, whole = (tokenizer.encode(pa.array(texts)) for tokenizer in both_ways)
+    assert by_word.equals(whole)
+
+
 def test_a_window_is_filled_with_the_neighbours_of_its_seed(spark):
     # Made-up texts of four tokens each, on three subjects in turn.
     texts = ["cat dog fox", "red blue green", "one two six", "dog fox pig", "blue pink red", "six ten two", None]

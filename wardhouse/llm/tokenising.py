@@ -1,6 +1,7 @@
 """Token ids by a ``tokenizers`` file, stored as compactly as the vocabulary allows."""
 
 import os
+import string
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -11,18 +12,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from wardhouse.llm.arrays import pack_bytes, unpack_lists
+from wardhouse.llm.arrays import offsets_of, pack_bytes, unpack_lists
 from wardhouse.llm.execution import with_computed
 from wardhouse.llm.vocabularies import PieceCache
 from wardhouse.llm.words import Words
 
+# Latin, Greek and Cyrillic letters. Unicode normalisation never joins two of them.
+_ALPHABETS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+
 
 @dataclass(frozen=True)
 class DocumentTokenizer:
     """A tokenizer's JSON definition, and the id that ends each document.
 
-    ``by_word`` says that the tokenizer drops white space and lets no token span it. Each distinct
-    word is then encoded once, which gives the same ids several times faster.
+    ``by_word`` says that the tokenizer drops white space, and prepares each character regardless of
+    the others before it cuts between letters and other signs. Each distinct word is then encoded once,
+    most of them by the tokenizer's model alone, which gives the same ids many times faster.
     """
 
     definition: str
@@ -32,8 +37,7 @@ class DocumentTokenizer:
     @classmethod
     def from_file(cls, path: Path | str, end_id: int, *, by_word: bool = False) -> Self:
         tokenizer = cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
-        whole, *words = tokenizer._encode(["one two.\n\tthree ", "one", "two.", "three"])
-        if by_word and whole != sum(words, []):
+        if by_word and tokenizer._pre_tokens("one two\n\tthree ") != ["one", "two", "three"]:
             raise ValueError(f"{path} keeps white space, so it cannot encode word by word")
         return tokenizer
 
@@ -49,6 +53,16 @@ class DocumentTokenizer:
     def id_type(self) -> np.dtype:
         return np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text and the end id, as bytes of ``id_type``."""
+        if self.by_word:
+            lists = self._cache.encode(*self._pieces(Words(texts)))
+        else:
+            lists = pa.array(self._encode_fully(texts.fill_null("").to_pylist()), pa.list_(pa.int32()))
+        ids, offsets = unpack_lists(lists)
+        ended = np.insert(ids.to_numpy().astype(self.id_type), offsets[1:], self.end_id)
+        return pack_bytes(ended, offsets + np.arange(len(offsets)))
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -58,21 +72,54 @@ class DocumentTokenizer:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode)
+        return PieceCache(self._encode_pieces)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    @cached_property
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text and the end id, as bytes of ``id_type``."""
-        if self.by_word:
-            words = Words(texts)
-            lists = self._cache.encode(words.strings(), words.offsets)
-        else:
-            lists = pa.array(self._encode(texts.fill_null("").to_pylist()), pa.list_(pa.int32()))
-        ids, offsets = unpack_lists(lists)
-        ended = np.insert(ids.to_numpy().astype(self.id_type), offsets[1:], self.end_id)
-        return pack_bytes(ended, offsets + np.arange(len(offsets)))
+    @cached_property
+    def _prepared_letters(self) -> dict[int, str]:
+        """What the model is given for each letter that the tokenizer leaves inside a word."""
+        if any(token.isalpha() for token in self._added_tokens):
+            return {}
+        probes = {ord(letter): self._pre_tokens(f"a{letter}a") for letter in _ALPHABETS}
+        return {letter: pre_tokens[0][1:-1] for letter, pre_tokens in probes.items() if len(pre_tokens) == 1}
+
+    @cached_property
+    def _ends_letters(self) -> np.ndarray:
+        """For each byte, whether it is punctuation that the tokenizer cuts off the letters before it."""
+        marks = set(string.punctuation).difference(*self._added_tokens)
+        return np.isin(range(256), [ord(mark) for mark in marks if self._pre_tokens(f"a{mark}") == ["a", mark]])
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normaliser.normalize_str(text) if normaliser else text
+        return [pre_token for pre_token, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _pieces(self, words: Words) -> tuple[pa.Array, np.ndarray]:
+        """The words, with punctuation cut off ASCII letters so that fewer are distinct, and each text's offset."""
+        data, bounds = words.data[~words.is_blank], offsets_of(words.ends - words.starts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+        is_cut[after_letters] = self._ends_letters[data[after_letters]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return pack_bytes(data, cuts).view(pa.large_string()), np.searchsorted(cuts, bounds[words.offsets])
+
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        tokenize, letters = self._tokenizer.model.tokenize, self._prepared_letters
+        is_plain = set(map(chr, letters)).issuperset
+        others = [piece for piece in pieces if not is_plain(piece)]
+        encoded = dict(zip(others, self._encode_fully(others), strict=True))
+        return [
+            encoded[piece] if piece in encoded else [token.id for token in tokenize(piece.translate(letters))]
+            for piece in pieces
+        ]
+
+    def _encode_fully(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def with_token_ids(docs: DataFrame, tokenizer: DocumentTokenizer) -> DataFrame:
@@ -84,4 +131,4 @@ def with_token_ids(docs: DataFrame, tokenizer: DocumentTokenizer) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         return {"ids": shared.value.encode(texts)}
 
-    return with_computed(docs, encode, ["text"], "ids binary", 4 << 20)
+    return with_computed(docs, encode, ["text"], "ids binary", slice_bytes=4 << 20)
