@@ -1,21 +1,30 @@
-"""A warehouse run for two days in one folder. Its files and feed rows are made up for the test."""
+"""Chains of jobs on one folder. The files and feed rows here are made up for the tests."""
 
 from threading import Event
 
 import pytest
 
 from tests.exports import RUN_DATE, write_exports
-from tests.helpers import bag, deliver, stopping_at_commit
+from tests.helpers import bag, deliver, stopping_at_commit, tuples
 from wardhouse.maintenance.jobs import refresh_visit_fact
 from wardhouse.plans.jobs import run_all
 from wardhouse.plans.landing import BulkLoad
-from wardhouse.schedule import scheduled_run
+from wardhouse.schedule import load_cleaned_exports, scheduled_run
 from wardhouse.sources.tables import stored_table
 from wardhouse.streaming.jobs import follow_visit_feed
 from wardhouse.streaming.runner import repeat
 
 
-def test_no_job_erases_the_rows_of_another(spark, tmp_path):
+def test_cleaned_exports_land_with_their_lineage_and_control_totals(spark, tmp_path):
+    exports, folders = write_exports(tmp_path / "exports"), (str(tmp_path / name) for name in ("cleaned", "data"))
+    totals = {name: tuple(rest) for name, *rest in tuples(load_cleaned_exports(spark, exports, *folders, RUN_DATE))}
+
+    texts = "B1V1P1OPDSelf-PayOverdueBank Card2023-04-07 08:00:00", "B2V2IPDPublic AidPaidBank Card2023-11-02 08:00:00"
+    assert totals["BILLING"] == ("billing.csv", "2024-12-31", "1.0.0", 2, 2, sum(map(len, texts)))
+    assert totals["DEPARTMENTS"] == (None, None, None, 1, 0, len("E1eye clinicAnnexD12021-01-01"))
+
+
+def test_no_job_erases_the_rows_of_another_in_two_days(spark, tmp_path):
     exports, inbox, data_dir = write_exports(tmp_path / "exports"), tmp_path / "inbox", str(tmp_path / "data")
     fact = stored_table(spark, data_dir, "fact_visits")
     exported = [("V2", "Completed"), ("V2", "Pending")]

@@ -64,7 +64,8 @@ def compact(table: VersionedTable, small_bytes: int = SMALL_FILE_BYTES) -> Versi
     files = file_names(table.read_files(base).filter(touched_by_upserts(base) | (F.col("_file_size") < small_bytes)))
     if len(files) < 2 and not base.upserts:
         return base
-    return table.rewrite(base, files, pack(table.read(base, files)), "compact")
+    rows = table.read(base, files)
+    return table.rewrite(base, files, rows if base.cluster_by else pack(rows), "compact")
 
 
 def delete_rows(table: VersionedTable, condition: Column, at: datetime | None = None) -> Version:

@@ -34,7 +34,7 @@ def describe_history(table: VersionedTable, newest: int | None = RECENT_VERSIONS
 
 
 def count_by_version(table: VersionedTable, numbers: range, **conditions: Column) -> DataFrame:
-    """For each ``version_no``, the rows that meet each condition. A version without rows is left out.
+    """For each ``version_no``, the rows that meet each condition.
 
     Versions that differ by upserts share their files, so a whole run of them is counted in one scan.
     """
@@ -48,7 +48,8 @@ def count_by_version(table: VersionedTable, numbers: range, **conditions: Column
         lifetimes = stored.groupBy(since, until).agg(*counts).filter("since < until")
         return lifetimes.withColumn("version_no", F.explode(F.sequence("since", F.col("until") - 1)))
 
-    runs = union_all(map(count_run, starts, [*starts[1:], numbers.stop]))
+    all_versions = literal_rows(table.spark, ({"version_no": number} for number in numbers), "version_no int")
+    runs = union_all([all_versions, *map(count_run, starts, [*starts[1:], numbers.stop])])
     return runs.groupBy("version_no").agg(*[total(name).alias(name) for name in conditions])
 
 

@@ -148,9 +148,8 @@ def expire_with_report(table: VersionedTable, now: datetime, retention_days: int
 
     counts = count(range(table.oldest_retained(), table.current().number + 1))
     counts = counts.unionByName(kept.read()).distinct() if kept.exists() else counts
-    figures = [F.coalesce(name, F.when(F.col("retained"), 0)).alias(name) for name in ("row_count", "completed_rows")]
     listed = describe_history(table, newest=None).join(counts, "version_no", "left")
-    return listed.select("version_no", "committed_at", *figures, "retained")
+    return listed.select("version_no", "committed_at", "row_count", "completed_rows", "retained")
 
 
 def _fact_rows(visits: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -18,7 +18,7 @@ from wardhouse.operators.frames import drop_null_keys, trim_strings, union_all
 from wardhouse.session import run_concurrently
 from wardhouse.sources.csv_files import MAX_ROWS_PER_FILE, read_csv, write_csv
 from wardhouse.sources.exports import IS_REJECTED, read_exports
-from wardhouse.sources.schemas import KEYS, SOURCE_COLUMNS, SOURCE_TABLES
+from wardhouse.sources.schemas import INGEST_DATES, KEYS, SOURCE_COLUMNS, SOURCE_TABLES
 from wardhouse.sources.scratch import ScratchFolder
 from wardhouse.sources.tables import stored_table
 
@@ -52,15 +52,6 @@ def stamp_audit(rows: DataFrame, source_file: str, run_date: date) -> DataFrame:
     )
 
 
-# The columns that ingest reads as dates.
-_DATE_COLUMNS = {
-    "patients": ("dob", "effective_date"),
-    "appointments": ("visit_date",),
-    "lab_results": ("test_date",),
-    "billing": ("billing_date",),
-}
-
-
 def _business_rules(table: str, run_date: date) -> dict[str, Column]:
     """The columns that ingest validates or derives. Unlike staging, it compares labels in their exact case."""
     match table:
@@ -132,7 +123,7 @@ def clean(tally: DataFrame, table: str, run_date: date) -> DataFrame:
     """
     earliest = drop_null_keys(tally, [KEYS[table]]).select(KEYS[table], "earliest.*").select(*SOURCE_COLUMNS[table])
     stamped = stamp_audit(trim_strings(earliest), f"{table}.csv", run_date)
-    dated = stamped.withColumns({name: lenient_date(name) for name in _DATE_COLUMNS.get(table, ())})
+    dated = stamped.withColumns({name: lenient_date(name) for name in INGEST_DATES.get(table, ())})
     return dated.withColumns(_business_rules(table, run_date))
 
 

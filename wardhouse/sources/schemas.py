@@ -57,6 +57,14 @@ SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 SOURCE_COLUMNS = {table: tuple(schema.names) for table, schema in SOURCE_SCHEMAS.items()}
 KEYS = {table: columns[0] for table, columns in SOURCE_COLUMNS.items()}
 
+# The text columns that ingest turns into dates.
+INGEST_DATES = {
+    "patients": ("dob", "effective_date"),
+    "appointments": ("visit_date",),
+    "lab_results": ("test_date",),
+    "billing": ("billing_date",),
+}
+
 AUDIT_COLUMNS = ("_source_file", "_ingestion_date", "_ingest_ver")
 TABLES_WITHOUT_LINEAGE = ("departments",)
 

@@ -1,5 +1,7 @@
 """Jobs on the stream of raw lab results."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,8 +43,9 @@ def count_daily_labs(
     is_late = F.col("test_date") < F.col("oldest_on_time")
 
     def update(batch: Batch) -> None:
-        if not batch.is_new_to(counts) or not (first_open := batch.rows.agg(F.min("oldest_on_time")).first()[0]):
+        if not batch.is_new_to(counts):
             return
+        first_open = batch.rows.agg(F.min("oldest_on_time")).first()[0] or date.min
         firsts = {"seen_in": F.lit(batch.number), "abnormal_in": F.when(F.col("is_abnormal"), batch.number)}
         still_open = [seen.read().filter(F.col("test_date") >= day_literal(first_open))] if seen.exists() else []
         tests = union_all([batch.rows.filter(~is_late).withColumns(firsts), *still_open]).groupBy(*_DAY, "lab_id")
