@@ -80,6 +80,20 @@ def test_one_region_is_divided_again_and_again_and_no_pair_is_lost_or_doubled(sp
     assert not count_links or counts == [sum(1 + node % 3 for node in partners) for partners in expected]
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_large_group_of_near_copies_is_linked_without_comparing_a_pair(spark, count_links):
+    class WithoutPairs(MetricJoin):
+        def _join_tile(self, tile):
+            raise AssertionError("pairs were compared")
+
+    # Each set has four of 150 shingles replaced, as by one changed word.
+    own = "array_except(sequence(0L, 149L), sequence(id % 147, id % 147 + 3)) || sequence(-4 * id - 4, -4 * id - 1)"
+    region = spark.range(5000).selectExpr("0 AS region", "id AS node", "1L AS copies", f"{own} AS shingles")
+    with ScratchFolder(spark, "test") as scratch:
+        links = WithoutPairs(85, count_links).join(scratch, region)
+        assert bag(links.select("root", "links")) == {(0, 4999): 5000}
+
+
 def test_the_first_row_of_each_group_stays_unchanged(spark):
     text, other = prose(1, 100), prose(2, 100)
     staying = [(2, f"{text} more"), (None, other), (7, None), (8, " "), (9, prose(3, 100))]

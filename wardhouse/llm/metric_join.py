@@ -10,7 +10,8 @@ somewhere else and are not compared, so every pair is decided in exactly one pla
 """
 
 from dataclasses import dataclass
-from itertools import count
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ CAPACITY = 1 << 20
 
 _PIVOT_CANDIDATES = 16
 
-# Pivots are farther apart than this. Cell 0 belongs to an imaginary pivot at this distance from
+# Candidates this close share a pivot. Cell 0 belongs to an imaginary pivot at this distance from
 # everything, so that a set far from all real pivots is not on the boundary of all their cells.
 _PIVOT_SPACING = 0.5
 
@@ -90,11 +91,13 @@ class MetricJoin:
 
     def _split(self, regions: DataFrame, level: int) -> DataFrame:
         """Put each set into its nearest pivot's cell, and into the later cells in whose windows it lies."""
-        place = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("node", F.lit(level))))
-        drawn = regions.withColumn("place", place).filter(F.col("place") <= _PIVOT_CANDIDATES)
-        in_order = F.sort_array(F.collect_list(F.struct("place", "shingles")))["shingles"]
-        candidates = drawn.groupBy("region").agg(in_order.alias("pivots"))
-        pivots = with_computed(candidates, _choose_pivots, ["pivots"], "pivots array<array<long>>")
+        # Each candidate is drawn by an aggregate of its own, so a large region's draw is spread over tasks.
+        lot = F.xxhash64("node", F.lit(level))
+        urns = regions.groupBy("region", F.pmod(lot, F.lit(_PIVOT_CANDIDATES)))
+        drawn = urns.agg(F.min_by("shingles", lot).alias("set"))
+        candidates = drawn.groupBy("region").agg(F.sort_array(F.collect_list("set")).alias("pivots"))
+        choose = partial(_choose_pivots, by_consensus=self.count_links)
+        pivots = with_computed(candidates, choose, ["pivots"], "pivots array<array<long>>")
 
         size = F.size("shingles")
         shared = F.transform("pivots", lambda pivot: F.size(F.array_intersect("shingles", pivot)))
@@ -175,18 +178,27 @@ def _loads(cells: DataFrame) -> DataFrame:
     return loads.withColumn("parent_load", parent_load).filter("has_pairs").drop("parent", "home_load", "has_pairs")
 
 
-def _choose_pivots(candidate_lists: pa.Array) -> dict[str, pa.Array]:
-    """Of each region's candidates, the most central one of every cluster."""
+def _choose_pivots(candidate_lists: pa.Array, by_consensus: bool) -> dict[str, pa.Array]:
+    """A pivot for each cluster among a region's candidates: its most central set, or the shingles that most hold.
+
+    The consensus of near copies is their unedited original, and so half as far from each as they are
+    from one another. But it need not be one of the sets, and so it cannot connect them.
+    """
     candidates, offsets = unpack_lists(candidate_lists)
-    chosen = [[] for _ in candidate_lists]
-    for pivots, start, end in zip(chosen, offsets, offsets[1:]):
+    pivots, ends = [], [0]
+    for start, end in pairwise(offsets):
         similarities = np.divide(*_overlaps(candidates[start:end]))
         is_free = np.ones(end - start, bool)
-        for place in np.argsort(-similarities.sum(axis=1), kind="stable"):
-            if is_free[place]:
-                pivots.append(start + place)
-                is_free &= 1 - similarities[place] > _PIVOT_SPACING
-    return {"pivots": pack_lists(candidates.take(np.concatenate(chosen)), offsets_of(list(map(len, chosen))))}
+        for centre in np.argsort(-similarities.sum(axis=1), kind="stable"):
+            if is_free[centre]:
+                cluster = np.flatnonzero(is_free & (1 - similarities[centre] <= _PIVOT_SPACING))
+                voters = cluster if by_consensus else np.array([centre])
+                shingles, votes = np.unique(candidates.take(start + voters).flatten(), return_counts=True)
+                pivots.append(shingles[2 * votes > len(voters)])
+                is_free[cluster] = False
+        ends.append(len(pivots))
+    sets = pack_lists(np.concatenate(pivots), offsets_of([len(pivot) for pivot in pivots]))
+    return {"pivots": pack_lists(sets, np.array(ends))}
 
 
 def _overlaps(sets: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
