@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardhouse.llm.execution import ship_package
+from wardhouse.llm.execution import prepare_workers
 
 TURN_MARK, ROLE_END, TURN_END = "###", ": ", "</turn>"
 
@@ -91,7 +91,7 @@ def audit_conversations(parts: DataFrame) -> DataFrame:
     and ``loss_sha256`` the ``loss_chars`` code points under the mask. A digest cannot be taken in
     pieces, so a conversation's parts stream through one task, which holds a batch of them at a time.
     """
-    ship_package(parts.sparkSession)
+    prepare_workers(parts.sparkSession)
     turns = read_turns("formatted")
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     restored = parts.select(

@@ -21,13 +21,23 @@ from wardhouse.sources.scratch import ScratchFolder
 SLICE_BYTES = 1 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application, by way of the shared folder."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, and send them small batches unless told otherwise.
+
+    A task holds several copies of a batch outside the JVM's heap, and by default a batch may be 64 MB.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, None) or "12m")
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Send this library to the executors, once per application, by way of the shared folder."""
     context, root = spark.sparkContext, Path(wardhouse.__file__).parent
     with _shipping:
         # A library that was itself loaded from an archive has been shipped by spark-submit.
@@ -71,7 +81,7 @@ def with_computed(
     first input is text, it sees about ``slice_bytes`` of whole texts at a time. Other columns never
     leave the JVM, so Spark still prunes them and pushes their filters down.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
@@ -93,7 +103,7 @@ def map_slices(
     rows: DataFrame, compute: Callable[..., Mapping[str, object]], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Like ``with_computed``, but ``compute`` gets every column, and any number of new rows replace the old."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import offsets_of, owners_of, pack_lists, ranges, unpack_lists
-from wardhouse.llm.execution import ship_package, write_step
+from wardhouse.llm.execution import prepare_workers, write_step
 from wardhouse.sources.scratch import ScratchFolder
 
 _INDEX = "shard long, vec_ids array<long>, maxima array<long>, minima array<long>, forward array<long>"
@@ -74,7 +74,7 @@ def search_top_k(
 
 def build_index(vectors: DataFrame, shards: int, block_size: int) -> DataFrame:
     """One row for each block: its shard, its ids, the extremes of each term, and its vectors end to end."""
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
 
     def index_shard(rows: pa.Table) -> pa.Table:
         matrix = _matrix(rows["vector"])
