@@ -79,30 +79,33 @@ def _digest() -> Column:
 def _grouped_texts(docs: DataFrame, shingle_words: int, join: MetricJoin) -> DataFrame:
     """One row for each distinct text, with its component, its links, and whether it is the component's first."""
     with ScratchFolder(docs.sparkSession, "jaccard") as scratch:
-        # A share of all possible shingles is enough to show that most texts have too many of their own.
-        probed = _with_shingles(docs.select("doc_id", "text"), shingle_words, share=min(1.6 * join.radius, 1))
-        texts = probed.groupBy(_digest()).agg(
-            F.min("doc_id").alias("first_id"),
-            F.count("*").alias("copies"),
-            F.first("n_shingles").alias("n_shingles"),
-            F.first("shingles").alias("probes"),
-        )
-        texts = write_step(scratch, texts.withColumn("node", F.monotonically_increasing_id()), "texts")
-
-        suspects = write_step(scratch, _suspects(texts, join.percent), "suspects")
+        texts = _distinct_texts(scratch, docs, shingle_words, join)
+        suspects = texts.filter("may_link").select("digest", "node", "copies")
         fetched = lookup_join(docs.select(_digest(), "text"), suspects, ["digest"], "inner").dropDuplicates(["node"])
         sets = write_step(scratch, _with_shingles(fetched, shingle_words).select("node", "copies", "shingles"), "sets")
         links = join.join(scratch, sets.join(_first_regions(scratch, sets, join.percent), "node"))
         return write_step(ScratchFolder(docs.sparkSession, "duplicates"), _label(texts, links), "texts")
 
 
-def _suspects(texts: DataFrame, percent: int) -> DataFrame:
-    """The texts that may have a link, because few enough of their probes occur nowhere else."""
-    holders = texts.select("node", F.explode("probes").alias("shingle")).groupBy("shingle")
-    unique = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node")).filter("holders = 1")
-    counted = texts.filter("n_shingles > 0").join(unique.groupBy("node").count(), "node", "left")
-    may_link = 100 * (F.col("n_shingles") - F.coalesce("count", F.lit(0))) >= percent * F.col("n_shingles")
-    return counted.filter(may_link).select("digest", "node", "copies")
+def _distinct_texts(scratch: ScratchFolder, docs: DataFrame, shingle_words: int, join: MetricJoin) -> DataFrame:
+    """A ``node`` for each distinct text, which ``may_link`` if few enough of its shingles prove to be its own."""
+    # A share of all possible shingles is enough to show that most texts have too many of their own.
+    probed = _with_shingles(docs.select("doc_id", "text"), shingle_words, share=min(1.6 * join.radius, 1))
+    texts = probed.groupBy(_digest()).agg(
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("copies"),
+        F.first("n_shingles").alias("n_shingles"),
+        F.first("shingles").alias("probes"),
+    )
+    with ScratchFolder(docs.sparkSession, "probes") as brief:
+        texts = write_step(brief, texts.withColumn("node", F.monotonically_increasing_id()), "texts")
+        holders = texts.select("node", F.explode("probes").alias("shingle")).groupBy("shingle")
+        unique = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node")).filter("holders = 1")
+        counted = texts.drop("probes").join(unique.groupBy("node").count(), "node", "left")
+
+        size = F.col("n_shingles")
+        may_link = (size > 0) & (100 * (size - F.coalesce("count", F.lit(0))) >= join.percent * size)
+        return write_step(scratch, counted.withColumn("may_link", may_link).drop("count"), "texts")
 
 
 def _first_regions(scratch: ScratchFolder, sets: DataFrame, percent: int) -> DataFrame:
