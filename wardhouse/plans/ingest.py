@@ -149,13 +149,20 @@ def run_ingest(
     """
     exports = read_exports(spark, source_dir, tables)
 
+    def store_cleaned(table: str, tally: DataFrame) -> DataFrame:
+        cleaned = stored_table(spark, output_dir, f"cleaned_{table}")
+        return cleaned.read(cleaned.replace(clean(tally, table, run_date), file_format="csv"))
+
+    def store_report(table: str, tally: DataFrame) -> DataFrame:
+        stored = stored_table(spark, output_dir, f"quality_{table}")
+        report = stored.read(stored.replace(quality_report(tally, table)))
+        _warn_of_rejects(report)
+        return report
+
     def ingest(table: str) -> Ingested:
-        cleaned, report = (stored_table(spark, output_dir, f"{kind}_{table}") for kind in ("cleaned", "quality"))
         with tallied(exports[table], table) as tally:
-            rows = cleaned.read(cleaned.replace(clean(tally, table, run_date), file_format="csv"))
-            quality = report.read(report.replace(quality_report(tally, table)))
-        _warn_of_rejects(quality)
-        return Ingested(rows, quality)
+            jobs = [partial(store, table, tally) for store in (store_cleaned, store_report)]
+            return Ingested(*run_concurrently(spark, jobs))
 
     return dict(zip(tables, run_concurrently(spark, [partial(ingest, table) for table in tables]), strict=True))
 
