@@ -3,7 +3,9 @@ from collections import Counter
 
 import pytest
 
+from tests.helpers import final_plan
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words_in
+from wardhouse.llm import substring_dedup
 from wardhouse.llm.substring_dedup import remove_repeats
 
 
@@ -55,6 +57,19 @@ def test_repeats_are_maximal_and_the_rest_of_the_row_stays_as_it_was(spark):
     ]
 
 
+def test_fetching_passages_and_extending_share_one_shuffle_of_the_texts(spark, sample_dir, configure, monkeypatch):
+    plans, write_step = {}, substring_dedup.write_step
+
+    def noting_the_plan(scratch, rows, name):
+        plans[name] = final_plan(rows.select("*"))
+        return write_step(scratch, rows, name)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(substring_dedup, "write_step", noting_the_plan)
+    remove_repeats(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    assert plans["extended"].count("ReadSchema: struct<doc_id:bigint,text:string>") == 1
+
+
 def test_an_anchor_longer_than_a_repeat_is_refused(spark):
     with pytest.raises(ValueError, match="an anchor must have"):
         remove_repeats(documents(spark, []), 5, 6)

@@ -48,9 +48,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int | Non
     anchor_words = anchor_words or (min_words + 1) // 2
     if not 1 <= anchor_words <= min_words:
         raise ValueError(f"an anchor must have from 1 to {min_words} words, not {anchor_words}")
-    keyed = docs.select(
-        "text", F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("document")
-    )
+    details = F.struct("*").withField("text", F.lit("")).alias("document")
+    keyed = docs.select("text", F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), details)
     spans = _repeated_spans(keyed.drop("document").dropna(), min_words, anchor_words)
     schema = f"text string, n_words long, n_removed long, removed {_SPANS}"
     cut = with_computed(lookup_join(keyed, spans, _DOCUMENT), _cut, ["text", "spans"], schema)
@@ -64,8 +63,9 @@ def _repeated_spans(texts: DataFrame, min_words: int, anchor_words: int) -> Data
     """The ``spans`` to remove, which may overlap, for each document that has any."""
     with ScratchFolder(texts.sparkSession, "seeds") as scratch:
         chains = _chain_seeds(scratch, texts, min_words, anchor_words)
-        passages = write_step(scratch, _with_passages(chains, texts, min_words, anchor_words), "passages")
 
+        # Fetching the passages and extending the matches are one step, and so share one shuffle of the texts.
+        passages = _with_passages(chains, texts, min_words, anchor_words)
         chain = F.struct("start", "end", "is_later", "passage_start", "passage")
         chained = passages.groupBy(_DOCUMENT).agg(F.collect_list(chain).alias("chains"))
         schema = f"matches {_SPANS}, unsettled array<struct<start: int, head: long, whole: long>>"
@@ -105,14 +105,17 @@ def _chain_seeds(scratch: ScratchFolder, texts: DataFrame, min_words: int, ancho
 
 def _with_passages(chains: DataFrame, texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """Give each chain the origin's words opposite it, and the position that the first of them faces."""
-    wanted = chains.groupBy(_ORIGIN).agg(F.collect_set("page").alias("pages"))
-    sources = lookup_join(texts.withColumnsRenamed(dict(zip(_DOCUMENT, _ORIGIN))), wanted, _ORIGIN, "inner")
+    # The texts keep their column names for the join, or Spark would not see that it can reuse their shuffle.
+    as_documents = [F.col(origin).alias(name) for origin, name in zip(_ORIGIN, _DOCUMENT, strict=True)]
+    wanted = chains.groupBy(as_documents).agg(F.collect_set("page").alias("pages"))
+    sources = lookup_join(texts, wanted, _DOCUMENT, "inner")
     page_start = F.greatest(F.col("page") * _PAGE_WORDS - (min_words - anchor_words), F.lit(0))
     page_words = F.slice("words", page_start + 1, _PAGE_WORDS + 2 * min_words - anchor_words)
     pages = (
         sources.withColumn("words", words_of("text"))
         .withColumn("page", F.explode("pages"))
-        .select(*_ORIGIN, "page", F.concat_ws(" ", page_words).alias("page_text"))
+        .select(*_DOCUMENT, "page", F.concat_ws(" ", page_words))
+        .toDF(*_ORIGIN, "page", "page_text")
         .distinct()
     )
 
