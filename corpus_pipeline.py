@@ -47,7 +47,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. Rows with nothing to cut, null texts among them, stay as they are.
     """
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("document")), min_words=50)
+    details = F.struct("*").withField("text", F.lit("")).alias("document")
+    cut = remove_repeats(docs.select("doc_id", "text", details), min_words=50)
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
