@@ -1,4 +1,5 @@
 import base64
+import hashlib
 
 import pyarrow as pa
 import pytest
@@ -6,9 +7,10 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import frame, tuples
+from tests.helpers import bag, frame, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from wardhouse.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts, serialise_model
+from wardhouse.llm.queries import byte_bpe_round_trip
 from wardhouse.llm.vocabularies import tokenizer_file
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -33,10 +35,21 @@ def test_odd_rows_are_encoded_as_tiktoken_does_and_decoded_exactly(spark, encode
     rows = tuples(decode_ids(encode_texts(docs, bpe), bpe))
 
     assert len(rows) == 2 * len(texts)
+    assert tuples(encode_texts(docs, bpe, round_trip=True)) == rows
     for _, text, ids, decoded in rows:
         assert (ids, decoded) == (expected.encode_ordinary(text or ""), (text or "").encode())
 
 
+def test_the_report_holds_the_digests_of_tiktokens_ids_and_of_the_texts(spark, encoders, medium_dir):
+    def expected(doc_id, text):
+        ids = encoders[1].encode_ordinary(text)
+        digests = [hashlib.sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text)]
+        return doc_id, len(ids), *digests
+
+    docs = tuples(spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text"))
+    assert bag(byte_bpe_round_trip(spark, medium_dir)) == bag(expected(*row) for row in docs)
+
+
 @settings(database=None, deadline=None)
 @given(texts=st.lists(st.text() | st.text("as' 1\n\t.é"), min_size=1))
 def test_any_text_is_encoded_as_tiktoken_does(encoders, texts):

@@ -97,14 +97,21 @@ class ByteBpe:
         return pc.binary_join(pack_lists(tokens, offsets), b"")
 
 
-def encode_texts(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
+def encode_texts(docs: DataFrame, bpe: ByteBpe, *, round_trip: bool = False) -> DataFrame:
     """Add or replace ``ids``, the tokens of the whole ``text``, without a shuffle.
 
     A null or empty text has no ids, and no string is a special token. Rows are encoded one by one,
-    so other columns may hold anything.
+    so other columns may hold anything. ``round_trip`` also adds ``decoded``, as ``decode_ids`` would,
+    but without a second Python worker for each task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
-    return with_computed(docs, lambda texts: {"ids": shared.value.encode(texts)}, ["text"], "ids array<int>", 2 << 20)
+
+    def encode(texts: pa.Array) -> dict[str, pa.Array]:
+        ids = shared.value.encode(texts)
+        return {"ids": ids, "decoded": shared.value.decode(ids)} if round_trip else {"ids": ids}
+
+    schema = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
+    return with_computed(docs, encode, ["text"], schema, slice_bytes=2 << 20)
 
 
 def decode_ids(rows: DataFrame, bpe: ByteBpe) -> DataFrame:

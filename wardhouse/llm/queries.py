@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
+from wardhouse.llm.byte_bpe import ByteBpe, encode_texts
 from wardhouse.llm.jaccard_join import jaccard_join
 from wardhouse.llm.license_scan import license_report
 from wardhouse.llm.lm_scoring import score_texts, train_language_model
@@ -33,8 +33,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_words: int = 13) -
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens, and digests of its ids and of the bytes that they decode to."""
     bpe = ByteBpe.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), bpe).select("doc_id", "ids")
-    return decode_ids(encoded, bpe).select(
+    return encode_texts(read_table(spark, data_dir, "documents"), bpe, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
