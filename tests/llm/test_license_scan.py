@@ -3,6 +3,7 @@
 import random
 import re
 import textwrap
+from collections import Counter
 from itertools import pairwise
 
 from tests.helpers import bag, final_plan, tuples
@@ -21,12 +22,28 @@ def test_size_bounds_lose_no_match_that_brute_force_finds(spark):
     lines += [f"{template.text} {prose(n, n)}" for template in TEMPLATES[20:40] for n in range(8)]
 
     expected = []
-    for doc_id, own in enumerate(map(bigrams_in, lines)):
-        rank, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in templates)
-        expected += [(doc_id, 1, name, -rank)] if -rank >= 0.8 else []
+    for doc_id, line in enumerate(lines):
+        sentences = re.split(r"[.!?] +(?=\S)", line)
+        parts = [("sentence", place, part) for place, part in enumerate(sentences, start=1) if len(sentences) > 1]
+        for scope, position, passage in [("line", 1, line), *parts]:
+            own = bigrams_in(passage)
+            rank, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in templates)
+            expected += [(doc_id, scope, position, name, -rank)] if -rank >= 0.8 else []
     found = find_licenses(documents(spark, enumerate(f"{prose(0, 40)}\n{line}\n{prose(1, 200)}" for line in lines)))
-    assert bag(found.select("doc_id", "position", "license", "dice")) == bag(expected)
-    assert 100 < len(expected) < len(lines) - 100
+    assert bag(found.select("doc_id", "scope", "position", "license", "dice")) == bag(expected)
+    scopes = Counter(scope for _, scope, *_ in expected)
+    assert 100 < scopes["line"] < len(lines) - 100 and scopes["sentence"] > 100
+
+
+def test_a_notice_is_found_among_the_other_sentences_of_its_line(spark):
+    rows = [
+        (1, f"{prose(1, 30)}.\r\nCopyright 2031 Nobody and Partners Ltd. All rights reserved. \r\n"),
+        (2, f"{prose(2, 5000)}! Licensed under the Apache License, Version 2.0.\t{prose(3, 5000)}"),
+        (3, "Released under the MIT License. "),
+    ]
+    assert bag(find_licenses(documents(spark, rows)).select("doc_id", "scope", "position", "license")) == bag(
+        [(1, "sentence", 2, "LicenseRef-All-Rights-Reserved"), (2, "sentence", 1, "Apache-2.0"), (3, "line", 0, "MIT")]
+    )
 
 
 def test_a_wrapped_licence_is_found_as_a_file_and_inside_a_longer_text(spark):

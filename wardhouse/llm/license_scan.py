@@ -19,14 +19,17 @@ MAX_TEMPLATE_CHARS = 20_000_000
 # The hash tells apart rows that share an id.
 _PASSAGE = ["doc_id", "text_hash", "scope", "position"]
 
+_SENTENCE_BREAK, _PARAGRAPH_BREAK = r"[.!?][ \t]+(?=\S)", r"\n[ \t\r\n]*\n"
+
 
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, percent: int = 80) -> DataFrame:
     """The passages whose Dice coefficient with some template is at least ``percent``, with the best ``license``.
 
-    Passages are every line, every paragraph of several lines, and every text of several paragraphs;
-    ``scope`` says which, and ``position`` counts them from 0. They are compared in lower case, by their
-    runs of letters and digits, with "licence" spelled "license". Of equally good licences the first by
-    name wins. A null text, or one of a single word, has no match, and repeated rows count once.
+    Passages are every line, every sentence that shares its line with another, every paragraph of several
+    lines, and every text of several paragraphs; ``scope`` says which, and ``position`` counts them from 0.
+    They are compared in lower case, by their runs of letters and digits, with "licence" spelled "license".
+    Of equally good licences the first by name wins. A null text, or one of a single word, has no match,
+    and repeated rows count once.
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _normalised("text").alias("text"))
     bigrams = _bigrams(keyed.select("doc_id", "text_hash", F.inline(_passages(F.col("text")))), _PASSAGE)
@@ -74,9 +77,8 @@ def _normalised(text: str) -> Column:
 
 
 def _passages(text: Column) -> Column:
-    """Structs of scope, position and passage. A longer passage that repeats a shorter one is left out."""
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    paragraph_break = r"\n[ \t\r\n]*\n"
+    """Structs of scope, position and passage. A passage that only repeats a line or a paragraph is left out."""
+    trimmed, lines = F.btrim(text, F.lit(" \t\r\n")), F.split(text, "\n")
 
     def numbered(scope: str, parts: Column) -> Column:
         return F.transform(
@@ -84,11 +86,14 @@ def _passages(text: Column) -> Column:
             lambda part, at: F.struct(F.lit(scope).alias("scope"), at.alias("position"), part.alias("passage")),
         )
 
-    paragraphs = numbered("paragraph", F.split(trimmed, paragraph_break))
+    by_line = F.transform(lines, lambda line: F.split(line, _SENTENCE_BREAK))
+    sentences = F.flatten(F.transform(by_line, lambda own: F.when(F.size(own) > 1, own).otherwise(F.lit([""]))))
+    paragraphs = numbered("paragraph", F.split(trimmed, _PARAGRAPH_BREAK))
     return F.concat(
-        numbered("line", F.split(text, "\n")),
+        F.filter(numbered("sentence", sentences), lambda part: part["passage"] != ""),
+        numbered("line", lines),
         F.filter(paragraphs, lambda part: part["passage"].contains("\n")),
-        F.filter(numbered("text", F.array(trimmed)), lambda part: part["passage"].rlike(paragraph_break)),
+        F.filter(numbered("text", F.array(trimmed)), lambda part: part["passage"].rlike(_PARAGRAPH_BREAK)),
     )
 
 
