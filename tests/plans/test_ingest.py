@@ -7,6 +7,7 @@ from tests.exports import RUN_DATE, write_exports
 from tests.helpers import bag, tuples
 from wardhouse.plans import jobs
 from wardhouse.plans.ingest import ingest_table
+from wardhouse.sources.schemas import SOURCE_COLUMNS
 from wardhouse.sources.tables import read_table
 
 
@@ -63,6 +64,13 @@ def test_the_stored_quality_report_describes_the_rows_as_read(spark, exports, tm
     }
 
 
+def test_an_export_without_records_is_reported_as_empty(spark, tmp_path):
+    (tmp_path / "doctors.csv").write_text(",".join(SOURCE_COLUMNS["doctors"]))
+    doctors = ingest_table(spark, str(tmp_path), str(tmp_path / "output"), "doctors", RUN_DATE)
+    assert doctors.cleaned.isEmpty()
+    assert tuple(doctors.report.first()) == ("doctors", 0, 0, 0, {}, 0)
+
+
 def test_a_second_run_replaces_the_outputs_and_gives_the_same_report(spark, exports, tmp_path):
     expected = [
         ("patients", 4, 1, 1, 2, 0),

@@ -1,25 +1,23 @@
 """Ingest: from the CSV exports of the source systems to cleaned, stamped CSV files."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.aggregates import total
 from wardhouse.functions.dates import age_by_days, day_literal, quarter_label
 from wardhouse.functions.parsing import lenient_date
 from wardhouse.functions.rules import age_group, bounded_or_null, collection_risk, flag_int, known_gender
-from wardhouse.operators.frames import drop_null_keys, trim_strings, union_all
+from wardhouse.operators.frames import drop_null_keys, literal_rows, trim_strings, union_all
 from wardhouse.session import run_concurrently
 from wardhouse.sources.csv_files import MAX_ROWS_PER_FILE, read_csv, write_csv
 from wardhouse.sources.exports import IS_REJECTED, read_exports
 from wardhouse.sources.schemas import INGEST_DATES, KEYS, SOURCE_COLUMNS, SOURCE_TABLES
-from wardhouse.sources.scratch import ScratchFolder
 from wardhouse.sources.tables import stored_table
 
 logger = logging.getLogger(__name__)
@@ -27,6 +25,11 @@ logger = logging.getLogger(__name__)
 # The version of the cleaning rules, stamped on every row.
 INGEST_VERSION = "1.0.0"
 
+_REPORT = (
+    "table_name string, total_rows long, null_keys long, duplicate_ids long, null_counts map<string, long>, "
+    "rejected_rows long"
+)
+
 
 @dataclass(frozen=True)
 class Ingested:
@@ -76,57 +79,58 @@ def _business_rules(table: str, run_date: date) -> dict[str, Column]:
     return {}
 
 
-@contextmanager
-def tallied(export: DataFrame, table: str) -> Iterator[DataFrame]:
-    """One row per key of an export: its ``earliest`` record, its ``copies``, and how many have each column ``filled``.
-
-    Both the cleaned rows and the report follow from this, so an export is parsed and shuffled once.
-    """
-    keys, columns = [KEYS[table]], SOURCE_COLUMNS[table]
+def _tally(export: DataFrame, table: str, counts: Observation) -> DataFrame:
+    """One row per key of an export, with its ``earliest`` record. The export's ``counts`` are taken on the way."""
+    keys, columns, is_read = [KEYS[table]], SOURCE_COLUMNS[table], ~F.col(IS_REJECTED)
     tally = export.groupBy(*keys, IS_REJECTED).agg(
         F.min(F.struct(*_earliest_first(table, keys))).alias("earliest"),
         F.count("*").alias("copies"),
         F.struct(*[F.count(name).alias(name) for name in columns]).alias("filled"),
     )
-    with ScratchFolder(export.sparkSession, "tally") as scratch:
-        yield scratch.keep(tally, table)
-
-
-def quality_report(tally: DataFrame, table: str) -> DataFrame:
-    """One row: the rows read, null keys, duplicate ids, the nulls of each column that has any, and rejected rows.
-
-    Duplicates are the rows beyond the first of each key, null counting as one key.
-    """
-    columns, is_read = SOURCE_COLUMNS[table], ~F.col(IS_REJECTED)
-    rows = total(F.when(is_read, F.col("copies")))
-    nulls = F.map_from_arrays(F.lit(list(columns)), F.array(*[rows - total(f"filled.{name}") for name in columns]))
-    return tally.agg(
-        F.lit(table).alias("table_name"),
-        rows.alias("total_rows"),
-        (rows - total(f"filled.{KEYS[table]}")).alias("null_keys"),
-        (rows - F.count_if(is_read)).alias("duplicate_ids"),
-        F.map_filter(nulls, lambda _, count: count > 0).alias("null_counts"),
-        (total("copies") - rows).alias("rejected_rows"),
+    # They are taken after the shuffle: only in a job's last stage does Spark count a repeated task once.
+    return tally.observe(
+        counts,
+        total("copies").alias("_records"),
+        total(F.when(is_read, F.col("copies"))).alias("_rows"),
+        F.count_if(is_read).alias("_keys"),
+        *[total(f"filled.{name}").alias(name) for name in columns],
     )
 
 
-def _warn_of_rejects(report: DataFrame) -> None:
-    table, rejected = report.select("table_name", "rejected_rows").first()
-    if rejected:
-        logger.warning("%d badly quoted records of the %s export were left out", rejected, table)
-
-
-def clean(tally: DataFrame, table: str, run_date: date) -> DataFrame:
+def clean(export: DataFrame, table: str, run_date: date, counts: Observation) -> DataFrame:
     """Take the earliest record of every key, then trim, stamp and apply the table's rules.
 
-    Keys are compared before trimming, so ids that differ only in padding both survive.
+    Keys are compared before trimming, so ids that differ only in padding both survive. Writing the rows
+    fills ``counts`` for ``quality_report``, so an export is parsed, shuffled and written once.
     """
-    earliest = drop_null_keys(tally, [KEYS[table]]).select(KEYS[table], "earliest.*").select(*SOURCE_COLUMNS[table])
+    keyed = drop_null_keys(_tally(export, table, counts), [KEYS[table]])
+    earliest = keyed.select(KEYS[table], "earliest.*").select(*SOURCE_COLUMNS[table])
     stamped = stamp_audit(trim_strings(earliest), f"{table}.csv", run_date)
     dated = stamped.withColumns({name: lenient_date(name) for name in INGEST_DATES.get(table, ())})
     return dated.withColumns(_business_rules(table, run_date))
 
 
+def quality_report(counts: Mapping[str, int], table: str) -> dict[str, object]:
+    """The rows read, null keys, duplicate ids, the nulls of each column that has any, and rejected rows.
+
+    Duplicates are the rows beyond the first of each key, null counting as one key.
+    """
+    rows = counts["_rows"]
+    return {
+        "table_name": table,
+        "total_rows": rows,
+        "null_keys": rows - counts[KEYS[table]],
+        "duplicate_ids": rows - counts["_keys"],
+        "null_counts": {name: rows - counts[name] for name in SOURCE_COLUMNS[table] if counts[name] < rows},
+        "rejected_rows": counts["_records"] - rows,
+    }
+
+
+def _warn_of_rejects(report: Mapping[str, object]) -> None:
+    if report["rejected_rows"]:
+        logger.warning("%(rejected_rows)d badly quoted records of the %(table_name)s export were left out", report)
+
+
 def dedup_patient_versions(patients: DataFrame) -> DataFrame:
     """The earliest record of every patient version, and its number of ``copies``.
 
@@ -149,20 +153,13 @@ def run_ingest(
     """
     exports = read_exports(spark, source_dir, tables)
 
-    def store_cleaned(table: str, tally: DataFrame) -> DataFrame:
-        cleaned = stored_table(spark, output_dir, f"cleaned_{table}")
-        return cleaned.read(cleaned.replace(clean(tally, table, run_date), file_format="csv"))
-
-    def store_report(table: str, tally: DataFrame) -> DataFrame:
-        stored = stored_table(spark, output_dir, f"quality_{table}")
-        report = stored.read(stored.replace(quality_report(tally, table)))
-        _warn_of_rejects(report)
-        return report
-
     def ingest(table: str) -> Ingested:
-        with tallied(exports[table], table) as tally:
-            jobs = [partial(store, table, tally) for store in (store_cleaned, store_report)]
-            return Ingested(*run_concurrently(spark, jobs))
+        cleaned, quality = (stored_table(spark, output_dir, f"{kind}_{table}") for kind in ("cleaned", "quality"))
+        counts = Observation()
+        version = cleaned.replace(clean(exports[table], table, run_date, counts), file_format="csv")
+        report = quality_report(counts.get, table)
+        _warn_of_rejects(report)
+        return Ingested(cleaned.read(version), quality.read(quality.replace(literal_rows(spark, [report], _REPORT))))
 
     return dict(zip(tables, run_concurrently(spark, [partial(ingest, table) for table in tables]), strict=True))
 
@@ -193,11 +190,10 @@ def export_split(
     tables = read_exports(spark, source_dir)
 
     def export(table: str) -> DataFrame:
-        folder = f"{export_dir}/{table.upper()}"
-        with tallied(tables[table], table) as tally:
-            cleaned = clean(tally, table, run_date)
-            write_csv(cleaned, folder, max_rows)
-            _warn_of_rejects(quality_report(tally, table))
+        folder, counts = f"{export_dir}/{table.upper()}", Observation()
+        cleaned = clean(tables[table], table, run_date, counts)
+        write_csv(cleaned, folder, max_rows)
+        _warn_of_rejects(quality_report(counts.get, table))
         files = read_csv(spark, [folder], cleaned.schema).groupBy("_metadata.file_path").count()
         return files.agg(
             F.lit(table.upper()).alias("table_name"),
