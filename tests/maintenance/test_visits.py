@@ -1,5 +1,6 @@
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,18 @@ def statuses(table):
     return bag(table.read().select("visit_id", "status"))
 
 
+def test_raw_visits_are_staged_into_files_of_disjoint_sorted_ids(spark, table, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ids = [f"V{number * 37 % 200:03d}" for number in range(200)]
+    landed = raw(spark, "appointments", *({"visit_id": visit_id, "status": "pending"} for visit_id in [None, *ids]))
+    version = visits.stage_visits(table, landed)
+
+    files = [pq.read_table(path)["visit_id"].to_pylist() for path in sorted(table.paths(table.files(version.parts)))]
+    assert len(files) > 1 and sum(files, []) == sorted(ids)
+    assert version.cluster_by == ["visit_id"]
+    assert bag(table.read()) == bag(stg_appointments(landed))
+
+
 def test_a_merge_is_one_version_and_rewrites_nothing_however_many_came_before(silver):
     nothing = silver.read(merge(silver, 1, "V1", "booked")).limit(0)
     for _ in range(28):

@@ -42,7 +42,7 @@ def appointments_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Store the staged visits, upsert the change feed into them, and return the merged table."""
     warehouse = Warehouse(spark, data_dir)
     table = stored_table(spark, output_folder(spark, output_dir), visits.VISITS_TABLE)
-    visits.store_visits(table, warehouse["stg_appointments"])
+    visits.stage_visits(table, warehouse["appointments"])
     return visits.read_visits(table, visits.merge_inserts(table, visits.feed_inserts(warehouse["appointment_feed"])))
 
 
@@ -87,7 +87,7 @@ def fact_visits_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store the visit fact, merge the feed into silver, and update just the fact rows that it touches."""
     warehouse, output_dir = Warehouse(spark, data_dir), output_folder(spark, output_dir)
     silver, fact = (stored_table(spark, output_dir, name) for name in (visits.VISITS_TABLE, "fact_visits"))
-    visits.store_visits(silver, warehouse["stg_appointments"])
+    visits.stage_visits(silver, warehouse["appointments"])
     visits.rebuild_fact(fact, silver, warehouse)
     visits.merge_inserts(silver, visits.feed_inserts(warehouse["appointment_feed"]))
     return fact.read(visits.refresh_fact(fact, silver, warehouse))

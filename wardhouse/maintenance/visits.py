@@ -13,6 +13,7 @@ from wardhouse.functions.dates import moment_literal
 from wardhouse.maintenance.changes import ChangesUnavailable, added_rows, changed_rows, read_keys
 from wardhouse.maintenance.recovery import count_by_version, describe_history, expire_versions, oldest_needed
 from wardhouse.operators.frames import conform, drop_null_keys, union_all
+from wardhouse.operators.layout import cluster
 from wardhouse.operators.merge import MERGE_POSITIONS, merge_upsert
 from wardhouse.plans.landing import BulkLoad
 from wardhouse.plans.marts import CLUSTER_KEYS, fact_visits
@@ -48,6 +49,15 @@ def store_visits(
     return table.replace(visits, cluster_by=["visit_id"], at=at, marks=marks)
 
 
+def stage_visits(table: VersionedTable, landed: DataFrame, marks: Marks | None = None) -> Version:
+    """Like ``store_visits``, from raw visits.
+
+    A sort runs its input twice, first to choose its ranges, so the visits are staged after it.
+    """
+    staged = stg_appointments(cluster(drop_null_keys(landed, ["visit_id"]), ["visit_id"]))
+    return table.replace(staged, cluster_by=["visit_id"], presorted=True, marks=marks)
+
+
 def open_visits(warehouse: Warehouse) -> VersionedTable:
     """The silver visit table of a data folder. If it is missing, it is staged from the landing table."""
     table = stored_table(warehouse.spark, warehouse.data_dir, VISITS_TABLE)
@@ -56,7 +66,7 @@ def open_visits(warehouse: Warehouse) -> VersionedTable:
         version = loader.settled_version("appointments")
         landed = loader.tables["appointments"].read(version) if version.number else warehouse["appointments"]
         # The rows of a delivered table become version 1 when the first load stores it.
-        store_visits(table, stg_appointments(landed), marks={_LANDED_VERSION: version.number or 1})
+        stage_visits(table, landed, marks={_LANDED_VERSION: version.number or 1})
     return table
 
 

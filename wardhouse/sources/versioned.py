@@ -161,13 +161,17 @@ class VersionedTable:
         rows: DataFrame,
         *,
         cluster_by: Sequence[str] = (),
+        presorted: bool = False,
         file_format: str = "parquet",
         at: datetime | None = None,
         marks: Marks | None = None,
     ) -> Version:
-        """Create the table, or replace its rows, schema, layout and marks."""
+        """Create the table, or replace its rows, schema, layout and marks.
+
+        Rows that are ``presorted`` by ``cluster_by`` are written as they come.
+        """
         base = self.current()
-        part = self._write(rows, file_format, cluster_by)
+        part = self._write(rows, file_format, () if presorted else cluster_by)
         content = Version(schema=rows.schema, file_format=file_format, cluster_by=list(cluster_by), parts=[part])
         return self._commit(base, content, "replace", at, marks)
 
