@@ -2,7 +2,8 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -67,6 +68,27 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The size of the shuffle files that a job writes in a local session."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before, seen = sizes(), {}
+    # Spark removes the files of a finished shuffle at any time, so they are watched while the job runs.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(job)
+        while not wait([running], timeout=0.05).done:
+            seen |= sizes()
+    running.result()
+    return sum(size for path, size in (seen | sizes()).items() if path not in before)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from wardhouse.functions.aggregates import money_total
 from wardhouse.operators.frames import union_all
 from wardhouse.operators.ranking import keep_first
+from wardhouse.operators.sieve import split_repeated
 from wardhouse.plans.marts import CONTROL_MEASURES
 from wardhouse.quality.data_tests import DataTest, failed_row_tests, store_results, suite_passed
 from wardhouse.session import run_concurrently
 from wardhouse.sources.scratch import ScratchFolder
 from wardhouse.sources.tables import read_table, stored_table
+from wardhouse.sources.versioned import PARQUET_CODEC
 
 RESULTS_TABLE = "published_test_results"
 OUTCOMES = ("published", "invalid", "duplicate")
@@ -31,26 +33,34 @@ def publish_tested(
     Of the rows that pass all tests of single rows, the one loaded last is published for each key, the
     model's first column; the other columns break ties. A quarantined row has its ``outcome`` and its
     ``failed_tests``. Nothing is stored unless the rows to publish pass the whole suite.
+
+    Each model is computed once, and only the rows whose key may be repeated are shuffled after that.
     """
     failed = {name: failed_row_tests([test for test in tests if test.table == name]) for name in models}
 
-    def choose(name: str) -> DataFrame:
-        key, *others = models[name].columns
+    def divide(name: str) -> tuple[DataFrame, DataFrame]:
+        rows = scratch.keep(models[name], name, PARQUET_CODEC)
+        key, *others = rows.columns
         order = [F.desc("loaded_at"), *others] if "loaded_at" in others else others
-        return scratch.keep(keep_first(models[name].filter(F.size(failed[name]) == 0), [key], order), name)
+        contested, alone = split_repeated(rows.filter(F.size(failed[name]) == 0), key)
+        winners = scratch.keep(keep_first(contested, [key], order), f"{name}-winners", PARQUET_CODEC)
+        invalid = rows.filter(F.size(failed[name]) > 0)
+        held_back = [
+            invalid.withColumns({"outcome": F.lit("invalid"), "failed_tests": failed[name]}),
+            contested.exceptAll(winners).withColumns(
+                {"outcome": F.lit("duplicate"), "failed_tests": F.lit([f"unique({key})"])}
+            ),
+        ]
+        return union_all([alone, winners]), union_all(held_back)
 
     def store(name: str) -> None:
-        is_invalid, repeated = F.size(failed[name]) > 0, F.lit([f"unique({models[name].columns[0]})"])
-        reasons = {
-            "outcome": F.when(is_invalid, "invalid").otherwise("duplicate"),
-            "failed_tests": F.when(is_invalid, failed[name]).otherwise(repeated),
-        }
-        held_back = models[name].exceptAll(chosen[name]).withColumns(reasons)
+        published, held_back = divided[name]
         stored_table(spark, output_dir, f"quarantined_{name}").replace(held_back)
-        stored_table(spark, output_dir, f"published_{name}").replace(chosen[name])
+        stored_table(spark, output_dir, f"published_{name}").replace(published)
 
     with ScratchFolder(spark, "publish") as scratch:
-        chosen = dict(zip(models, run_concurrently(spark, [partial(choose, name) for name in models]), strict=True))
+        divided = dict(zip(models, run_concurrently(spark, [partial(divide, name) for name in models]), strict=True))
+        chosen = {name: published for name, (published, _) in divided.items()}
         results = stored_table(spark, output_dir, RESULTS_TABLE)
         if not suite_passed(store_results(chosen, tests, results)):
             raise PublishRefused(f"the chosen rows still fail tests; see {results.path}")
