@@ -1,6 +1,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.helpers import raw, tuples
@@ -55,3 +56,15 @@ def test_without_any_past_no_show_the_latest_row_of_a_visit_gets_a_smoothed_rate
     ]
     scores = risk.no_show_scores(stg_appointments(raw(spark, "appointments", *visits)), queries.SCORE_FROM)
     assert tuples(scores) == [("V2", date(2024, 1, 1), 1, pytest.approx(1 / 3))]
+
+
+def test_visits_are_scored_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    visits = [
+        {"visit_id": f"{kind}{year}", "visit_date": f"{year}-02-01", "visit_type": kind, "status": status}
+        for year in (2022, 2023, 2024)
+        for kind, status in (("OPD", "No-Show"), ("IPD", "Completed"))
+    ]
+    scores = risk.no_show_scores(stg_appointments(raw(spark, "appointments", *visits)), queries.SCORE_FROM)
+    chances = dict(tuples(scores.select("visit_id", "probability")))
+    assert chances["OPD2024"] > 0.5 > chances["IPD2024"]

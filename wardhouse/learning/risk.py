@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from wardhouse.functions.rules import flag_int
 from wardhouse.operators.frames import drop_null_keys
 from wardhouse.operators.joins import lookup_join
 from wardhouse.operators.ranking import keep_first
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import ScratchFolder, materialize
 
 # Categories are hashed into this many features, so dirty or unseen labels cannot grow the model.
 _HASHED_FEATURES = 1 << 12
@@ -52,10 +52,21 @@ def score_outcomes(
     vectors = FeatureHasher(inputCols=names, outputCol="features", numFeatures=_HASHED_FEATURES).transform(enriched)
 
     regression = LogisticRegression(labelCol=label, regParam=0.002, maxIter=50, tol=1e-4)
-    scored = regression.fit(vectors.filter("is_past")).transform(vectors.filter(~F.col("is_past")))
+    scored = _fit(regression, vectors.filter("is_past")).transform(vectors.filter(~F.col("is_past")))
     return scored.select(*keep, label, vector_to_array("probability")[1].alias("probability"))
 
 
+def _fit(regression: LogisticRegression, past: DataFrame) -> LogisticRegressionModel:
+    """The fitted model without its training summary, which saving leaves out.
+
+    The summary would take the session along to the executors, and one that has observed metrics cannot be sent.
+    """
+    with ScratchFolder(past.sparkSession, "model") as scratch:
+        path = f"{scratch.path}/regression"
+        regression.fit(past).save(path)
+        return LogisticRegressionModel.load(path)
+
+
 def _with_track_record(cases: DataFrame, past: DataFrame, key: str, label: str, usual_rate: float) -> DataFrame:
     """Add how far the id's past rate lies above the usual one, shrunk towards 0 while it has few outcomes.
 
