@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import raw, tuples
 from wardhouse.learning import queries, risk
-from wardhouse.plans.staging import stg_appointments
+from wardhouse.plans.staging import stg_appointments, stg_billing
 from wardhouse.plans.warehouse import Warehouse
 
 MODELS = [(queries.no_show_model, "no_show"), (queries.overdue_bill_model, "overdue")]
@@ -68,3 +68,15 @@ def test_visits_are_scored_in_a_session_that_has_observed_metrics(spark):
     scores = risk.no_show_scores(stg_appointments(raw(spark, "appointments", *visits)), queries.SCORE_FROM)
     chances = dict(tuples(scores.select("visit_id", "probability")))
     assert chances["OPD2024"] > 0.5 > chances["IPD2024"]
+
+
+def test_bills_are_scored_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    bills = [
+        {"billing_id": f"{kind}{year}", "billing_date": f"{year}-02-01", "visit_type": kind, "payment_status": status}
+        for year in (2022, 2023, 2024)
+        for kind, status in (("OPD", "Overdue"), ("IPD", "Paid"))
+    ]
+    scores = risk.overdue_scores(stg_billing(raw(spark, "billing", *bills)), queries.SCORE_FROM)
+    chances = dict(tuples(scores.select("billing_id", "probability")))
+    assert chances["OPD2024"] > 0.5 > chances["IPD2024"]
