@@ -4,8 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, frame, shuffled_bytes
-from wardhouse.quality.data_tests import primary_key
+from tests.helpers import bag, frame, shuffled_bytes, tuples
+from wardhouse.maintenance.changes import read_keys
+from wardhouse.quality.data_tests import primary_key, run_suite, unique
 from wardhouse.quality.publishing import publish_tested
 from wardhouse.sources.tables import read_table
 
@@ -23,3 +24,23 @@ def test_publishing_shuffles_only_the_rows_that_share_a_key(spark, tmp_path):
     assert bag(read_table(spark, str(tmp_path), "published_notes")) == bag(NOTES)
     duplicates = read_table(spark, str(tmp_path), "quarantined_notes").filter(F.col("outcome") == "duplicate")
     assert bag(duplicates.select("id", "note")) == bag([NOTES[1], ("N0002", "z")])
+
+
+def test_changes_too_large_to_broadcast_do_not_shuffle_the_untouched_rows(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    changed = [("N0000", "first"), ("N0999", "last")]
+    changes = frame(spark, "id string, note string", changed)
+    version = table.upsert(table.replace(notes(spark, (None, "no id"))), changes, "id")
+    whole, found = table.read(), read_keys(table, version, changes.select("id"))
+
+    assert shuffled_bytes(spark, whole.collect) < NOTE_BYTES / 4
+    assert shuffled_bytes(spark, found.collect) < NOTE_BYTES / 4
+    assert (bag(whole), bag(found)) == (bag([*changed, *NOTES[1:-1], (None, "no id")]), bag(changed))
+
+
+def test_a_uniqueness_test_does_not_shuffle_the_unique_values(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    tables, results = {"notes": notes(spark, NOTES[1], ("a", None), ("b", None))}, []
+    moved = shuffled_bytes(spark, lambda: results.extend(tuples(run_suite(tables, unique("notes", "note")))))
+    assert moved < NOTE_BYTES / 4
+    assert results == [("notes", "note", "unique", 2, 1, False)]

@@ -11,6 +11,7 @@ from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import with_keys
 from wardhouse.operators.layout import pack
 from wardhouse.operators.merge import delete_where
+from wardhouse.operators.sieve import split_by_keys
 from wardhouse.sources.versioned import Version, VersionedTable
 
 # Below this size, opening a file costs more than reading it.
@@ -33,10 +34,13 @@ def read_keys(table: VersionedTable, version: Version, keys: DataFrame) -> DataF
     """The rows of a version with any value of the single column of ``keys``.
 
     The keys' range is pushed into the scan, so of a table that is sorted by them only that stretch is read.
+    Of these rows, only the ones that may match are shuffled.
     """
     (key,) = keys.columns
     least, greatest = keys.agg(F.min(key), F.max(key)).first()
-    return with_keys(table.read(version).filter(F.col(key).between(F.lit(least), F.lit(greatest))), keys)
+    stretch = table.read(version).filter(F.col(key).between(F.lit(least), F.lit(greatest)))
+    candidates, _ = split_by_keys(stretch, keys)
+    return with_keys(candidates, keys)
 
 
 def fold_into(

@@ -21,6 +21,11 @@ def start_counting(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_COPIES, F.lit(1).cast("bigint"))
 
 
+def is_counted(rows: DataFrame) -> bool:
+    """Whether a row may stand for several."""
+    return _COPIES in rows.columns
+
+
 def copies_of(rows: DataFrame) -> Column:
     """How many rows each one stands for. Summing this takes the place of counting, for plain rows too."""
     return F.col(_COPIES) if _COPIES in rows.columns else F.lit(1).cast("bigint")

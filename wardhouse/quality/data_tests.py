@@ -1,4 +1,4 @@
-"""Declaring data tests and running a suite of them, with one scan per table."""
+"""Declaring data tests and running a suite of them, all tests of a table together."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.aggregates import total
-from wardhouse.operators.counted import copies_of
+from wardhouse.operators.counted import copies_of, is_counted
 from wardhouse.operators.frames import literal_rows, union_all
+from wardhouse.operators.sieve import flag_repeated
+from wardhouse.sources.scratch import is_small
 from wardhouse.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -74,20 +76,32 @@ def _declared(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
     return literal_rows(tables[tests[0].table].sparkSession, records, schema)
 
 
+def _is_large(rows: DataFrame) -> bool:
+    """Whether sifting pays. It does not apply to counted rows, as a single one may stand for repeats."""
+    return not is_counted(rows) and not is_small(rows)
+
+
 def _failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], *measures: Column) -> DataFrame:
     """One row per test number and failing value, with its ``row_count`` and the other measures.
 
     A row yields an entry only for the tests that it may fail, so sound values of ``not_null`` and
-    ``accepted_values`` tests never reach the shuffle, and equal values are counted before it.
+    ``accepted_values`` tests never reach the shuffle, and equal values are counted before it. In a
+    large table, the values that are surely unique are ruled out first, by their short fingerprints.
     """
+    sifted = [number for number, test in enumerate(tests) if test.kind == "unique" and _is_large(tables[test.table])]
 
     def entry(number: int, test: DataTest) -> Column:
         value = F.col(test.column).cast("string")
-        return F.when(_may_fail(test), F.struct(F.lit(number).alias("no"), value.alias("value")))
+        may_fail = _may_fail(test) & F.col(f"_repeats_{number}") if number in sifted else _may_fail(test)
+        return F.when(may_fail, F.struct(F.lit(number).alias("no"), value.alias("value")))
 
     def scan(table: str) -> DataFrame:
         entries = [entry(number, test) for number, test in enumerate(tests) if test.table == table]
-        suspects = tables[table].withColumn("entry", F.explode(F.array(*entries))).filter(F.isnotnull("entry"))
+        rows = tables[table]
+        for number in sifted:
+            if tests[number].table == table:
+                rows = flag_repeated(rows, tests[number].column, f"_repeats_{number}")
+        suspects = rows.withColumn("entry", F.explode(F.array(*entries))).filter(F.isnotnull("entry"))
         values = suspects.groupBy(F.col("entry.no").alias("test_no"), F.col("entry.value").alias("failing_value"))
         return values.agg(F.sum(copies_of(tables[table])).alias("row_count"), *measures)
 
