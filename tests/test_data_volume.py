@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame, shuffled_bytes, tuples
 from wardhouse.maintenance.changes import read_keys
+from wardhouse.maintenance.clustering import recluster
+from wardhouse.operators.layout import cluster
 from wardhouse.quality.data_tests import primary_key, run_suite, unique
 from wardhouse.quality.publishing import publish_tested
 from wardhouse.sources.tables import read_table
@@ -44,3 +46,15 @@ def test_a_uniqueness_test_does_not_shuffle_the_unique_values(spark, configure):
     moved = shuffled_bytes(spark, lambda: results.extend(tuples(run_suite(tables, unique("notes", "note")))))
     assert moved < NOTE_BYTES / 4
     assert results == [("notes", "note", "unique", 2, 1, False)]
+
+
+def test_reclustering_does_not_shuffle_hashed_keys_and_keeps_those_that_are_not_their_hash(spark, table):
+    key = "CASE id WHEN 1 THEN 'odd' WHEN 2 THEN NULL ELSE md5(string(id)) END AS lab_key"
+    rows = spark.range(5000, numPartitions=1).selectExpr(key, "string(id) AS lab_id", "id % 50 AS day")
+    table.replace(rows, cluster_by=["day"])
+    for _ in range(2):
+        table.append(rows)
+    stored, whole_rows = bag(table.read()), cluster(table.read(), ["day"])
+
+    assert shuffled_bytes(spark, lambda: recluster(table)) < 0.6 * shuffled_bytes(spark, whole_rows.toArrow)
+    assert (table.current().operation, bag(table.read())) == ("recluster", stored)

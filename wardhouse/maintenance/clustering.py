@@ -4,16 +4,18 @@ The depth at a key is the number of files whose range of cluster keys runs over
 that a query for it cannot skip. A freshly clustered table has a depth of at most 1.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.aggregates import total
+from wardhouse.functions.keys import surrogate_key
 from wardhouse.maintenance.changes import file_names, touched_by_upserts
 from wardhouse.operators.frames import union_all
-from wardhouse.plans.marts import CLUSTER_KEYS, FACT_DATES
+from wardhouse.operators.layout import cluster_without
+from wardhouse.plans.marts import CLUSTER_KEYS, FACT_DATES, HASHED_IDS
 from wardhouse.session import run_concurrently
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import stored_table
@@ -23,10 +25,10 @@ from wardhouse.sources.versioned import Version, VersionedTable
 MAX_DEPTH = 2
 
 
-def store_fact(rows: DataFrame, output_dir: str, name: str) -> VersionedTable:
+def store_fact(rows: DataFrame, output_dir: str, name: str, *, presorted: bool = False) -> VersionedTable:
     """Create or replace a fact, sorted into files with disjoint ranges of its cluster key."""
     table = stored_table(rows.sparkSession, output_dir, name)
-    table.replace(rows, cluster_by=CLUSTER_KEYS[name])
+    table.replace(rows, cluster_by=CLUSTER_KEYS[name], presorted=presorted)
     return table
 
 
@@ -89,11 +91,19 @@ def recluster(table: VersionedTable, max_depth: int = MAX_DEPTH) -> DataFrame:
     # A new file may span the gap between two rewritten ranges, and so deepen what lies there.
     while not after.filter("is_scattered").isEmpty():
         files = file_names(after.filter("is_scattered OR is_merged"))
-        base = table.rewrite(base, files, table.read(base, files), "recluster")
+        rows = _sorted(table.read(base, files), base.cluster_by)
+        base = table.rewrite(base, files, rows, "recluster", presorted=True)
         after = file_depths(table, base, max(max_depth, 1))
     return union_all([_health(before, "before"), _health(after, "after")])
 
 
+def _sorted(rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+    """Cluster stored rows without shuffling the hashed keys that their ids give again."""
+    texts = {name for name, kind in rows.dtypes if kind == "string"}.difference(cluster_by)
+    hashed = {key: surrogate_key(source) for key, source in HASHED_IDS.items() if {key, source} <= texts}
+    return cluster_without(rows, cluster_by, hashed)
+
+
 def _health(files: DataFrame, stage: str) -> DataFrame:
     return files.agg(
         F.lit(stage).alias("stage"),

@@ -4,11 +4,15 @@ Facts reach their dimensions through left joins, so no row is lost. A dimension
 twice multiplies the fact's rows, which the uniqueness tests on the facts then report. Given counted
 rows, a fact multiplies their count instead.
 
-The joins carry no hints, because patients and doctors grow with the data. Each side is cut down to
+The joins force no broadcast, because patients and doctors grow with the data. Each side is cut down to
 the one or two columns needed. Spark broadcasts it while it is small, and otherwise shuffles it and
 splits the partitions of a hot patient or doctor.
+
+Given ``cluster_by``, a fact comes sorted into ranges of these columns. Its hashed keys, which do not
+compress in a shuffle, are then computed after the sort.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +23,7 @@ from wardhouse.functions.keys import date_key, surrogate_key, versioned_key
 from wardhouse.functions.rules import flag_int
 from wardhouse.operators.counted import join_counted, select_counted
 from wardhouse.operators.joins import join_ignoring_case
+from wardhouse.operators.layout import cluster
 from wardhouse.operators.timeline import point_in_time_join
 from wardhouse.plans.staging import STAGED_COLUMNS
 from wardhouse.settings import CALENDAR_END, CALENDAR_START
@@ -33,6 +38,9 @@ CLUSTER_KEYS = {
 }
 FACT_DATES = {"fact_visits": "visit_date", "fact_billing": "billing_date", "fact_lab_results": "test_date"}
 
+# The keys of the facts that are the hash of an id in the same row.
+HASHED_IDS = {"visit_key": "visit_id", "doctor_key": "doctor_id", "billing_key": "billing_id", "lab_key": "lab_id"}
+
 # The measure that each fact's control totals add up, and the flag that they count.
 CONTROL_MEASURES = {
     "fact_visits": "duration_minutes",
@@ -94,11 +102,25 @@ def _with_patient_key(rows: DataFrame, patients: DataFrame) -> DataFrame:
     return linked.withColumn("patient_key", F.coalesce("patient_key", surrogate_key("patient_id")))
 
 
-def fact_visits(visits: DataFrame, patients: DataFrame, doctors: DataFrame, departments: DataFrame) -> DataFrame:
+def _sorted_with_patient_key(rows: DataFrame, patients: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+    """Like ``_with_patient_key``, but clustered. A hash join spares the rows a sort that would only be undone."""
+    current = patients.filter("is_current").select("patient_id", "effective_date").hint("shuffle_hash")
+    linked = cluster(join_counted(rows, current, ["patient_id"]), cluster_by)
+    key = F.coalesce(versioned_key("patient_id", "effective_date"), surrogate_key("patient_id"))
+    return linked.withColumn("patient_key", key)
+
+
+def fact_visits(
+    visits: DataFrame, patients: DataFrame, doctors: DataFrame, departments: DataFrame, cluster_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per visit. Visits name their department, in any case, instead of giving its id."""
     department_keys = departments.select("department_name", surrogate_key("department_id").alias("department_key"))
     located = join_ignoring_case(visits, department_keys, "department", "department_name")
-    linked = join_counted(_with_patient_key(located, patients), doctors.select("doctor_id"), ["doctor_id"])
+    doctor_ids = doctors.select("doctor_id")
+    if cluster_by:
+        linked = _sorted_with_patient_key(join_counted(located, doctor_ids, ["doctor_id"]), patients, cluster_by)
+    else:
+        linked = join_counted(_with_patient_key(located, patients), doctor_ids, ["doctor_id"])
     return select_counted(
         linked,
         surrogate_key("visit_id").alias("visit_key"),
@@ -127,10 +149,10 @@ def fact_visits(visits: DataFrame, patients: DataFrame, doctors: DataFrame, depa
     )
 
 
-def fact_billing(bills: DataFrame, patients: DataFrame) -> DataFrame:
+def fact_billing(bills: DataFrame, patients: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """One row per bill, with the amount that insurance leaves uncovered."""
     return select_counted(
-        _with_patient_key(bills, patients),
+        _sorted_with_patient_key(bills, patients, cluster_by) if cluster_by else _with_patient_key(bills, patients),
         surrogate_key("billing_id").alias("billing_key"),
         "patient_key",
         surrogate_key("visit_id").alias("visit_key"),
@@ -155,10 +177,10 @@ def fact_billing(bills: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
-def fact_lab_results(labs: DataFrame, patients: DataFrame) -> DataFrame:
+def fact_lab_results(labs: DataFrame, patients: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """One row per lab test."""
     return select_counted(
-        _with_patient_key(labs, patients),
+        _sorted_with_patient_key(labs, patients, cluster_by) if cluster_by else _with_patient_key(labs, patients),
         surrogate_key("lab_id").alias("lab_key"),
         "patient_key",
         surrogate_key("visit_id").alias("visit_key"),
