@@ -2,14 +2,18 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.exports import RUN_DATE, write_exports
 from tests.helpers import bag, frame, shuffled_bytes, tuples
 from wardhouse.maintenance.changes import read_keys
 from wardhouse.maintenance.clustering import recluster
 from wardhouse.operators.layout import cluster
+from wardhouse.plans import jobs
 from wardhouse.quality.data_tests import primary_key, run_suite, unique
 from wardhouse.quality.publishing import publish_tested
+from wardhouse.sources.schemas import SOURCE_COLUMNS
 from wardhouse.sources.tables import read_table
 
 NOTES = [(f"N{number:04}", random.Random(number).randbytes(500).hex()) for number in range(1000)]
@@ -58,3 +62,19 @@ def test_reclustering_does_not_shuffle_hashed_keys_and_keeps_those_that_are_not_
 
     assert shuffled_bytes(spark, lambda: recluster(table)) < 0.6 * shuffled_bytes(spark, whole_rows.toArrow)
     assert (table.current().operation, bag(table.read())) == ("recluster", stored)
+
+
+@pytest.fixture
+def exports(tmp_path):
+    """The six exports, with the notes as lab results and one of them twice."""
+    folder = write_exports(tmp_path / "exports")
+    records = [f"{lab_id},,,,,,{note},,,,," for lab_id, note in (*NOTES, NOTES[1])]
+    (tmp_path / "exports/lab_results.csv").write_text("\n".join([",".join(SOURCE_COLUMNS["lab_results"]), *records]))
+    return folder
+
+
+def test_ingest_shuffles_only_the_records_that_share_a_key(spark, exports, tmp_path):
+    assert shuffled_bytes(spark, lambda: jobs.ingest_exports(spark, exports, str(tmp_path), RUN_DATE)) < NOTE_BYTES / 4
+    assert bag(read_table(spark, str(tmp_path), "cleaned_lab_results").select("lab_id", "result_value")) == bag(NOTES)
+    report = read_table(spark, str(tmp_path), "quality_lab_results").first()
+    assert (report.total_rows, report.duplicate_ids, report.null_counts["unit"]) == (1001, 1, 1001)

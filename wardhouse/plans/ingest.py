@@ -14,6 +14,7 @@ from wardhouse.functions.dates import age_by_days, day_literal, quarter_label
 from wardhouse.functions.parsing import lenient_date
 from wardhouse.functions.rules import age_group, bounded_or_null, collection_risk, flag_int, known_gender
 from wardhouse.operators.frames import drop_null_keys, literal_rows, trim_strings, union_all
+from wardhouse.operators.sieve import split_repeated
 from wardhouse.session import run_concurrently
 from wardhouse.sources.csv_files import MAX_ROWS_PER_FILE, read_csv, write_csv
 from wardhouse.sources.exports import IS_REJECTED, read_exports
@@ -82,13 +83,22 @@ def _business_rules(table: str, run_date: date) -> dict[str, Column]:
 def _tally(export: DataFrame, table: str, counts: Observation) -> DataFrame:
     """One row per key of an export, with its ``earliest`` record. The export's ``counts`` are taken on the way."""
     keys, columns, is_read = [KEYS[table]], SOURCE_COLUMNS[table], ~F.col(IS_REJECTED)
-    tally = export.groupBy(*keys, IS_REJECTED).agg(
-        F.min(F.struct(*_earliest_first(table, keys))).alias("earliest"),
+    record = F.struct(*_earliest_first(table, keys))
+    contested, alone = split_repeated(export, KEYS[table])
+    grouped = contested.groupBy(*keys, IS_REJECTED).agg(
+        F.min(record).alias("earliest"),
         F.count("*").alias("copies"),
         F.struct(*[F.count(name).alias(name) for name in columns]).alias("filled"),
     )
+    single = alone.select(
+        *keys,
+        IS_REJECTED,
+        record.alias("earliest"),
+        F.lit(1).cast("bigint").alias("copies"),
+        F.struct(*[F.isnotnull(name).cast("bigint").alias(name) for name in columns]).alias("filled"),
+    )
     # They are taken after the shuffle: only in a job's last stage does Spark count a repeated task once.
-    return tally.observe(
+    return single.unionByName(grouped).observe(
         counts,
         total("copies").alias("_records"),
         total(F.when(is_read, F.col("copies"))).alias("_rows"),
@@ -101,7 +111,8 @@ def clean(export: DataFrame, table: str, run_date: date, counts: Observation) ->
     """Take the earliest record of every key, then trim, stamp and apply the table's rules.
 
     Keys are compared before trimming, so ids that differ only in padding both survive. Writing the rows
-    fills ``counts`` for ``quality_report``, so an export is parsed, shuffled and written once.
+    fills ``counts`` for ``quality_report``. Only the records whose key may be repeated are shuffled; for that,
+    the export is read three times: for its keys, for these records, and for all others.
     """
     keyed = drop_null_keys(_tally(export, table, counts), [KEYS[table]])
     earliest = keyed.select(KEYS[table], "earliest.*").select(*SOURCE_COLUMNS[table])

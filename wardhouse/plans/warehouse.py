@@ -187,6 +187,10 @@ def build_warehouse(
         marks, silver = {"run_id": run_id or ""}, stored_table(spark, landing_dir, VISITS_TABLE)
         if name == "fact_visits" and (merged := silver.current()).number:
             inputs["stg_appointments"], marks[VISITS_VERSION] = silver.read(merged), merged.number
+        if name in marts.FACTS and not cluster_facts:
+            # Compressed files make the patients look far smaller than their broadcast would be. Merging also
+            # leaves a patient's rows together, so that their key is stored about once.
+            inputs["stg_patients"] = inputs["stg_patients"].hint("merge")
         return list(inputs.values()), marks
 
     def store(name: str) -> None:
