@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.exports import RUN_DATE, write_exports
-from tests.helpers import bag, frame, shuffled_bytes, tuples
+from tests.helpers import bag, final_plan, frame, shuffled_bytes, tuples
 from wardhouse.maintenance.changes import read_keys
 from wardhouse.maintenance.clustering import recluster
+from wardhouse.operators.frames import conform
 from wardhouse.operators.layout import cluster
 from wardhouse.plans import jobs
+from wardhouse.plans.marts import CLUSTER_KEYS
+from wardhouse.plans.warehouse import Warehouse
 from wardhouse.quality.data_tests import primary_key, run_suite, unique
 from wardhouse.quality.publishing import publish_tested
-from wardhouse.sources.schemas import SOURCE_COLUMNS
+from wardhouse.sources.schemas import LANDING_SCHEMAS, SOURCE_COLUMNS
 from wardhouse.sources.tables import read_table
 
 NOTES = [(f"N{number:04}", random.Random(number).randbytes(500).hex()) for number in range(1000)]
@@ -78,3 +81,25 @@ def test_ingest_shuffles_only_the_records_that_share_a_key(spark, exports, tmp_p
     assert bag(read_table(spark, str(tmp_path), "cleaned_lab_results").select("lab_id", "result_value")) == bag(NOTES)
     report = read_table(spark, str(tmp_path), "quality_lab_results").first()
     assert (report.total_rows, report.duplicate_ids, report.null_counts["unit"]) == (1001, 1, 1001)
+
+
+@pytest.fixture(scope="module")
+def warehouse(spark, tmp_path_factory):
+    """Six rows in each landing table. Patients and doctors come twice, and some patients have no usable version."""
+    folder = tmp_path_factory.mktemp("landing")
+    rows = spark.range(6, numPartitions=1).selectExpr(
+        *[f"id AS {name}_id" for name in ("visit", "lab", "billing", "department")],
+        *[f"id % 4 AS {name}_id" for name in ("patient", "doctor")],
+        *[f"make_date(2024, nullif(id, 0), 1) AS {name}_date" for name in ("visit", "test", "billing", "effective")],
+        "if(id = 3, 'N', 'Y') AS is_current",
+    )
+    for name, schema in LANDING_SCHEMAS.items():
+        conform(rows, schema).write.parquet(str(folder / f"{name}.parquet"))
+    return Warehouse(spark, str(folder))
+
+
+@pytest.mark.parametrize("fact", CLUSTER_KEYS)
+def test_a_clustered_fact_has_the_same_rows_and_hashes_its_keys_after_the_last_shuffle(warehouse, fact):
+    above, _, below = final_plan(warehouse.clustered(fact)).partition("Exchange rangepartitioning")
+    assert "md5" in above and below and "md5" not in below
+    assert bag(warehouse.clustered(fact)) == bag(warehouse[fact])

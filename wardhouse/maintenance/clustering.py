@@ -32,9 +32,11 @@ def store_fact(rows: DataFrame, output_dir: str, name: str, *, presorted: bool =
     return table
 
 
-def store_facts(spark: SparkSession, facts: Mapping[str, DataFrame], output_dir: str) -> dict[str, VersionedTable]:
+def store_facts(
+    spark: SparkSession, facts: Mapping[str, DataFrame], output_dir: str, *, presorted: bool = False
+) -> dict[str, VersionedTable]:
     """Store several facts, by name, side by side."""
-    jobs = [partial(store_fact, rows, output_dir, name) for name, rows in facts.items()]
+    jobs = [partial(store_fact, rows, output_dir, name, presorted=presorted) for name, rows in facts.items()]
     return dict(zip(facts, run_concurrently(spark, jobs), strict=True))
 
 

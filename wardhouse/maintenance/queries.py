@@ -35,7 +35,8 @@ def _visit_history(
 
 
 def _visit_fact(warehouse: Warehouse, output_dir: str | None) -> VersionedTable:
-    return clustering.store_fact(warehouse["fact_visits"], output_folder(warehouse.spark, output_dir), "fact_visits")
+    rows, output_dir = warehouse.clustered("fact_visits"), output_folder(warehouse.spark, output_dir)
+    return clustering.store_fact(rows, output_dir, "fact_visits", presorted=True)
 
 
 def appointments_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -122,8 +123,9 @@ def restore_deleted_visits(
 
 def clustered_fact_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the three facts clustered on their usual filters, and count the stored rows by month."""
-    facts = Warehouse(spark, data_dir).tables(CLUSTER_KEYS)
-    stored = clustering.store_facts(spark, facts, output_folder(spark, output_dir))
+    warehouse = Warehouse(spark, data_dir)
+    facts = {name: warehouse.clustered(name) for name in CLUSTER_KEYS}
+    stored = clustering.store_facts(spark, facts, output_folder(spark, output_dir), presorted=True)
     return clustering.fact_inventory({name: table.read() for name, table in stored.items()})
 
 

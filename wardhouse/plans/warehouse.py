@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.operators.counted import start_counting
 from wardhouse.operators.frames import union_all
+from wardhouse.operators.layout import cluster
 from wardhouse.plans import marts, staging
 from wardhouse.session import run_concurrently
 from wardhouse.settings import CALENDAR_END, RUN_DATE
@@ -111,6 +112,12 @@ class Warehouse:
             rows = start_counting(self[fact])
         return rows if patient_key else rows.drop("patient_key")
 
+    def clustered(self, fact: str) -> DataFrame:
+        """A fact sorted into ranges of its cluster key. A view then hashes its keys after the sort."""
+        if view := self._unbuilt_model(fact):
+            return view.build(*self.read(*view.inputs), cluster_by=marts.CLUSTER_KEYS[fact])
+        return cluster(self[fact], marts.CLUSTER_KEYS[fact])
+
     def unrepeated(self, fact: str) -> DataFrame:
         """A fact without ``patient_key``, for counting distinct values. A view then reads no patients or doctors."""
         if view := self._unbuilt_model(fact):
@@ -203,7 +210,9 @@ def build_warehouse(
         else:
             try:
                 inputs, marks = inputs_of(name)
-                table.replace(model.build(*inputs), cluster_by=cluster_keys.get(name, ()), marks=marks)
+                cluster_by = cluster_keys.get(name, ())
+                rows = model.build(*inputs, cluster_by=cluster_by) if cluster_by else model.build(*inputs)
+                table.replace(rows, cluster_by=cluster_by, presorted=True, marks=marks)
             except Exception as error:
                 logger.error("model %s failed: %s", name, error)
                 failed[name] = error
