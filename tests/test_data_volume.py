@@ -9,6 +9,7 @@ from tests.exports import RUN_DATE, write_exports
 from tests.helpers import bag, final_plan, frame, shuffled_bytes, tuples
 from wardhouse.maintenance.changes import read_keys
 from wardhouse.maintenance.clustering import recluster
+from wardhouse.maintenance.visits import rebuild_fact, stage_visits
 from wardhouse.operators.frames import conform
 from wardhouse.operators.layout import cluster
 from wardhouse.plans import jobs
@@ -17,7 +18,7 @@ from wardhouse.plans.warehouse import Warehouse
 from wardhouse.quality.data_tests import primary_key, run_suite, unique
 from wardhouse.quality.publishing import publish_tested
 from wardhouse.sources.schemas import LANDING_SCHEMAS, SOURCE_COLUMNS
-from wardhouse.sources.tables import read_table
+from wardhouse.sources.tables import read_table, stored_table
 
 NOTES = [(f"N{number:04}", random.Random(number).randbytes(500).hex()) for number in range(1000)]
 NOTE_BYTES = sum(len(note) for _, note in NOTES)
@@ -103,3 +104,12 @@ def test_a_clustered_fact_has_the_same_rows_and_hashes_its_keys_after_the_last_s
     above, _, below = final_plan(warehouse.clustered(fact)).partition("Exchange rangepartitioning")
     assert "md5" in above and below and "md5" not in below
     assert bag(warehouse.clustered(fact)) == bag(warehouse[fact])
+
+
+def test_storing_the_visit_fact_shuffles_less_than_its_hashed_keys_hold(spark, warehouse, tmp_path):
+    silver, fact = (stored_table(spark, str(tmp_path), name) for name in ("silver", "fact"))
+    ids = [f"concat('{name[0]}', id) AS {name}_id" for name in ("visit", "patient", "doctor")]
+    stage_visits(silver, conform(spark.range(5000, numPartitions=1).selectExpr(*ids), LANDING_SCHEMAS["appointments"]))
+
+    assert shuffled_bytes(spark, lambda: rebuild_fact(fact, silver, warehouse)) < 5000 * 3 * 32
+    assert fact.read().filter("visit_key = md5(visit_id) AND patient_key = md5(patient_id)").count() == 5000

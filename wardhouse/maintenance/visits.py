@@ -162,15 +162,15 @@ def expire_with_report(table: VersionedTable, now: datetime, retention_days: int
     return listed.select("version_no", "committed_at", "row_count", "completed_rows", "retained")
 
 
-def _fact_rows(visits: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return fact_visits(visits, *warehouse.read("stg_patients", "stg_doctors", "stg_departments"))
+def _fact_rows(visits: DataFrame, warehouse: Warehouse, cluster_by: Sequence[str] = ()) -> DataFrame:
+    return fact_visits(visits, *warehouse.read("stg_patients", "stg_doctors", "stg_departments"), cluster_by)
 
 
 def rebuild_fact(fact: VersionedTable, visits: VersionedTable, warehouse: Warehouse) -> Version:
     """Store the whole visit fact, clustered, from the silver ``visits`` and the warehouse's dimensions."""
-    source = visits.current()
-    rows = _fact_rows(read_visits(visits, source), warehouse)
-    return fact.replace(rows, cluster_by=CLUSTER_KEYS["fact_visits"], marks={VISITS_VERSION: source.number})
+    source, cluster_by = visits.current(), CLUSTER_KEYS["fact_visits"]
+    rows = _fact_rows(read_visits(visits, source), warehouse, cluster_by)
+    return fact.replace(rows, cluster_by=cluster_by, presorted=True, marks={VISITS_VERSION: source.number})
 
 
 def refresh_fact(fact: VersionedTable, visits: VersionedTable, warehouse: Warehouse) -> Version:
