@@ -1,6 +1,8 @@
 """Jobs shuffle and write little beyond what they have to. The notes are random text, made up for the tests."""
 
+import gzip
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +115,9 @@ def test_storing_the_visit_fact_shuffles_less_than_its_hashed_keys_hold(spark, w
 
     assert shuffled_bytes(spark, lambda: rebuild_fact(fact, silver, warehouse)) < 5000 * 3 * 32
     assert fact.read().filter("visit_key = md5(visit_id) AND patient_key = md5(patient_id)").count() == 5000
+
+
+def test_a_csv_table_is_stored_as_headed_gzip_files(spark, table):
+    (path,) = table.paths(table.files(table.replace(notes(spark).coalesce(1), file_format="csv").parts))
+    assert gzip.decompress(Path(path).read_bytes()).decode().splitlines() == ["id,note", *map(",".join, NOTES)]
+    assert bag(table.read()) == bag(NOTES)

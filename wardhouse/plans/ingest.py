@@ -160,7 +160,7 @@ def run_ingest(
 ) -> dict[str, Ingested]:
     """Ingest exports side by side, replacing what an earlier run stored.
 
-    The cleaned rows go to the CSV table ``cleaned_<table>`` and the report to ``quality_<table>``.
+    The cleaned rows go to the gzipped CSV table ``cleaned_<table>`` and the report to ``quality_<table>``.
     """
     exports = read_exports(spark, source_dir, tables)
 
