@@ -12,12 +12,14 @@ from tests.helpers import bag, final_plan, frame, shuffled_bytes, tuples
 from wardhouse.maintenance.changes import read_keys
 from wardhouse.maintenance.clustering import recluster
 from wardhouse.maintenance.visits import rebuild_fact, stage_visits
+from wardhouse.operators import sieve
 from wardhouse.operators.frames import conform
 from wardhouse.operators.layout import cluster
 from wardhouse.plans import jobs
 from wardhouse.plans.marts import CLUSTER_KEYS
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.quality.data_tests import primary_key, run_suite, unique
+from wardhouse.quality.profile import duplicate_keys
 from wardhouse.quality.publishing import publish_tested
 from wardhouse.sources.schemas import LANDING_SCHEMAS, SOURCE_COLUMNS
 from wardhouse.sources.tables import read_table, stored_table
@@ -121,3 +123,20 @@ def test_a_csv_table_is_stored_as_headed_gzip_files(spark, table):
     (path,) = table.paths(table.files(table.replace(notes(spark).coalesce(1), file_format="csv").parts))
     assert gzip.decompress(Path(path).read_bytes()).decode().splitlines() == ["id,note", *map(",".join, NOTES)]
     assert bag(table.read()) == bag(NOTES)
+
+
+def repeated_labs(spark):
+    rows = notes(spark, ("N0002", "z"), (None, "a"), (None, "b")).toDF("lab_id", "result_value")
+    return tuples(duplicate_keys({"lab_results": conform(rows, LANDING_SCHEMAS["lab_results"])}))
+
+
+def test_the_duplicate_report_shuffles_only_the_rows_that_share_a_key(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    report = []
+    assert shuffled_bytes(spark, lambda: report.extend(repeated_labs(spark))) < NOTE_BYTES / 4
+    assert report == [("lab_results", "N0002", 2, 2, "result_value", 0)]
+
+
+def test_keys_with_the_same_fingerprint_are_not_taken_for_duplicates(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "_fingerprint", lambda key: F.pmod(F.xxhash64(key), F.lit(7)))
+    assert repeated_labs(spark) == [("lab_results", "N0002", 2, 2, "result_value", 0)]

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from wardhouse.functions.dates import hours_between, moment_literal
 from wardhouse.functions.parsing import parse_as, safe_date
 from wardhouse.functions.text import null_if_word
 from wardhouse.operators.frames import drop_null_keys, literal_rows, union_all
-from wardhouse.operators.joins import lookup_join, with_keys
+from wardhouse.operators.joins import lookup_join
+from wardhouse.operators.sieve import split_repeated
 from wardhouse.plans.silver import CHECKS
 from wardhouse.plans.staging import PARSERS
+from wardhouse.session import run_concurrently
 from wardhouse.sources.schemas import KEYS, SOURCE_COLUMNS, SOURCE_SCHEMAS, source_columns_of
 from wardhouse.sources.scratch import materialize
 
@@ -63,9 +66,9 @@ def row_count_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _repeated_rows(rows: DataFrame, table: str) -> DataFrame:
-    """The rows whose key is repeated, in a form that all tables share."""
-    repeated = rows.groupBy(KEYS[table]).count().filter(F.col("count") > 1).select(KEYS[table])
-    return with_keys(rows, repeated).select(
+    """The rows whose key may be repeated, in a form that all tables share."""
+    candidates, _ = split_repeated(drop_null_keys(rows, [KEYS[table]]), KEYS[table])
+    return candidates.select(
         F.col(KEYS[table]).alias("key_value"),
         F.lit(table).alias("table_name"),
         F.array(*SOURCE_COLUMNS[table]).alias("fields"),
@@ -80,7 +83,9 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     of them, and not in pairs: a column is not equal in all rows just if some row differs from that one.
     """
     key = ["key_value", "table_name"]
-    copies = materialize(union_all(_repeated_rows(rows, table) for table, rows in tables.items()), "repeated-rows")
+    spark = next(iter(tables.values())).sparkSession
+    searches = [partial(_repeated_rows, rows, table) for table, rows in tables.items()]
+    copies = materialize(union_all(run_concurrently(spark, searches)), "repeated-rows")
     deliveries = copies.groupBy(key).agg(
         F.count("*").alias("copies"), F.count_distinct("_load_timestamp").alias("load_count")
     )
@@ -95,7 +100,8 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
     differing = F.filter(source_columns_of("table_name"), lambda _, place: F.get("differs", place))
-    return deliveries.join(conflicts, key).select(
+    repeated = deliveries.filter(F.col("copies") > 1)
+    return repeated.join(conflicts, key).select(
         "table_name",
         "key_value",
         "copies",
