@@ -16,6 +16,7 @@ from wardhouse.operators import sieve
 from wardhouse.operators.frames import conform
 from wardhouse.operators.layout import cluster
 from wardhouse.plans import jobs
+from wardhouse.plans.ingest import run_ingest
 from wardhouse.plans.marts import CLUSTER_KEYS
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.quality.data_tests import primary_key, run_suite, unique
@@ -73,8 +74,9 @@ def test_reclustering_does_not_shuffle_hashed_keys_and_keeps_those_that_are_not_
 
 
 @pytest.fixture
-def exports(tmp_path):
-    """The six exports, with the notes as lab results and one of them twice."""
+def exports(tmp_path, configure):
+    """The six exports. The lab results count as a large one, and hold the notes, one of them twice."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "200k"})
     folder = write_exports(tmp_path / "exports")
     records = [f"{lab_id},,,,,,{note},,,,," for lab_id, note in (*NOTES, NOTES[1])]
     (tmp_path / "exports/lab_results.csv").write_text("\n".join([",".join(SOURCE_COLUMNS["lab_results"]), *records]))
@@ -140,3 +142,25 @@ def test_the_duplicate_report_shuffles_only_the_rows_that_share_a_key(spark, con
 def test_keys_with_the_same_fingerprint_are_not_taken_for_duplicates(spark, monkeypatch):
     monkeypatch.setattr(sieve, "_fingerprint", lambda key: F.pmod(F.xxhash64(key), F.lit(7)))
     assert repeated_labs(spark) == [("lab_results", "N0002", 2, 2, "result_value", 0)]
+
+
+def test_an_export_for_upload_shuffles_only_the_records_that_share_a_key(spark, exports, tmp_path):
+    upload = tmp_path / "upload"
+    moved = shuffled_bytes(spark, lambda: jobs.export_cleaned(spark, exports, str(upload), RUN_DATE, max_rows=300))
+    assert moved < NOTE_BYTES / 4
+    files = [path.read_text().splitlines()[1:] for path in upload.glob("LAB_RESULTS/*.csv")]
+    assert sorted(line.partition(",")[0] for lines in files for line in lines) == [lab_id for lab_id, _ in NOTES]
+    assert max(map(len, files)) == 300
+
+
+def test_small_exports_stay_in_one_file_and_are_cleaned_just_like_large_ones(spark, tmp_path, configure):
+    exports, tables = write_exports(tmp_path / "exports"), ["patients", "appointments", "lab_results", "billing"]
+
+    def ingest():
+        results = run_ingest(spark, exports, str(tmp_path), RUN_DATE, tables).values()
+        return [(bag(result.cleaned), result.report.first()) for result in results]
+
+    as_small = ingest()
+    assert len(read_table(spark, str(tmp_path), "cleaned_appointments").inputFiles()) == 1
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    assert ingest() == as_small

@@ -19,6 +19,7 @@ from wardhouse.session import run_concurrently
 from wardhouse.sources.csv_files import MAX_ROWS_PER_FILE, read_csv, write_csv
 from wardhouse.sources.exports import IS_REJECTED, read_exports
 from wardhouse.sources.schemas import INGEST_DATES, KEYS, SOURCE_COLUMNS, SOURCE_TABLES
+from wardhouse.sources.scratch import reads_little
 from wardhouse.sources.tables import stored_table
 
 logger = logging.getLogger(__name__)
@@ -84,7 +85,8 @@ def _tally(export: DataFrame, table: str, counts: Observation) -> DataFrame:
     """One row per key of an export, with its ``earliest`` record. The export's ``counts`` are taken on the way."""
     keys, columns, is_read = [KEYS[table]], SOURCE_COLUMNS[table], ~F.col(IS_REJECTED)
     record = F.struct(*_earliest_first(table, keys))
-    contested, alone = split_repeated(export, KEYS[table])
+    # A small export is cheaper to shuffle than to read again, and so stays in one file.
+    contested, alone = (export, export.limit(0)) if reads_little(export) else split_repeated(export, KEYS[table])
     grouped = contested.groupBy(*keys, IS_REJECTED).agg(
         F.min(record).alias("earliest"),
         F.count("*").alias("copies"),
@@ -111,8 +113,8 @@ def clean(export: DataFrame, table: str, run_date: date, counts: Observation) ->
     """Take the earliest record of every key, then trim, stamp and apply the table's rules.
 
     Keys are compared before trimming, so ids that differ only in padding both survive. Writing the rows
-    fills ``counts`` for ``quality_report``. Only the records whose key may be repeated are shuffled; for that,
-    the export is read three times: for its keys, for these records, and for all others.
+    fills ``counts`` for ``quality_report``. Of a large export, only the records whose key may be repeated are
+    shuffled; for that, it is read three times: for its keys, for these records, and for all others.
     """
     keyed = drop_null_keys(_tally(export, table, counts), [KEYS[table]])
     earliest = keyed.select(KEYS[table], "earliest.*").select(*SOURCE_COLUMNS[table])
