@@ -2,11 +2,13 @@ import csv
 from datetime import date
 
 import pytest
+from pyspark.sql import Observation
 
 from tests.exports import RUN_DATE, write_exports
-from tests.helpers import bag, tuples
+from tests.helpers import bag, final_plan, tuples
 from wardhouse.plans import jobs
-from wardhouse.plans.ingest import ingest_table
+from wardhouse.plans.ingest import clean, ingest_table
+from wardhouse.sources.exports import read_exports
 from wardhouse.sources.schemas import SOURCE_COLUMNS
 from wardhouse.sources.tables import read_table
 
@@ -71,6 +73,37 @@ def test_an_export_without_records_is_reported_as_empty(spark, tmp_path):
     assert tuple(doctors.report.first()) == ("doctors", 0, 0, 0, {}, 0)
 
 
+def test_the_records_of_a_large_export_are_sifted_before_they_are_parsed(spark, exports, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    records = read_exports(spark, exports, ["billing"], parsed=False)["billing"]
+    plan = final_plan(clean(records, "billing", RUN_DATE, Observation()))
+    below_sieves = [rest.partition("FileScan text")[0] for rest in plan.split("BroadcastHashJoin [_word")[1:]]
+    assert "split(" in plan and len(below_sieves) == 2
+    assert not any("split(" in steps for steps in below_sieves)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "1", "-1"])
+def test_copies_of_a_key_meet_however_it_is_written(spark, tmp_path, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    # Made up for the test, and partly corrupted on purpose: bad quotes, and bytes that are not UTF-8.
+    lines = [
+        *[b"E1,b", b'"E1",a', b'E1,"bad"quote'],
+        *[b'E"2,b', b'"E""2",a'],
+        *[b'"E,3",b', b'"E,3",a', b'"E,4",a'],
+        *[b'"E\n5",b,,,,', b'"E\n5",a,,,,'],
+        *[b"E6\r", b"E6,b", b'E"6,a'],
+        *[b"E\xe47,b", b'E\xf67,"a"', b"E\xed\xa0\x808,b", b'E\xed\xa0\x808,"a"'],
+        *[b",no key", b'"",no key', b"", b"  ", b'"E9"x,a'],
+    ]
+    (tmp_path / "departments.csv").write_bytes(b"\n".join([",".join(SOURCE_COLUMNS["departments"]).encode(), *lines]))
+    ingested = ingest_table(spark, str(tmp_path), str(tmp_path / "output"), "departments", RUN_DATE)
+
+    keys = ["E1", 'E"2', "E,3", "E,4", "E\n5", 'E"6', "E\ufffd7", "E\ufffd8"]
+    kept = ingested.cleaned.select("department_id", "department_name")
+    assert bag(kept) == bag([*((key, "a") for key in keys), ("E6", None)])
+    assert tuples(ingested.report.drop("null_counts")) == [("departments", 18, 2, 8, 2)]
+
+
 def test_a_second_run_replaces_the_outputs_and_gives_the_same_report(spark, exports, tmp_path):
     expected = [
         ("patients", 4, 1, 1, 2, 0),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.aggregates import total
+from wardhouse.functions.csv_fields import bare_first_field
 from wardhouse.functions.dates import age_by_days, day_literal, quarter_label
 from wardhouse.functions.parsing import lenient_date
 from wardhouse.functions.rules import age_group, bounded_or_null, collection_risk, flag_int, known_gender
@@ -17,7 +18,7 @@ from wardhouse.operators.frames import drop_null_keys, literal_rows, trim_string
 from wardhouse.operators.sieve import split_repeated
 from wardhouse.session import run_concurrently
 from wardhouse.sources.csv_files import MAX_ROWS_PER_FILE, read_csv, write_csv
-from wardhouse.sources.exports import IS_REJECTED, read_exports
+from wardhouse.sources.exports import IS_REJECTED, parse_records, read_exports
 from wardhouse.sources.schemas import INGEST_DATES, KEYS, SOURCE_COLUMNS, SOURCE_TABLES
 from wardhouse.sources.scratch import reads_little
 from wardhouse.sources.tables import stored_table
@@ -81,12 +82,14 @@ def _business_rules(table: str, run_date: date) -> dict[str, Column]:
     return {}
 
 
-def _tally(export: DataFrame, table: str, counts: Observation) -> DataFrame:
+def _tally(records: DataFrame, table: str, counts: Observation) -> DataFrame:
     """One row per key of an export, with its ``earliest`` record. The export's ``counts`` are taken on the way."""
     keys, columns, is_read = [KEYS[table]], SOURCE_COLUMNS[table], ~F.col(IS_REJECTED)
     record = F.struct(*_earliest_first(table, keys))
+    texts = records.select("line_text", bare_first_field("line_text").alias("bare_key"))
     # A small export is cheaper to shuffle than to read again, and so stays in one file.
-    contested, alone = (export, export.limit(0)) if reads_little(export) else split_repeated(export, KEYS[table])
+    parts = (texts, texts.limit(0)) if reads_little(texts) else split_repeated(texts, "bare_key")
+    contested, alone = (parse_records(part, table) for part in parts)
     grouped = contested.groupBy(*keys, IS_REJECTED).agg(
         F.min(record).alias("earliest"),
         F.count("*").alias("copies"),
@@ -109,14 +112,15 @@ def _tally(export: DataFrame, table: str, counts: Observation) -> DataFrame:
     )
 
 
-def clean(export: DataFrame, table: str, run_date: date, counts: Observation) -> DataFrame:
-    """Take the earliest record of every key, then trim, stamp and apply the table's rules.
+def clean(records: DataFrame, table: str, run_date: date, counts: Observation) -> DataFrame:
+    """Parse an export's records, take the earliest of every key, then trim, stamp and apply the table's rules.
 
     Keys are compared before trimming, so ids that differ only in padding both survive. Writing the rows
     fills ``counts`` for ``quality_report``. Of a large export, only the records whose key may be repeated are
-    shuffled; for that, it is read three times: for its keys, for these records, and for all others.
+    shuffled; for that, its text is read three times: for its keys, for these records, and for all others.
+    They are told apart by their first field alone, so each record is parsed once.
     """
-    keyed = drop_null_keys(_tally(export, table, counts), [KEYS[table]])
+    keyed = drop_null_keys(_tally(records, table, counts), [KEYS[table]])
     earliest = keyed.select(KEYS[table], "earliest.*").select(*SOURCE_COLUMNS[table])
     stamped = stamp_audit(trim_strings(earliest), f"{table}.csv", run_date)
     dated = stamped.withColumns({name: lenient_date(name) for name in INGEST_DATES.get(table, ())})
@@ -164,7 +168,7 @@ def run_ingest(
 
     The cleaned rows go to the gzipped CSV table ``cleaned_<table>`` and the report to ``quality_<table>``.
     """
-    exports = read_exports(spark, source_dir, tables)
+    exports = read_exports(spark, source_dir, tables, parsed=False)
 
     def ingest(table: str) -> Ingested:
         cleaned, quality = (stored_table(spark, output_dir, f"{kind}_{table}") for kind in ("cleaned", "quality"))
@@ -200,7 +204,7 @@ def export_split(
     spark: SparkSession, source_dir: str, export_dir: str, run_date: date, max_rows: int = MAX_ROWS_PER_FILE
 ) -> DataFrame:
     """Clean each export into a new folder of CSV files of at most ``max_rows`` rows, and count what is in them."""
-    tables = read_exports(spark, source_dir)
+    tables = read_exports(spark, source_dir, parsed=False)
 
     def export(table: str) -> DataFrame:
         folder, counts = f"{export_dir}/{table.upper()}", Observation()

@@ -15,20 +15,26 @@ from wardhouse.sources.scratch import ScratchFolder
 IS_REJECTED = "_is_rejected"
 
 
-def read_exports(spark: SparkSession, source_dir: str, tables: Sequence[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
+def read_exports(
+    spark: SparkSession, source_dir: str, tables: Sequence[str] = SOURCE_TABLES, *, parsed: bool = True
+) -> dict[str, DataFrame]:
     """Read each export ``<table>.csv``, a file or a folder of files, as one row per record.
 
     Empty text and missing fields are null, a bad value nulls only its own field, and blank lines are
     skipped. A header that names other columns stops the job, as values would land in the wrong ones.
+
+    Unless ``parsed``, a record is still its ``line_text``, for callers that pick records before ``parse_records``.
     """
     paths = {table: [f"{source_dir}/{table}.csv"] for table in tables}
     records = CsvRecords(ScratchFolder(spark, "exports"), source_dir, paths)
     if odd := records.files().filter(~F.equal_null("header", source_columns_of("target_table"))).first():
         raise ValueError(f"the header does not conform to the schema of {odd.target_table} in {odd.file_name}")
-    return {table: _typed(records.of([table]), table) for table in tables}
+    texts = {table: records.of([table]) for table in tables}
+    return {table: parse_records(texts[table], table) for table in tables} if parsed else texts
 
 
-def _typed(records: DataFrame, table: str) -> DataFrame:
+def parse_records(records: DataFrame, table: str) -> DataFrame:
+    """Split the ``line_text`` of each record into the table's declared columns and ``IS_REJECTED``."""
     schema, fields = SOURCE_SCHEMAS[table], F.col("fields")
     split = records.filter(F.trim("line_text") != "").withColumn("fields", split_fields("line_text"))
     # Lines that were joined into anything but a whole record were joined by stray quotes.
