@@ -1,6 +1,7 @@
 import pytest
 
-from tests.helpers import bag, frame
+from tests.helpers import bag, final_plan, frame
+from wardhouse.operators.counted import start_counting
 from wardhouse.quality.data_tests import (
     DataTest,
     accepted_values,
@@ -49,3 +50,18 @@ def test_the_verdict_on_a_suite_is_logged_and_its_results_are_kept(tables, table
 def test_an_unknown_kind_of_test_is_refused(tables):
     with pytest.raises(ValueError, match="positive"):
         run_suite(tables, [DataTest("beds", "load", "positive")])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "1"])
+def test_tables_share_one_shuffle_and_keep_their_failures_apart(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    ids = {"beds": ["a", "a", "b", None], "wards": ["a", "b", None, None], "rooms": [], "stays": ["b", "b", "b"]}
+    tables = {name: frame(spark, "id string", zip(values)) for name, values in ids.items()}
+    tables["stays"] = start_counting(tables["stays"])
+    results = run_suite(tables, [test for name in tables for test in primary_key(name, "id")])
+
+    # One shuffle of values for the counted rows, and one for all other tables.
+    assert final_plan(results).count("Exchange hashpartitioning(_groupingexpression") == 2
+    assert bag(results.filter("NOT passed").drop("column_name", "passed")) == bag(
+        [("beds", "not_null", 1, 0), ("beds", "unique", 2, 1), ("wards", "not_null", 2, 0), ("stays", "unique", 3, 1)]
+    )

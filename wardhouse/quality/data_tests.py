@@ -81,8 +81,8 @@ def _is_large(rows: DataFrame) -> bool:
     return not is_counted(rows) and not is_small(rows)
 
 
-def _failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], *measures: Column) -> DataFrame:
-    """One row per test number and failing value, with its ``row_count`` and the other measures.
+def _failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], **least: str) -> DataFrame:
+    """One row per test number and failing value, with its ``row_count`` and, by name, the ``least`` of some columns.
 
     A row yields an entry only for the tests that it may fail, so sound values of ``not_null`` and
     ``accepted_values`` tests never reach the shuffle, and equal values are counted before it. In a
@@ -102,11 +102,19 @@ def _failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], *measu
             if tests[number].table == table:
                 rows = flag_repeated(rows, tests[number].column, f"_repeats_{number}")
         suspects = rows.withColumn("entry", F.explode(F.array(*entries))).filter(F.isnotnull("entry"))
-        values = suspects.groupBy(F.col("entry.no").alias("test_no"), F.col("entry.value").alias("failing_value"))
-        return values.agg(F.sum(copies_of(tables[table])).alias("row_count"), *measures)
+        return suspects.select("entry", copies_of(rows).alias("row_count"), *least.values())
 
+    def count(names: Sequence[str]) -> DataFrame:
+        entries = union_all(map(scan, names))
+        values = entries.groupBy(F.col("entry.no").alias("test_no"), F.col("entry.value").alias("failing_value"))
+        return values.agg(F.sum("row_count").alias("row_count"), *[F.min(least[name]).alias(name) for name in least])
+
+    # Small and sifted tables yield few entries, and share one shuffle. Counted rows bring all their keys, and do not.
+    tested = dict.fromkeys(test.table for test in tests)
+    together = [name for name in tested if not is_counted(tables[name])]
+    batches = [together, *([name] for name in tested if name not in together)]
     needs_repeat = F.col("test_no").isin([number for number, test in enumerate(tests) if test.kind == "unique"])
-    suspects = union_all(map(scan, dict.fromkeys(test.table for test in tests)))
+    suspects = union_all(count(names) for names in batches if names)
     return suspects.filter(~needs_repeat | (F.col("row_count") > 1))
 
 
@@ -124,7 +132,7 @@ def run_suite(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
 def failing_values(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], loaded_at: str) -> DataFrame:
     """The values behind failed tests, each with its rows and the least ``loaded_at`` among them."""
     tests = [test for test in tests if test.kind != "not_null"]
-    failures = _failures(tables, tests, F.min(loaded_at).alias("first_loaded_at"))
+    failures = _failures(tables, tests, first_loaded_at=loaded_at)
     named = failures.join(_declared(tables, tests), "test_no")
     return named.select(*_TEST_NAMES, "failing_value", "row_count", "first_loaded_at")
 
