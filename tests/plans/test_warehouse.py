@@ -1,12 +1,19 @@
 from decimal import Decimal
+from pathlib import Path
+from unittest.mock import patch
+
+import pytest
 
 from tests.compare import assert_matches_sql
 from tests.exports import RUN_DATE, write_exports
 from tests.helpers import bag, stopping_at_commit
-from wardhouse.plans import jobs, queries
+from wardhouse.plans import jobs, platform, queries
+from wardhouse.plans.landing import LoadMismatch, to_landing
 from wardhouse.plans.platform import RESULTS_TABLE
 from wardhouse.plans.warehouse import build_warehouse, models
+from wardhouse.sources.schemas import SOURCE_COLUMNS, SOURCE_TABLES
 from wardhouse.sources.tables import read_table, stored_table
+from wardhouse.sources.versioned import VersionedTable
 from wardhouse.sql_specs import sql_spec
 
 
@@ -48,3 +55,19 @@ def test_a_stopped_run_from_exports_to_star_schema_can_be_repeated(spark, tmp_pa
     assert bag(results.filter("test_name = 'unique' AND NOT passed").select("table_name", "failing_rows")) == bag(
         [("appointments", 2), ("fact_visits", 2)]
     )
+
+
+def test_a_row_lost_in_landing_stops_the_run_without_a_scan_of_the_landed_tables(spark, tmp_path, monkeypatch):
+    exports = write_exports(tmp_path / "exports")
+    # Neither an export without records nor one without keys is a mismatch.
+    (tmp_path / "exports/doctors.csv").write_text(",".join(SOURCE_COLUMNS["doctors"]))
+    (tmp_path / "exports/departments.csv").write_text(",".join(SOURCE_COLUMNS["departments"]) + "\n,a\n,b")
+
+    def losing_a_bill(rows, table, loaded_at):
+        return to_landing(rows.filter("billing_id != 'B2'") if table == "billing" else rows, table, loaded_at)
+
+    monkeypatch.setattr(platform, "to_landing", losing_a_bill)
+    with patch.object(VersionedTable, "read", autospec=True, side_effect=VersionedTable.read) as read:
+        with pytest.raises(LoadMismatch, match="billing holds 1 rows, but its export has 2 keys"):
+            jobs.run_all(spark, exports, str(tmp_path / "data"), RUN_DATE)
+    assert {Path(call.args[0].path).name for call in read.call_args_list}.isdisjoint(SOURCE_TABLES)

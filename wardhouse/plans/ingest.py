@@ -36,10 +36,11 @@ _REPORT = (
 
 @dataclass(frozen=True)
 class Ingested:
-    """What ingest stored for one table: the cleaned rows, and the quality report on the rows as read."""
+    """What ingest stored for one table: the cleaned rows, and the quality report and key count of the rows as read."""
 
     cleaned: DataFrame
     report: DataFrame
+    distinct_keys: int
 
 
 def _earliest_first(table: str, keys: list[str]) -> list[str]:
@@ -143,6 +144,11 @@ def quality_report(counts: Mapping[str, int], table: str) -> dict[str, object]:
     }
 
 
+def distinct_keys(report: Mapping[str, object]) -> int:
+    """The different keys, null aside, in a ``quality_report``. Cleaning leaves one row of each."""
+    return report["total_rows"] - report["duplicate_ids"] - min(report["null_keys"], 1)
+
+
 def _warn_of_rejects(report: Mapping[str, object]) -> None:
     if report["rejected_rows"]:
         logger.warning("%(rejected_rows)d badly quoted records of the %(table_name)s export were left out", report)
@@ -176,7 +182,8 @@ def run_ingest(
         version = cleaned.replace(clean(exports[table], table, run_date, counts), file_format="csv")
         report = quality_report(counts.get, table)
         _warn_of_rejects(report)
-        return Ingested(cleaned.read(version), quality.read(quality.replace(literal_rows(spark, [report], _REPORT))))
+        stored_report = quality.read(quality.replace(literal_rows(spark, [report], _REPORT)))
+        return Ingested(cleaned.read(version), stored_report, distinct_keys(report))
 
     return dict(zip(tables, run_concurrently(spark, [partial(ingest, table) for table in tables]), strict=True))
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import date, datetime, time
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.aggregates import money_total
@@ -38,11 +38,9 @@ def run_platform(
     ingested = run_ingest(spark, source_dir, output_dir, run_date)
 
     def land(table: str) -> None:
-        landing = stored_table(spark, output_dir, table)
-        version = landing.replace(to_landing(ingested[table].cleaned, table, datetime.combine(run_date, time())))
-        report = ingested[table].report.first()
-        distinct_keys = report.total_rows - report.duplicate_ids - min(report.null_keys, 1)
-        landed = landing.read(version).count()
+        rows, written = to_landing(ingested[table].cleaned, table, datetime.combine(run_date, time())), Observation()
+        stored_table(spark, output_dir, table).replace(rows.observe(written, F.count("*").alias("rows")))
+        landed, distinct_keys = written.get["rows"], ingested[table].distinct_keys
         if landed != distinct_keys:
             raise LoadMismatch(f"{table} holds {landed} rows, but its export has {distinct_keys} keys")
 
