@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -89,6 +89,14 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(size for path, size in (seen | sizes()).items() if path not in before)
 
 
+def writes_by_source(job: Callable[[], object]) -> Counter:
+    """By the name of a folder, how many of a job's Parquet writes read files from it."""
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        job()
+    sources = [{Path(path).parent.name for path in call.args[0]._df.inputFiles()} for call in write.call_args_list]
+    return Counter(name for names in sources for name in names)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

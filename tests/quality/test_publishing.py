@@ -2,7 +2,8 @@ from datetime import datetime
 
 import pytest
 
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, writes_by_source
+from wardhouse.quality import publishing
 from wardhouse.quality.data_tests import accepted_values, not_null, primary_key, unique
 from wardhouse.quality.publishing import PublishRefused, publish_tested
 from wardhouse.sources.tables import read_table
@@ -33,3 +34,34 @@ def test_the_latest_valid_row_is_published_and_stays_if_the_next_publication_fai
             (ROWS[5], "invalid", "not_null(ward)", "accepted_values(state)"),
         ]
     )
+
+
+def publish(spark, folder, rows):
+    beds = frame(spark, "key int, ward string, state string, loaded_at timestamp_ntz", rows)
+    publish_tested(spark, {"beds": beds}, TESTS, str(folder))
+
+
+def test_a_large_model_is_read_only_to_sift_divide_test_and_publish_it(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    assert writes_by_source(lambda: publish(spark, tmp_path, ROWS))["beds"] == 4
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "1", "-1"])
+def test_every_row_gets_one_outcome_whether_or_not_the_model_is_sifted(spark, tmp_path, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    published = [(1, "a", "free", OLD), (2, "a", None, None), (3, "a", "free", OLD)]
+    duplicate = [(1, "a", "free", OLD), (1, "a", "free", None)]
+    invalid = [(None, "a", "free", OLD), (None, "a", "free", OLD), (3, None, "free", NEW), (4, "a", "", OLD)]
+    publish(spark, tmp_path, [*invalid, *duplicate, *published])
+
+    assert bag(read_table(spark, str(tmp_path), "published_beds")) == bag(published)
+    assert bag(read_table(spark, str(tmp_path), "quarantined_beds").drop("failed_tests")) == bag(
+        [*((*row, "duplicate") for row in duplicate), *((*row, "invalid") for row in invalid)]
+    )
+
+
+def test_copies_that_are_left_in_a_sifted_model_stop_its_publication(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(publishing, "keep_first", lambda rows, keys, order: rows)
+    with pytest.raises(PublishRefused):
+        publish(spark, tmp_path, ROWS)

Sift each model of tested_star_publish once and reuse the outcome

Symptom: Publishing searched each whole model for the same few rows again and again: for the winners, the invalid rows and the duplicates, and once more for the uniqueness tests.
Evidence: On 0.01 GB it read 3,417,617 rows in 151 stages. The quarantine alone scanned every model twice, and 14 key sieves were built for 7 models.
Fix: One scan keeps the rows that are invalid or may share a key, and winners and quarantine are made from those. The uniqueness tests take over the sieve's flags, and small models need no sieve.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2041 -> 1950 s, shuffle 4.41 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 11.85 -> 7.04 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 9006 -> 7266 s, shuffle 26.65 -> 25.31 GB, spill 0.00 -> 0.00 GB, read 71.85 -> 42.71 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 675 -> 675 MB; with hot keys, at 1 GB of input CPU 2301 -> 1917 s, shuffle 4.38 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 12.02 -> 7.09 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 806 -> 806 MB.

@@ -60,9 +60,15 @@ def flag_repeated(rows: DataFrame, key: str, name: str) -> DataFrame:
     return _flag(rows, key, materialize(_sieve(repeated), "sieve"), name)
 
 
-def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that may share their key with another, and those that surely do not. Each part reads ``rows``."""
-    return _split(flag_repeated(rows, key, "_passes"), "_passes")
+def split_repeated(rows: DataFrame, key: str, also: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, and those that surely do not. Each part reads ``rows``.
+
+    Rows for which ``also`` is true are in the first part whatever their key.
+    """
+    flagged = flag_repeated(rows, key, "_passes")
+    if also is not None:
+        flagged = flagged.withColumn("_passes", F.col("_passes") | also.eqNullSafe(True))
+    return _split(flagged, "_passes")
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

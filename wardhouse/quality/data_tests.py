@@ -67,6 +67,11 @@ def failed_row_tests(tests: Sequence[DataTest]) -> Column:
     return F.array_compact(F.array(*[F.when(_may_fail(test), F.lit(f"{test.kind}({test.column})")) for test in own]))
 
 
+def repeat_flag(column: str) -> str:
+    """The name under which rows may bring ``flag_repeated``'s flag for a column, so that they are not sifted again."""
+    return f"_repeats_{column}"
+
+
 def _declared(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     records = [
         {"test_no": number, "table_name": test.table, "column_name": test.column, "test_name": test.kind}
@@ -92,15 +97,15 @@ def _failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], **leas
 
     def entry(number: int, test: DataTest) -> Column:
         value = F.col(test.column).cast("string")
-        may_fail = _may_fail(test) & F.col(f"_repeats_{number}") if number in sifted else _may_fail(test)
+        may_fail = _may_fail(test) & F.col(repeat_flag(test.column)) if number in sifted else _may_fail(test)
         return F.when(may_fail, F.struct(F.lit(number).alias("no"), value.alias("value")))
 
     def scan(table: str) -> DataFrame:
         entries = [entry(number, test) for number, test in enumerate(tests) if test.table == table]
         rows = tables[table]
-        for number in sifted:
-            if tests[number].table == table:
-                rows = flag_repeated(rows, tests[number].column, f"_repeats_{number}")
+        for column in (tests[number].column for number in sifted if tests[number].table == table):
+            if repeat_flag(column) not in rows.columns:
+                rows = flag_repeated(rows, column, repeat_flag(column))
         suspects = rows.withColumn("entry", F.explode(F.array(*entries))).filter(F.isnotnull("entry"))
         return suspects.select("entry", copies_of(rows).alias("row_count"), *least.values())
 

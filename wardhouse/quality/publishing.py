@@ -11,9 +11,9 @@ from wardhouse.operators.frames import union_all
 from wardhouse.operators.ranking import keep_first
 from wardhouse.operators.sieve import split_repeated
 from wardhouse.plans.marts import CONTROL_MEASURES
-from wardhouse.quality.data_tests import DataTest, failed_row_tests, store_results, suite_passed
+from wardhouse.quality.data_tests import DataTest, failed_row_tests, repeat_flag, store_results, suite_passed
 from wardhouse.session import run_concurrently
-from wardhouse.sources.scratch import ScratchFolder
+from wardhouse.sources.scratch import ScratchFolder, is_small
 from wardhouse.sources.tables import read_table, stored_table
 from wardhouse.sources.versioned import PARQUET_CODEC
 
@@ -34,7 +34,8 @@ def publish_tested(
     model's first column; the other columns break ties. A quarantined row has its ``outcome`` and its
     ``failed_tests``. Nothing is stored unless the rows to publish pass the whole suite.
 
-    Each model is computed once, and only the rows whose key may be repeated are shuffled after that.
+    Each model is computed once, and sifted once unless it is small. One scan then sets apart the rows that are
+    invalid or may share a key. Only these are read to choose among copies and to fill the quarantine.
     """
     failed = {name: failed_row_tests([test for test in tests if test.table == name]) for name in models}
 
@@ -42,21 +43,28 @@ def publish_tested(
         rows = scratch.keep(models[name], name, PARQUET_CODEC)
         key, *others = rows.columns
         order = [F.desc("loaded_at"), *others] if "loaded_at" in others else others
-        contested, alone = split_repeated(rows.filter(F.size(failed[name]) == 0), key)
+        is_invalid = F.size(failed[name]) > 0
+        if is_small(rows):
+            suspects, alone = rows, rows.limit(0)
+        else:
+            suspects, alone = split_repeated(rows, key, also=is_invalid)
+            suspects = scratch.keep(suspects, f"{name}-suspects", PARQUET_CODEC)
+        invalid, contested = suspects.filter(is_invalid), suspects.filter(~is_invalid)
         winners = scratch.keep(keep_first(contested, [key], order), f"{name}-winners", PARQUET_CODEC)
-        invalid = rows.filter(F.size(failed[name]) > 0)
         held_back = [
             invalid.withColumns({"outcome": F.lit("invalid"), "failed_tests": failed[name]}),
             contested.exceptAll(winners).withColumns(
                 {"outcome": F.lit("duplicate"), "failed_tests": F.lit([f"unique({key})"])}
             ),
         ]
-        return union_all([alone, winners]), union_all(held_back)
+        # A key that is alone in the whole model is so among the chosen rows, so the suite needs no sieve of its own.
+        flagged = [alone.withColumn(repeat_flag(key), F.lit(False)), winners.withColumn(repeat_flag(key), F.lit(True))]
+        return union_all(flagged), union_all(held_back)
 
     def store(name: str) -> None:
         published, held_back = divided[name]
         stored_table(spark, output_dir, f"quarantined_{name}").replace(held_back)
-        stored_table(spark, output_dir, f"published_{name}").replace(published)
+        stored_table(spark, output_dir, f"published_{name}").replace(published.select(models[name].columns))
 
     with ScratchFolder(spark, "publish") as scratch:
         divided = dict(zip(models, run_concurrently(spark, [partial(divide, name) for name in models]), strict=True))
