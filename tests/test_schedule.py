@@ -8,10 +8,12 @@ from tests.exports import RUN_DATE, write_exports
 from tests.helpers import bag, deliver, stopping_at_commit, tuples
 from wardhouse.maintenance.jobs import refresh_visit_fact
 from wardhouse.plans.jobs import run_all
-from wardhouse.plans.landing import BulkLoad
+from wardhouse.plans.landing import BulkLoad, LoadMismatch
 from wardhouse.schedule import load_cleaned_exports, scheduled_run
+from wardhouse.sources.csv_files import write_csv
+from wardhouse.sources.schemas import SOURCE_COLUMNS
 from wardhouse.sources.tables import stored_table
-from wardhouse.streaming.jobs import follow_visit_feed
+from wardhouse.streaming.jobs import follow_visit_feed, load_files
 from wardhouse.streaming.runner import repeat
 
 
@@ -24,6 +26,33 @@ def test_cleaned_exports_land_with_their_lineage_and_control_totals(spark, tmp_p
     assert totals["DEPARTMENTS"] == (None, None, None, 1, 0, len("E1eye clinicAnnexD12021-01-01"))
 
 
+def test_cleaned_files_are_not_read_again_once_they_are_loaded(spark, tmp_path, monkeypatch):
+    exports, folders = write_exports(tmp_path / "exports"), (str(tmp_path / name) for name in ("cleaned", "data"))
+    # Made up for the test: an export without records, and one with only null keys and a bad quote.
+    (tmp_path / "exports/doctors.csv").write_text(",".join(SOURCE_COLUMNS["doctors"]))
+    (tmp_path / "exports/departments.csv").write_text(",".join(SOURCE_COLUMNS["departments"]) + '\n,a\n,b\n"E1"x,c')
+
+    def load_and_archive(*arguments):
+        report = load_files(*arguments)
+        (tmp_path / "cleaned").rename(tmp_path / "archive")
+        return report
+
+    monkeypatch.setattr("wardhouse.schedule.load_files", load_and_archive)
+    totals = load_cleaned_exports(spark, exports, *folders, RUN_DATE).select("table_name", "rows_loaded")
+    assert dict(tuples(totals)) == {"PATIENTS": 2, "APPOINTMENTS": 3, "LAB_RESULTS": 2, "BILLING": 2}
+
+
+def test_a_cleaned_row_that_does_not_land_stops_the_load(spark, tmp_path, monkeypatch):
+    exports, folders = write_exports(tmp_path / "exports"), (str(tmp_path / name) for name in ("cleaned", "data"))
+
+    def write_without_a_bill(rows, folder, max_rows):
+        write_csv(rows.filter("billing_id != 'B2'") if folder.endswith("BILLING") else rows, folder, max_rows)
+
+    monkeypatch.setattr("wardhouse.plans.ingest.write_csv", write_without_a_bill)
+    with pytest.raises(LoadMismatch, match="BILLING gained 1 of 2 cleaned rows"):
+        load_cleaned_exports(spark, exports, *folders, RUN_DATE)
+
+
 def test_no_job_erases_the_rows_of_another_in_two_days(spark, tmp_path):
     exports, inbox, data_dir = write_exports(tmp_path / "exports"), tmp_path / "inbox", str(tmp_path / "data")
     fact = stored_table(spark, data_dir, "fact_visits")

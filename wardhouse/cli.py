@@ -54,7 +54,9 @@ def commands() -> list[Command]:
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """A parameter without a default is positional, and any other is an option."""
+    """A parameter without a default is positional, and any other is an option. Keyword-only ones are for code."""
+    if parameter.kind is parameter.KEYWORD_ONLY:
+        return
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     option, convert = f"--{parameter.name.replace('_', '-')}", _FROM_TEXT.get(kind, kind)
     if parameter.default is parameter.empty:

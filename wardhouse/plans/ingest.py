@@ -208,13 +208,22 @@ def ingest_summary(results: Mapping[str, Ingested]) -> DataFrame:
 
 
 def export_split(
-    spark: SparkSession, source_dir: str, export_dir: str, run_date: date, max_rows: int = MAX_ROWS_PER_FILE
+    spark: SparkSession,
+    source_dir: str,
+    export_dir: str,
+    run_date: date,
+    max_rows: int = MAX_ROWS_PER_FILE,
+    *,
+    observations: Mapping[str, Observation] | None = None,
 ) -> DataFrame:
-    """Clean each export into a new folder of CSV files of at most ``max_rows`` rows, and count what is in them."""
+    """Clean each export into a new folder of CSV files of at most ``max_rows`` rows, and count what is in them.
+
+    The result reads the files back. ``observations``, one per table, get the counts of ``clean`` without that.
+    """
     tables = read_exports(spark, source_dir, parsed=False)
 
     def export(table: str) -> DataFrame:
-        folder, counts = f"{export_dir}/{table.upper()}", Observation()
+        folder, counts = f"{export_dir}/{table.upper()}", observations[table] if observations else Observation()
         cleaned = clean(tables[table], table, run_date, counts)
         write_csv(cleaned, folder, max_rows)
         _warn_of_rejects(quality_report(counts.get, table))

@@ -1,8 +1,9 @@
 """The recurring jobs that take CSV files into the warehouse."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from wardhouse.plans import ingest, platform
 from wardhouse.sources.csv_files import MAX_ROWS_PER_FILE
@@ -14,10 +15,16 @@ def ingest_exports(spark: SparkSession, source_dir: str, data_dir: str, run_date
 
 
 def export_cleaned(
-    spark: SparkSession, source_dir: str, export_dir: str, run_date: date, max_rows: int = MAX_ROWS_PER_FILE
+    spark: SparkSession,
+    source_dir: str,
+    export_dir: str,
+    run_date: date,
+    max_rows: int = MAX_ROWS_PER_FILE,
+    *,
+    observations: Mapping[str, Observation] | None = None,
 ) -> DataFrame:
     """Clean the six CSV exports straight into upload-sized files, one new folder per table, and count their rows."""
-    return ingest.export_split(spark, source_dir, export_dir, run_date, max_rows)
+    return ingest.export_split(spark, source_dir, export_dir, run_date, max_rows, observations=observations)
 
 
 def run_all(

@@ -2,14 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from wardhouse.maintenance.visits import merge_landed, open_visits
+from wardhouse.plans.ingest import distinct_keys, quality_report
 from wardhouse.plans.jobs import export_cleaned
 from wardhouse.plans.landing import BulkLoad, LoadMismatch, landing_totals
 from wardhouse.plans.platform import build_and_test, control_totals
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.filesystem import Folder
+from wardhouse.sources.schemas import SOURCE_TABLES
 from wardhouse.streaming.jobs import follow_delivered_lines, follow_visit_feed, load_files
 
 
@@ -18,9 +20,12 @@ def load_cleaned_exports(
 ) -> DataFrame:
     """Clean the six CSV exports into files, bulk-load these with their lineage, and return control totals."""
     loaded_before = dict(BulkLoad(spark, data_dir).report().select("table_name", "rows_loaded").collect())
-    cleaned = export_cleaned(spark, source_dir, export_dir, run_date).select("table_name", "total_rows")
+    # The cleaned rows are counted as they are written, so that only the load has to read their files.
+    observations = {table: Observation() for table in SOURCE_TABLES}
+    export_cleaned(spark, source_dir, export_dir, run_date, observations=observations)
+    cleaned = {name.upper(): distinct_keys(quality_report(counts.get, name)) for name, counts in observations.items()}
     loaded = dict(load_files(spark, export_dir, data_dir).select("table_name", "rows_loaded").collect())
-    for table, rows in cleaned.collect():
+    for table, rows in cleaned.items():
         if (added := loaded[table] - loaded_before[table]) != rows:
             raise LoadMismatch(f"{table} gained {added} of {rows} cleaned rows")
     return landing_totals(Warehouse(spark, data_dir).landing())
