Sift the small models of tested_star_publish too

Symptom: Without a sieve, a small model was shuffled whole, not just its rows that share a key.
Evidence: Publishing 1 MB of notes in the data volume test shuffled 2,890,513 bytes; the test allows 250,000.
Fix: Every model is sifted once, whatever its size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2041 -> 1950 s, shuffle 4.41 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 11.85 -> 7.04 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 9006 -> 7266 s, shuffle 26.65 -> 25.31 GB, spill 0.00 -> 0.00 GB, read 71.85 -> 42.71 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 675 -> 675 MB; with hot keys, at 1 GB of input CPU 2301 -> 1917 s, shuffle 4.38 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 12.02 -> 7.09 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 806 -> 806 MB.

@@ -13,7 +13,7 @@ from wardhouse.operators.sieve import split_repeated
 from wardhouse.plans.marts import CONTROL_MEASURES
 from wardhouse.quality.data_tests import DataTest, failed_row_tests, repeat_flag, store_results, suite_passed
 from wardhouse.session import run_concurrently
-from wardhouse.sources.scratch import ScratchFolder, is_small
+from wardhouse.sources.scratch import ScratchFolder
 from wardhouse.sources.tables import read_table, stored_table
 from wardhouse.sources.versioned import PARQUET_CODEC
 
@@ -34,7 +34,7 @@ def publish_tested(
     model's first column; the other columns break ties. A quarantined row has its ``outcome`` and its
     ``failed_tests``. Nothing is stored unless the rows to publish pass the whole suite.
 
-    Each model is computed once, and sifted once unless it is small. One scan then sets apart the rows that are
+    Each model is computed once and sifted once. One scan then sets apart the rows that are
     invalid or may share a key. Only these are read to choose among copies and to fill the quarantine.
     """
     failed = {name: failed_row_tests([test for test in tests if test.table == name]) for name in models}
@@ -44,11 +44,8 @@ def publish_tested(
         key, *others = rows.columns
         order = [F.desc("loaded_at"), *others] if "loaded_at" in others else others
         is_invalid = F.size(failed[name]) > 0
-        if is_small(rows):
-            suspects, alone = rows, rows.limit(0)
-        else:
-            suspects, alone = split_repeated(rows, key, also=is_invalid)
-            suspects = scratch.keep(suspects, f"{name}-suspects", PARQUET_CODEC)
+        suspects, alone = split_repeated(rows, key, also=is_invalid)
+        suspects = scratch.keep(suspects, f"{name}-suspects", PARQUET_CODEC)
         invalid, contested = suspects.filter(is_invalid), suspects.filter(~is_invalid)
         winners = scratch.keep(keep_first(contested, [key], order), f"{name}-winners", PARQUET_CODEC)
         held_back = [
